@@ -1,0 +1,115 @@
+"""Live counts of the shop's traffic, in which an event counts however late it arrives."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from dutyfree.functions.clock import event_date, period_start
+from dutyfree.functions.visit_json import read_visits
+from dutyfree.operators.keys import having
+from dutyfree.operators.ranking import top_k
+from dutyfree.operators.reuse import materialize
+from dutyfree.plans.rollups import BROWSE_COUNT, BROWSE_VISITS
+from dutyfree.sinks.merging import MergeTable
+from dutyfree.sinks.tables import TableSpec, Warehouse
+from dutyfree.sources.archive import VisitArchive
+from dutyfree.streaming.runner import DEFAULT_TRIGGER, Batch, stream_batch_sink
+from dutyfree.visits.counts import WINDOW_BOUNDS, cart_events, daily_browse_visits, flatten_window
+
+_BY_DAY = ("window_date",)
+_PRODUCT_WINDOW = {**dict.fromkeys(WINDOW_BOUNDS, "timestamp"), "window_date": "date"}
+_TYPE_WINDOW = {"window_start_time": "timestamp", "window_date": "date", "type": "string", "event_count": "bigint"}
+
+LIVE_BROWSE_VISITS = TableSpec("live_browse_visits", BROWSE_COUNT, ("event_date",))
+PRODUCT_WINDOWS = TableSpec("product_windows", {**_PRODUCT_WINDOW, "pid": "int", "cart_count": "bigint"}, _BY_DAY)
+TOP_PRODUCTS = TableSpec(
+    "top_products", {**_PRODUCT_WINDOW, "product_rank": "int", "pid": "int", "cart_count": "bigint"}, _BY_DAY
+)
+TYPE_WINDOWS = TableSpec("type_windows", _TYPE_WINDOW, _BY_DAY)
+TRAFFIC_SPIKES = TableSpec("traffic_spikes", {**_TYPE_WINDOW, "expected_count": "double"}, _BY_DAY)
+
+
+def start_daily_browse_counts(
+    messages: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+) -> StreamingQuery:
+    """Keep the daily browse counts of the topic current, without an archive in between."""
+    table = MergeTable(warehouse, LIVE_BROWSE_VISITS)
+
+    def count(visits: DataFrame, batch: Batch) -> None:
+        table.add_counts(daily_browse_visits(visits), "visit_count", batch.name)
+
+    return stream_batch_sink(read_visits(messages), count, checkpoint, trigger)
+
+
+def start_topic_to_rollup(
+    messages: DataFrame, archive: VisitArchive, warehouse: Warehouse, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+) -> StreamingQuery:
+    """Archive the topic and keep the warehouse's daily browse counts equal to a recount of the archive.
+
+    The archive is counted once, if the table is still empty. From then on only the files of each
+    new batch are read, and their counts added to their days. While this job is in use, it must be
+    the only one that writes to the archive and the table.
+    """
+    table = MergeTable(warehouse, BROWSE_VISITS)
+    table.fill_if_new(daily_browse_visits(archive.read()))
+
+    def archive_and_count(visits: DataFrame, batch: Batch) -> None:
+        table.add_counts(daily_browse_visits(archive.append_once(visits, batch.name)), "visit_count", batch.name)
+
+    return stream_batch_sink(read_visits(messages), archive_and_count, checkpoint, trigger)
+
+
+def start_sliding_top_products(
+    messages: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: str = DEFAULT_TRIGGER, k: int = 5
+) -> StreamingQuery:
+    """Keep the k most carted products of ten-minute windows that start every five minutes."""
+    counts, lists = MergeTable(warehouse, PRODUCT_WINDOWS), warehouse.table(TOP_PRODUCTS)
+
+    def publish(carts: DataFrame, batch: Batch) -> None:
+        windows = carts.groupBy(F.window("date_time", "10 minutes", "5 minutes"), "pid")
+        arrived = _with_window_date(flatten_window(windows.agg(F.count("*").alias("cart_count"))))
+        days = counts.add_counts(arrived, "cart_count", batch.name)
+        top = top_k(counts.rows_in(days), ["window_start_time"], [F.desc("cart_count"), "pid"], k, "product_rank")
+        lists.replace_partitions(top)
+
+    return stream_batch_sink(cart_events(read_visits(messages)), publish, checkpoint, trigger)
+
+
+def start_traffic_spikes(
+    messages: DataFrame,
+    history: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
+    factor: int = 3,
+    min_events: int = 5,
+) -> StreamingQuery:
+    """Keep the ten-minute windows in which a type draws `factor` times its share of `history`.
+
+    Late events change a window's total, so an alert is withdrawn if it no longer holds.
+    """
+    counts, alerts = MergeTable(warehouse, TYPE_WINDOWS), warehouse.table(TRAFFIC_SPIKES)
+    usual = materialize(having(history, "type").groupBy("type").agg(F.count("*").alias("usual_count")))
+    usual_total = usual.agg(F.sum("usual_count")).first()[0] or 1
+
+    def update(events: DataFrame, batch: Batch) -> None:
+        windows = events.groupBy(period_start("date_time", 600).alias("window_start_time"), "type")
+        arrived = _with_window_date(windows.agg(F.count("*").alias("event_count")))
+        days = counts.add_counts(arrived, "event_count", batch.name)
+        # The shares are compared by cross-multiplying, in decimals because the products outgrow 64 bits.
+        spikes = (
+            counts.rows_in(days)
+            .withColumn("window_total", F.sum("event_count").over(Window.partitionBy("window_start_time")))
+            .where(f"event_count >= {min_events}")
+            .join(usual, "type", "left")
+            .withColumn("scaled", F.expr("CAST(window_total AS decimal(19)) * coalesce(usual_count, 0)"))
+            .where(f"CAST(event_count AS decimal(19)) * {usual_total} >= {factor} * scaled")
+            .selectExpr(*_TYPE_WINDOW, f"double(scaled) / {usual_total} AS expected_count")
+        )
+        alerts.replace_where(spikes, "window_date", days)
+
+    return stream_batch_sink(having(read_visits(messages), "type", "date_time"), update, checkpoint, trigger)
+
+
+def _with_window_date(windows: DataFrame) -> DataFrame:
+    return windows.withColumn("window_date", event_date("window_start_time"))

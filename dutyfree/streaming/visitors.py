@@ -1,0 +1,179 @@
+"""Live views of single visitors: sessions, browse-to-cart matches, profiles and the heaviest senders."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from dutyfree.functions.clock import HOUR_SECONDS, period_number
+from dutyfree.functions.visit_json import read_visits
+from dutyfree.operators.as_of import as_of_join
+from dutyfree.operators.frequent_items import frequent_items, shrink_summary
+from dutyfree.operators.keys import having
+from dutyfree.operators.reuse import cached
+from dutyfree.operators.sessions import slot_spans, with_session_start
+from dutyfree.sinks.merging import MergeTable
+from dutyfree.sinks.tables import TableSpec, Warehouse
+from dutyfree.streaming.runner import DEFAULT_TRIGGER, Batch, stream_batch_sink
+from dutyfree.visits.counts import browse_events, cart_events, event_counts, summed_event_counts
+from dutyfree.visits.journeys import SESSION_GAP_SECONDS
+from dutyfree.visits.topic_health import LATENESS_SECONDS
+
+_COUNTS = {"browse_count": "bigint", "cart_count": "bigint"}
+_SPAN = {"ip_address": "string", "session_start": "timestamp", "session_end": "timestamp"}
+_EVENT = {"ip_address": "string", "type": "string", "date_time": "timestamp", "period": "bigint"}
+_SEEN = {"ip_address": "string", "first_seen": "timestamp", "last_seen": "timestamp"}
+_LAST_CART = "struct<date_time: timestamp, pid: int>"
+
+SESSIONS = TableSpec("visitor_sessions", {**_SPAN, **_COUNTS, "end_hour": "bigint"}, ("end_hour",))
+MATCH_CARTS = TableSpec("match_carts", {**_EVENT, "pid": "int"}, ("period",))
+MATCHES = TableSpec(
+    "browse_cart_matches", {"message_id": "bigint", **_EVENT, "cart_time": "timestamp", "pid": "int"}, ("period",)
+)
+PROFILES = TableSpec("visitor_profiles", {**_SEEN, **_COUNTS, "last_cart": _LAST_CART, "layer": "string"}, ("layer",))
+HEAVY_VISITORS = TableSpec("heavy_visitors", {"ip_address": "string", "count": "bigint", "counters": "int"}, ("counters",))
+
+MATCH_SECONDS = 600
+
+# With 4,000 counters an estimate is off by less than 0.025% of all messages.
+HEAVY_COUNTERS = 4000
+
+
+def timely_events(messages: DataFrame) -> DataFrame:
+    """The visits with an address that reached the topic within the lateness bound.
+
+    The test uses each message's own arrival time, so batch boundaries play no part in it.
+    """
+    events = having(read_visits(messages, "message_id", "received_at"), "ip_address")
+    return events.where(f"received_at <= date_time + INTERVAL {LATENESS_SECONDS} SECONDS").drop("received_at")
+
+
+def start_visitor_sessions(
+    messages: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+) -> StreamingQuery:
+    """Keep a table of all sessions, the open ones included. An event between two may merge them.
+
+    Sessions are partitioned by the hour of their end, so a batch reads only those it can still reach.
+    """
+    table, gap = MergeTable(warehouse, SESSIONS), SESSION_GAP_SECONDS
+
+    def extend(events: DataFrame, batch: Batch) -> None:
+        with cached(slot_spans(events, "ip_address", "date_time", gap, *event_counts()).drop("slot")) as spans:
+            reach = period_number(F.expr(f"span_start - INTERVAL {gap} SECONDS"), HOUR_SECONDS)
+            first_hour, hours = spans.agg(F.min(reach), F.collect_set(period_number("span_end", HOUR_SECONDS))).first()
+            if not hours:
+                return
+            touched = {*map(str, hours), *(hour for hour in table.partition_values() if int(hour) >= first_hour)}
+            merged = (
+                with_session_start(spans.union(table.rows_in(touched).drop("end_hour")), "ip_address", gap)
+                .groupBy("ip_address", "session_start")
+                .agg(F.max("span_end").alias("session_end"), *summed_event_counts())
+            )
+            table.rewrite(merged.withColumn("end_hour", period_number("session_end", HOUR_SECONDS)), touched, batch.name)
+
+    return stream_batch_sink(timely_events(messages), extend, checkpoint, trigger)
+
+
+def start_browse_cart_match(
+    messages: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+) -> StreamingQuery:
+    """Keep, for every browse event, its visitor's first cart event of that type within ten minutes.
+
+    A browse event shows at once, without a match, and is updated if one arrives. Both kinds of event
+    are stored in ten-minute periods, and a batch looks only at the periods next to its own events.
+    """
+    matches, carts = MergeTable(warehouse, MATCHES), warehouse.table(MATCH_CARTS)
+    browse_columns = ["message_id", *_EVENT]
+
+    def match(events: DataFrame, batch: Batch) -> None:
+        with cached(events):
+            # A replay appends these again, which cannot change the earliest match.
+            carts.append(cart_events(events).drop("message_id").distinct())
+            reached = events.selectExpr("explode(sequence(period - if(pid IS NULL, 0, 1), period)) AS period")
+            touched = matches.values_of(reached)
+            browses = matches.rows_in(touched).select(*browse_columns).union(browse_events(events).drop("pid"))
+            candidates = carts.read_where("period", {*touched, *(str(int(period) + 1) for period in touched)})
+            outcomes = as_of_join(
+                browses, candidates, ["ip_address", "type"], "date_time", F.col("pid"), MATCH_SECONDS, forward=True
+            )
+            matches.rewrite(outcomes.withColumnsRenamed({"match_time": "cart_time", "match": "pid"}), touched, batch.name)
+
+    periods = timely_events(messages).withColumn("period", period_number("date_time", MATCH_SECONDS))
+    return stream_batch_sink(periods.select(*browse_columns, "pid"), match, checkpoint, trigger)
+
+
+def start_visitor_profiles(
+    messages: DataFrame,
+    history: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
+    settle_every: int = 120,
+) -> StreamingQuery:
+    """Keep one profile per visitor, begun from the visits in `history`. Read it by `current_profiles`.
+
+    Any visitor may return at any time, so no partitioning would spare a batch from rewriting them
+    all. Batches are therefore upserted into a small recent layer, which is folded into the settled
+    layer only once in `settle_every` batches.
+    """
+    table = MergeTable(warehouse, PROFILES)
+    table.fill_if_new(_profiles(history).withColumn("layer", F.lit("settled")))
+
+    def upsert(visits: DataFrame, batch: Batch) -> None:
+        layers = ["recent", "settled"] if (batch.number + 1) % settle_every == 0 else ["recent"]
+        combined = _combine_profiles(table.rows_in(layers).drop("layer").unionByName(_profiles(visits)))
+        table.rewrite(combined.withColumn("layer", F.lit(layers[-1])), layers, batch.name)
+
+    return stream_batch_sink(read_visits(messages), upsert, checkpoint, trigger)
+
+
+def current_profiles(warehouse: Warehouse) -> DataFrame:
+    """Each visitor's first and last event, its counts, and the product of its latest cart event."""
+    profiles = _combine_profiles(warehouse.table(PROFILES).read())
+    return profiles.selectExpr(*_SEEN, *_COUNTS, "last_cart.pid AS last_pid")
+
+
+def _profiles(visits: DataFrame) -> DataFrame:
+    return (
+        having(visits, "ip_address", "date_time")
+        .groupBy("ip_address")
+        .agg(
+            F.expr("min(date_time) AS first_seen"),
+            F.expr("max(date_time) AS last_seen"),
+            *event_counts(),
+            F.expr("max(struct(date_time, pid)) FILTER (WHERE pid IS NOT NULL) AS last_cart"),
+        )
+    )
+
+
+def _combine_profiles(profiles: DataFrame) -> DataFrame:
+    return profiles.groupBy("ip_address").agg(
+        F.expr("min(first_seen) AS first_seen"),
+        F.expr("max(last_seen) AS last_seen"),
+        *summed_event_counts(),
+        F.expr("max(last_cart) AS last_cart"),
+    )
+
+
+def start_heavy_visitors(
+    messages: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
+    counters: int = HEAVY_COUNTERS,
+) -> StreamingQuery:
+    """Keep a summary of the busiest addresses in a fixed number of rows. Read it by `heavy_visitors`."""
+    table, own = MergeTable(warehouse, HEAVY_VISITORS), [str(counters)]
+
+    def summarise(visits: DataFrame, batch: Batch) -> None:
+        both = table.rows_in(own).drop("counters").union(visits.selectExpr("ip_address", "1L"))
+        with cached(both.groupBy("ip_address").agg(F.sum("count").alias("count"))) as counts:
+            summary = shrink_summary(counts, "ip_address", counters)
+            table.rewrite(summary.withColumn("counters", F.lit(counters)), own, batch.name)
+
+    return stream_batch_sink(having(read_visits(messages), "ip_address"), summarise, checkpoint, trigger)
+
+
+def heavy_visitors(warehouse: Warehouse, one_in: int = 1000, counters: int = HEAVY_COUNTERS) -> DataFrame:
+    """Every address that has sent one in `one_in` messages, and perhaps some that came close."""
+    summary = warehouse.table(HEAVY_VISITORS).read_where("counters", [str(counters)])
+    return frequent_items(summary, "ip_address", counters, one_in)

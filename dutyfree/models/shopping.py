@@ -1,0 +1,139 @@
+"""Predicting what visitors will do: cart a type, like a product, or come in a given hour."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from dutyfree.functions.clock import HOUR_SECONDS, period_number
+from dutyfree.models.linear import fit_logistic
+from dutyfree.operators.keys import having, join_null_safe
+from dutyfree.operators.ranking import top_k
+from dutyfree.operators.reuse import materialize
+from dutyfree.visits.counts import browse_events, event_counts, with_event_date
+
+_WEEK_HOURS = 168
+
+
+def cart_propensity_model(visits: DataFrame, score_from: date, prior_cases: int = 8) -> DataFrame:
+    """The chance that a visitor who browses a type on a day also carts that type on that day.
+
+    The model learns from the days before `score_from` and scores all others. It weighs the type and
+    the visitor's habit: its log-odds of carting on strictly earlier days, with `prior_cases` even
+    cases added so that newcomers start from the middle.
+    """
+    visitor_day = ["ip_address", "event_date"]
+    cases = materialize(
+        with_event_date(having(visits, "ip_address", "date_time", "type"))
+        .groupBy(*visitor_day, "type")
+        .agg(*event_counts())
+        .where("browse_count > 0")
+        .selectExpr(*visitor_day, "type", "cart_count > 0 AS carted")
+    )
+    so_far = Window.partitionBy("ip_address").orderBy("event_date")
+    hits, misses = (F.sum(count).over(so_far) - F.col(count) + prior_cases / 2 for count in ("hits", "misses"))
+    habits = (
+        cases.groupBy(*visitor_day)
+        .agg(F.expr("count_if(carted) AS hits"), F.expr("count_if(NOT carted) AS misses"))
+        .select(*visitor_day, F.round(F.log(hits / misses), 1).alias("habit"))
+    )
+    described = cases.join(habits, visitor_day)
+    is_training = F.col("event_date") < score_from
+    predict = fit_logistic(described.where(is_training), ["type", "habit"], "carted", penalty=3)
+    scored = predict(described.where(~is_training))
+    return scored.selectExpr(*visitor_day, "type", "carted", "prediction AS cart_probability")
+
+
+def product_recommendations(visits: DataFrame, learn_before: date, k: int = 10, prior_carts: int = 5) -> DataFrame:
+    """For each visitor with a cart before the date, the k likeliest products it has not carted.
+
+    Products stand on shelves: that of their usual type, and the whole shop. A visitor picks a type's
+    shelf in proportion to its products from there, or the whole shop as if `prior_carts` came from
+    it, and then picks a product in proportion to the number of visitors who carted it.
+
+    The top k is exact without scoring every product for every visitor: below a shelf's first k
+    products that are new to the visitor, nothing can beat those.
+    """
+    carts = with_event_date(having(visits, "pid", "ip_address", "date_time")).where(F.col("event_date") < learn_before)
+    owned = materialize(carts.groupBy("ip_address", "pid").agg(F.max("type").alias("type")))
+    products = materialize(
+        owned.groupBy("pid", "type")
+        .count()
+        .groupBy("pid")
+        .agg(F.expr("coalesce(max_by(type, (`count`, type)), '') AS type"), F.sum("count").alias("fans"))
+    )
+    on_both_shelves = F.expr("explode(array(type, NULL))")
+    shelf = Window.partitionBy("shelf")
+    places = (
+        products.withColumn("shelf", on_both_shelves)
+        .withColumn("place", F.row_number().over(shelf.orderBy(F.desc("fans"), "pid")))
+        .withColumn("appeal", F.col("fans") / F.sum("fans").over(shelf))
+    )
+    in_shop = places.where("shelf IS NULL").selectExpr("pid", f"{prior_carts} * appeal AS shop_score")
+    places = materialize(places.join(in_shop, "pid"))
+    tastes = (
+        owned.drop("type")
+        .join(products, "pid")
+        .withColumn("shelf", on_both_shelves)
+        .groupBy("ip_address", "shelf")
+        .count()
+        .withColumn("place", F.expr(f"explode(sequence(1, int(`count`) + {k}))"))
+    )
+    offers = join_null_safe(tastes, places, ["shelf", "place"]).selectExpr(
+        "ip_address", "pid", "shop_score + if(shelf IS NULL, 0, `count` * appeal) AS score", "false AS is_owned"
+    )
+    candidates = (
+        offers.union(owned.selectExpr("ip_address", "pid", "NULL", "true"))
+        .groupBy("ip_address", "pid")
+        .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
+        .where("NOT is_owned")
+    )
+    best = top_k(candidates, ["ip_address"], [F.desc("score"), "pid"], k, "product_rank")
+    return best.select("ip_address", "product_rank", "pid", "score")
+
+
+def browse_demand_forecast(visits: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Forecast each type's hourly browse events for the week after the training days, inclusive.
+
+    A forecast is the type's mean hourly count times a factor for the hour of day and one for the
+    weekday. The factors are pooled over all types, since a single type's are mostly noise. The
+    true count stands beside each forecast, as far as the visits reach.
+    """
+    start, end = ((day - date(1970, 1, 1)).days * 24 for day in (first_day, last_day + timedelta(days=1)))
+    in_scope = f"date_time >= timestamp_seconds({start * HOUR_SECONDS})"
+    in_scope += f" AND date_time < timestamp_seconds({(end + _WEEK_HOURS) * HOUR_SECONDS})"
+    hourly = materialize(
+        having(browse_events(visits), "type")
+        .where(in_scope)
+        .groupBy("type", period_number("date_time", HOUR_SECONDS).alias("hour"))
+        .agg(F.count("*").alias("events"))
+    )
+    training = hourly.where(f"hour < {end}")
+    by_week_hour = dict(training.groupBy(F.expr(f"pmod(hour, {_WEEK_HOURS})")).sum("events").collect())
+    factors = ", ".join(f"{factor!r}D" for factor in _weekly_factors(by_week_hour, start, end))
+    return (
+        training.groupBy("type")
+        .agg(F.expr(f"sum(events) / {end - start} AS level"))
+        .withColumn("hour", F.expr(f"explode(sequence({end}L, {end + _WEEK_HOURS - 1}L))"))
+        .join(hourly, ["type", "hour"], "left")
+        .selectExpr(
+            "type",
+            f"timestamp_seconds(hour * {HOUR_SECONDS}) AS hour_start",
+            "coalesce(events, 0) AS visit_count",
+            f"level * array({factors})[int(pmod(hour, {_WEEK_HOURS}))] AS forecast",
+        )
+    )
+
+
+def _weekly_factors(events: dict[int, int], start: int, end: int) -> list[float]:
+    """For each hour of the week, its traffic relative to the mean. Unseen weekdays count as average."""
+    total = sum(events.values()) or 1
+    weekdays = [day % 7 for day in range(start // 24, end // 24)]
+    by_hour = [24 * sum(events.get(day * 24 + hour, 0) for day in range(7)) / total for hour in range(24)]
+    by_day = [
+        sum(events.get(day * 24 + hour, 0) for hour in range(24)) / total * len(weekdays) / weekdays.count(day)
+        if day in weekdays
+        else 1.0
+        for day in range(7)
+    ]
+    return [day_factor * hour_factor for day_factor in by_day for hour_factor in by_hour]

@@ -17,12 +17,12 @@ def is_blank() -> Column:
 
 
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
-    """Add the twelve flight fields, `is_object` and `is_valid` to every line that is not blank.
+    """Add the twelve flight fields, `is_object` and `is_valid` to every line.
 
     Missing and ill-typed fields are null, and a line that is no JSON object has only nulls. A line
     is valid if no field is null; further keys are ignored.
     """
-    objects = with_json_fields(lines.where(~is_blank()), "_raw", "line_text", _LINE_FIELDS)
+    objects = with_json_fields(lines, "_raw", "line_text", _LINE_FIELDS)
     flight = F.col("_raw").withField("flight_date", parse_date(F.col("_raw.flight_date")))
     for code in _CODES:
         flight = flight.withField(code, json_string(F.col(f"_raw.{code}")))
@@ -44,7 +44,8 @@ def judge_flight_lines(lines: DataFrame) -> DataFrame:
     """Parse the lines under the strict schema, which allows no further keys, and name their faults.
 
     `reason` is null for a good line and otherwise the first of malformed, missing_field, wrong_type
-    and unknown_field that applies. `field_name` is the smallest key with that fault.
+    and unknown_field that applies. `field_name` is the smallest key with that fault. Blank lines
+    are left out.
     """
     as_written = F.from_json("line_text", ddl(dict.fromkeys(FLIGHT, "string")))
     unknown = F.array_except(F.json_object_keys("line_text"), F.split(F.lit(" ".join(FLIGHT)), " "))
@@ -55,7 +56,7 @@ def judge_flight_lines(lines: DataFrame) -> DataFrame:
     }
     reason = F.coalesce(*(F.when(F.isnotnull(fault), fault) for fault in culprits))
     return (
-        evaluate_once(parse_flight_lines(lines), "_written", F.when(~F.col("is_valid"), as_written))
+        evaluate_once(parse_flight_lines(lines.where(~is_blank())), "_written", F.when(~F.col("is_valid"), as_written))
         .withColumns(culprits)
         .withColumn("reason", F.when(F.col("is_object"), reason).otherwise("malformed"))
         .withColumn("field_name", F.when(F.col("is_object"), F.coalesce(*culprits)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dutyfree.flights.delays import REPORT_KEYS, delay_reports
-from dutyfree.functions.flight_json import parse_flight_lines
+from dutyfree.functions.flight_json import is_blank, parse_flight_lines
 from dutyfree.operators.reuse import materialize
 from dutyfree.schemas import Schema
 from dutyfree.sinks.files import json_report_sink
@@ -55,7 +55,7 @@ def daily_delay_job(warehouse: Warehouse, input_folder: str, output_folder: str,
     spark, run_dates = warehouse.spark, sorted(set(run_dates))
     if not run_dates:
         return
-    flights = parse_flight_lines(read_flight_lines(spark, input_folder, run_dates))
+    flights = parse_flight_lines(read_flight_lines(spark, input_folder, run_dates).where(~is_blank()))
     reports = materialize(delay_reports(flights, "file_date").sortWithinPartitions("distance_category"))
 
     def write(report: str, run_date: date) -> str:

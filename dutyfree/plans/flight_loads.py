@@ -12,13 +12,14 @@ from dutyfree.flights.quality import deduplicate_flights
 from dutyfree.functions.flight_json import is_blank, judge_flight_lines, valid_flights
 from dutyfree.operators.reuse import cached
 from dutyfree.schemas import FLIGHT
-from dutyfree.sinks.loads import load_row_count, require_equal_counts
+from dutyfree.sinks.loads import load_ignore_unknown, load_row_count, require_equal_counts, validate_load
 from dutyfree.sinks.tables import TableSpec, Warehouse
-from dutyfree.sources.flight_files import daily_path, read_flight_lines
+from dutyfree.sources.flight_files import daily_path, json_schema_scan, read_flight_lines
 
 log = logging.getLogger(__name__)
 
 FLIGHT_FACTS = TableSpec("flight_delays", FLIGHT, ("flight_date",))
+UNPARTITIONED_FLIGHTS = TableSpec("flight_delays_unpartitioned", FLIGHT)
 DISTINCT_FLIGHTS = TableSpec("distinct_flights", {**FLIGHT, "copies": "bigint"}, ("flight_date",))
 CHECKED_FLIGHTS = TableSpec("checked_flights", {"line_id": "bigint", "file_date": "date", **FLIGHT}, ("file_date",))
 QUARANTINE = TableSpec(
@@ -65,6 +66,18 @@ def load_daily_files(warehouse: Warehouse, folder: str, days: Iterable[date]) ->
     return BulkLoad(accepted, stopped_at)
 
 
+def load_unpartitioned(warehouse: Warehouse, folder: str, days: Iterable[date], max_bad_records: int = 0) -> int:
+    """Append the days' files as one load to a plain table, and return its row count afterwards.
+
+    This is the quick way in: Spark's own JSON reader, with unknown keys ignored. Records that lack a
+    field are left out; if there are more than `max_bad_records`, nothing is loaded.
+    """
+    table, days = warehouse.table(UNPARTITIONED_FLIGHTS), list(days)
+    if not days:
+        return load_row_count(table)
+    return load_ignore_unknown(validate_load(json_schema_scan(warehouse.spark, folder, *days), FLIGHT, max_bad_records), table)
+
+
 def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> LineCounts:
     """Store the good lines as typed flights, and the bad ones unchanged with the reason why.
 

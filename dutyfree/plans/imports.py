@@ -1,6 +1,7 @@
 """Copying a table out of the operational database: in full, as text, or by increments."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +45,15 @@ def database_import_job(
 
 
 def database_text_export(
-    source: Database, table: str, folder: str, split_by: str = "id", ranges: int = DEFAULT_RANGES
+    source: Database,
+    table: str,
+    folder: str,
+    split_by: str = "id",
+    ranges: int = DEFAULT_RANGES,
+    columns: Sequence[str] = ("*",),
 ) -> None:
-    """Write a whole table, in its own column order, to a new folder of comma-separated text files."""
-    text_export(read_in_ranges(source.table(table), split_by, ranges), folder)
+    """Write the columns of a whole table to a new folder of comma-separated text files."""
+    text_export(read_in_ranges(source.table(table), split_by, ranges).select(*columns), folder)
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ The folder's `flights` table plays the operational database, and its `flight_lin
 daily files first. Every function returns what its job wrote.
 """
 
+import sys
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,13 @@ def flight_files_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(flight_loads.FLIGHT_FACTS).read()
 
 
+def load_unpartitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plain flight table after one load of all daily files that tolerates any number of bad records."""
+    warehouse, files = Warehouse.scratch(spark), daily_files(spark, data_dir)
+    flight_loads.load_unpartitioned(warehouse, files, list_file_dates(spark, files), max_bad_records=sys.maxsize)
+    return warehouse.table(flight_loads.UNPARTITIONED_FLIGHTS).read()
+
+
 def flight_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad lines of the daily files, with the reason why."""
     warehouse = Warehouse.scratch(spark)
@@ -74,8 +82,8 @@ def database_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database's flights as the records of comma-separated text files."""
-    folder = storage.scratch_folder(spark)
-    imports.database_text_export(DumpedDatabase(spark, data_dir), "flights", folder)
+    folder, id_first = storage.scratch_folder(spark), ["id", *(name for name in FLIGHT if name != "id")]
+    imports.database_text_export(DumpedDatabase(spark, data_dir), "flights", folder, columns=id_first)
     return spark.read.text(folder, lineSep="\n").toDF("record_text")
 
 

@@ -38,9 +38,11 @@ class MergeTable(Table):
 
     def fill_if_new(self, rows: DataFrame) -> None:
         """Give the table its first content, unless it has been changed or filled in some other way."""
-        if self._latest()["change"] is None and (not self.partitions() or self.read().isEmpty()):
-            with cached(rows):
-                self.rewrite(rows, self.values_of(rows), "first content")
+        latest = self._latest()
+        if latest["change"] is None and (not self.partitions() or self.read().isEmpty()):
+            storage.write_json(self.spark, self._note, {**latest, "half_written": "all"})
+            self.replace_partitions(rows)
+            storage.write_json(self.spark, self._note, {**latest, "change": "first content"})
 
     def rewrite(self, rows: DataFrame, values: Collection[PartitionValue], change: str) -> list[PartitionValue]:
         """Make the rows the content of those partitions, unless `change` was the last one applied.
@@ -90,7 +92,9 @@ class MergeTable(Table):
             rows = self.spark.read.schema(ddl(self.spec.schema)).parquet(latest.pop("staged"))
             self.replace_where(rows, self.partition_column, latest["partitions"])
         elif "half_written" in latest:
-            for value in latest.pop("half_written"):
+            begun = latest.pop("half_written")
+            self.spark.catalog.recoverPartitions(self.name)
+            for value in self.partition_values() if begun == "all" else begun:
                 self._empty((value,))
         else:
             return

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dutyfree.sources import views
-from dutyfree.sources.datasets import read_table
+from dutyfree.functions import visit_json, visit_uri
+from dutyfree.operators.reuse import materialize
+from dutyfree.session import scoped_settings
+from dutyfree.sources import flight_files, views
+from dutyfree.sources.datasets import daily_files, read_table
 from dutyfree.visits.counts import with_event_date
 
 ACTIVITY_VIEWS = {
@@ -28,3 +31,33 @@ def sql_over_views(spark: SparkSession, data_dir: str, statement: str = ACTIVITY
         "visits": with_event_date(read_table(spark, data_dir, "visit_archive")),
     }
     return views.sql_over_views(spark, {**tables, **ACTIVITY_VIEWS, **own_views}, statement)
+
+
+def json_daily_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the daily files as Spark reads them under an inferred schema, again as JSON."""
+    folder = daily_files(spark, data_dir)
+    # Keys that differ only in case would otherwise be refused as one column named twice.
+    with scoped_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        records = flight_files.json_daily_scan(spark, folder, *flight_files.list_file_dates(spark, folder))
+        return materialize(records.selectExpr("to_json(struct(*)) AS record"))
+
+
+def json_schema_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the daily files under the declared schema, with the text of those that break it."""
+    folder = daily_files(spark, data_dir)
+    return flight_files.json_schema_scan(spark, folder, *flight_files.list_file_dates(spark, folder))
+
+
+def parse_visit_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visit in each message of the topic."""
+    return visit_json.read_visits(read_table(spark, data_dir, "visit_messages"), "message_id")
+
+
+def parse_visit_uri(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visit behind each page request."""
+    return visit_uri.parse_visit_uri(read_table(spark, data_dir, "page_requests"))
+
+
+def encode_visit_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived visit as a message, ready to be sent to the topic again."""
+    return read_table(spark, data_dir, "visit_archive").select(visit_json.encode_visit_json().alias("value"))

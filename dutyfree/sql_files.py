@@ -6,17 +6,14 @@ Each lies in the `sql` folder of its query's package. `${name}` stands for anoth
 import re
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
+_STATEMENTS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def load_sql(name: str) -> str:
-    """The statement of that name, ready to run over the input tables."""
-    matches = list(_PACKAGE.glob(f"*/sql/{name}.sql"))
-    if len(matches) != 1:
-        raise LookupError(f"expected one statement named {name}, found {len(matches)}")
-    return expand_sql(matches[0].read_text(encoding="utf-8"))
+def has_sql(name: str) -> bool:
+    return name in _STATEMENTS
 
 
-def expand_sql(statement: str) -> str:
-    """Replace each `${name}` by that statement as a subquery."""
+def load_sql(name: str) -> str:
+    """The statement of that name, with each `${name}` in it replaced by that statement as a subquery."""
+    statement = _STATEMENTS[name].read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda found: f"(\n{load_sql(found[1])})", statement)

@@ -50,18 +50,21 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The content of a small JSON file, or None if there is no such file."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     files, location = _resolve(spark, path)
-    if not files.exists(location):
-        return None
     stream = files.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return stream.readAllBytes().decode()
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file, or None if there is no such file."""
+    return json.loads(read_text(spark, path)) if exists(spark, path) else None
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Save a small JSON file so that readers find the old content or the new, never a part."""
     files, location = _resolve(spark, path)

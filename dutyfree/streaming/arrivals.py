@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dutyfree import storage
 from dutyfree.functions.flight_fields import average_delays
-from dutyfree.functions.flight_json import parse_flight_lines
+from dutyfree.functions.flight_json import is_blank, parse_flight_lines
 from dutyfree.operators.reuse import cached, materialize
 from dutyfree.plans.corrections import MERGED_FLIGHTS, merge_flight_lines
 from dutyfree.schemas import FLIGHT, ddl
@@ -72,17 +72,19 @@ def start_flight_file_loads(
             # One row per file. A file's log row is written last, so a replay redoes exactly the rest.
             outcomes = materialize(
                 lines.groupBy("file_date")
-                .agg(F.expr("count(*) AS line_count"), F.expr("count_if(NOT is_valid) AS bad_lines"))
+                .agg(F.expr("count(is_valid) AS line_count"), F.expr("count_if(NOT is_valid) AS bad_lines"))
                 .join(logged, "file_date", "anti")
                 .withColumn("status", F.expr("if(bad_lines = 0, 'loaded', 'rejected')"))
                 .withColumn("table_rows", loaded_lines.over(Window.orderBy("file_date")) + rows_before)
             )
             accepted = [outcome.file_date for outcome in outcomes.collect() if outcome.status == "loaded"]
-            flights.replace_partitions(lines.where(F.col("file_date").isin(accepted)).drop("is_valid"))
+            flights.replace_partitions(lines.where(F.col("file_date").isin(accepted)).where("is_valid").drop("is_valid"))
         load_log.append(outcomes)
 
     parsed = parse_flight_lines(watch_flight_lines(warehouse.spark, folder))
-    return stream_batch_sink(parsed.selectExpr(*ARRIVED_FLIGHTS.schema, "is_valid"), load, checkpoint, trigger)
+    # Blank lines are neither valid nor invalid. They are kept so that a file of nothing else is logged.
+    judged = parsed.withColumn("is_valid", F.when(~is_blank(), F.col("is_valid")))
+    return stream_batch_sink(judged.selectExpr(*ARRIVED_FLIGHTS.schema, "is_valid"), load, checkpoint, trigger)
 
 
 def start_delay_report_refresh(

@@ -37,13 +37,15 @@ def assert_same_rows(found: DataFrame | Iterable[tuple], expected: DataFrame | I
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: Path | str) -> None:
-    """The same column names, types and rows as the statement gives over the folder's tables."""
+def assert_matches_sql(frame: DataFrame, statement: str, data_dir: Path | str) -> int:
+    """The same column names, types and rows as the statement gives over the folder. Returns the row count."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(sql_type), str(sql_type).lower()) for sql_type in expected.types]
         assert frame.dtypes == list(zip(expected.columns, types)), f"{frame.dtypes} against {expected.columns} {types}"
-        assert_same_rows(frame, expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(frame, rows)
+    return len(rows)
 
 
 def _naive_utc(value: object) -> object:

@@ -22,21 +22,31 @@ def with_json_fields(rows: DataFrame, name: str, text: str, fields: Schema) -> D
     An integer field that holds anything else is null and leaves the other fields intact. A string
     field takes any value, as its JSON text; declare it as `variant` to tell strings from the rest.
     """
-    return _with_json_object(rows, name, text, f"struct<{ddl({**fields, '_seal': 'bigint'})}>")
+    # After a syntax error inside a value that it copies, from_json nulls the field and reads on. So a
+    # text that names such a field but gave no value is checked again, with every value skipped.
+    copied = [field for field, sql_type in fields.items() if sql_type in ("string", "variant")]
+    doubts = [f"""_items[0].{field} IS NULL AND contains({text}, '"{field}"')""" for field in copied]
+    skimmed = F.get(_parse_sealed(text, "struct<_seal: bigint>"), 1)["_seal"].isNotNull()
+    confirmed = F.when(F.expr(" OR ".join(doubts) or "false"), skimmed).otherwise(True)
+    return _with_json_object(rows, name, text, f"struct<{ddl({**fields, '_seal': 'bigint'})}>", confirmed)
 
 
 def with_json_map(rows: DataFrame, name: str, text: str) -> DataFrame:
     """Add all top-level entries of the column `text` as a map, null unless it is a JSON object."""
-    return _with_json_object(rows, name, text, "map<string, variant>")
+    return _with_json_object(rows, name, text, "map<string, variant>", F.lit(True))
 
 
-def _with_json_object(rows: DataFrame, name: str, text: str, object_type: str) -> DataFrame:
+def _with_json_object(rows: DataFrame, name: str, text: str, object_type: str, confirmed: Column) -> DataFrame:
+    items = evaluate_once(rows, "_items", _parse_sealed(text, object_type))
+    intact = F.expr(f"try_cast(get(_items, 1)._seal AS bigint) = hash({text})")
+    return evaluate_once(items, name, F.when(intact, F.when(confirmed, F.expr("_items[0]")))).drop("_items")
+
+
+def _parse_sealed(text: str, object_type: str) -> Column:
     # from_json ignores whatever follows the first value. So the text is parsed as the first item of
     # an array that ends with the text's hash: the hash comes second only if nothing else follows.
-    sealed = F.expr(f"""concat('[', {text}, ',{{"_seal":', xxhash64({text}), '}}]')""")
-    items = evaluate_once(rows, "_items", F.from_json(sealed, f"array<{object_type}>", _STRICT))
-    first = F.expr(f"if(try_cast(get(_items, 1)._seal AS bigint) = xxhash64({text}), get(_items, 0), NULL)")
-    return evaluate_once(items, name, first).drop("_items")
+    sealed = F.expr(f"""concat('[', {text}, ',{{"_seal":', hash({text}), '}}]')""")
+    return F.from_json(sealed, f"array<{object_type}>", _STRICT)
 
 
 def json_string(value: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dutyfree.functions.flight_fields import LATE_MINUTES, ROUTE
@@ -25,8 +25,9 @@ def with_cluster(rows: DataFrame, profile: str, k: int, name: str, seed: int = 1
     """
     rows = materialize(rows)
     points = materialize(rows.groupBy(profile).agg(F.count("*").alias("weight")))
-    if points.isEmpty():
-        return rows.withColumn(name, F.lit(0))
+    if points.count() <= k:
+        numbered = points.select(profile, (F.row_number().over(Window.orderBy(profile)) - 1).alias(name))
+        return rows.join(F.broadcast(numbered), profile).select(*rows.columns, name)
     features = array_to_vector(F.col(profile))
     kmeans = KMeans(k=k, weightCol="weight", predictionCol=name, seed=seed, maxIter=100, tol=1e-3)
     model = kmeans.fit(points.withColumn("features", features))

@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB statements and with rows written out in a test."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -21,6 +23,17 @@ def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: Path | str, statement: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, with instants as naive UTC whatever the machine's or session's zone is."""
     table = frame.toArrow()

@@ -41,7 +41,7 @@ def flight_schema_detection(lines: DataFrame) -> DataFrame:
         .selectExpr("file_date", "field_name", "entries[field_name] AS value")
         .withColumn("spark_type", F.schema_of_variant("value"))
     )
-    is_date = F.when(F.col("spark_type") == "STRING", parse_date(F.col("value").try_cast("string")).isNotNull())
+    is_date = F.when(F.col("spark_type") == "STRING", parse_date("string(value)").isNotNull())
     return (
         values.groupBy("file_date", "field_name", "spark_type", is_date.alias("is_date"))
         .agg(F.count("*").alias("lines"))

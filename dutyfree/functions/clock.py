@@ -33,15 +33,15 @@ def format_instant(instant: Column | str) -> Column:
     return F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr(_EPOCH)).cast("string")
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: str) -> Column:
     """A real date written exactly as yyyy-MM-dd; anything else is null."""
-    return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
+    return F.expr(rf"if({text} RLIKE r'\A{_DATE}\z', try_cast({text} AS date), NULL)")
 
 
-def parse_instant(text: Column) -> Column:
+def parse_instant(text: str) -> Column:
     """A real instant written exactly as yyyy-MM-dd HH:mm:ss; anything else is null."""
-    seconds = (text.try_cast("timestamp_ntz") - F.expr(_EPOCH)).cast("bigint")
-    return F.when(text.rlike(rf"\A{_DATE} {_TIME}\z"), F.timestamp_seconds(seconds))
+    seconds = f"bigint(try_cast({text} AS timestamp_ntz) - {_EPOCH})"
+    return F.expr(rf"if({text} RLIKE r'\A{_DATE} {_TIME}\z', timestamp_seconds({seconds}), NULL)")
 
 
 def minute_of_day(hhmm: str) -> Column:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dutyfree.formats import sql_text
 from dutyfree.functions.clock import parse_date
-from dutyfree.functions.json_objects import evaluate_once, json_string, with_json_fields
+from dutyfree.functions.json_objects import evaluate_once, with_json_fields
 from dutyfree.schemas import FLIGHT, ddl
 
 _CODES = [name for name, sql_type in FLIGHT.items() if sql_type == "string"]
@@ -23,9 +24,9 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     is valid if no field is null; further keys are ignored.
     """
     objects = with_json_fields(lines, "_raw", "line_text", _LINE_FIELDS)
-    flight = F.col("_raw").withField("flight_date", parse_date(F.col("_raw.flight_date")))
-    for code in _CODES:
-        flight = flight.withField(code, json_string(F.col(f"_raw.{code}")))
+    converted = {code: _json_string(f"_raw.{code}").alias(code) for code in _CODES}
+    converted["flight_date"] = parse_date("_raw.flight_date").alias("flight_date")
+    flight = F.when(F.isnotnull("_raw"), F.struct(*(converted.get(name, f"_raw.{name}") for name in FLIGHT)))
     fields = [f"_flight.{name}" for name in FLIGHT]
     return evaluate_once(objects, "_flight", flight).selectExpr(
         *lines.columns,
@@ -47,23 +48,31 @@ def judge_flight_lines(lines: DataFrame) -> DataFrame:
     and unknown_field that applies. `field_name` is the smallest key with that fault. Blank lines
     are left out.
     """
-    as_written = F.from_json("line_text", ddl(dict.fromkeys(FLIGHT, "string")))
-    unknown = F.array_except(F.json_object_keys("line_text"), F.split(F.lit(" ".join(FLIGHT)), " "))
+    # Each closer look is taken only where it can find something: twelve fields need eleven commas.
+    as_written = f"if(is_valid, NULL, from_json(line_text, '{ddl(dict.fromkeys(FLIGHT, 'string'))}'))"
+    has_more_commas = f"octet_length(line_text) - octet_length(replace(line_text, ',')) >= {len(FLIGHT)}"
+    unknown = f"array_except(json_object_keys(line_text), array({', '.join(map(sql_text, FLIGHT))}))"
     culprits = {
-        "missing_field": F.when(~F.col("is_valid"), _first_null_field("_written.")),
+        "missing_field": f"if(is_valid, NULL, {_first_null_field('_written.')})",
         "wrong_type": _first_null_field(""),
-        "unknown_field": F.array_min(unknown),
+        "unknown_field": f"if({has_more_commas}, array_min({unknown}), NULL)",
     }
-    reason = F.coalesce(*(F.when(F.isnotnull(fault), fault) for fault in culprits))
+    faults = " ".join(f"WHEN {fault} IS NOT NULL THEN '{fault}'" for fault in culprits)
     return (
-        evaluate_once(parse_flight_lines(lines.where(~is_blank())), "_written", F.when(~F.col("is_valid"), as_written))
-        .withColumns(culprits)
-        .withColumn("reason", F.when(F.col("is_object"), reason).otherwise("malformed"))
-        .withColumn("field_name", F.when(F.col("is_object"), F.coalesce(*culprits)))
-        .drop("is_object", "is_valid", "_written", *culprits)
+        evaluate_once(parse_flight_lines(lines.where(~is_blank())), "_written", F.expr(as_written))
+        .selectExpr("*", *(f"{culprit} AS {fault}" for fault, culprit in culprits.items()))
+        .selectExpr(
+            *lines.columns,
+            *FLIGHT,
+            f"CASE WHEN NOT is_object THEN 'malformed' {faults} END AS reason",
+            f"if(is_object, coalesce({', '.join(culprits)}), NULL) AS field_name",
+        )
     )
 
 
-def _first_null_field(prefix: str) -> Column:
-    cases = " ".join(f"WHEN {prefix}{name} IS NULL THEN '{name}'" for name in sorted(FLIGHT))
-    return F.expr(f"CASE {cases} END")
+def _json_string(variant: str) -> Column:
+    return F.expr(f"if(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)")
+
+
+def _first_null_field(prefix: str) -> str:
+    return "CASE " + " ".join(f"WHEN {prefix}{name} IS NULL THEN '{name}'" for name in sorted(FLIGHT)) + " END"

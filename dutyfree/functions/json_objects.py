@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dutyfree.schemas import Schema, ddl
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_fault')"
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -22,33 +22,31 @@ def with_json_fields(rows: DataFrame, name: str, text: str, fields: Schema) -> D
     An integer field that holds anything else is null and leaves the other fields intact. A string
     field takes any value, as its JSON text; declare it as `variant` to tell strings from the rest.
     """
-    # After a syntax error inside a value that it copies, from_json nulls the field and reads on. So a
-    # text that names such a field but gave no value is checked again, with every value skipped.
-    copied = [field for field, sql_type in fields.items() if sql_type in ("string", "variant")]
-    doubts = [f"""_items[0].{field} IS NULL AND contains({text}, '"{field}"')""" for field in copied]
-    skimmed = F.get(_parse_sealed(text, "struct<_seal: bigint>"), 1)["_seal"].isNotNull()
-    confirmed = F.when(F.expr(" OR ".join(doubts) or "false"), skimmed).otherwise(True)
-    return _with_json_object(rows, name, text, f"struct<{ddl({**fields, '_seal': 'bigint'})}>", confirmed)
+    parsed = rows.withColumn(name, F.expr(_from_json(text, ddl({**fields, "_fault": "string"}))))
+    is_object = f"{name}._fault IS NULL AND {_closes_once(text)} OR {_is_json_object(text)}"
+    return parsed.withColumn(name, F.expr(f"if({is_object}, {name}, NULL)"))
 
 
 def with_json_map(rows: DataFrame, name: str, text: str) -> DataFrame:
     """Add all top-level entries of the column `text` as a map, null unless it is a JSON object."""
-    return _with_json_object(rows, name, text, "map<string, variant>", F.lit(True))
+    entries = _from_json(text, "map<string, variant>")
+    return evaluate_once(rows, name, F.expr(f"if({_closes_once(text)} OR {_is_json_object(text)}, {entries}, NULL)"))
 
 
-def _with_json_object(rows: DataFrame, name: str, text: str, object_type: str, confirmed: Column) -> DataFrame:
-    items = evaluate_once(rows, "_items", _parse_sealed(text, object_type))
-    intact = F.expr(f"try_cast(get(_items, 1)._seal AS bigint) = hash({text})")
-    return evaluate_once(items, name, F.when(intact, F.when(confirmed, F.expr("_items[0]")))).drop("_items")
+def _from_json(text: str, sql_type: str) -> str:
+    return f"from_json({text}, '{sql_type}', {_OPTIONS})"
 
 
-def _parse_sealed(text: str, object_type: str) -> Column:
-    # from_json ignores whatever follows the first value. So the text is parsed as the first item of
-    # an array that ends with the text's hash: the hash comes second only if nothing else follows.
-    sealed = F.expr(f"""concat('[', {text}, ',{{"_seal":', hash({text}), '}}]')""")
-    return F.from_json(sealed, f"array<{object_type}>", _STRICT)
+def _closes_once(text: str) -> str:
+    """from_json ignores what follows the first value. Nothing can if the only `}` ends the text."""
+    return f"octet_length(substring_index({text}, '}}', 1)) = octet_length({text}) - 1"
 
 
-def json_string(value: Column) -> Column:
-    """A variant's value if it was written as a string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def _is_json_object(text: str) -> str:
+    """The full check, which costs a second parse and is needed only for unusual texts.
+
+    The text is read as the first item of an array that ends with the text's own hash. That hash
+    comes second only if the text is well formed and nothing follows its first value.
+    """
+    items = _from_json(f"""concat('[', {text}, ',{{"seal":', xxhash64({text}), '}}]')""", "array<struct<seal: bigint>>")
+    return f"exists(array({items}), items -> get(items, 0) IS NOT NULL AND get(items, 1).seal = xxhash64({text}))"

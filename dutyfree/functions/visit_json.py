@@ -21,15 +21,13 @@ def parse_visit_json(messages: DataFrame) -> DataFrame:
 
     A missing or unreadable field is null and leaves the others intact.
     """
-    decoded = evaluate_once(messages, "_text", decode_payload(F.col("value")))
-    objects = with_json_fields(decoded, "_raw", "_text", _MESSAGE_FIELDS)
-    payload = (
-        F.col("_raw")
-        .withField("date_time", parse_instant(F.col("_raw.date_time")))
-        .withField("sub_cat", F.coalesce("_raw.sub_cat", "_raw.sub_category"))
-        .dropFields("sub_category", "_seal")
-    )
-    return evaluate_once(objects, "payload", payload).drop("_text", "_raw")
+    objects = with_json_fields(messages.withColumn("_text", decode_payload(F.col("value"))), "_raw", "_text", _MESSAGE_FIELDS)
+    converted = {
+        "date_time": parse_instant("_raw.date_time").alias("date_time"),
+        "sub_cat": F.expr("coalesce(_raw.sub_cat, _raw.sub_category) AS sub_cat"),
+    }
+    visit = F.struct(*(converted.get(name, f"_raw.{name}") for name in VISIT))
+    return evaluate_once(objects, "payload", F.when(F.isnotnull("_raw"), visit)).drop("_text", "_raw")
 
 
 def flatten_payload(parsed: DataFrame, *keep: str) -> DataFrame:

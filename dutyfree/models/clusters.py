@@ -1,6 +1,8 @@
 """Kinds of routes and of visitors, found by k-means on their profiles of shares."""
 
-from pyspark.ml.clustering import KMeans
+from collections.abc import Sequence
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from dutyfree.functions.flight_fields import LATE_MINUTES, ROUTE
 from dutyfree.operators.keys import having
 from dutyfree.operators.reuse import materialize
+from dutyfree.session import side_by_side
 from dutyfree.visits.counts import browse_events
 
 _DELAY_SHARES = {
@@ -18,27 +21,31 @@ _DELAY_SHARES = {
 }
 
 
-def with_cluster(rows: DataFrame, profile: str, k: int, name: str, seed: int = 1) -> DataFrame:
-    """Add the number of each row's cluster, from 0, given the array column `profile`.
+def with_cluster(rows: DataFrame, name: str, k: int, seeds: Sequence[int] = (1, 2, 3, 4)) -> DataFrame:
+    """Replace the array column `profile` by the number of each row's cluster, from 0.
 
     Equal profiles are merged into one weighted point, so the iterations run on far fewer rows.
+    A single run can end in a poor local optimum, so the tightest of one run per seed is kept.
     """
     rows = materialize(rows)
-    points = materialize(rows.groupBy(profile).agg(F.count("*").alias("weight")))
+    features = array_to_vector(F.col("profile"))
+    points = materialize(rows.groupBy("profile").agg(F.count("*").alias("weight")).withColumn("features", features))
     if points.count() <= k:
-        numbered = points.select(profile, (F.row_number().over(Window.orderBy(profile)) - 1).alias(name))
-        return rows.join(F.broadcast(numbered), profile).select(*rows.columns, name)
-    features = array_to_vector(F.col(profile))
-    kmeans = KMeans(k=k, weightCol="weight", predictionCol=name, seed=seed, maxIter=100, tol=1e-3)
-    model = kmeans.fit(points.withColumn("features", features))
-    return model.transform(rows.withColumn("features", features)).drop("features")
+        numbered = points.select("profile", (F.row_number().over(Window.orderBy("profile")) - 1).alias(name))
+        return rows.join(F.broadcast(numbered), "profile").drop("profile")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, weightCol="weight", predictionCol=name, seed=seed, maxIter=100, tol=1e-3).fit(points)
+
+    tightest = min(side_by_side(rows.sparkSession, fit, seeds), key=lambda model: model.summary.trainingCost)
+    return tightest.transform(rows.withColumn("features", features)).drop("profile", "features")
 
 
 def route_delay_clusters(flights: DataFrame, k: int = 5) -> DataFrame:
     """Every route with its shares of early, on-time, late and very late arrivals, and its kind."""
     shares = (F.expr(f"count_if({condition}) / count(*) AS {name}") for name, condition in _DELAY_SHARES.items())
     routes = having(flights, *ROUTE, "arrival_delay").groupBy(*ROUTE).agg(*shares)
-    return with_cluster(routes.withColumn("profile", F.array(*_DELAY_SHARES)), "profile", k, "cluster_id").drop("profile")
+    return with_cluster(routes.withColumn("profile", F.array(*_DELAY_SHARES)), "cluster_id", k)
 
 
 def visitor_segments(visits: DataFrame, k: int = 8, own_axes: int = 255) -> DataFrame:
@@ -59,4 +66,4 @@ def visitor_segments(visits: DataFrame, k: int = 8, own_axes: int = 255) -> Data
         .groupBy("ip_address")
         .agg(F.sum("count").alias("browse_count"), F.expr(f"array({on_axes}) AS profile"))
     )
-    return with_cluster(visitors, "profile", k, "segment_id").drop("profile")
+    return with_cluster(visitors, "segment_id", k)

@@ -41,7 +41,7 @@ def late_flight_classifier(flights: DataFrame, train_through: date) -> DataFrame
     timetable = (
         having(arrived.where(is_training), *SERVICE)
         .groupBy(*SERVICE)
-        .agg(F.mode(F.floor(planned_minute / 60), deterministic=True).cast("string").alias("usual_hour"))
+        .agg(F.floor(F.avg(planned_minute) / 60).cast("string").alias("usual_hour"))
     )
     cases = arrived.join(timetable, list(SERVICE), "left").withColumns(
         {"weekday": F.expr("string(dayofweek(flight_date))"), "is_late": F.col("arrival_delay") >= LATE_MINUTES}

@@ -84,6 +84,7 @@ def product_recommendations(visits: DataFrame, learn_before: date, k: int = 10,
     )
     candidates = (
         offers.union(owned.selectExpr("ip_address", "pid", "NULL", "true"))
+        .repartition("ip_address")
         .groupBy("ip_address", "pid")
         .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
         .where("NOT is_owned")

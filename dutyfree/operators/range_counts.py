@@ -1,8 +1,9 @@
 """Counting the points in many ranges at once, without joining each range to its points."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -13,46 +14,59 @@ def count_in_ranges(points: DataFrame, ranges: DataFrame, keys: Sequence[str], l
     any further columns; a range covers `length` values from x_from on. The result has several rows
     per range, with its further columns, whose `inside` and `above` add up to the two weighted counts.
 
-    The x axis is cut into aligned cells of 1, 2, 4, ... values. A point lies in one cell of each size
-    and a range is the union of at most two of each size, so both are copied only log(length) times.
-    Within a cell, a running total in descending order of y answers all its ranges in one pass.
+    The x axis is cut into short cells of about sqrt(length) values, and into long cells of as many
+    short ones. A point lies in one cell of each kind, and a range is made of parts of at most four.
+    Within a cell, one running total per slot, in descending order of y, answers all its ranges.
     """
-    sizes = [1 << level for level in range(length.bit_length())]
-    point_cells = ", ".join(f"named_struct('size', {size}, 'start', x - pmod(x, {size}))" for size in sizes)
+    slots = math.isqrt(length - 1) + 1
+    cell = [*keys, "is_long", "cell"]
     placed = (
-        points.selectExpr(*keys, f"inline(array({point_cells}))", "y", "weight")
-        .groupBy(*keys, "size", "start", "y")
+        points.selectExpr(*keys, f"stack(2, false, x, true, {_floor_div('x', slots)}) AS (is_long, at)", "y", "weight")
+        .groupBy(*keys, "is_long", "at", "y")
         .agg(F.sum("weight").alias("weight"))
-    )
-    asked = (
-        ranges.selectExpr("*", f"inline(array({_covering_cells(sizes, length)}))")
-        .where("start IS NOT NULL")
-        .withColumnRenamed("y_limit", "y")
-        .drop("x_from")
+        .selectExpr(*keys, "is_long", f"{_floor_div('at', slots)} AS cell", f"pmod(at, {slots}) AS slot", "y", "weight")
     )
     # Ranges have no weight and so sort before points of equal y, which are not above the limit.
-    downwards = Window.partitionBy(*keys, "size", "start").orderBy(F.desc("y"), "weight")
-    so_far = downwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    downwards = Window.partitionBy(*cell).orderBy(F.desc("y"), "weight")
+    totals = {
+        "inside": _totals_below_each_slot(slots, downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "above": _totals_below_each_slot(slots, downwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    }
     return (
-        asked.unionByName(placed, allowMissingColumns=True)
-        .withColumns({"inside": F.sum("weight").over(whole), "above": F.sum("weight").over(so_far)})
-        .where("weight IS NULL AND inside IS NOT NULL")
-        .fillna({"above": 0})
-        .drop("size", "start", "y", "weight")
+        _parts(ranges, length, slots)
+        .unionByName(placed, allowMissingColumns=True)
+        .withColumns(totals)
+        .where("weight IS NULL")
+        .withColumns({name: F.expr(f"{name}[end_slot] - {name}[first_slot]") for name in totals})
+        .where("inside > 0")
+        .selectExpr(*(column for column in ranges.columns if column not in ("x_from", "y_limit")), *totals)
     )
 
 
-def _covering_cells(sizes: Sequence[int], length: int) -> str:
-    """Cells that tile a range: growing up to a multiple of the largest size, shrinking after it.
+def _parts(ranges: DataFrame, length: int, slots: int) -> DataFrame:
+    """Cut each range into its two ragged ends and the whole short cells between, then at cell borders."""
+    head, tail = _floor_div(f"x_from + {slots - 1}", slots), _floor_div(f"x_from + {length}", slots)
+    stretches = f"""stack(3,
+        false, x_from, {head} * {slots},
+        true, {head}, {tail},
+        false, {tail} * {slots}, x_from + {length}
+    ) AS (is_long, begin, end)"""
+    return (
+        ranges.selectExpr("*", stretches)
+        .where("begin < end")
+        .selectExpr("*", f"explode(sequence({_floor_div('begin', slots)}, {_floor_div('end - 1', slots)})) AS cell")
+        .selectExpr(
+            "* EXCEPT (x_from, y_limit, begin, end)",
+            "y_limit AS y",
+            f"int(greatest(begin - cell * {slots}, 0)) AS first_slot",
+            f"int(least(end - cell * {slots}, {slots})) AS end_slot",
+        )
+    )
 
-    The binary digits of the distances before and after that pivot say which sizes are needed.
-    """
-    before = f"pmod(-x_from, {sizes[-1]})"
-    after = f"({length} - {before})"
-    cells = []
-    for size in sizes:
-        rising = f"if(({before} & {size}) > 0, x_from + {before} % {size}, NULL)"
-        falling = f"if(({after} & {size}) > 0, x_from + {length} - {after} % {2 * size}, NULL)"
-        cells += [f"named_struct('size', {size}, 'start', {start})" for start in (rising, falling)]
-    return ", ".join(cells)
+
+def _totals_below_each_slot(slots: int, frame: WindowSpec) -> Column:
+    return F.array(F.lit(0), *(F.expr(f"sum(if(slot < {end}, weight, 0))").over(frame) for end in range(1, slots + 1)))
+
+
+def _floor_div(value: str, divisor: int) -> str:
+    return f"(({value} - pmod({value}, {divisor})) div {divisor})"

@@ -57,8 +57,18 @@ def with_latest(rows: DataFrame, name: str, keys: Sequence[str], position: str,
     return _in_blocks(rows, position, reach, name, latest).withColumn(name, in_reach)
 
 
-def _block_order(keys: Sequence[str], position: str) -> WindowSpec:
-    return Window.partitionBy(*keys, "_block").orderBy(position)
+def with_following(rows: DataFrame, name: str, keys: Sequence[str], position: str, reach: int, value: str) -> DataFrame:
+    """Add the `value` of the key's next row, by position and then value, if it is at most `reach` on.
+
+    Give one row per key, position and value.
+    """
+    backwards = _block_order(keys, "_back", F.desc(value))
+    following = F.when(F.col("_back") - F.lag("_back").over(backwards) <= reach, F.lag(value).over(backwards))
+    return _in_blocks(rows.withColumn("_back", -F.col(position)), "_back", reach, name, following).drop("_back")
+
+
+def _block_order(keys: Sequence[str], *order: Column | str) -> WindowSpec:
+    return Window.partitionBy(*keys, "_block").orderBy(*order)
 
 
 def _in_blocks(rows: DataFrame, position: str, reach: int, name: str, windowed: Column) -> DataFrame:

@@ -1,18 +1,16 @@
 """The daily delay job: flight file, to three JSON reports, to three date-partitioned tables."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Iterable
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dutyfree.flights.delays import REPORT_KEYS, delay_reports
 from dutyfree.functions.flight_json import is_blank, parse_flight_lines
-from dutyfree.operators.reuse import materialize
 from dutyfree.schemas import Schema
+from dutyfree.session import side_by_side
 from dutyfree.sinks.files import json_report_sink
 from dutyfree.sinks.loads import conform
 from dutyfree.sinks.tables import TableSpec, Warehouse
@@ -31,7 +29,8 @@ _COLUMNS = {
     "avg_departure_delay": "double",
 }
 
-_CONCURRENT_WRITES = 8
+# The folder of a run date's report.
+_FOLDER_NAME = "%s_delay_by_%s"
 
 
 def report_schema(report: str) -> Schema:
@@ -49,28 +48,29 @@ def report_table(report: str) -> TableSpec:
 def daily_delay_job(warehouse: Warehouse, input_folder: str, output_folder: str, run_dates: Iterable[date]) -> None:
     """Report on each run date's file and load the reports. A repeated run replaces only its own rows.
 
-    However many dates there are, their files are scanned and shuffled once. Ill-typed fields count
-    as null, and a line that is no JSON object as a flight with only nulls.
+    However many dates there are, their files are scanned once and their reports written by one job.
+    Ill-typed fields count as null, and a line that is no JSON object as a flight with only nulls.
     """
     spark, run_dates = warehouse.spark, sorted(set(run_dates))
     if not run_dates:
         return
     flights = parse_flight_lines(read_flight_lines(spark, input_folder, run_dates).where(~is_blank()))
-    reports = materialize(delay_reports(flights, "file_date").sortWithinPartitions("distance_category"))
+    write_report_files(delay_reports(flights, "file_date"), output_folder, run_dates)
+    side_by_side(spark, lambda report: load_report_files(warehouse, report, output_folder, run_dates), REPORT_KEYS)
 
-    def write(report: str, run_date: date) -> str:
-        rows = reports.where(f"report = '{report}' AND string(file_date) = '{run_date}'")
-        return json_report_sink(rows.selectExpr(*report_schema(report)), output_folder, run_date, report, "overwrite")
 
-    def write_and_load(report: str) -> None:
-        load_report_files(warehouse, report, _concurrently(spark, partial(write, report), run_dates), run_dates)
+def write_report_files(reports: DataFrame, folder: str, run_dates: Iterable[date]) -> None:
+    """Write each run's reports to their JSON folders, the distance report in the order of its bands."""
+    # JSON leaves out nulls, so no report's files show the grouping columns of the others.
+    named = reports.withColumn("name", F.format_string(_FOLDER_NAME, F.col("file_date").cast("string"), "report"))
+    ordered = named.drop("file_date", "report").hint("rebalance", "name").sortWithinPartitions("name", "distance_category")
+    json_report_sink(ordered, folder, [_FOLDER_NAME % (day, report) for day in run_dates for report in REPORT_KEYS])
 
-    _concurrently(spark, write_and_load, REPORT_KEYS)
 
-
-def load_report_files(warehouse: Warehouse, report: str, folders: list[str], run_dates: Iterable[date]) -> None:
-    """Make the report folders the runs' rows of the table. A bad record leaves the table as it was."""
-    run_date = path_part(rf"/([0-9-]+)_delay_by_{report}/[^/]+$").cast("date")
+def load_report_files(warehouse: Warehouse, report: str, folder: str, run_dates: Collection[date]) -> None:
+    """Make the runs' report files their rows of the table. A bad record leaves the table as it was."""
+    folders = [f"{folder}/{_FOLDER_NAME % (day, report)}" for day in run_dates]
+    run_date = path_part(f"/{_FOLDER_NAME % ('([0-9-]+)', report)}/[^/]+$").cast("date")
     rows = json_glob_scan(warehouse.spark, folders, report_schema(report)).withColumn("run_date", run_date)
     warehouse.table(report_table(report)).replace_where(rows, "run_date", {str(day) for day in run_dates})
 
@@ -79,10 +79,3 @@ def read_delay_reports(warehouse: Warehouse) -> DataFrame:
     """The three tables as one, with null in the grouping columns of the other reports."""
     tables = (warehouse.table(report_table(name)).read().withColumn("report", F.lit(name)) for name in REPORT_KEYS)
     return reduce(DataFrame.union, (conform(table, _COLUMNS) for table in tables))
-
-
-def _concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Run small, independent Spark jobs side by side, as one of them alone leaves the cluster idle."""
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [job.result() for job in running]

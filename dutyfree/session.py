@@ -1,8 +1,10 @@
-"""Spark sessions set up for these jobs."""
+"""Spark sessions set up for these jobs, and ways to use one."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -38,3 +40,10 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Run an action for each of a few items at once, where one alone would leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [job.result() for job in running]

@@ -2,9 +2,8 @@
 
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,11 +28,22 @@ def write_once(rows: DataFrame, parent: str, name: str, file_format: str = "parq
     return folder
 
 
-def json_report_sink(rows: DataFrame, root: str, run_date: date, report: str, mode: str = "error") -> str:
-    """Write a run's report as JSON lines to `<root>/<run_date>_delay_by_<report>`; return that path."""
-    folder = f"{root}/{run_date}_delay_by_{report}"
-    rows.write.json(folder, mode=mode)
-    return folder
+def json_report_sink(rows: DataFrame, root: str, names: Iterable[str]) -> None:
+    """Write the rows of each of the `names`, told by the column `name`, as JSON lines to `<root>/<name>`.
+
+    One job writes all the reports that are new. One that exists already is written over.
+    """
+    spark, names = rows.sparkSession, set(names)
+    new = names.difference(storage.list_names(spark, root))
+    with storage.staging_folder(spark, root) as staged:
+        rows.write.partitionBy("name").json(staged)
+        for name in names:
+            part = f"{staged}/name={name}"
+            storage.make_folder(spark, part)
+            if name in new:
+                storage.move(spark, part, f"{root}/{name}")
+            else:
+                spark.read.json(part, rows.drop("name").schema).write.json(f"{root}/{name}", mode="overwrite")
 
 
 def text_export(rows: DataFrame, folder: str) -> None:

@@ -36,9 +36,12 @@ def sql_over_views(spark: SparkSession, data_dir: str, statement: str = ACTIVITY
 def json_daily_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the daily files as Spark reads them under an inferred schema, again as JSON."""
     folder = daily_files(spark, data_dir)
+    days = flight_files.list_file_dates(spark, folder)
+    if not days:
+        return spark.createDataFrame([], "record string")
     # Keys that differ only in case would otherwise be refused as one column named twice.
     with scoped_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        records = flight_files.json_daily_scan(spark, folder, *flight_files.list_file_dates(spark, folder))
+        records = flight_files.json_daily_scan(spark, folder, *days)
         return materialize(records.selectExpr("to_json(struct(*)) AS record"))
 
 

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dutyfree import storage
 from dutyfree.schemas import MESSAGE, ddl

@@ -1,6 +1,7 @@
 """Streams that store the topic's visits: all of them, only the good ones, or each only once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dutyfree.functions.visit_json import flatten_payload, parse_visit_json, read_visits, rejection_reason
@@ -48,14 +49,19 @@ def start_visit_dedup(
 ) -> StreamingQuery:
     """Keep a table of the distinct visits that have a time, however far apart their copies arrive.
 
-    Copies share their day, so a batch is compared only with the stored visits of its own days. That
-    also makes a replayed batch harmless.
+    Copies share their time, so a batch is compared only with the stored visits of the stretch that it
+    covers on each day. That also makes a replayed batch harmless.
     """
     table = warehouse.table(DISTINCT_VISITS)
+    micros = F.unix_micros("date_time")
 
     def append_new(visits: DataFrame, _: Batch) -> None:
         with cached(visits.distinct()) as arrived:
-            stored = table.read_where("event_date", {day for (day,) in table.partitions_of(arrived)})
+            days = arrived.groupBy(F.expr("string(event_date)")).agg(F.min(micros), F.max(micros)).collect()
+            if not days:
+                return
+            covered = (f"date_time BETWEEN timestamp_micros({first}) AND timestamp_micros({last})" for _, first, last in days)
+            stored = table.read_where("event_date", [day for day, _, _ in days]).where(" OR ".join(covered))
             # The semi join can broadcast a small batch, which an anti join from its side could not.
             seen = join_null_safe(stored, arrived, list(VISIT), "semi")
             table.append(join_null_safe(arrived, seen, list(VISIT), "anti"))

@@ -16,7 +16,7 @@ def release_by_arrival(messages: DataFrame, topic: FolderTopic, seconds: int) ->
     """
     spark, waiting = messages.sparkSession, f"{topic.path}/_waiting"
     periods = messages.withColumn("period", period_number("received_at", seconds))
-    periods.hint("rebalance", "period").write.partitionBy("period").parquet(waiting)
+    periods.write.partitionBy("period").parquet(waiting)
     names = [name for name in storage.list_names(spark, waiting) if name.startswith("period=")]
     for period in sorted(int(name.partition("=")[2]) for name in names):
         storage.move(spark, f"{waiting}/period={period}", f"{topic.path}/period-{period}")

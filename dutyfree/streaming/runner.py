@@ -4,7 +4,7 @@ from collections.abc import Callable
 from concurrent.futures import Future
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dutyfree.session import scoped_settings
@@ -14,6 +14,7 @@ AVAILABLE_NOW = "available-now"
 DEFAULT_TRIGGER = "60 seconds"
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Batch(NamedTuple):
@@ -43,7 +44,7 @@ def stream_batch_sink(
         with scoped_settings(rows.sparkSession, adaptive):
             handle(rows, Batch(stream_id.result(), number))
 
-    query = _writer(stream, checkpoint, trigger, mode).foreachBatch(on_batch).start()
+    query = _start(stream.sparkSession, stream.writeStream.foreachBatch(on_batch), checkpoint, trigger, mode)
     stream_id.set_result(query.id)
     return query
 
@@ -52,7 +53,8 @@ def stream_console_sink(
     stream: DataFrame, checkpoint: str, trigger: str = "0 seconds", mode: str = "complete"
 ) -> StreamingQuery:
     """Print the stream's result on every trigger, to watch it by eye."""
-    return _writer(stream, checkpoint, trigger, mode).format("console").option("truncate", False).start()
+    console = stream.writeStream.format("console").option("truncate", False)
+    return _start(stream.sparkSession, console, checkpoint, trigger, mode)
 
 
 def preview(rows: DataFrame, n: int = 10) -> None:
@@ -60,6 +62,9 @@ def preview(rows: DataFrame, n: int = 10) -> None:
     rows.show(n, truncate=False)
 
 
-def _writer(stream: DataFrame, checkpoint: str, trigger: str, mode: str) -> DataStreamWriter:
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    return writer.trigger(availableNow=True) if trigger == AVAILABLE_NOW else writer.trigger(processingTime=trigger)
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str, mode: str) -> StreamingQuery:
+    timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
+    # Every state partition writes files in every batch. Unless a number was chosen, take one per core.
+    partitions = spark.conf.get(_PARTITIONS, None) or str(max(spark.sparkContext.defaultParallelism, 8))
+    with scoped_settings(spark, {_PARTITIONS: partitions}):
+        return writer.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**timing).start()

@@ -7,12 +7,12 @@ as a whole.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dutyfree.functions.clock import HOUR_SECONDS, period_number
+from dutyfree.functions.clock import MICROS
 from dutyfree.operators.as_of import as_of_join
 from dutyfree.operators.keys import having
 from dutyfree.operators.random_walks import DIRECT_NODES, solve_walk
 from dutyfree.operators.reuse import materialize
-from dutyfree.operators.sequences import with_next
+from dutyfree.operators.sequences import with_following
 from dutyfree.operators.sessions import slot, slot_spans, with_session_start
 from dutyfree.visits.counts import (
     browse_events,
@@ -91,9 +91,10 @@ def page_moves(visits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
     A page is `browse:` or `cart:` and a type. Events of one instant go in the order of their pages.
     """
     page = F.expr(f"concat(if(pid IS NULL, '{_BROWSE}', '{_CART}'), type) AS page")
-    steps = having(visits, "ip_address", "date_time", "type").groupBy("ip_address", "date_time", page).count()
-    linked = with_next(steps, ["ip_address"], ["date_time", "page"], [period_number("date_time", HOUR_SECONDS)])
-    onward = f"if(next.date_time <= date_time + INTERVAL {gap_seconds} SECONDS, next.page, '{_EXIT}')"
+    micros = F.unix_micros("date_time").alias("micros")
+    steps = having(visits, "ip_address", "date_time", "type").groupBy("ip_address", micros, page).count()
+    linked = with_following(steps, "next_page", ["ip_address"], "micros", gap_seconds * MICROS, "page")
+    onward = f"coalesce(next_page, '{_EXIT}')"
     # Of several equal events, all but the last lead to the same page again.
     return (
         linked.selectExpr("page AS from_page", f"stack(2, page, `count` - 1, {onward}, 1L) AS (to_page, moves)")

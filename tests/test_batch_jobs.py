@@ -4,7 +4,6 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from dutyfree.flights.delays import delay_by_distance_category
 from dutyfree.plans import corrections, daily_delays, flight_loads, rollups
@@ -76,10 +75,10 @@ def test_a_bad_report_record_leaves_the_table_as_it_was(warehouse, tmp_path):
     folder.mkdir()
     (folder / "good.json").write_text('{"flight_date": "2019-05-20", "airline_code": "AA", "avg_arrival_delay": 1.5}')
     (folder / "notes.txt").write_text("not part of the report")
-    daily_delays.load_report_files(warehouse, "airline", [str(folder)], [DAY])
+    daily_delays.load_report_files(warehouse, "airline", str(tmp_path), [DAY])
     (folder / "bad.json").write_text('{"flight_date": "someday"}')
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
-        daily_delays.load_report_files(warehouse, "airline", [str(folder)], [DAY])
+        daily_delays.load_report_files(warehouse, "airline", str(tmp_path), [DAY])
     assert_same_rows(warehouse.table(daily_delays.report_table("airline")).read(), [(DAY, DAY, "AA", 1.5, None)])
 
 

@@ -62,13 +62,13 @@ def test_an_arrival_before_the_departure_is_on_the_next_day(spark):
 
 def test_only_real_dates_in_the_exact_format_parse(spark):
     refused = ["2019-02-29", "2019-5-1", "2019-05", " 2019-05-01", "2019-05-01\n", "2019-05-01T", "0000-01-01", ""]
-    assert_maps(spark, "string", parse_date(F.col("x")), {"2020-02-29": date(2020, 2, 29), **dict.fromkeys(refused)})
+    assert_maps(spark, "string", parse_date("x"), {"2020-02-29": date(2020, 2, 29), **dict.fromkeys(refused)})
 
 
 def test_instants_are_utc_even_in_the_hour_that_the_session_zone_skips(spark):
     refused = ["2021-03-14 24:00:00", "2021-03-14 23:59:60", "2021-03-14", "2021-03-14 02:30:00Z", "2021-03-14 2:30:00"]
     skipped = datetime(2021, 3, 14, 2, 30)
-    assert_maps(spark, "string", parse_instant(F.col("x")), {str(skipped): skipped, **dict.fromkeys(refused)})
+    assert_maps(spark, "string", parse_instant("x"), {str(skipped): skipped, **dict.fromkeys(refused)})
     assert_maps(spark, "timestamp", format_instant("x"), {skipped.replace(microsecond=999999): str(skipped), None: None})
 
 

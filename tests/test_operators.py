@@ -16,7 +16,7 @@ from dutyfree.operators.keys import join_null_safe
 from dutyfree.operators.quantiles import exact_quantiles
 from dutyfree.operators.random_walks import solve_walk
 from dutyfree.operators.range_counts import count_in_ranges
-from dutyfree.operators.sequences import with_next, with_trailing_sum
+from dutyfree.operators.sequences import with_following, with_next, with_trailing_sum
 from dutyfree.operators.sessions import with_session_start
 from tests.compare import assert_same_rows, rows_of
 from tests.records import at, frame
@@ -66,6 +66,13 @@ def test_trailing_sums_reach_into_the_block_before(spark, rng, reach):
     assert_same_rows(found, expected)
 
 
+def test_the_following_row_counts_only_within_reach(spark, rng):
+    rows = sorted({(rng.randint(1, 2), rng.randint(-150, 150), rng.randint(0, 2)) for _ in range(250)})
+    found = with_following(integers(spark, rows, "key", "x", "tag"), "next", ["key"], "x", 3, "tag")
+    pairs = zip(rows, [*rows[1:], (None,)])
+    assert_same_rows(found, [(*a, b[2] if a[0] == b[0] and b[1] - a[1] <= 3 else None) for a, b in pairs])
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join(spark, rng, forward):
     schema = {"key": "bigint", "time": "timestamp", "tag": "bigint"}

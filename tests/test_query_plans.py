@@ -23,9 +23,11 @@ def test_offset_gaps_do_not_read_the_payloads(spark, odd_dir):
 
 
 def test_a_filter_on_parsed_fields_does_not_parse_again(spark, odd_dir):
-    carts = sources.parse_visit_json(spark, odd_dir).where("pid IS NOT NULL AND date_time IS NOT NULL")
-    assert plan_of(carts).count("from_json") == 1
-    assert plan_of(flights.flight_source_reconciliation(spark, odd_dir)).count("from_json") == 1
+    parsed = sources.parse_visit_json(spark, odd_dir)
+    once = plan_of(parsed).count("from_json")
+    assert once == 2, "the parse itself, and the full check of unusual texts"
+    assert plan_of(parsed.where("pid IS NOT NULL AND date_time IS NOT NULL")).count("from_json") == once
+    assert plan_of(flights.flight_source_reconciliation(spark, odd_dir)).count("from_json") == once
 
 
 @pytest.mark.parametrize("query", [flights.worst_routes_per_day, visits.top_cart_products, visits.trending_products])

@@ -15,7 +15,7 @@ from dutyfree.sources.datasets import read_table
 from dutyfree.sources.files import avro_scan, json_glob_scan, parquet_glob_scan
 from tests.compare import assert_same_rows
 from tests.faults import Stop, stop_after, stop_before
-from tests.records import DAY, day, frame
+from tests.records import day, frame
 
 COUNTS = TableSpec("counts", {"day": "date", "key": "string", "n": "bigint"}, ("day",))
 FIRST = [(day(0), "a", 1), (day(1), None, 2), (None, "a", 3)]
@@ -118,17 +118,21 @@ def test_a_folder_appears_whole_and_only_once(spark, counts, tmp_path):
     assert_same_rows(parquet_glob_scan(spark, str(tmp_path)), FIRST)
 
 
-def test_snapshots_and_reports_are_not_overwritten_by_accident(spark, counts, tmp_path):
+def test_a_snapshot_is_never_overwritten(spark, counts, tmp_path):
     parquet_snapshot_sink(counts(FIRST), str(tmp_path), 17)
     with pytest.raises(FileExistsError):
         parquet_snapshot_sink(counts([]), str(tmp_path), 17)
-    report = json_report_sink(counts(FIRST), str(tmp_path), DAY, "airline")
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        json_report_sink(counts([]), str(tmp_path), DAY, "airline")
-    assert_same_rows(json_glob_scan(spark, report, COUNTS.schema), FIRST)
     assert_same_rows(parquet_glob_scan(spark, str(tmp_path)), FIRST)
 
 
+def test_only_the_named_reports_are_written_over(spark, counts, tmp_path):
+    json_report_sink(counts(FIRST).withColumn("name", F.explode(F.lit(["a", "b", "c"]))), str(tmp_path), "abc")
+    json_report_sink(counts(FIRST[1:]).withColumn("name", F.lit("b")), str(tmp_path), "bcd")
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["a", "b", "c", "d"]
+    for name, expected in {"a": FIRST, "b": FIRST[1:], "c": [], "d": []}.items():
+        assert_same_rows(json_glob_scan(spark, str(tmp_path / name), COUNTS.schema), expected)
+
+
 def test_avro_files_carry_their_schema_and_lose_nothing(spark, odd_dir, tmp_path):
     visits, folder = read_table(spark, odd_dir, "visit_archive"), tmp_path / "extract"
     avro_export(visits, str(folder))

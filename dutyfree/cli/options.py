@@ -22,7 +22,7 @@ OPTIONS = {
         "--database": {"default": "dutyfree", "help": "their database in the catalog (default: %(default)s)"},
     },
     "files": {"--files": {"required": True, "help": "folder of the files to read"}},
-    "dates": {"--dates": {"nargs": "+", "type": date.fromisoformat, "help": "days to read (default: all that have a file)"}},
+    "dates": {"--dates": {"nargs": "+", "type": date.fromisoformat, "help": "days to read (default: all)"}},
     "output": {"--output": {"required": True, "help": "folder to write to"}},
     "result": {"--output": {"help": "new Parquet folder for the result (default: print its first rows)"}},
     "source": {
@@ -40,7 +40,7 @@ OPTIONS = {
         "--last-value": {"required": True, "help": "its last imported value, used until a mark has been saved"},
     },
     "initial": {"--initial-table": {"help": "catalog table of flights to start from on the first run"}},
-    "tolerance": {"--max-bad-records": {"type": int, "default": 0, "help": "records that may be left out (default: 0)"}},
+    "tolerance": {"--max-bad-records": {"type": int, "default": 0, "help": "records that may be left out"}},
     "topic": {
         "--topic": {"required": True, "help": "Kafka topic, or without --kafka a folder of Parquet messages"},
         "--kafka": {"help": "Kafka bootstrap servers"},
@@ -57,7 +57,7 @@ OPTIONS = {
     "data": {"--data": {"required": True, "help": "folder that holds the input tables as <name>.parquet"}},
     "query": {"name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"}},
     "statement": {"statement": {"help": "a SQL query"}},
-    "views": {"--view": {"action": "append", "default": [], "metavar": "NAME=SQL", "help": "a further view; repeatable"}},
+    "views": {"--view": {"action": "append", "default": [], "metavar": "NAME=SQL", "help": "one more view"}},
 }
 
 

@@ -90,6 +90,8 @@ def airport_earliest_arrival(flights: DataFrame, transfer_minutes: int = 45) ->
             reached.unionByName(offers.select(*stop, "offered"), allowMissingColumns=True)
             .groupBy(*stop)
             .agg(F.min("arrival_minute").alias("known"), F.min("offered").alias("offered"))
-            .selectExpr(*stop, "least(known, offered) AS arrival_minute", "known IS NULL OR offered < known AS improved")
+            .selectExpr(
+                *stop, "least(known, offered) AS arrival_minute", "known IS NULL OR offered < known AS improved"
+            )
         )
     return reached.select("flight_date", origin.alias("origin"), "airport", "arrival_minute")

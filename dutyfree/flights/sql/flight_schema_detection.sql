@@ -4,7 +4,8 @@ WITH objects AS (
     WHERE object IS NOT NULL
 ),
 entries AS (
-    SELECT file_date, file_lines, entry.key AS field_name, entry.value ->> '$' AS text, nullif(entry.type, 'NULL') AS kind
+    SELECT file_date, file_lines, entry.key AS field_name, entry.value ->> '$' AS text,
+           nullif(entry.type, 'NULL') AS kind
     FROM objects, json_each(object) AS entry
 )
 SELECT file_date, field_name,

@@ -21,7 +21,8 @@ def parse_visit_json(messages: DataFrame) -> DataFrame:
 
     A missing or unreadable field is null and leaves the others intact.
     """
-    objects = with_json_fields(messages.withColumn("_text", decode_payload(F.col("value"))), "_raw", "_text", _MESSAGE_FIELDS)
+    decoded = messages.withColumn("_text", decode_payload(F.col("value")))
+    objects = with_json_fields(decoded, "_raw", "_text", _MESSAGE_FIELDS)
     converted = {
         "date_time": parse_instant("_raw.date_time").alias("date_time"),
         "sub_cat": F.expr("coalesce(_raw.sub_cat, _raw.sub_category) AS sub_cat"),

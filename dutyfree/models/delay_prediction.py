@@ -48,4 +48,5 @@ def late_flight_classifier(flights: DataFrame, train_through: date) -> DataFrame
     )
     features = ["airline_code", *ROUTE, "weekday", "usual_hour"]
     predict = fit_logistic(cases.where(is_training), features, "is_late", penalty=10)
-    return predict(cases.where(~is_training)).selectExpr("id", "flight_date", "is_late", "prediction AS late_probability")
+    scored = predict(cases.where(~is_training))
+    return scored.selectExpr("id", "flight_date", "is_late", "prediction AS late_probability")

@@ -28,8 +28,9 @@ def count_in_ranges(points: DataFrame, ranges: DataFrame, keys: Sequence[str], l
     )
     # Ranges have no weight and so sort before points of equal y, which are not above the limit.
     downwards = Window.partitionBy(*cell).orderBy(F.desc("y"), "weight")
+    whole_cell = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {
-        "inside": _totals_below_each_slot(slots, downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "inside": _totals_below_each_slot(slots, whole_cell),
         "above": _totals_below_each_slot(slots, downwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     }
     return (

@@ -62,7 +62,7 @@ def load_daily_files(warehouse: Warehouse, folder: str, days: Iterable[date]) ->
     if accepted:
         table.append(valid_flights(read_flight_lines(spark, folder, accepted)).selectExpr(*FLIGHT))
     if stopped_at:
-        log.warning("%s has a bad line and stopped the load after %d files", daily_path(folder, stopped_at), len(accepted))
+        log.warning("a bad line in %s stopped the load after %d files", daily_path(folder, stopped_at), len(accepted))
     return BulkLoad(accepted, stopped_at)
 
 
@@ -75,7 +75,8 @@ def load_unpartitioned(warehouse: Warehouse, folder: str, days: Iterable[date],
     table, days = warehouse.table(UNPARTITIONED_FLIGHTS), list(days)
     if not days:
         return load_row_count(table)
-    return load_ignore_unknown(validate_load(json_schema_scan(warehouse.spark, folder, *days), FLIGHT, max_bad_records), table)
+    records = json_schema_scan(warehouse.spark, folder, *days)
+    return load_ignore_unknown(validate_load(records, FLIGHT, max_bad_records), table)
 
 
 def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> LineCounts:

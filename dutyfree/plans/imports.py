@@ -80,7 +80,12 @@ class Increments:
         return avro_scan(self.spark, self._root, schema)
 
     def import_new_rows(
-        self, source: Database, check_column: str, last_value: object, split_by: str = "id", ranges: int = DEFAULT_RANGES
+        self,
+        source: Database,
+        check_column: str,
+        last_value: object,
+        split_by: str = "id",
+        ranges: int = DEFAULT_RANGES,
     ) -> str:
         """Append the rows strictly beyond the saved mark, or `last_value` at first; return the mark.
 

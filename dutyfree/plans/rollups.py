@@ -13,7 +13,13 @@ from dutyfree.sources.files import parquet_glob_scan, path_part
 from dutyfree.visits.audience import daily_visitor_sketches
 from dutyfree.visits.counts import daily_browse_visits, with_event_date
 
-BROWSE_COUNT = {"event_date": "date", "type": "string", "state": "string", "category": "string", "visit_count": "bigint"}
+BROWSE_COUNT = {
+    "event_date": "date",
+    "type": "string",
+    "state": "string",
+    "category": "string",
+    "visit_count": "bigint",
+}
 
 BROWSE_VISITS = TableSpec("daily_browse_visits", BROWSE_COUNT, ("event_date",))
 BROWSE_HISTORY = TableSpec("daily_browse_history", {"snapshot_id": "bigint", **BROWSE_COUNT}, ("snapshot_id",))

@@ -1,11 +1,12 @@
 WITH lines AS (
-    SELECT *, CASE WHEN distance BETWEEN 0 AND 5000 THEN greatest((distance + 499) // 500, 1)::INT END AS distance_category
+    SELECT *, if(distance BETWEEN 0 AND 5000, greatest((distance + 499) // 500, 1)::INT, NULL) AS distance_category
     FROM ${parsed_lines}
 ),
 keyed AS (
     SELECT 'airline' AS report, file_date, flight_date, arrival_delay, departure_delay, airline_code FROM lines
     UNION ALL BY NAME
-    SELECT 'route' AS report, file_date, flight_date, arrival_delay, departure_delay, source_airport, destination_airport
+    SELECT 'route' AS report, file_date, flight_date, arrival_delay, departure_delay,
+           source_airport, destination_airport
     FROM lines
     UNION ALL BY NAME
     SELECT 'dist_cat' AS report, file_date, flight_date, arrival_delay, departure_delay, distance_category FROM lines

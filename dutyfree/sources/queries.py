@@ -21,7 +21,9 @@ ACTIVITY_VIEWS = {
 ACTIVITY_STATEMENT = "SELECT domain, day, records, notable, notable / records AS notable_share FROM activity"
 
 
-def sql_over_views(spark: SparkSession, data_dir: str, statement: str = ACTIVITY_STATEMENT, **own_views: str) -> DataFrame:
+def sql_over_views(
+    spark: SparkSession, data_dir: str, statement: str = ACTIVITY_STATEMENT, **own_views: str
+) -> DataFrame:
     """Run a statement over the views `flights` and `visits`, the activity views and any `own_views`.
 
     The default statement gives each day's records and its share of late flights or of cart events.

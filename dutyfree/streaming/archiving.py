@@ -60,7 +60,8 @@ def start_visit_dedup(
             days = arrived.groupBy(F.expr("string(event_date)")).agg(F.min(micros), F.max(micros)).collect()
             if not days:
                 return
-            covered = (f"date_time BETWEEN timestamp_micros({first}) AND timestamp_micros({last})" for _, first, last in days)
+            stretch = "date_time BETWEEN timestamp_micros({}) AND timestamp_micros({})"
+            covered = (stretch.format(first, last) for _, first, last in days)
             stored = table.read_where("event_date", [day for day, _, _ in days]).where(" OR ".join(covered))
             # The semi join can broadcast a small batch, which an anti join from its side could not.
             seen = join_null_safe(stored, arrived, list(VISIT), "semi")

@@ -78,7 +78,8 @@ def start_flight_file_loads(
                 .withColumn("table_rows", loaded_lines.over(Window.orderBy("file_date")) + rows_before)
             )
             accepted = [outcome.file_date for outcome in outcomes.collect() if outcome.status == "loaded"]
-            flights.replace_partitions(lines.where(F.col("file_date").isin(accepted)).where("is_valid").drop("is_valid"))
+            valid = lines.where("is_valid").drop("is_valid")
+            flights.replace_partitions(valid.where(F.col("file_date").isin(accepted)))
         load_log.append(outcomes)
 
     parsed = parse_flight_lines(watch_flight_lines(warehouse.spark, folder))

@@ -25,7 +25,12 @@ from dutyfree.visits.counts import (
 from dutyfree.visits.topic_health import LATENESS_SECONDS
 
 _GROUP = dict.fromkeys(CART_GROUP, "string")
-_WINDOW = {**dict.fromkeys(WINDOW_BOUNDS, "timestamp"), **_GROUP, "pids_incart": "array<int>", "product_count": "bigint"}
+_WINDOW = {
+    **dict.fromkeys(WINDOW_BOUNDS, "timestamp"),
+    **_GROUP,
+    "pids_incart": "array<int>",
+    "product_count": "bigint",
+}
 
 CART_COUNTS = TableSpec("cart_counts", {**_GROUP, "count": "bigint"})
 CART_WINDOWS = TableSpec("cart_windows", _WINDOW)
@@ -91,7 +96,9 @@ def _update_windows(stored: DataFrame, changed: DataFrame) -> DataFrame:
     )
 
 
-def start_window_export(messages: DataFrame, folder: str, checkpoint: str, trigger: str = CART_WINDOW) -> StreamingQuery:
+def start_window_export(
+    messages: DataFrame, folder: str, checkpoint: str, trigger: str = CART_WINDOW
+) -> StreamingQuery:
     """Write each cart window once, as Avro, when the watermark has closed it."""
 
     def export(counts: DataFrame, batch: Batch) -> None:

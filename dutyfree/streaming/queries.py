@@ -150,7 +150,9 @@ def _run(spark: SparkSession, start: Callable[..., StreamingQuery], *arguments:
     start(*arguments, checkpoint=storage.scratch_folder(spark), trigger=AVAILABLE_NOW).awaitTermination()
 
 
-def _topic_table(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], spec: TableSpec) -> DataFrame:
+def _topic_table(
+    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], spec: TableSpec
+) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     _run(spark, start, _messages(spark, data_dir), warehouse)
     return warehouse.table(spec).read()

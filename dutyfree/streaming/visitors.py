@@ -30,7 +30,9 @@ MATCHES = TableSpec(
     "browse_cart_matches", {"message_id": "bigint", **_EVENT, "cart_time": "timestamp", "pid": "int"}, ("period",)
 )
 PROFILES = TableSpec("visitor_profiles", {**_SEEN, **_COUNTS, "last_cart": _LAST_CART, "layer": "string"}, ("layer",))
-HEAVY_VISITORS = TableSpec("heavy_visitors", {"ip_address": "string", "count": "bigint", "counters": "int"}, ("counters",))
+HEAVY_VISITORS = TableSpec(
+    "heavy_visitors", {"ip_address": "string", "count": "bigint", "counters": "int"}, ("counters",)
+)
 
 MATCH_SECONDS = 600
 
@@ -68,7 +70,8 @@ def start_visitor_sessions(
                 .groupBy("ip_address", "session_start")
                 .agg(F.max("span_end").alias("session_end"), *summed_event_counts())
             )
-            table.rewrite(merged.withColumn("end_hour", period_number("session_end", HOUR_SECONDS)), touched, batch.name)
+            end_hour = period_number("session_end", HOUR_SECONDS)
+            table.rewrite(merged.withColumn("end_hour", end_hour), touched, batch.name)
 
     return stream_batch_sink(timely_events(messages), extend, checkpoint, trigger)
 
@@ -95,7 +98,8 @@ def start_browse_cart_match(
             outcomes = as_of_join(
                 browses, candidates, ["ip_address", "type"], "date_time", F.col("pid"), MATCH_SECONDS, forward=True
             )
-            matches.rewrite(outcomes.withColumnsRenamed({"match_time": "cart_time", "match": "pid"}), touched, batch.name)
+            named = outcomes.withColumnsRenamed({"match_time": "cart_time", "match": "pid"})
+            matches.rewrite(named, touched, batch.name)
 
     periods = timely_events(messages).withColumn("period", period_number("date_time", MATCH_SECONDS))
     return stream_batch_sink(periods.select(*browse_columns, "pid"), match, checkpoint, trigger)

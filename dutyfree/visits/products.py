@@ -73,7 +73,8 @@ def product_affinity_groups(visits: DataFrame, min_baskets: int = 2, one_in: int
 
 def _basket_members(visits: DataFrame) -> DataFrame:
     carts = having(visits, "pid", "ip_address", "date_time")
-    return materialize(carts.select("ip_address", period_number("date_time", HOUR_SECONDS).alias("hour"), "pid").distinct())
+    hour = period_number("date_time", HOUR_SECONDS).alias("hour")
+    return materialize(carts.select("ip_address", hour, "pid").distinct())
 
 
 def _product_pairs(members: DataFrame, min_baskets: int) -> DataFrame:

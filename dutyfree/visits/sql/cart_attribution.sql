@@ -1,5 +1,7 @@
 WITH events AS (
-    SELECT *, row_number() OVER () AS event FROM ${archived_visits} WHERE ip_address IS NOT NULL AND date_time IS NOT NULL
+    SELECT *, row_number() OVER () AS event
+    FROM ${archived_visits}
+    WHERE ip_address IS NOT NULL AND date_time IS NOT NULL
 )
 SELECT cart.ip_address, cart.date_time AS cart_time, cart.pid, browse.date_time AS browse_time,
        browse.category AS browse_category, browse.type AS browse_type

@@ -1,6 +1,7 @@
 WITH moves AS (
     SELECT page AS from_page,
-           if(lead(date_time) OVER visitor <= date_time + INTERVAL 1800 SECONDS, lead(page) OVER visitor, 'exit') AS to_page
+           CASE WHEN lead(date_time) OVER visitor <= date_time + INTERVAL 1800 SECONDS
+                THEN lead(page) OVER visitor ELSE 'exit' END AS to_page
     FROM (SELECT *, if(pid IS NULL, 'browse:', 'cart:') || type AS page FROM ${archived_visits})
     WHERE ip_address IS NOT NULL AND date_time IS NOT NULL AND type IS NOT NULL
     WINDOW visitor AS (PARTITION BY ip_address ORDER BY date_time, page)

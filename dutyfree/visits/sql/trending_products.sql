@@ -11,7 +11,9 @@ compared AS (
     GROUP BY ALL
 )
 SELECT event_date,
-       row_number() OVER (PARTITION BY event_date ORDER BY 7 * cart_count - previous_week_count DESC, pid)::INT AS trend_rank,
+       row_number() OVER (
+           PARTITION BY event_date ORDER BY 7 * cart_count - previous_week_count DESC, pid
+       )::INT AS trend_rank,
        pid, cart_count, previous_week_count, cart_count - previous_week_count / 7 AS rise
 FROM compared
 WHERE 7 * cart_count > previous_week_count

@@ -129,7 +129,11 @@ def _flight(rng: random.Random, number: int, flight_date: date) -> dict:
 def _flights(rng: random.Random) -> list[dict]:
     offsets = sorted(rng.choice([-40, -21, -20, -14, -10, -9, -8, -7, -6, -5, 0, 1]) for _ in range(1200))
     entered = [
-        _with_nulls(rng, _flight(rng, number - number % 7 // 6, day(offset - rng.choice([0] * 9 + [2]))), ("id", "flight_date"))
+        _with_nulls(
+            rng,
+            _flight(rng, number - (number % 7 == 6), day(offset - rng.choice([0] * 9 + [2]))),
+            keep=("id", "flight_date"),
+        )
         for number, offset in enumerate(offsets)
     ]
     return entered + rng.choices(entered, k=100) + [flight(id=1100)] * 600
@@ -183,21 +187,24 @@ def _messages(rng: random.Random) -> list[dict]:
         record = _visit(rng, seconds) | (ODD_FIELDS[number % len(ODD_FIELDS)] if number < 60 else {})
         if number % 25 == 0:
             record["type"] = "novelty"
-        values.append((json.dumps(record, default=str).encode(), at(seconds + rng.choice([-45, 0, 0.25, 3, 120, 120.5, 9000]))))
+        lag = rng.choice([-45, 0, 0.25, 3, 120, 120.5, 9000])
+        values.append((json.dumps(record, default=str).encode(), at(seconds + lag)))
     values += rng.choices(values, k=120)
     rng.shuffle(values)
     messages, offsets = [], [-3, 4090, 2**28 - 5]
     for number, (value, received_at) in enumerate(values):
         partition = rng.choice([0, 1, 1, 2])
         offsets[partition] += rng.choice([1] * 20 + [2, 5, 4096, 2**29])
-        messages.append(message(number, value, received_at) | {"partition_no": partition, "partition_offset": offsets[partition]})
+        position = {"partition_no": partition, "partition_offset": offsets[partition]}
+        messages.append(message(number, value, received_at) | position)
     return messages
 
 
 def _page_requests(rng: random.Random) -> list[dict]:
     cart = "/products/men/bags/cart.jsp"
     pids = ["42", "0042", "", "-4", "x", "2147483647", "2147483648", "9" * 30, "7&pid=8", "&pid=8", "٤", "5/more"]
-    uris = [None, "", "/", "/city/", "//city//list//hats//", "city/list/hats", '/a"b/c\\d/%20é/', cart, f"{cart}?rapid=3"]
+    uris = [None, "", "/", "/city/", "//city//list//hats//", "city/list/hats", '/a"b/c\\d/%20é/']
+    uris += [cart, f"{cart}?rapid=3"]
     uris += [f"{cart}?pid={pid}" for pid in pids]
     return [
         {"request_id": number, **_visit(rng, rng.choice([0, 0.999, -1.7e9 - 0.5, 2471400])), "uri": uri}

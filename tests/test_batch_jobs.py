@@ -47,7 +47,8 @@ def test_daily_files_are_read_with_an_inferred_or_the_declared_schema(spark, tmp
 
 
 def test_the_distance_report_ascends_with_the_null_band_first(spark, odd_dir):
-    bands = [row.distance_category for row in delay_by_distance_category(read_table(spark, odd_dir, "flights")).collect()]
+    report = delay_by_distance_category(read_table(spark, odd_dir, "flights"))
+    bands = [row.distance_category for row in report.collect()]
     assert bands[0] is None and bands == sorted(bands, key=lambda band: band or 0)
 
 
@@ -58,7 +59,8 @@ def test_a_repeated_daily_run_replaces_only_its_own_rows(warehouse, tmp_path):
     daily_delays.daily_delay_job(warehouse, str(files), str(output), [day(0), day(1)])
 
     reports = ("airline", "dist_cat", "route")
-    assert sorted(path.name for path in output.iterdir()) == [f"{day(n)}_delay_by_{name}" for n in (0, 1) for name in reports]
+    folders = [f"{day(offset)}_delay_by_{name}" for offset in (0, 1) for name in reports]
+    assert sorted(path.name for path in output.iterdir()) == folders
     parts = sorted((output / f"{DAY}_delay_by_dist_cat").glob("*.json"))
     bands = [json.loads(line).get("distance_category") for part in parts for line in part.read_text().splitlines()]
     assert bands == [None, 1, 2, 5, 8]

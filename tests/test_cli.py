@@ -52,7 +52,10 @@ def test_a_bad_file_fails_the_load_and_the_check_names_its_line(spark, run, data
 
 
 def test_own_sql_over_a_view_of_a_view(spark, run, odd_dir, tmp_path):
-    views = ["--view=hub=SELECT * FROM flights WHERE source_airport = 'HUB'", "--view=codes=SELECT source_airport FROM hub"]
+    views = [
+        "--view=hub=SELECT * FROM flights WHERE source_airport = 'HUB'",
+        "--view=codes=SELECT source_airport FROM hub",
+    ]
     run("sql", "SELECT DISTINCT * FROM codes", *views, data=odd_dir, output=tmp_path / "result")
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), [("HUB",)])
 
@@ -62,7 +65,7 @@ def test_a_named_query_prints_its_rows(run, odd_dir, capsys):
     assert "avg_arrival_delay" in capsys.readouterr().out
 
 
-JOB_MODULES = ["corrections", "flight_loads", "imports", "rollups", "archiving", "arrivals", "carts", "traffic", "visitors"]
+JOB_MODULES = "corrections flight_loads imports rollups archiving arrivals carts traffic visitors".split()
 RUN_IN_FULL_ABOVE = {"publish-visits", "load-flights", "sql", "query"}
 
 

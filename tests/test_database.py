@@ -78,7 +78,9 @@ def test_text_records_are_neither_quoted_nor_trimmed(source, tmp_path):
     assert len(records) == len(RECORDS) and "2019-05-20,,7, é,,END,900,5,1100,10,null,700,3" in records
 
 
-@pytest.mark.parametrize(("check_column", "last_value", "takes_late_entry"), [("flight_date", day(1), False), ("id", 7, True)])
+@pytest.mark.parametrize(
+    ("check_column", "last_value", "takes_late_entry"), [("flight_date", day(1), False), ("id", 7, True)]
+)
 def test_increments_continue_from_the_saved_mark(spark, source, tmp_path, check_column, last_value, takes_late_entry):
     increments = Increments(spark, str(tmp_path), "flights")
     assert increments.import_new_rows(source.database, check_column, last_value) == str(RECORDS[-1][check_column])

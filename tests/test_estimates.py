@@ -27,13 +27,17 @@ def assert_close_visitor_counts(found, addresses):
 
 def test_daily_visitors(spark, data_dir):
     exact = fetch(data_dir, f"SELECT event_date, state, list(ip_address) FROM {TIMED} GROUP BY ALL")
-    assert_close_visitor_counts(rows_of(visits.approx_daily_visitors(spark, data_dir)), {row[:2]: row[2] for row in exact})
+    days = {row[:2]: row[2] for row in exact}
+    assert_close_visitor_counts(rows_of(visits.approx_daily_visitors(spark, data_dir)), days)
 
 
 def test_rolling_visitors(spark, data_dir):
     exact = fetch(data_dir, f"SELECT event_date, type, list(ip_address) FROM {TIMED} AND type IS NOT NULL GROUP BY ALL")
     days = {row[:2]: row[2] for row in exact}
-    weeks = {(day, kind): sum((days.get((day - timedelta(back), kind), []) for back in range(7)), []) for day, kind in days}
+    weeks = {
+        (day, kind): [address for back in range(7) for address in days.get((day - timedelta(back), kind), [])]
+        for day, kind in days
+    }
     assert_close_visitor_counts(rows_of(plans.approx_rolling_visitors(spark, data_dir)), weeks)
 
 
@@ -79,7 +83,8 @@ def test_hub_rank_is_the_limit_of_the_walk(spark, data_dir):
         previous, scores = scores, dict.fromkeys(departures, jumping / len(departures))
         for source, destination, count in links:
             scores[destination] += 0.85 * previous[source] * count / departures[source]
-    assert_same_rows(flights.airport_hub_rank(spark, data_dir), [(name, scores[name], departures[name]) for name in scores])
+    expected = [(airport, score, departures[airport]) for airport, score in scores.items()]
+    assert_same_rows(flights.airport_hub_rank(spark, data_dir), expected)
 
 
 def test_cart_probability_is_the_limit_of_the_walk(spark, data_dir):

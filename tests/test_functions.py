@@ -43,7 +43,9 @@ def test_fractions_between_two_bands_have_none(spark):
 def test_averages_skip_nulls_and_round_halves_away_from_zero(spark):
     delays = [("mixed", 10, None), ("mixed", None, None), ("mixed", -5, None), ("half", -597, 597)]
     rows = frame(
-        spark, delays + [("half", 0, 0)] * 119, {"key": "string", "arrival_delay": "bigint", "departure_delay": "bigint"}
+        spark,
+        delays + [("half", 0, 0)] * 119,
+        {"key": "string", "arrival_delay": "bigint", "departure_delay": "bigint"},
     )
     assert set(rows_of(rows.groupBy("key").agg(*average_delays()))) == {("mixed", 2.5, None), ("half", -4.98, 4.98)}
 
@@ -69,7 +71,8 @@ def test_instants_are_utc_even_in_the_hour_that_the_session_zone_skips(spark):
     refused = ["2021-03-14 24:00:00", "2021-03-14 23:59:60", "2021-03-14", "2021-03-14 02:30:00Z", "2021-03-14 2:30:00"]
     skipped = datetime(2021, 3, 14, 2, 30)
     assert_maps(spark, "string", parse_instant("x"), {str(skipped): skipped, **dict.fromkeys(refused)})
-    assert_maps(spark, "timestamp", format_instant("x"), {skipped.replace(microsecond=999999): str(skipped), None: None})
+    with_fraction = skipped.replace(microsecond=999999)
+    assert_maps(spark, "timestamp", format_instant("x"), {with_fraction: str(skipped), None: None})
 
 
 def test_event_dates_change_at_utc_midnight(spark):
@@ -78,7 +81,7 @@ def test_event_dates_change_at_utc_midnight(spark):
 
 
 def test_an_ill_typed_flight_field_spoils_no_other(spark):
-    faults = {"distance": "700", "airtime": 1.5, "id": 2**63, "airline_code": 12, "flight_num": {"id": 9}, "flight_date": 5}
+    faults = dict(distance="700", airtime=1.5, id=2**63, airline_code=12, flight_num={"id": 9}, flight_date=5)
     parsed = parse_flight_lines(lines_of(spark, [flight_line(**{name: value}) for name, value in faults.items()]))
     assert rows_of(parsed.select(*FLIGHT)) == [tuple(flight(**{name: None}).values()) for name in faults]
 
@@ -118,7 +121,8 @@ def test_damaged_text_is_an_object_exactly_when_pythons_parser_says_so(spark):
     def damaged(rng, text):
         for _ in range(rng.randint(1, 3)):
             position = rng.randrange(len(text) + 1)
-            text = text[:position] + rng.choice(["", *'{}[]",:\\ 0.-e\'x\t', "null"]) + text[position + rng.randint(0, 2) :]
+            inserted = rng.choice(["", *'{}[]",:\\ 0.-e\'x\t', "null"])
+            text = text[:position] + inserted + text[position + rng.randint(0, 2) :]
         return text
 
     def is_object(text):
@@ -133,7 +137,8 @@ def test_damaged_text_is_an_object_exactly_when_pythons_parser_says_so(spark):
     assert [text for text, accepted in rows_of(found) if accepted != is_object(text)] == []
 
     values = [damaged(rng, '{"pid":12,"state":"N","type":{"a":[1]},"x":[null]}') for _ in range(8000)]
-    found = parse_visit_json(messages_of(spark, map(str.encode, values))).selectExpr("string(value)", "payload IS NOT NULL")
+    parsed = parse_visit_json(messages_of(spark, map(str.encode, values)))
+    found = parsed.selectExpr("string(value)", "payload IS NOT NULL")
     assert [text for text, accepted in rows_of(found) if accepted != is_object(text)] == []
 
 

@@ -44,6 +44,11 @@ def assert_tight_clusters(profiles, labels, k):
     assert own.sum() <= 0.4 * np.square(points - points.mean(0)).sum()
 
 
+def with_later_values_zeroed(spark, data_dir, *names):
+    zeroed = {name: F.expr(f"if({LATER}, {name} * 0, {name})") for name in names}
+    return read_table(spark, data_dir, "flights").withColumns(zeroed)
+
+
 def carts_by_visitor(data_dir, condition):
     carts = defaultdict(set)
     usable = f"pid IS NOT NULL AND ip_address IS NOT NULL AND {condition}"
@@ -53,16 +58,18 @@ def carts_by_visitor(data_dir, condition):
 
 
 def test_predicted_delays_beat_the_departure_delay(spark, sample_dir):
-    *_, departure, arrival, predicted = map(np.array, zip(*rows_of(queries.arrival_delay_regression(spark, sample_dir))))
+    found = rows_of(queries.arrival_delay_regression(spark, sample_dir))
+    *_, departure, arrival, predicted = map(np.array, zip(*found))
     assert root_mean_square(predicted - arrival) <= 0.93 * root_mean_square(departure - arrival)
 
 
 def test_predicted_delays_cover_all_later_flights_and_ignore_their_arrival(spark, odd_dir):
     found = rows_of(queries.arrival_delay_regression(spark, odd_dir))
-    later = f"SELECT id, flight_date, departure_delay, arrival_delay FROM flights WHERE {LATER} AND departure_delay + arrival_delay IS NOT NULL"
+    usable = f"{LATER} AND departure_delay IS NOT NULL AND arrival_delay IS NOT NULL"
+    later = f"SELECT id, flight_date, departure_delay, arrival_delay FROM flights WHERE {usable}"
     assert_same_rows([row[:-1] for row in found], fetch(odd_dir, later))
-    unknown = {name: F.expr(f"if({LATER}, {name} * 0, {name})") for name in ("arrival_time", "arrival_delay", "airtime", "id")}
-    blind = delay_prediction.arrival_delay_regression(read_table(spark, odd_dir, "flights").withColumns(unknown), day(-7))
+    flights = with_later_values_zeroed(spark, odd_dir, "arrival_time", "arrival_delay", "airtime", "id")
+    blind = delay_prediction.arrival_delay_regression(flights, day(-7))
     assert sorted(row[-1] for row in rows_of(blind)) == pytest.approx(sorted(row[-1] for row in found))
 
 
@@ -78,7 +85,7 @@ def test_late_chances_cover_all_later_flights_and_ignore_their_times(spark, odd_
     later = f"SELECT id, flight_date, arrival_delay >= 15 FROM flights WHERE {LATER} AND arrival_delay IS NOT NULL"
     assert_same_rows(found.where("late_probability BETWEEN 0 AND 1").drop("late_probability"), fetch(odd_dir, later))
     names = ("departure_time", "departure_delay", "arrival_time", "arrival_delay", "airtime")
-    flights = read_table(spark, odd_dir, "flights").withColumns({n: F.expr(f"if({LATER}, {n} * 0, {n})") for n in names})
+    flights = with_later_values_zeroed(spark, odd_dir, *names)
     blind = delay_prediction.late_flight_classifier(flights, day(-7))
     assert sorted(row[-1] for row in rows_of(blind)) == pytest.approx(sorted(row[-1] for row in rows_of(found)))
 
@@ -92,19 +99,24 @@ def test_with_nothing_to_learn_the_prediction_is_constant(spark, training, delay
 
 def test_route_clusters(spark, data_dir):
     found = rows_of(queries.route_delay_clusters(spark, data_dir))
-    shares = ", ".join(f"avg((arrival_delay {test})::INT)" for test in ("< 0", "BETWEEN 0 AND 14", "BETWEEN 15 AND 59", ">= 60"))
+    ranges = ("< 0", "BETWEEN 0 AND 14", "BETWEEN 15 AND 59", ">= 60")
+    shares = ", ".join(f"avg((arrival_delay {test})::INT)" for test in ranges)
     usable = "source_airport || destination_airport || arrival_delay IS NOT NULL"
-    profiles = fetch(data_dir, f"SELECT source_airport, destination_airport, {shares} FROM flights WHERE {usable} GROUP BY ALL")
+    profiles = fetch(
+        data_dir, f"SELECT source_airport, destination_airport, {shares} FROM flights WHERE {usable} GROUP BY ALL"
+    )
     assert_same_rows([row[:-1] for row in found], profiles)
     assert_tight_clusters([row[2:-1] for row in found], [row[-1] for row in found], 5)
 
 
 def test_visitor_segments(spark, data_dir):
     found = rows_of(queries.visitor_segments(spark, data_dir))
-    events = fetch(data_dir, "SELECT ip_address, category FROM visit_archive WHERE pid IS NULL AND ip_address || category IS NOT NULL")
+    usable = "pid IS NULL AND ip_address IS NOT NULL AND category IS NOT NULL"
+    events = fetch(data_dir, f"SELECT ip_address, category FROM visit_archive WHERE {usable}")
     counts = pd.crosstab(*map(np.array, zip(*events)))
     assert_same_rows([row[:2] for row in found], counts.sum(axis=1).items())
-    assert_tight_clusters([(counts.loc[address] / total).tolist() for address, total, _ in found], [row[-1] for row in found], 8)
+    profiles = [(counts.loc[address] / total).tolist() for address, total, _ in found]
+    assert_tight_clusters(profiles, [row[-1] for row in found], 8)
 
 
 @pytest.mark.parametrize("visitors", [0, 1, 3])
@@ -135,7 +147,8 @@ def test_recommendations_beat_the_most_popular_products(spark, sample_dir):
     before, after = (carts_by_visitor(sample_dir, f"event_date {test} '2021-02-07'") for test in ("<", ">="))
     fans = Counter(pid for pids in before.values() for pid in pids)
     popular = sorted(fans, key=lambda pid: (-fans[pid], pid))
-    baseline = [address for address, own in before.items() if after[address] & {*[p for p in popular if p not in own][:10]}]
+    offered = {address: [pid for pid in popular if pid not in own][:10] for address, own in before.items()}
+    baseline = [address for address, pids in offered.items() if after[address].intersection(pids)]
     found = rows_of(queries.product_recommendations(spark, sample_dir))
     assert len({address for address, _, pid, _ in found if pid in after[address]}) > 1.5 * len(baseline)
 
@@ -164,7 +177,8 @@ def test_recommendations_equal_those_from_scoring_every_product(spark):
         scores = (fans[pid] * (taste[pid % 4] / shelves[pid % 4] + 5 / fans.total()) for pid in fans if pid not in own)
         expected += [(address, rank, score) for rank, score in enumerate(sorted(scores, reverse=True)[:10], 1)]
     carts = [visit(ip_address=address, pid=pid, type=str(pid % 4)) for address, own in owned.items() for pid in own]
-    assert_same_rows(shopping.product_recommendations(frame(spark, carts, VISIT), date(2022, 1, 1)).drop("pid"), expected)
+    found = shopping.product_recommendations(frame(spark, carts, VISIT), date(2022, 1, 1))
+    assert_same_rows(found.drop("pid"), expected)
 
 
 def hourly_browses(data_dir):
@@ -177,7 +191,8 @@ def test_the_forecast_beats_the_mean_and_last_week(spark, sample_dir):
     trained = Counter(kind for kind, hour in counts.elements() if hour < datetime(2021, 2, 6))
     error = root_mean_square([forecast - true for _, _, true, forecast in found])
     assert error < 0.95 * root_mean_square([trained[kind] / 480 - true for kind, _, true, _ in found])
-    assert error < 0.8 * root_mean_square([counts[kind, hour - pd.Timedelta(days=7)] - true for kind, hour, true, _ in found])
+    week = pd.Timedelta(days=7)
+    assert error < 0.8 * root_mean_square([counts[kind, hour - week] - true for kind, hour, true, _ in found])
 
 
 def test_the_forecast_has_every_trained_type_and_hour(spark, odd_dir):

@@ -38,7 +38,8 @@ def test_a_full_join_matches_null_keys_and_keeps_the_keys_of_both_sides(spark):
 
 @pytest.mark.parametrize("bucket_width", [1, 7, 1000])
 def test_exact_quantiles(spark, rng, bucket_width):
-    groups = {key: sorted(rng.randint(-40, 40) for _ in range(size)) for key, size in [(None, 100), (1, 1), (2, 2), (3, 333)]}
+    sizes = {None: 100, 1: 1, 2: 2, 3: 333}
+    groups = {key: sorted(rng.randint(-40, 40) for _ in range(size)) for key, size in sizes.items()}
     histogram = [(key, *entry) for key, values in groups.items() for entry in Counter(values).items()]
     percents = {"p1": 1, "p50": 50, "p99": 99, "top": 100}
     found = exact_quantiles(integers(spark, histogram, "key", "x", "count"), ["key"], "x", percents, bucket_width)
@@ -82,10 +83,12 @@ def test_as_of_join(spark, rng, forward):
     )
 
     def nearest(key, time):
-        distances = (((when - time if forward else time - when).total_seconds(), when, tag) for k, when, tag in offered if k == key)
+        sign = 1 if forward else -1
+        distances = ((sign * (when - time).total_seconds(), when, tag) for k, when, tag in offered if k == key)
         return min((found for found in distances if key and 0 <= found[0] <= 3), default=(None,) * 3)[1:]
 
-    found = as_of_join(frame(spark, asked, schema), frame(spark, offered, schema), ["key"], "time", F.col("tag"), 3, forward=forward)
+    sides = frame(spark, asked, schema), frame(spark, offered, schema)
+    found = as_of_join(*sides, ["key"], "time", F.col("tag"), 3, forward=forward)
     assert_same_rows(found, [(*row, *nearest(*row[:2])) for row in asked])
 
 
@@ -101,20 +104,25 @@ def test_range_counts(spark, rng, length):
     points = [(rng.randint(1, 2), rng.randint(-200, 200), rng.randint(0, 9), rng.randint(1, 3)) for _ in range(500)]
     ranges = [(rng.randint(1, 3), rng.randint(-350, 220), rng.randint(-1, 9), name) for name in range(300)]
     parts = count_in_ranges(
-        integers(spark, points, "key", "x", "y", "weight"), integers(spark, ranges, "key", "x_from", "y_limit", "name"), ["key"], length
+        integers(spark, points, "key", "x", "y", "weight"),
+        integers(spark, ranges, "key", "x_from", "y_limit", "name"),
+        ["key"],
+        length,
     )
     expected = []
     for key, start, limit, name in ranges:
         inside = [(y, weight) for k, x, y, weight in points if k == key and start <= x < start + length]
         if inside:
-            expected.append((name, sum(weight for _, weight in inside), sum(weight for y, weight in inside if y > limit)))
+            above = sum(weight for y, weight in inside if y > limit)
+            expected.append((name, sum(weight for _, weight in inside), above))
     assert_same_rows(parts.groupBy("name").sum("inside", "above"), expected)
 
 
 @pytest.mark.parametrize("block_items", [3000, 30, 7])
 def test_shared_baskets(spark, rng, block_items):
     baskets = [rng.sample(range(-5, 55), rng.randint(1, 6)) for _ in range(150)] + [list(range(-5, 400))]
-    members = integers(spark, [(number, item) for number, items in enumerate(baskets) for item in items], "basket", "item")
+    rows = [(number, item) for number, items in enumerate(baskets) for item in items]
+    members = integers(spark, rows, "basket", "item")
     pairs = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     found = shared_baskets(members, ["basket"], "item", 2, block_items)
     assert_same_rows(found, [(*pair, count) for pair, count in pairs.items() if count >= 2])

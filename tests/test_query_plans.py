@@ -36,7 +36,8 @@ def test_top_lists_are_cut_before_the_shuffle(spark, odd_dir, query):
 
 
 @pytest.mark.parametrize(
-    "query", [flights.missed_connections, flights.airline_delay_against_peers, visits.burst_visitors, visits.page_transitions]
+    "query",
+    [flights.missed_connections, flights.airline_delay_against_peers, visits.burst_visitors, visits.page_transitions],
 )
 def test_reports_on_pairs_of_rows_need_neither_a_join_nor_python(spark, odd_dir, query):
     plan = plan_of(query(spark, odd_dir))

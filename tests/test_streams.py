@@ -198,7 +198,8 @@ def test_timely_windows_are_upserted_and_their_state_is_let_go(feed, warehouse):
     feed.run(carts.start_timely_cart_windows, warehouse)
     feed.send_visits(cart(10, 9), cart(601, 1))
     (state,) = feed.run(carts.start_timely_cart_windows, warehouse).lastProgress.stateOperators
-    windows = warehouse.table(carts.TIMELY_CART_WINDOWS).read().select("window_start_time", "pids_incart", "product_count")
+    table = warehouse.table(carts.TIMELY_CART_WINDOWS)
+    windows = table.read().select("window_start_time", "pids_incart", "product_count")
     assert_same_rows(windows, [(at(0), [3, 5, 7, 7], 4), (at(600), [1, 1], 2)])
     assert state.numRowsTotal == 1
 
@@ -238,7 +239,8 @@ def test_each_closed_window_is_exported_once(spark, feed, tmp_path):
     feed.send_visits(cart(8, 9), cart(270, 1))
     for _ in range(2):
         feed.run(carts.start_window_export, exports)
-    assert_same_rows(avro_scan(spark, exports).select("window_end_time", "pids_incart"), [(at(30), [3, 7, 7]), (at(150), [1])])
+    exported = avro_scan(spark, exports).select("window_end_time", "pids_incart")
+    assert_same_rows(exported, [(at(30), [3, 7, 7]), (at(150), [1])])
 
 
 def test_arriving_files_are_loaded_once_without_their_unknown_columns(spark, warehouse, tmp_path, caplog):
@@ -268,7 +270,8 @@ def deliver_odd_files(start, warehouse, folder, batches):
     lines = odd_tables()["flight_lines"]
     for offsets in batches:
         for file_date in map(day, offsets):
-            write_daily_file(folder / "files", file_date, [line["line_text"] for line in lines if line["file_date"] == file_date])
+            texts = [line["line_text"] for line in lines if line["file_date"] == file_date]
+            write_daily_file(folder / "files", file_date, texts)
         if offsets is batches[-1]:
             with stopping_before_commit():
                 run()
@@ -293,7 +296,8 @@ def test_a_correction_rewrites_only_the_dates_that_it_affects(warehouse, tmp_pat
         write_daily_file(tmp_path / "files", file_date, lines)
         folder, checkpoint = str(tmp_path / "files"), str(tmp_path / "checkpoint")
         arrivals.start_delay_report_refresh(folder, warehouse, checkpoint, runner.AVAILABLE_NOW).awaitTermination()
-        return dict(rows_of(warehouse.table(arrivals.AIRLINE_DELAYS).read().select("flight_date", "_metadata.file_path")))
+        report = warehouse.table(arrivals.AIRLINE_DELAYS).read()
+        return dict(rows_of(report.select("flight_date", "_metadata.file_path")))
 
     before = arrive(day(1), flight_line(id=1), flight_line(id=2, flight_date=day(1)))
     after = arrive(day(2), flight_line(id=2, flight_date=day(2)))
@@ -331,4 +335,5 @@ def test_kafka_records_become_messages_with_distinct_ids(spark):
 
 def test_kafka_goes_on_past_missing_offsets_unless_told_not_to():
     assert KafkaTopic("broker.example:9092", "visits").read_options(8)["failOnDataLoss"] == "false"
-    assert KafkaTopic("broker.example:9092", "visits", fail_on_data_loss=True).read_options(8)["failOnDataLoss"] == "true"
+    strict = KafkaTopic("broker.example:9092", "visits", fail_on_data_loss=True)
+    assert strict.read_options(8)["failOnDataLoss"] == "true"

@@ -1,8 +1,13 @@
 """Stopping a job at a chosen step, as a crash would."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from unittest.mock import patch
 
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
+
 
 class Stop(Exception):
     """The job was stopped on purpose."""
@@ -22,3 +27,20 @@ def stop_after(owner: object, step: str) -> AbstractContextManager:
         raise Stop
 
     return patch.object(owner, step, work_then_stop)
+
+
+@contextmanager
+def stopping_before_commit() -> Iterator[None]:
+    """Within the block a stream must do all the work of its next batch, and stop before noting that."""
+    register = DataStreamWriter.foreachBatch
+
+    def register_stopping(writer, handle):
+        def work_then_stop(rows, number):
+            handle(rows, number)
+            raise Stop
+
+        return register(writer, work_then_stop)
+
+    with patch.object(DataStreamWriter, "foreachBatch", register_stopping):
+        with pytest.raises(StreamingQueryException, match="Stop"):
+            yield

@@ -3,10 +3,8 @@
 import json
 import logging
 from collections import Counter
-from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
-from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -25,26 +23,11 @@ from dutyfree.sql_files import load_sql
 from dutyfree.streaming import archiving, arrivals, carts, queries, runner, traffic, visitors
 from dutyfree.visits.counts import cart_counts, with_pids_as_text
 from tests.compare import assert_matches_sql, assert_same_rows, connect, rows_of
-from tests.faults import Stop
+from tests.faults import stop_before, stopping_before_commit
 from tests.odd_tables import odd_tables
 from tests.records import NOON, at, day, flight_line, frame, message, visit, write_daily_file, write_parquet
 
 
-@contextmanager
-def stopping_before_commit():
-    """Within the block a stream does all the work of its next batch, but stops before noting that."""
-    settings = runner.scoped_settings
-
-    @contextmanager
-    def work_then_stop(*args):
-        with settings(*args):
-            yield
-        raise Stop
-
-    with patch.object(runner, "scoped_settings", work_then_stop), pytest.raises(StreamingQueryException, match="Stop"):
-        yield
-
-
 class Feed:
     """A topic that a test fills batch by batch, running a job from the same checkpoint after each."""
 
@@ -232,7 +215,7 @@ def test_each_closed_window_is_exported_once(spark, feed, tmp_path):
     feed.run(carts.start_window_export, exports)
     assert not (tmp_path / "exports").exists()
     feed.send_visits(cart(7, 7), cart(150, 1))
-    with patch.object(carts, "write_once", side_effect=Stop), pytest.raises(StreamingQueryException, match="Stop"):
+    with stop_before(carts, "write_once"), pytest.raises(StreamingQueryException, match="Stop"):
         feed.run(carts.start_window_export, exports)
     with stopping_before_commit():
         feed.run(carts.start_window_export, exports)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dutyfree.functions.flight_fields import ROUTE, with_flight_minutes
 from dutyfree.operators.keys import having
 from dutyfree.operators.random_walks import DIRECT_NODES, solve_walk
-from dutyfree.operators.reuse import materialize
+from dutyfree.operators.reuse import as_lookup, materialize
 
 
 def airport_hub_rank(flights: DataFrame, damping: float = 0.85, direct_nodes: int = DIRECT_NODES) -> DataFrame:
@@ -44,7 +44,7 @@ def airport_fewest_legs(flights: DataFrame) -> DataFrame:
         .groupBy(*pair)
         .agg(F.lit(1).alias("legs"), F.min("distance").alias("distance"))
     )
-    onward = direct.selectExpr("airline_code", "origin AS via", "destination", "distance AS leg_distance")
+    onward = as_lookup(direct.selectExpr("airline_code", "origin AS via", "destination", "distance AS leg_distance"))
     levels = [direct]
     while not levels[-1].isEmpty():
         longer = (

@@ -10,6 +10,7 @@ from dutyfree.functions.clock import DAY_MINUTES, minute_of_day
 from dutyfree.functions.flight_fields import LATE_MINUTES, ROUTE, distance_category
 from dutyfree.models.linear import fit_logistic, fit_ridge
 from dutyfree.operators.keys import having
+from dutyfree.operators.reuse import as_lookup
 
 
 def arrival_delay_regression(flights: DataFrame, train_through: date) -> DataFrame:
@@ -43,7 +44,7 @@ def late_flight_classifier(flights: DataFrame, train_through: date) -> DataFrame
         .groupBy(*SERVICE)
         .agg(F.floor(F.avg(planned_minute) / 60).cast("string").alias("usual_hour"))
     )
-    cases = arrived.join(timetable, list(SERVICE), "left").withColumns(
+    cases = arrived.join(as_lookup(timetable), list(SERVICE), "left").withColumns(
         {"weekday": F.expr("string(dayofweek(flight_date))"), "is_late": F.col("arrival_delay") >= LATE_MINUTES}
     )
     features = ["airline_code", *ROUTE, "weekday", "usual_hour"]

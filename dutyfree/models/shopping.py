@@ -9,7 +9,7 @@ from dutyfree.functions.clock import HOUR_SECONDS, period_number
 from dutyfree.models.linear import fit_logistic
 from dutyfree.operators.keys import having, join_null_safe
 from dutyfree.operators.ranking import top_k
-from dutyfree.operators.reuse import materialize
+from dutyfree.operators.reuse import as_lookup, materialize
 from dutyfree.visits.counts import browse_events, event_counts, with_event_date
 
 _WEEK_HOURS = 168
@@ -56,7 +56,7 @@ def product_recommendations(visits: DataFrame, learn_before: date, k: int = 10,
     """
     carts = with_event_date(having(visits, "pid", "ip_address", "date_time")).where(F.col("event_date") < learn_before)
     owned = materialize(carts.groupBy("ip_address", "pid").agg(F.max("type").alias("type")))
-    products = materialize(
+    products = as_lookup(
         owned.groupBy("pid", "type")
         .count()
         .groupBy("pid")
@@ -70,7 +70,7 @@ def product_recommendations(visits: DataFrame, learn_before: date, k: int = 10,
         .withColumn("appeal", F.col("fans") / F.sum("fans").over(shelf))
     )
     in_shop = places.where("shelf IS NULL").selectExpr("pid", f"{prior_carts} * appeal AS shop_score")
-    places = materialize(places.join(in_shop, "pid"))
+    places = as_lookup(places.join(in_shop, "pid"))
     tastes = (
         owned.drop("type")
         .join(products, "pid")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dutyfree.operators.reuse import materialize
+from dutyfree.operators.reuse import as_lookup, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("smallest"))
+    return as_lookup(links.groupBy("high").agg(F.min("low").alias("smallest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dutyfree.operators.reuse import as_lookup
+
 # A tile of two blocks is counted in one dense array: about 70 MB at this size.
 BLOCK_ITEMS = 3000
 BASKETS_PER_TASK = 1_000_000
@@ -16,7 +18,7 @@ BASKETS_PER_TASK = 1_000_000
 def shared_baskets(
     members: DataFrame, basket: Sequence[str], item: str, at_least: int, block_items: int = BLOCK_ITEMS
 ) -> DataFrame:
-    """The pairs item_a < item_b that share `at_least` baskets, with that number as `shared`.
+    """The pairs item_a < item_b that have `at_least` baskets `shared`, with each one's own basket count.
 
     `members` has one row per basket and integer item; it is read twice, so materialize it first.
 
@@ -24,7 +26,7 @@ def shared_baskets(
     the rest are hashed into blocks. Each task counts one tile, a block against a block, for a share
     of the baskets, and sends on only the tile's totals. A huge basket is thus spread over all tiles.
     """
-    frequent = members.groupBy(item).count().where(F.col("count") >= at_least)
+    frequent = as_lookup(members.groupBy(item).count().where(F.col("count") >= at_least))
     items, memberships = frequent.agg(F.count("*"), F.sum("count")).first()
     blocks = max(1, math.ceil(items / block_items))
     tiles = blocks * (blocks + 1) // 2
@@ -50,6 +52,9 @@ def shared_baskets(
         .groupBy("item_a", "item_b")
         .agg(F.sum("shared").alias("shared"))
         .where(F.col("shared") >= at_least)
+        .join(frequent.toDF("item_a", "baskets_a"), "item_a")
+        .join(frequent.toDF("item_b", "baskets_b"), "item_b")
+        .select("item_a", "item_b", "shared", "baskets_a", "baskets_b")
     )
 
 

@@ -4,9 +4,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dutyfree.storage import shared_root
 
+BROADCAST_BYTES = 16 << 20
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -22,3 +25,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now into the shared folder. This cuts their lineage and outlives executors."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def as_lookup(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Prepare an aggregate for a join with rows that may crowd on one of its keys.
+
+    It is materialized and measured, and broadcast if it proves small. A larger one is shuffled, and
+    adaptive execution then splits the hot keys, which it does not do next to a live aggregate.
+    """
+    stored = materialize(rows)
+    (size,) = stored.selectExpr("sum(octet_length(to_json(struct(*))))").first()
+    return F.broadcast(stored) if (size or 0) <= broadcast_bytes else stored.hint("merge")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dutyfree import storage
-from dutyfree.operators.reuse import materialize
+from dutyfree.operators.reuse import as_lookup, materialize
 from dutyfree.schemas import FLIGHT, FLIGHT_LINE, Schema, ddl
 from dutyfree.sources.files import path_part
 
@@ -75,5 +75,5 @@ def number_lines(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("_size"), F.max("_row").alias("_last_row"))
         .select("file_date", "split", (through - F.col("_last_row")).alias("_shift"))
     )
-    numbered = tagged.join(shifts, ["file_date", "split"]).withColumn("line_id", F.expr("_row + _shift"))
+    numbered = tagged.join(as_lookup(shifts), ["file_date", "split"]).withColumn("line_id", F.expr("_row + _shift"))
     return numbered.select(*FLIGHT_LINE)

@@ -8,7 +8,7 @@ from dutyfree.functions.clock import event_date, period_start
 from dutyfree.functions.visit_json import read_visits
 from dutyfree.operators.keys import having
 from dutyfree.operators.ranking import top_k
-from dutyfree.operators.reuse import materialize
+from dutyfree.operators.reuse import as_lookup
 from dutyfree.plans.rollups import BROWSE_COUNT, BROWSE_VISITS
 from dutyfree.sinks.merging import MergeTable
 from dutyfree.sinks.tables import TableSpec, Warehouse
@@ -89,7 +89,7 @@ def start_traffic_spikes(
     Late events change a window's total, so an alert is withdrawn if it no longer holds.
     """
     counts, alerts = MergeTable(warehouse, TYPE_WINDOWS), warehouse.table(TRAFFIC_SPIKES)
-    usual = materialize(having(history, "type").groupBy("type").agg(F.count("*").alias("usual_count")))
+    usual = as_lookup(having(history, "type").groupBy("type").agg(F.count("*").alias("usual_count")))
     usual_total = usual.agg(F.sum("usual_count")).first()[0] or 1
 
     def update(events: DataFrame, batch: Batch) -> None:

@@ -8,7 +8,7 @@ from dutyfree.operators.components import connected_components
 from dutyfree.operators.cooccurrence import shared_baskets
 from dutyfree.operators.keys import having
 from dutyfree.operators.ranking import day_range, top_k
-from dutyfree.operators.reuse import materialize
+from dutyfree.operators.reuse import as_lookup, materialize
 from dutyfree.visits.counts import with_event_date
 
 # A basket is what one visitor puts in the cart within one clock hour.
@@ -62,7 +62,7 @@ def product_affinity_groups(visits: DataFrame, min_baskets: int = 2, one_in: int
         f"pair_baskets * {one_in} >= baskets_a + baskets_b - pair_baskets"
     )
     linked = connected_components(links.selectExpr("pid_a AS a", "pid_b AS b")).withColumnRenamed("node", "pid")
-    sized = linked.join(linked.groupBy("component").count(), "component")
+    sized = linked.join(as_lookup(linked.groupBy("component").count()), "component")
     return (
         members.select("pid")
         .distinct()
@@ -78,11 +78,5 @@ def _basket_members(visits: DataFrame) -> DataFrame:
 
 
 def _product_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
-    totals = members.groupBy("pid").count()
-    return (
-        shared_baskets(members, _BASKET, "pid", min_baskets)
-        .toDF("pid_a", "pid_b", "pair_baskets")
-        .join(totals.toDF("pid_a", "baskets_a"), "pid_a")
-        .join(totals.toDF("pid_b", "baskets_b"), "pid_b")
-        .select("pid_a", "pid_b", "pair_baskets", "baskets_a", "baskets_b")
-    )
+    pairs = shared_baskets(members, _BASKET, "pid", min_baskets)
+    return pairs.toDF("pid_a", "pid_b", "pair_baskets", "baskets_a", "baskets_b")

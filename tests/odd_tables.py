@@ -12,6 +12,8 @@ from pathlib import Path
 from dutyfree.sources.datasets import TABLES
 from tests.records import at, day, flight, flight_line, message, visit, write_parquet
 
+SEED = 5
+
 AIRLINES = ["AA", "AA", "AA", "BB", "BB", "aa", " AA", "", "12", "null", "Zé", "Zé", "￮", "\U0001f600"]
 AIRPORTS = ["HUB", "HUB", "HUB", "ABC", "DEF", "GHI", "JKL", "MNO", "", "a,b", '"q"']
 TYPES = ["shoes", "shoes", "bags", "hats", "exit", "cart", "", "Shoes"]
@@ -81,15 +83,15 @@ ODD_FIELDS = [
 ]
 
 
-def write_odd_tables(folder: Path) -> None:
+def write_odd_tables(folder: Path, seed: int = SEED) -> None:
     """Write the five tables, each as a folder of three parts."""
-    for name, records in odd_tables().items():
+    for name, records in odd_tables(seed).items():
         for part in range(3):
             write_parquet(folder / f"{name}.parquet" / f"part-{part}.parquet", records[part::3], _layout(name))
 
 
-def odd_tables() -> dict[str, list[dict]]:
-    rng = random.Random(5)
+def odd_tables(seed: int = SEED) -> dict[str, list[dict]]:
+    rng = random.Random(seed)
     flights = _flights(rng)
     return {
         "flights": flights,

@@ -125,7 +125,8 @@ def test_shared_baskets(spark, rng, block_items):
     members = integers(spark, rows, "basket", "item")
     pairs = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     found = shared_baskets(members, ["basket"], "item", 2, block_items)
-    assert_same_rows(found, [(*pair, count) for pair, count in pairs.items() if count >= 2])
+    own = Counter(item for _, item in rows)
+    assert_same_rows(found, [(a, b, count, own[a], own[b]) for (a, b), count in pairs.items() if count >= 2])
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark, rng):

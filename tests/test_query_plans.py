@@ -3,6 +3,8 @@
 import pytest
 
 from dutyfree.flights import queries as flights
+from dutyfree.operators.reuse import as_lookup
+from dutyfree.session import scoped_settings
 from dutyfree.sources import queries as sources
 from dutyfree.visits import queries as visits
 from tests.compare import plan_of
@@ -14,6 +16,22 @@ def test_a_delay_report_reads_four_columns_and_shuffles_only_partial_averages(sp
     assert plan.count("hashpartitioning") == 1 and "partial_avg" in plan
 
 
+def test_a_lookup_is_broadcast_if_small_and_otherwise_lets_a_hot_key_be_split(spark):
+    rows = spark.range(0, 60_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "xxhash64(id)")
+    totals = rows.groupBy("key").count()
+    assert "BroadcastHashJoin" in plan_of(rows.join(as_lookup(totals), "key"))
+
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with scoped_settings(spark, small_tasks):
+        joined = rows.join(as_lookup(totals, broadcast_bytes=1000), "key")
+        assert len(joined.collect()) == 60_000
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
 def test_the_browse_filter_reaches_the_scan(spark, odd_dir):
     assert "PushedFilters: [IsNull(pid)]" in plan_of(visits.daily_browse_visits(spark, odd_dir))
 

@@ -3,12 +3,13 @@
 import time
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dutyfree import storage
 from dutyfree.formats import AVRO, sql_name
+from dutyfree.session import scoped_settings
 
 
 @contextmanager
@@ -19,6 +20,14 @@ def appearing_whole(spark: SparkSession, parent: str, name: str) -> Iterator[str
     storage.move(spark, hidden, f"{parent}/{name}")
 
 
+def own_task_folder(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, appends keep their finished tasks in a folder of their own until they commit.
+
+    By default all jobs share one, and the next job to commit would adopt what a killed one left there.
+    """
+    return scoped_settings(spark, {"mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31)})
+
+
 def write_once(rows: DataFrame, parent: str, name: str, file_format: str = "parquet") -> str:
     """Write `<parent>/<name>` all or nothing, unless it exists, and return its path."""
     folder = f"{parent}/{name}"

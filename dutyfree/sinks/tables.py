@@ -1,5 +1,6 @@
 """Warehouse tables: Parquet tables in the session's catalog, with ways to load them."""
 
+import json
 from collections.abc import Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dutyfree import storage
 from dutyfree.formats import sql_name, sql_text
 from dutyfree.schemas import Schema, ddl
+from dutyfree.sinks.files import own_task_folder
 
 # Partition values travel as Spark prints them, with None for null.
 PartitionValue = str | None
@@ -26,16 +28,31 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
 
 
+def declare_table(spark: SparkSession, name: str, schema: Schema, folder: str, clauses: str) -> None:
+    """Declare a Parquet table over a folder, unless that has been done. Its files stay as they are."""
+    folder = storage.qualified(spark, folder)
+    if not spark.catalog.tableExists(name):
+        definition = f"({ddl(schema)}) USING parquet LOCATION {sql_text(folder)} {clauses}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+        return
+    (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0]
+    declared = json.loads(description).get("location")
+    if declared != folder:
+        raise ValueError(f"{name} is already declared over {declared}, not {folder}")
+
+
 class Warehouse:
     """A catalog database whose tables lie in the subfolders of `folder`.
 
-    The files are the truth: a session that does not know a table yet declares it again over them.
+    The files are the truth: each table is declared again if need be, and its partitions are looked
+    up in its folder, when a run first uses it.
     """
 
     def __init__(self, spark: SparkSession, database: str, folder: str):
         self.spark = spark
         self.database = sql_name(database)
         self.folder = storage.qualified(spark, folder)
+        self._declared: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_text(self.folder)}")
 
     @classmethod
@@ -48,6 +65,20 @@ class Warehouse:
         """The table, created empty if it does not exist."""
         return Table(self, spec)
 
+    def declare(self, spec: TableSpec) -> tuple[str, str]:
+        """Make sure that the catalog knows the table; return its full name and its folder."""
+        name, folder = f"{self.database}.{sql_name(spec.name)}", f"{self.folder}/{spec.name}"
+        if name not in self._declared:
+            has_files = storage.exists(self.spark, folder)
+            storage.make_folder(self.spark, folder)
+            columns = ", ".join(map(sql_name, spec.partition_by))
+            clauses = f"PARTITIONED BY ({columns}) OPTIONS (partitionOverwriteMode 'dynamic')" if columns else ""
+            declare_table(self.spark, name, spec.schema, folder, clauses)
+            if has_files and columns:
+                self.spark.catalog.recoverPartitions(name)
+            self._declared.add(name)
+        return name, folder
+
 
 class Table:
     """One warehouse table. Rows are matched to its columns by name. It expects one writer at a time."""
@@ -55,22 +86,7 @@ class Table:
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.spark = warehouse.spark
         self.spec = spec
-        self.name = f"{warehouse.database}.{sql_name(spec.name)}"
-        self.folder = f"{warehouse.folder}/{spec.name}"
-        if not self.spark.catalog.tableExists(self.name):
-            self._create()
-
-    def _create(self) -> None:
-        has_files = storage.exists(self.spark, self.folder)
-        storage.make_folder(self.spark, self.folder)
-        columns = ", ".join(map(sql_name, self.spec.partition_by))
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.spec.schema)}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {sql_text(self.folder)} "
-            + (f"PARTITIONED BY ({columns})" if columns else "")
-        )
-        if has_files and columns:
-            self.spark.catalog.recoverPartitions(self.name)
+        self.name, self.folder = warehouse.declare(spec)
 
     def read(self) -> DataFrame:
         """The current rows, with the columns in their declared order."""
@@ -101,7 +117,8 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows. None of them shows unless all can be computed."""
-        self._insert(rows, overwrite=False)
+        with own_task_folder(rows.sparkSession):
+            self._insert(rows, overwrite=False)
 
     def replace_partitions(self, rows: DataFrame, also: Collection[Partition] = ()) -> None:
         """Replace the partitions into which the rows fall, and empty the others among `also`."""

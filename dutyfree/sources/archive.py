@@ -5,21 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from dutyfree import storage
-from dutyfree.formats import sql_text
 from dutyfree.schemas import VISIT, Schema, ddl
 from dutyfree.sinks.files import write_once
-from dutyfree.sinks.tables import Warehouse
+from dutyfree.sinks.tables import Warehouse, declare_table
 
 
 def external_table(spark: SparkSession, name: str, schema: Schema, path: str) -> DataFrame:
-    """Declare a table over all Parquet files under a path, unless it exists, and list them afresh.
-
-    The files stay where and as they are.
-    """
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet "
-        f"OPTIONS (recursiveFileLookup 'true') LOCATION {sql_text(storage.qualified(spark, path))}"
-    )
+    """Declare a table over all Parquet files under a path, unless it exists, and list them afresh."""
+    declare_table(spark, name, schema, path, "OPTIONS (recursiveFileLookup 'true')")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 

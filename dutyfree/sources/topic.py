@@ -1,5 +1,6 @@
 """The visit topic: Kafka, or a folder of Parquet files with the same message columns."""
 
+import uuid
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dutyfree import storage
 from dutyfree.schemas import MESSAGE, ddl
+from dutyfree.sinks.files import write_once
 
 
 class Topic(Protocol):
@@ -76,7 +78,7 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         stamped = messages.selectExpr("current_timestamp() AS received_at", "binary(value) AS value")
-        stamped.write.parquet(self.path, mode="append")
+        write_once(stamped, self.path, f"published-{uuid.uuid4().hex}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far, as a batch."""

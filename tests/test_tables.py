@@ -15,7 +15,7 @@ from dutyfree.sources.datasets import read_table
 from dutyfree.sources.files import avro_scan, json_glob_scan, parquet_glob_scan
 from tests.compare import assert_same_rows
 from tests.faults import Stop, stop_after, stop_before
-from tests.records import day, frame
+from tests.records import day, frame, write_parquet
 
 COUNTS = TableSpec("counts", {"day": "date", "key": "string", "n": "bigint"}, ("day",))
 FIRST = [(day(0), "a", 1), (day(1), None, 2), (None, "a", 3)]
@@ -57,6 +57,27 @@ def test_a_load_that_fails_halfway_adds_nothing(warehouse, counts):
     assert table.row_count() == 0
 
 
+def test_an_append_does_not_adopt_the_task_output_of_a_killed_job(warehouse, counts):
+    table = warehouse.table(TableSpec("plain", COUNTS.schema))
+    leftover = Path(table.folder.removeprefix("file:")) / "_temporary" / "0" / "task_1_0001_m_000000"
+    write_parquet(leftover / "part-0.parquet", FIRST, COUNTS.schema)
+    table.append(counts(FIRST))
+    assert_same_rows(table.read(), FIRST)
+
+
+def test_a_new_run_finds_partitions_that_the_catalog_missed(spark, counts, tmp_path):
+    Warehouse(spark, "lasting_catalog", str(tmp_path)).table(COUNTS).append(counts(FIRST[1:]))
+    write_parquet(tmp_path / "counts" / f"day={day(0)}" / "a.parquet", [("a", 1)], {"key": "string", "n": "bigint"})
+    assert_same_rows(Warehouse(spark, "lasting_catalog", str(tmp_path)).table(COUNTS).read(), FIRST)
+
+
+def test_a_name_cannot_silently_stand_for_another_folder(spark, tmp_path):
+    for _ in range(2):
+        Warehouse(spark, "taken", str(tmp_path / "100% here")).table(COUNTS)
+    with pytest.raises(ValueError, match="is already declared over"):
+        Warehouse(spark, "taken", str(tmp_path / "elsewhere")).table(COUNTS)
+
+
 def test_a_lenient_load_drops_unknown_columns_and_reports_the_total(warehouse, counts):
     table = warehouse.table(COUNTS)
     assert load_ignore_unknown(counts(FIRST).withColumn("extra", F.lit(1)), table) == 3

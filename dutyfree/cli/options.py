@@ -44,6 +44,7 @@ OPTIONS = {
     "topic": {
         "--topic": {"required": True, "help": "Kafka topic, or without --kafka a folder of Parquet messages"},
         "--kafka": {"help": "Kafka bootstrap servers"},
+        "--topic-option": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "for Spark's connector"},
     },
     "archive": {
         "--archive": {"required": True, "help": "folder of the Parquet visit archive"},
@@ -95,7 +96,8 @@ class Run:
 
     @property
     def topic(self) -> Topic:
-        return KafkaTopic(self.args.kafka, self.args.topic) if self.args.kafka else FolderTopic(self.args.topic)
+        name, options = self.args.topic, dict(option.split("=", 1) for option in self.args.topic_option)
+        return KafkaTopic(self.args.kafka, name, options) if self.args.kafka else FolderTopic(name, options)
 
     @property
     def messages(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading and judging the lines of the daily flight files."""
+"""Reading and checking the lines of the daily flight files."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ def valid_flights(lines: DataFrame) -> DataFrame:
     return parse_flight_lines(lines).where("is_valid").drop("line_text", "is_object", "is_valid")
 
 
-def judge_flight_lines(lines: DataFrame) -> DataFrame:
+def check_flight_lines(lines: DataFrame) -> DataFrame:
     """Parse the lines under the strict schema, which allows no further keys, and name their faults.
 
     `reason` is null for a good line and otherwise the first of malformed, missing_field, wrong_type

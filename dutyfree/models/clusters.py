@@ -4,12 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dutyfree.functions.flight_fields import LATE_MINUTES, ROUTE
 from dutyfree.operators.keys import having
-from dutyfree.operators.reuse import materialize
+from dutyfree.operators.numbering import with_row_number
+from dutyfree.operators.reuse import as_lookup, materialize
 from dutyfree.session import side_by_side
 from dutyfree.visits.counts import browse_events
 
@@ -21,14 +24,15 @@ _DELAY_SHARES = {
 }
 
 
-def with_cluster(rows: DataFrame, name: str, k: int, seeds: Sequence[int] = (1, 2, 3, 4)) -> DataFrame:
-    """Replace the array column `profile` by the number of each row's cluster, from 0.
+def with_cluster(
+    rows: DataFrame, features: Column, name: str, k: int, seeds: Sequence[int] = (1, 2, 3, 4)
+) -> DataFrame:
+    """Replace the column `profile` by the number of each row's cluster. `features` makes it a vector.
 
     Equal profiles are merged into one weighted point, so the iterations run on far fewer rows.
     A single run can end in a poor local optimum, so the tightest of one run per seed is kept.
     """
     rows = materialize(rows)
-    features = array_to_vector(F.col("profile"))
     points = materialize(rows.groupBy("profile").agg(F.count("*").alias("weight")).withColumn("features", features))
     if points.count() <= k:
         numbered = points.select("profile", (F.row_number().over(Window.orderBy("profile")) - 1).alias(name))
@@ -45,25 +49,31 @@ def route_delay_clusters(flights: DataFrame, k: int = 5) -> DataFrame:
     """Every route with its shares of early, on-time, late and very late arrivals, and its kind."""
     shares = (F.expr(f"count_if({condition}) / count(*) AS {name}") for name, condition in _DELAY_SHARES.items())
     routes = having(flights, *ROUTE, "arrival_delay").groupBy(*ROUTE).agg(*shares)
-    return with_cluster(routes.withColumn("profile", F.array(*_DELAY_SHARES)), "cluster_id", k)
+    profiled = routes.withColumn("profile", F.array(*_DELAY_SHARES))
+    return with_cluster(profiled, array_to_vector(F.col("profile")), "cluster_id", k)
 
 
-def visitor_segments(visits: DataFrame, k: int = 8, own_axes: int = 255) -> DataFrame:
+def visitor_segments(visits: DataFrame, k: int = 8) -> DataFrame:
     """Every browsing visitor with a segment, found from how its events spread over the categories.
 
-    The `own_axes` most widely browsed categories each have an axis of the profile. Should there be
-    more, they share one further axis, so stray values cannot blow up every visitor's profile.
+    Each category is an axis. Profiles are sparse, so stray categories cost only those who have them.
     """
     counts = materialize(
         having(browse_events(visits), "ip_address", "category").groupBy("ip_address", "category").count()
     )
-    reach = counts.groupBy("category").agg(F.count("*").alias("visitors"))
-    common = [row.category for row in reach.orderBy(F.desc("visitors"), "category").take(own_axes)]
-    axis = F.array_position(F.lit(common).cast("array<string>"), F.col("category"))
-    on_axes = ", ".join(f"sum(if(axis = {index}, `count`, 0)) / sum(`count`)" for index in range(len(common) + 1))
+    numbered = with_row_number(counts.select("category").distinct(), "number", [], ["category"])
+    axes = as_lookup(numbered.selectExpr("category", "number - 1 AS axis"))
     visitors = (
-        counts.withColumn("axis", axis)
+        counts.join(axes, "category")
         .groupBy("ip_address")
-        .agg(F.sum("count").alias("browse_count"), F.expr(f"array({on_axes}) AS profile"))
+        .agg(F.expr("sum(`count`) AS browse_count"), F.expr("sort_array(collect_list((axis, `count`))) AS parts"))
+        .withColumn("profile", F.expr("struct(parts.axis, transform(parts.`count`, n -> n / browse_count) AS share)"))
+        .drop("parts")
     )
-    return with_cluster(visitors, "segment_id", k)
+    return with_cluster(visitors, _sparse_vector(axes.count(), "profile.axis", "profile.share"), "segment_id", k)
+
+
+def _sparse_vector(size: int, indices: str, values: str) -> Column:
+    """No SQL function builds a sparse vector, but Spark reads one from its JSON form."""
+    written = F.expr(f"to_json(struct(struct(0 AS type, {size} AS size, {indices} AS indices, {values} AS values) v))")
+    return F.from_json(written, StructType().add("v", VectorUDT()))["v"]

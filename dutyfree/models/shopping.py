@@ -14,6 +14,9 @@ from dutyfree.visits.counts import browse_events, event_counts, with_event_date
 
 _WEEK_HOURS = 168
 
+# The whole shop is the shelf without a type.
+_ON_BOTH_SHELVES = "explode(array(type, NULL))"
+
 
 def cart_propensity_model(visits: DataFrame, score_from: date, prior_cases: int = 8) -> DataFrame:
     """The chance that a visitor who browses a type on a day also carts that type on that day.
@@ -62,25 +65,19 @@ def product_recommendations(visits: DataFrame, learn_before: date, k: int = 10,
         .groupBy("pid")
         .agg(F.expr("coalesce(max_by(type, (`count`, type)), '') AS type"), F.sum("count").alias("fans"))
     )
-    on_both_shelves = F.expr("explode(array(type, NULL))")
-    shelf = Window.partitionBy("shelf")
-    places = (
-        products.withColumn("shelf", on_both_shelves)
-        .withColumn("place", F.row_number().over(shelf.orderBy(F.desc("fans"), "pid")))
-        .withColumn("appeal", F.col("fans") / F.sum("fans").over(shelf))
-    )
-    in_shop = places.where("shelf IS NULL").selectExpr("pid", f"{prior_carts} * appeal AS shop_score")
-    places = as_lookup(places.join(in_shop, "pid"))
     tastes = (
         owned.drop("type")
         .join(products, "pid")
-        .withColumn("shelf", on_both_shelves)
+        .withColumn("shelf", F.expr(_ON_BOTH_SHELVES))
         .groupBy("ip_address", "shelf")
         .count()
         .withColumn("place", F.expr(f"explode(sequence(1, int(`count`) + {k}))"))
     )
-    offers = join_null_safe(tastes, places, ["shelf", "place"]).selectExpr(
-        "ip_address", "pid", "shop_score + if(shelf IS NULL, 0, `count` * appeal) AS score", "false AS is_owned"
+    offers = join_null_safe(tastes, as_lookup(_shelf_places(products)), ["shelf", "place"]).selectExpr(
+        "ip_address",
+        "pid",
+        f"{prior_carts} * shop_share + if(shelf IS NULL, 0, `count` * shelf_share) AS score",
+        "false AS is_owned",
     )
     candidates = (
         offers.union(owned.selectExpr("ip_address", "pid", "NULL", "true"))
@@ -93,6 +90,21 @@ def product_recommendations(visits: DataFrame, learn_before: date, k: int = 10,
     return best.select("ip_address", "product_rank", "pid", "score")
 
 
+def _shelf_places(products: DataFrame) -> DataFrame:
+    """Each product's place on both its shelves, most fans first, with its shares of all fans."""
+    shelved = products.withColumn("shelf", F.expr(_ON_BOTH_SHELVES))
+    totals = as_lookup(shelved.groupBy("shelf").agg(F.sum("fans").alias("shelf_fans")))
+    shop_fans = totals.agg(F.max("shelf_fans")).scalar()
+    places = with_row_number(shelved, "place", ["shelf"], [F.desc("fans"), "pid"])
+    return join_null_safe(places, totals, ["shelf"]).select(
+        "shelf",
+        "place",
+        "pid",
+        F.expr("fans / shelf_fans AS shelf_share"),
+        (F.col("fans") / shop_fans).alias("shop_share"),
+    )
+
+
 def browse_demand_forecast(visits: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Forecast each type's hourly browse events for the week after the training days, inclusive.
 

@@ -1,7 +1,5 @@
 """Merging the daily files' new and corrected flights into a flight table by id."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +21,10 @@ def flight_corrections_upsert(warehouse: Warehouse, lines: DataFrame, initial: D
     table = MergeTable(warehouse, MERGED_FLIGHTS)
     if initial is not None:
         table.fill_if_new(conform(initial.withColumn("origin", F.lit("kept")), MERGED_FLIGHTS.schema))
-    merge_flight_lines(table, lines, change=uuid.uuid4().hex)
+    merge_flight_lines(table, lines)
 
 
-def merge_flight_lines(table: MergeTable, lines: DataFrame, change: str) -> list[PartitionValue]:
+def merge_flight_lines(table: MergeTable, lines: DataFrame, change: str | None = None) -> list[PartitionValue]:
     """Let each id's latest valid line replace all its rows, and return the flight dates affected.
 
     A line counts only if it is later, by file_date and line_id, than the one behind the stored row.

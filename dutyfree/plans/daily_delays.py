@@ -13,6 +13,7 @@ from dutyfree.schemas import Schema
 from dutyfree.session import side_by_side
 from dutyfree.sinks.files import json_report_sink
 from dutyfree.sinks.loads import conform
+from dutyfree.sinks.merging import MergeTable
 from dutyfree.sinks.tables import TableSpec, Warehouse
 from dutyfree.sources.files import json_glob_scan, path_part
 from dutyfree.sources.flight_files import read_flight_lines
@@ -40,9 +41,8 @@ def report_schema(report: str) -> Schema:
 
 
 def report_table(report: str) -> TableSpec:
-    """A report's table. Late lines put several runs into one flight_date, so each has its own part."""
-    schema = {"run_date": "date", **report_schema(report)}
-    return TableSpec(f"flight_delays_by_{report}", schema, ("flight_date", "run_date"))
+    """A report's table. Late lines put several runs into one flight_date, so each row names its run."""
+    return TableSpec(f"flight_delays_by_{report}", {"run_date": "date", **report_schema(report)}, ("flight_date",))
 
 
 def daily_delay_job(warehouse: Warehouse, input_folder: str, output_folder: str, run_dates: Iterable[date]) -> None:
@@ -73,7 +73,9 @@ def load_report_files(warehouse: Warehouse, report: str, folder: str, run_dates:
     folders = [f"{folder}/{_FOLDER_NAME % (day, report)}" for day in run_dates]
     run_date = path_part(f"/{_FOLDER_NAME % ('([0-9-]+)', report)}/[^/]+$").cast("date")
     rows = json_glob_scan(warehouse.spark, folders, report_schema(report)).withColumn("run_date", run_date)
-    warehouse.table(report_table(report)).replace_where(rows, "run_date", {str(day) for day in run_dates})
+    table, is_own = MergeTable(warehouse, report_table(report)), F.col("run_date").isin(list(run_dates))
+    dates = table.values_of(table.read().where(is_own).unionByName(rows))
+    table.rewrite(table.rows_in(dates).where(~is_own).unionByName(rows), dates)
 
 
 def read_delay_reports(warehouse: Warehouse) -> DataFrame:

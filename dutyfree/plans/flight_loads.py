@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dutyfree.flights.quality import deduplicate_flights
-from dutyfree.functions.flight_json import is_blank, judge_flight_lines, valid_flights
+from dutyfree.functions.flight_json import is_blank, check_flight_lines, valid_flights
 from dutyfree.operators.reuse import cached
 from dutyfree.schemas import FLIGHT
 from dutyfree.sinks.loads import load_ignore_unknown, load_row_count, require_equal_counts, validate_load
@@ -56,7 +56,7 @@ def load_daily_files(warehouse: Warehouse, folder: str, days: Iterable[date]) ->
     table = warehouse.table(FLIGHT_FACTS)
     if not days:
         return BulkLoad([], None)
-    bad_lines = judge_flight_lines(read_flight_lines(spark, folder, days)).where("reason IS NOT NULL")
+    bad_lines = check_flight_lines(read_flight_lines(spark, folder, days)).where("reason IS NOT NULL")
     (stopped_at,) = bad_lines.agg(F.min("file_date")).first()
     accepted = [day for day in days if stopped_at is None or day < stopped_at]
     if accepted:
@@ -88,10 +88,10 @@ def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> LineCounts:
     files = lines.groupBy("file_date").agg(F.count("*").alias("lines"), F.count_if(is_blank()).alias("blank")).collect()
     days = {str(file.file_date) for file in files}
     stored = []
-    with cached(judge_flight_lines(lines).withColumn("line_text", F.expr("nvl2(reason, line_text, NULL)"))) as judged:
+    with cached(check_flight_lines(lines).withColumn("line_text", F.expr("nvl2(reason, line_text, NULL)"))) as checked:
         for spec, condition in ((CHECKED_FLIGHTS, "reason IS NULL"), (QUARANTINE, "reason IS NOT NULL")):
             table = warehouse.table(spec)
-            table.replace_where(judged.where(condition).selectExpr(*spec.schema), "file_date", days)
+            table.replace_where(checked.where(condition).selectExpr(*spec.schema), "file_date", days)
             stored.append(table.read_where("file_date", days).count())
     counts = LineCounts(*stored, blank=sum(file.blank for file in files))
     require_equal_counts("good, bad and blank lines", sum(file.lines for file in files), sum(stored) + counts.blank)

@@ -1,5 +1,6 @@
 """Tables whose new rows are computed from their old ones, exactly once even if a run is stopped."""
 
+import uuid
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
@@ -44,13 +45,15 @@ class MergeTable(Table):
             self.replace_partitions(rows)
             storage.write_json(self.spark, self._note, {**latest, "change": "first content"})
 
-    def rewrite(self, rows: DataFrame, values: Collection[PartitionValue], change: str) -> list[PartitionValue]:
-        """Make the rows the content of those partitions, unless `change` was the last one applied.
+    def rewrite(
+        self, rows: DataFrame, values: Collection[PartitionValue], change: str | None = None
+    ) -> list[PartitionValue]:
+        """Make the rows the content of those partitions, unless the last change had the name `change`.
 
         The rows may be computed from the table itself. Returns the partitions that the change
         touched, on a replay too, so that tables derived from this one can follow.
         """
-        latest = self._latest()
+        latest, change = self._latest(), change or uuid.uuid4().hex
         if latest["change"] == change:
             return latest["partitions"]
         done = {"change": change, "partitions": list(values)}

@@ -10,6 +10,9 @@ from dutyfree.schemas import Schema, ddl
 
 Paths = str | Sequence[str]
 
+# For file streams. By default they pass over a new file whose date is a week behind the newest one's.
+WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def _reader(spark: SparkSession, extension: str, schema: Schema | None) -> DataFrameReader:
     reader = spark.read.options(pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)

@@ -7,13 +7,13 @@ from collections.abc import Iterable
 from datetime import date
 from fnmatch import fnmatchcase
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dutyfree import storage
-from dutyfree.operators.reuse import as_lookup, materialize
+from dutyfree.operators.numbering import number_chunks
 from dutyfree.schemas import FLIGHT, FLIGHT_LINE, Schema, ddl
-from dutyfree.sources.files import path_part
+from dutyfree.sources.files import WATCH_OPTIONS, path_part
 
 CORRUPT_RECORD = "_corrupt_record"
 
@@ -49,8 +49,7 @@ def read_flight_lines(spark: SparkSession, folder: str, days: Iterable[date]) ->
 def watch_flight_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the lines of arriving files. Each day must be moved into the folder whole."""
     storage.make_folder(spark, folder)
-    # Files older than a week would be passed over by default, though a late day is still wanted.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.options(**WATCH_OPTIONS)
     return _with_origin(reader.text(f"{folder}/{_DAILY_NAME}", lineSep="\n"))
 
 
@@ -63,17 +62,5 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Give freshly scanned lines their number within their day's file, from 1, as line_id.
-
-    A line's number is its place in its split plus the sizes of the splits before, so no file is
-    ever sorted or read by a single task.
-    """
-    tagged = materialize(lines.withColumn("_row", F.monotonically_increasing_id()))
-    through = F.sum("_size").over(Window.partitionBy("file_date").orderBy("split"))
-    shifts = (
-        tagged.groupBy("file_date", "split")
-        .agg(F.count("*").alias("_size"), F.max("_row").alias("_last_row"))
-        .select("file_date", "split", (through - F.col("_last_row")).alias("_shift"))
-    )
-    numbered = tagged.join(as_lookup(shifts), ["file_date", "split"]).withColumn("line_id", F.expr("_row + _shift"))
-    return numbered.select(*FLIGHT_LINE)
+    """Give freshly scanned lines their number within their day's file, from 1, as line_id."""
+    return number_chunks(lines, "line_id", ["file_date"], "split").select(*FLIGHT_LINE)

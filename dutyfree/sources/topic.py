@@ -1,7 +1,8 @@
 """The visit topic: Kafka, or a folder of Parquet files with the same message columns."""
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dutyfree import storage
 from dutyfree.schemas import MESSAGE, ddl
 from dutyfree.sinks.files import write_once
+from dutyfree.sources.files import WATCH_OPTIONS
 
 
 class Topic(Protocol):
@@ -23,30 +25,27 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. The session needs Spark's Kafka connector on its class path."""
+    """A Kafka topic. The session needs Spark's Kafka connector on its class path.
+
+    `options` go to that connector, such as credentials or maxOffsetsPerTrigger.
+    """
 
     servers: str
     name: str
-    starting_offsets: str = "earliest"
-    fail_on_data_loss: bool = False
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read_options(self, tasks: int) -> dict[str, str]:
-        """Options that go on past missing offsets and share a busy partition among `tasks` tasks."""
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": self.starting_offsets,
-            "failOnDataLoss": str(self.fail_on_data_loss).lower(),
-            "minPartitions": str(tasks),
-        }
+        """By default a job goes on past missing offsets and shares a busy partition among `tasks` tasks."""
+        defaults = {"startingOffsets": "earliest", "failOnDataLoss": "false", "minPartitions": str(tasks)}
+        return {**defaults, **self.options, "kafka.bootstrap.servers": self.servers, "subscribe": self.name}
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         options = self.read_options(spark.sparkContext.defaultParallelism)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
-        writer = messages.select("value").write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
+        options = {**self.options, "kafka.bootstrap.servers": self.servers, "topic": self.name}
+        messages.select("value").write.format("kafka").options(**options).save()
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -65,15 +64,17 @@ class FolderTopic:
     """Messages in one Parquet file or anywhere under a folder, such as a capture of a real topic.
 
     Messages published here have no id or position, as there is no broker to assign them.
+    `options` go to Spark's file source, such as maxFilesPerTrigger.
     """
 
     path: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         storage.make_folder(spark, self.path)
         # As a pattern the path may name a single file, which the file source otherwise refuses.
         parent, _, name = storage.qualified(spark, self.path).rpartition("/")
-        reader = spark.readStream.schema(ddl(MESSAGE)).option("recursiveFileLookup", True)
+        reader = spark.readStream.schema(ddl(MESSAGE)).options(**{**WATCH_OPTIONS, **self.options})
         return reader.parquet(f"{parent}/{{{name}}}")
 
     def publish(self, messages: DataFrame) -> None:

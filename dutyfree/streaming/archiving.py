@@ -35,13 +35,13 @@ def start_dead_letters(
     """Archive the good messages as visits, and keep the others as they came, with the reason why."""
     dead_letters = warehouse.table(DEAD_LETTERS)
 
-    def divide(judged: DataFrame, batch: Batch) -> None:
-        with cached(judged):
-            archive.append_once(flatten_payload(judged.where("reason IS NULL")), batch.name)
-            load_batch(judged.where("reason IS NOT NULL"), dead_letters, batch.name)
+    def divide(checked: DataFrame, batch: Batch) -> None:
+        with cached(checked):
+            archive.append_once(flatten_payload(checked.where("reason IS NULL")), batch.name)
+            load_batch(checked.where("reason IS NOT NULL"), dead_letters, batch.name)
 
-    judged_messages = parse_visit_json(messages).withColumn("reason", rejection_reason())
-    return stream_batch_sink(judged_messages, divide, checkpoint, trigger)
+    checked_messages = parse_visit_json(messages).withColumn("reason", rejection_reason())
+    return stream_batch_sink(checked_messages, divide, checkpoint, trigger)
 
 
 def start_visit_dedup(

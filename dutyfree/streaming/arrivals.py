@@ -15,6 +15,7 @@ from dutyfree.schemas import FLIGHT, ddl
 from dutyfree.sinks.loads import load_batch, load_row_count
 from dutyfree.sinks.merging import MergeTable
 from dutyfree.sinks.tables import Table, TableSpec, Warehouse
+from dutyfree.sources.files import WATCH_OPTIONS
 from dutyfree.sources.flight_files import number_lines, watch_flight_lines
 from dutyfree.streaming.runner import DEFAULT_TRIGGER, Batch, stream_batch_sink
 
@@ -46,7 +47,7 @@ def start_load_on_arrival(
     """
     storage.make_folder(table.spark, folder)
     columns = {name: sql_type for name, sql_type in table.spec.schema.items() if name != "batch"}
-    files = table.spark.readStream.load(folder, file_format, ddl(columns), recursiveFileLookup=True)
+    files = table.spark.readStream.load(folder, file_format, ddl(columns), **WATCH_OPTIONS)
 
     def load(rows: DataFrame, batch: Batch) -> None:
         load_batch(rows, table, batch.name)
@@ -84,8 +85,8 @@ def start_flight_file_loads(
 
     parsed = parse_flight_lines(watch_flight_lines(warehouse.spark, folder))
     # Blank lines are neither valid nor invalid. They are kept so that a file of nothing else is logged.
-    judged = parsed.withColumn("is_valid", F.when(~is_blank(), F.col("is_valid")))
-    return stream_batch_sink(judged.selectExpr(*ARRIVED_FLIGHTS.schema, "is_valid"), load, checkpoint, trigger)
+    checked = parsed.withColumn("is_valid", F.when(~is_blank(), F.col("is_valid")))
+    return stream_batch_sink(checked.selectExpr(*ARRIVED_FLIGHTS.schema, "is_valid"), load, checkpoint, trigger)
 
 
 def start_delay_report_refresh(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dutyfree.functions.clock import event_date, format_instant, minute_of_day, parse_date, parse_instant
 from dutyfree.functions.flight_fields import average_delays, distance_category, with_flight_minutes
-from dutyfree.functions.flight_json import judge_flight_lines, parse_flight_lines
+from dutyfree.functions.flight_json import check_flight_lines, parse_flight_lines
 from dutyfree.functions.visit_json import encode_visit_json, parse_visit_json, read_visits, rejection_reason
 from dutyfree.functions.visit_uri import parse_visit_uri
 from dutyfree.schemas import FLIGHT, FLIGHT_LINE, MESSAGE, PAGE_REQUEST, VISIT
@@ -96,8 +96,8 @@ def test_lines_get_their_first_fault_and_its_smallest_key(spark):
         flight_line(id=1.0, source_airport=5, gate=1): ("wrong_type", "id"),
         flight_line(gate=None, Zone=1): ("unknown_field", "Zone"),
     }
-    judged = judge_flight_lines(lines_of(spark, [*cases, "", "  "])).select("line_text", "reason", "field_name")
-    assert {text: (reason, field) for text, reason, field in rows_of(judged)} == cases
+    checked = check_flight_lines(lines_of(spark, [*cases, "", "  "])).select("line_text", "reason", "field_name")
+    assert {text: (reason, field) for text, reason, field in rows_of(checked)} == cases
 
 
 def test_messages_keep_their_readable_fields(spark):

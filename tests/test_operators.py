@@ -13,11 +13,13 @@ from dutyfree.operators.components import connected_components
 from dutyfree.operators.cooccurrence import shared_baskets
 from dutyfree.operators.frequent_items import frequent_items, shrink_summary
 from dutyfree.operators.keys import join_null_safe
+from dutyfree.operators.numbering import with_row_number
 from dutyfree.operators.quantiles import exact_quantiles
 from dutyfree.operators.random_walks import solve_walk
 from dutyfree.operators.range_counts import count_in_ranges
 from dutyfree.operators.sequences import with_following, with_next, with_trailing_sum
 from dutyfree.operators.sessions import with_session_start
+from dutyfree.session import scoped_settings
 from tests.compare import assert_same_rows, rows_of
 from tests.records import at, frame
 
@@ -36,6 +38,15 @@ def test_a_full_join_matches_null_keys_and_keeps_the_keys_of_both_sides(spark):
     assert_same_rows(join_null_safe(left, right, ["key"], "full"), [(None, 1, 3), (1, 2, None), (2, None, 4)])
 
 
+def test_row_numbers_run_on_across_tasks(spark, rng):
+    values = {key: rng.sample(range(1000), size) for key, size in [(None, 500), (1, 1), (2, 90)]}
+    rows = integers(spark, [(key, x) for key, xs in values.items() for x in xs], "key", "x")
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = with_row_number(rows, "number", ["key"], [F.desc("x")])
+    expected = [(key, x, number) for key, xs in values.items() for number, x in enumerate(sorted(xs)[::-1], 1)]
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize("bucket_width", [1, 7, 1000])
 def test_exact_quantiles(spark, rng, bucket_width):
     sizes = {None: 100, 1: 1, 2: 2, 3: 333}

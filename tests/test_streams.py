@@ -287,6 +287,15 @@ def test_a_correction_rewrites_only_the_dates_that_it_affects(warehouse, tmp_pat
     assert set(after) == {day(0), day(2)} and after[day(0)] == before[day(0)]
 
 
+def test_one_run_works_off_a_backlog_in_several_batches(spark, warehouse, odd_dir, tmp_path):
+    messages = FolderTopic(table_path(odd_dir, "visit_messages"), {"maxFilesPerTrigger": "1"}).subscribe(spark)
+    query = traffic.start_daily_browse_counts(messages, warehouse, str(tmp_path), runner.AVAILABLE_NOW)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 2
+    counts = warehouse.table(traffic.LIVE_BROWSE_VISITS).read()
+    assert_matches_sql(counts, load_sql("stream_daily_browse_upsert"), odd_dir)
+
+
 def test_a_timed_trigger_keeps_the_stream_running(feed, archive):
     query = archiving.start_raw_archive(feed.messages, archive, feed.checkpoint)
     try:
@@ -318,5 +327,5 @@ def test_kafka_records_become_messages_with_distinct_ids(spark):
 
 def test_kafka_goes_on_past_missing_offsets_unless_told_not_to():
     assert KafkaTopic("broker.example:9092", "visits").read_options(8)["failOnDataLoss"] == "false"
-    strict = KafkaTopic("broker.example:9092", "visits", fail_on_data_loss=True)
+    strict = KafkaTopic("broker.example:9092", "visits", {"failOnDataLoss": "true"})
     assert strict.read_options(8)["failOnDataLoss"] == "true"

@@ -58,7 +58,7 @@ def delay_subtotals(flights: DataFrame) -> DataFrame:
     and counts. `grouped_by` names the subset and thereby tells a subtotal from a null key.
     """
     keys, delays = list(_SUBTOTAL_WORDS), ("arrival_delay", "departure_delay")
-    parts = [F.expr(f"{total}({delay}) AS {total}_{delay}") for delay in delays for total in ("sum", "count")]
+    parts = [F.expr(f"{part}(double({delay})) AS {part}_{delay}") for delay in delays for part in ("sum", "count")]
     finest = with_distance_category(flights).groupBy(*keys).agg(F.count("*").alias("flights"), *parts)
     words = ", ".join(f"if(grouping({key}) = 0, '{word}', NULL)" for key, word in _SUBTOTAL_WORDS.items())
     averages = {f"avg_{delay}": F.try_divide(F.sum(f"sum_{delay}"), F.sum(f"count_{delay}")) for delay in delays}

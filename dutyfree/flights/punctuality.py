@@ -50,7 +50,7 @@ def airline_rolling_delay(flights: DataFrame) -> DataFrame:
     return (
         having(flights, "airline_code")
         .groupBy("flight_date", "airline_code")
-        .agg(F.sum("arrival_delay").alias("minutes"), F.count("arrival_delay").alias("arrivals"))
+        .agg(F.expr("sum(double(arrival_delay)) AS minutes"), F.count("arrival_delay").alias("arrivals"))
         .select(
             "flight_date",
             "airline_code",
@@ -92,7 +92,7 @@ def airline_delay_against_peers(flights: DataFrame) -> DataFrame:
     totals = {"peers": F.sum("flights"), "peer_minutes": F.sum(F.expr("flights * arrival_delay"))}
     return (
         having(flights, "airline_code", *ROUTE, "arrival_delay")
-        .groupBy(*route_day, "airline_code", "arrival_delay")
+        .groupBy(*route_day, "airline_code", F.expr("double(arrival_delay) AS arrival_delay"))
         .agg(F.count("*").alias("flights"))
         .withColumns({name: total.over(everyone) - total.over(own) for name, total in totals.items()})
         .withColumn("excess", F.expr("try_divide(arrival_delay * peers - peer_minutes, peers)"))

@@ -16,6 +16,7 @@ from dutyfree.streaming.runner import Batch, preview, stream_batch_sink
 from dutyfree.visits.counts import (
     CART_GROUP,
     CART_WINDOW,
+    CART_WINDOW_SECONDS,
     WINDOW_BOUNDS,
     cart_counts,
     cart_events,
@@ -63,9 +64,21 @@ def start_cart_windows(
     return stream_batch_sink(cart_window_counts(read_visits(messages)), publish, checkpoint, trigger, "complete")
 
 
-def watermarked_carts(messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
-    """The cart events, with a lateness bound that browse events do not move."""
-    return cart_events(read_visits(messages)).withWatermark("date_time", f"{lateness_seconds} seconds")
+def watermarked_window_counts(messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
+    """The stream's cart_window_counts under a lateness bound, which only cart events move.
+
+    Spark's watermark starts at the Unix epoch, so even the first batch would drop an event from a
+    clock set further back. Such an event is counted in the epoch's first window and then moved back.
+    """
+    window_start = period_number("date_time", CART_WINDOW_SECONDS) * CART_WINDOW_SECONDS
+    carts = (
+        cart_events(read_visits(messages))
+        .withColumn("shift", F.greatest(-window_start, F.lit(0)))
+        .withColumn("date_time", F.expr("timestamp_seconds(unix_seconds(date_time) + shift)"))
+        .withWatermark("date_time", f"{lateness_seconds} seconds")
+    )
+    bounds = {bound: F.expr(f"timestamp_seconds(unix_seconds({bound}) - shift)") for bound in WINDOW_BOUNDS}
+    return cart_window_counts(carts, CART_WINDOW, "shift").withColumns(bounds).drop("shift")
 
 
 def start_timely_cart_windows(
@@ -81,7 +94,7 @@ def start_timely_cart_windows(
         hour = period_number("window_start_time", HOUR_SECONDS)
         table.merge(list_window_products(counts).withColumn("epoch_hour", hour), _update_windows, batch.name)
 
-    return stream_batch_sink(cart_window_counts(watermarked_carts(messages)), upsert, checkpoint, trigger, "update")
+    return stream_batch_sink(watermarked_window_counts(messages), upsert, checkpoint, trigger, "update")
 
 
 def _update_windows(stored: DataFrame, changed: DataFrame) -> DataFrame:
@@ -107,4 +120,4 @@ def start_window_export(
             if counts.count():
                 write_once(list_window_products(counts), folder, batch.name, AVRO)
 
-    return stream_batch_sink(cart_window_counts(watermarked_carts(messages)), export, checkpoint, trigger)
+    return stream_batch_sink(watermarked_window_counts(messages), export, checkpoint, trigger)

@@ -7,7 +7,8 @@ from dutyfree.functions.clock import event_date
 
 CART_GROUP = ("category", "type", "state")
 WINDOW_BOUNDS = ("window_start_time", "window_end_time")
-CART_WINDOW = "30 seconds"
+CART_WINDOW_SECONDS = 30
+CART_WINDOW = f"{CART_WINDOW_SECONDS} seconds"
 
 
 def browse_events(visits: DataFrame) -> DataFrame:
@@ -56,12 +57,13 @@ def flatten_window(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("window.start AS window_start_time", "window.end AS window_end_time", *others)
 
 
-def cart_window_counts(visits: DataFrame, duration: str = CART_WINDOW) -> DataFrame:
+def cart_window_counts(visits: DataFrame, duration: str = CART_WINDOW, *more_keys: str) -> DataFrame:
     """Cart events per epoch-aligned window, group and product. Events without a time are left out.
 
     Counting per product keeps shuffles and streaming state small however busy a window is.
     """
-    return flatten_window(cart_events(visits).groupBy(F.window("date_time", duration), *CART_GROUP, "pid").count())
+    groups = cart_events(visits).groupBy(F.window("date_time", duration), *CART_GROUP, "pid", *more_keys)
+    return flatten_window(groups.count())
 
 
 def list_window_products(counts: DataFrame) -> DataFrame:

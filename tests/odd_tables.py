@@ -77,6 +77,9 @@ ODD_FIELDS = [
     {"date_time": "2021-02-13 12:00:00.5"},
     {"date_time": 1613217600},
     {"date_time": "2001-01-01 00:00:00"},
+    {"date_time": "1970-01-01 00:00:00", "pid": 4},
+    {"date_time": "1969-12-31 23:59:59", "pid": 4},
+    {"date_time": "1601-01-01 00:00:00", "pid": 4},
     {"sub_cat": None, "sub_category": "other"},
     {"device": {"pid": 9, "type": "phone"}},
     {"state": 5, "category": True},

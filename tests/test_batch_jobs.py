@@ -7,11 +7,13 @@ import pytest
 
 from dutyfree.flights.delays import delay_by_distance_category
 from dutyfree.plans import corrections, daily_delays, flight_loads, rollups
+from dutyfree.plans import queries as plan_queries
 from dutyfree.schemas import FLIGHT, FLIGHT_LINE, VISIT
 from dutyfree.session import scoped_settings
 from dutyfree.sinks.loads import LoadError
 from dutyfree.sinks.merging import MergeTable
 from dutyfree.sources import flight_files
+from dutyfree.sources import queries as source_queries
 from dutyfree.sources.archive import VisitArchive
 from dutyfree.sources.datasets import read_table, visit_archive
 from dutyfree.sql_files import load_sql
@@ -36,14 +38,20 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
     assert_same_rows(numbered, [(n, day(offset), f"{offset} {n}") for offset in (0, 1) for n in range(1, 3001)])
 
 
-def test_daily_files_are_read_with_an_inferred_or_the_declared_schema(spark, tmp_path):
-    write_daily_file(tmp_path, DAY, [flight_line(gate="G1"), flight_line(distance="far")])
-    inferred = flight_files.json_daily_scan(spark, str(tmp_path), DAY)
-    assert rows_of(inferred.select("gate", "distance", "id")) == [("G1", "700", 1), (None, "far", 1)]
-    assert rows_of(flight_files.json_schema_scan(spark, str(tmp_path), DAY)) == [
-        (*flight().values(), None),
-        (*flight(distance=None).values(), flight_line(distance="far")),
-    ]
+def test_lines_come_back_through_daily_files_under_an_inferred_or_the_declared_schema(spark, tmp_path):
+    texts = [flight_line(gate="G1", ID=2), flight_line(distance=0.5), flight_line(airtime=None), "", "junk", "junk"]
+    lines = [(number, day(number % 2), text) for number, text in enumerate(texts)]
+    write_parquet(tmp_path / "flight_lines.parquet", lines, FLIGHT_LINE)
+
+    inferred = [json.loads(record) for (record,) in rows_of(source_queries.json_daily_scan(spark, tmp_path))]
+    objects = [{key: value for key, value in json.loads(text).items() if value is not None} for text in texts[:3]]
+    assert len(inferred) == 5 and all(record in inferred for record in [*objects, {"_corrupt_record": "junk"}])
+
+    declared = [(flight(), None), (flight(distance=None), texts[1]), (flight(airtime=None), None)]
+    declared += [(dict.fromkeys(FLIGHT), "junk")] * 2
+    found = source_queries.json_schema_scan(spark, tmp_path)
+    assert_same_rows(found, [(*record.values(), corrupt) for record, corrupt in declared])
+    assert_same_rows(plan_queries.load_unpartitioned(spark, tmp_path), [tuple(flight().values())])
 
 
 def test_the_distance_report_ascends_with_the_null_band_first(spark, odd_dir):

@@ -22,7 +22,7 @@ from dutyfree.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
 from dutyfree.sql_files import load_sql
 from dutyfree.streaming import archiving, arrivals, carts, queries, runner, traffic, visitors
 from dutyfree.visits.counts import cart_counts, with_pids_as_text
-from tests.compare import assert_matches_sql, assert_same_rows, connect, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, fetch, rows_of
 from tests.faults import stop_before, stopping_before_commit
 from tests.odd_tables import odd_tables
 from tests.records import NOON, at, day, flight_line, frame, message, visit, write_daily_file, write_parquet
@@ -140,11 +140,25 @@ def test_profiles_are_the_same_before_and_after_settling(spark, feed, warehouse,
     assert {row.layer for row in warehouse.table(visitors.PROFILES).read().collect()} == layers
 
 
+def messages_per_address(data_dir):
+    senders = fetch(data_dir, f"SELECT ip_address FROM ({load_sql('parsed_messages')}) WHERE ip_address IS NOT NULL")
+    return Counter(address for (address,) in senders)
+
+
+def test_the_list_of_heavy_visitors_keeps_its_bounds_among_many_light_ones(spark, tmp_path):
+    senders = [f"light-{n}" for n in range(12_000)] + [f"heavy-{n}" for n in range(60) for _ in range(n)] + [None] * 50
+    messages = [message(number, visit(ip_address=address)) for number, address in enumerate(senders)]
+    write_parquet(tmp_path / "visit_messages.parquet", messages, MESSAGE)
+    truth, found = messages_per_address(tmp_path), rows_of(queries.stream_heavy_visitors(spark, str(tmp_path)))
+    listed, total = {address: estimate for address, estimate, _ in found}, truth.total()
+    assert {row[-1] for row in found} == {total}
+    assert all(address in listed for address, count in truth.items() if count * 1000 >= total)
+    assert all(truth[address] * 2000 >= total >= abs(truth[address] - listed[address]) * 2000 for address in listed)
+
+
 def test_heavy_visitors_are_found_with_fewer_counters_than_addresses(feed, warehouse, odd_dir):
     feed.replay_odd_messages(partial(visitors.start_heavy_visitors, counters=15), warehouse)
-    with connect(odd_dir) as connection:
-        senders = connection.sql(f"SELECT ip_address FROM ({load_sql('parsed_messages')}) WHERE ip_address IS NOT NULL")
-        truth = Counter(address for (address,) in senders.fetchall())
+    truth = messages_per_address(odd_dir)
     ((address, estimate, total),) = rows_of(visitors.heavy_visitors(warehouse, one_in=5, counters=15))
     assert (address, total) == ("192.0.2.1", truth.total()) and 0 <= truth[address] - estimate <= total / 16
     assert warehouse.table(visitors.HEAVY_VISITORS).row_count() <= 16 < len(truth)
@@ -188,11 +202,11 @@ def test_timely_windows_are_upserted_and_their_state_is_let_go(feed, warehouse):
 
 
 def test_the_hourly_replay_counts_what_the_lateness_bound_allows(spark, odd_dir):
-    with connect(odd_dir) as connection:
-        events = connection.sql(
-            "SELECT date_trunc('hour', received_at), date_time, time_bucket(INTERVAL 30 SECONDS, date_time), category,"
-            f" type, state, pid FROM ({load_sql('parsed_messages')}) WHERE pid IS NOT NULL AND date_time IS NOT NULL"
-        ).fetchall()
+    events = fetch(
+        odd_dir,
+        "SELECT date_trunc('hour', received_at), date_time, time_bucket(INTERVAL 30 SECONDS, date_time), category,"
+        f" type, state, pid FROM ({load_sql('parsed_messages')}) WHERE pid IS NOT NULL AND date_time IS NOT NULL",
+    )
     hours = sorted({event[0] for event in events})
 
     def after_the_mark(batches_back):

@@ -140,16 +140,11 @@ def test_profiles_are_the_same_before_and_after_settling(spark, feed, warehouse,
     assert {row.layer for row in warehouse.table(visitors.PROFILES).read().collect()} == layers
 
 
-def messages_per_address(data_dir):
-    senders = fetch(data_dir, f"SELECT ip_address FROM ({load_sql('parsed_messages')}) WHERE ip_address IS NOT NULL")
-    return Counter(address for (address,) in senders)
-
-
 def test_the_list_of_heavy_visitors_keeps_its_bounds_among_many_light_ones(spark, tmp_path):
     senders = [f"light-{n}" for n in range(12_000)] + [f"heavy-{n}" for n in range(60) for _ in range(n)] + [None] * 50
     messages = [message(number, visit(ip_address=address)) for number, address in enumerate(senders)]
     write_parquet(tmp_path / "visit_messages.parquet", messages, MESSAGE)
-    truth, found = messages_per_address(tmp_path), rows_of(queries.stream_heavy_visitors(spark, str(tmp_path)))
+    truth, found = Counter(filter(None, senders)), rows_of(queries.stream_heavy_visitors(spark, str(tmp_path)))
     listed, total = {address: estimate for address, estimate, _ in found}, truth.total()
     assert {row[-1] for row in found} == {total}
     assert all(address in listed for address, count in truth.items() if count * 1000 >= total)
@@ -158,7 +153,8 @@ def test_the_list_of_heavy_visitors_keeps_its_bounds_among_many_light_ones(spark
 
 def test_heavy_visitors_are_found_with_fewer_counters_than_addresses(feed, warehouse, odd_dir):
     feed.replay_odd_messages(partial(visitors.start_heavy_visitors, counters=15), warehouse)
-    truth = messages_per_address(odd_dir)
+    senders = fetch(odd_dir, f"SELECT ip_address FROM ({load_sql('parsed_messages')}) WHERE ip_address IS NOT NULL")
+    truth = Counter(address for (address,) in senders)
     ((address, estimate, total),) = rows_of(visitors.heavy_visitors(warehouse, one_in=5, counters=15))
     assert (address, total) == ("192.0.2.1", truth.total()) and 0 <= truth[address] - estimate <= total / 16
     assert warehouse.table(visitors.HEAVY_VISITORS).row_count() <= 16 < len(truth)

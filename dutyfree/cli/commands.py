@@ -15,6 +15,7 @@ from dutyfree.sources.database import JdbcDatabase
 from dutyfree.sources.queries import sql_over_views
 from dutyfree.streaming import archiving, arrivals, carts, traffic, visitors
 from dutyfree.streaming.runner import stream_console_sink
+from dutyfree.visits.audience import approx_visitors_between
 from dutyfree.visits.counts import cart_counts, raw_log_count
 
 COMMANDS: dict[str, tuple[Callable[[Run], StreamingQuery | None], tuple[str, ...]]] = {}
@@ -140,6 +141,13 @@ def sketch_visitors(run: Run) -> None:
     rollups.store_visitor_sketches(run.archive.read(), run.warehouse)
 
 
+@command("days", "warehouse", "result")
+def estimate_visitors(run: Run) -> None:
+    """Estimate each type's visitors in a range of days from the stored sketches."""
+    sketches = run.warehouse.table(rollups.VISITOR_SKETCHES).read()
+    run.deliver(approx_visitors_between(sketches, run.args.first_day, run.args.last_day))
+
+
 @command("topic", "archive", "warehouse", "stream")
 def stream_archive(run: Run) -> StreamingQuery:
     """Append every message of the topic to the archive."""
@@ -237,12 +245,24 @@ def stream_profiles(run: Run) -> StreamingQuery:
     return visitors.start_visitor_profiles(run.messages, run.archive.read(), run.warehouse, **run.stream)
 
 
+@command("warehouse", "result")
+def show_profiles(run: Run) -> None:
+    """Give the current visitor profiles."""
+    run.deliver(visitors.current_profiles(run.warehouse))
+
+
 @command("topic", "warehouse", "stream")
 def stream_heavy_visitors(run: Run) -> StreamingQuery:
     """Keep a fixed-size summary of the busiest addresses."""
     return visitors.start_heavy_visitors(run.messages, run.warehouse, **run.stream)
 
 
+@command("warehouse", "result")
+def show_heavy_visitors(run: Run) -> None:
+    """List the addresses that have sent about 0.1% of all messages or more."""
+    run.deliver(visitors.heavy_visitors(run.warehouse))
+
+
 @command("files", "warehouse", "stream")
 def watch_flights(run: Run) -> StreamingQuery:
     """Load or reject each daily flight file as it arrives."""

@@ -23,6 +23,10 @@ OPTIONS = {
     },
     "files": {"--files": {"required": True, "help": "folder of the files to read"}},
     "dates": {"--dates": {"nargs": "+", "type": date.fromisoformat, "help": "days to read (default: all)"}},
+    "days": {
+        "--first-day": {"required": True, "type": date.fromisoformat, "help": "start of the range"},
+        "--last-day": {"required": True, "type": date.fromisoformat, "help": "its end, inclusive"},
+    },
     "output": {"--output": {"required": True, "help": "folder to write to"}},
     "result": {"--output": {"help": "new Parquet folder for the result (default: print its first rows)"}},
     "source": {

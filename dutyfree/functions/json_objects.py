@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from dutyfree.schemas import Schema, ddl
 
-_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_fault')"
+# The field of a parsed object that is not null if some integer field held another kind of value.
+FAULT = "_fault"
+
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": FAULT}
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -22,8 +25,8 @@ def with_json_fields(rows: DataFrame, name: str, text: str, fields: Schema) -> D
     An integer field that holds anything else is null and leaves the other fields intact. A string
     field takes any value, as its JSON text; declare it as `variant` to tell strings from the rest.
     """
-    parsed = rows.withColumn(name, F.expr(_from_json(text, ddl({**fields, "_fault": "string"}))))
-    is_object = f"{name}._fault IS NULL AND {_closes_once(text)} OR {_is_json_object(text)}"
+    parsed = rows.withColumn(name, F.expr(_from_json(text, ddl({**fields, FAULT: "string"}))))
+    is_object = f"{name}.{FAULT} IS NULL AND {_closes_once(text)} OR {_is_json_object(text)}"
     return parsed.withColumn(name, F.expr(f"if({is_object}, {name}, NULL)"))
 
 
@@ -34,7 +37,8 @@ def with_json_map(rows: DataFrame, name: str, text: str) -> DataFrame:
 
 
 def _from_json(text: str, sql_type: str) -> str:
-    return f"from_json({text}, '{sql_type}', {_OPTIONS})"
+    options = ", ".join(f"'{key}', '{value}'" for key, value in _OPTIONS.items())
+    return f"from_json({text}, '{sql_type}', map({options}))"
 
 
 def _closes_once(text: str) -> str:

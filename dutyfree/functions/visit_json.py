@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dutyfree.functions.clock import format_instant, parse_instant
-from dutyfree.functions.json_objects import evaluate_once, with_json_fields
+from dutyfree.functions.json_objects import FAULT, evaluate_once, with_json_fields
 from dutyfree.schemas import VISIT
 
 # Some producers spell sub_cat as sub_category.
@@ -19,7 +19,8 @@ def decode_payload(value: Column) -> Column:
 def parse_visit_json(messages: DataFrame) -> DataFrame:
     """Add each message's visit as the struct `payload`, which is null unless it is a JSON object.
 
-    A missing or unreadable field is null and leaves the others intact.
+    A missing or unreadable field is null and leaves the others intact. Since an unreadable pid makes
+    a cart event look like a browse event, `has_bad_pid` tells it from a missing one.
     """
     decoded = messages.withColumn("_text", decode_payload(F.col("value")))
     objects = with_json_fields(decoded, "_raw", "_text", _MESSAGE_FIELDS)
@@ -28,7 +29,8 @@ def parse_visit_json(messages: DataFrame) -> DataFrame:
         "sub_cat": F.expr("coalesce(_raw.sub_cat, _raw.sub_category) AS sub_cat"),
     }
     visit = F.struct(*(converted.get(name, f"_raw.{name}") for name in VISIT))
-    return evaluate_once(objects, "payload", F.when(F.isnotnull("_raw"), visit)).drop("_text", "_raw")
+    parsed = evaluate_once(objects, "payload", F.when(F.isnotnull("_raw"), visit))
+    return parsed.withColumn("has_bad_pid", F.isnotnull(f"_raw.{FAULT}")).drop("_text", "_raw")
 
 
 def flatten_payload(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -44,12 +46,11 @@ def read_visits(messages: DataFrame, *keep: str) -> DataFrame:
 def rejection_reason() -> Column:
     """Why a parsed message is unusable: empty, malformed, bad_time or bad_pid. Null if it is good."""
     value = F.col("value")
-    pid_as_written = F.from_json(value.cast("string"), "pid string")["pid"]
     return (
         F.when(value.isNull() | (F.octet_length(value) == 0), "empty")
         .when(F.isnull("payload"), "malformed")
         .when(F.isnull("payload.date_time"), "bad_time")
-        .when(F.isnull("payload.pid") & pid_as_written.isNotNull(), "bad_pid")
+        .when(F.col("has_bad_pid"), "bad_pid")
     )
 
 

@@ -56,7 +56,7 @@ def watch_flight_lines(spark: SparkSession, folder: str) -> DataFrame:
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         path_part(r"/([0-9]{4}-[0-9]{2}-[0-9]{2})\.json(/[^/]+)?$").cast("date").alias("file_date"),
-        F.col("value").alias("line_text"),
+        F.rtrim("value", F.lit("\r")).alias("line_text"),
         F.struct("_metadata.file_name", "_metadata.file_block_start").alias("split"),
     )
 

@@ -93,7 +93,7 @@ def test_a_bad_report_record_leaves_the_table_as_it_was(warehouse, tmp_path):
 
 
 def test_the_bulk_load_stops_at_the_first_bad_file(warehouse, tmp_path):
-    write_daily_file(tmp_path, day(0), [flight_line(), "", flight_line()])
+    write_daily_file(tmp_path, day(0), [flight_line() + "\r", "\r", "", flight_line()])
     write_daily_file(tmp_path, day(1), [flight_line(id=2), flight_line(id=3, gate="G1")])
     write_daily_file(tmp_path, day(2), [flight_line(id=4)])
     outcome = flight_loads.load_daily_files(warehouse, str(tmp_path), [day(2), day(1), day(0)])

@@ -13,7 +13,18 @@ from dutyfree.plans.daily_delays import daily_delay_job
 from dutyfree.reports import all_queries
 from dutyfree.sources.database import JdbcDatabase
 from dutyfree.sources.queries import sql_over_views
-from dutyfree.streaming import archiving, arrivals, carts, traffic, visitors
+from dutyfree.streaming import (
+    archiving,
+    arrivals,
+    browse_counts,
+    carts,
+    heavy,
+    matching,
+    profiles,
+    sessions,
+    spikes,
+    top_products,
+)
 from dutyfree.streaming.runner import stream_console_sink
 from dutyfree.visits.audience import approx_visitors_between
 from dutyfree.visits.counts import cart_counts, raw_log_count
@@ -163,7 +174,7 @@ def stream_dead_letters(run: Run) -> StreamingQuery:
 @command("topic", "archive", "warehouse", "stream")
 def stream_rollup(run: Run) -> StreamingQuery:
     """Archive the topic and keep the archive's daily browse counts up to date."""
-    return traffic.start_topic_to_rollup(run.messages, run.archive, run.warehouse, **run.stream)
+    return browse_counts.start_topic_to_rollup(run.messages, run.archive, run.warehouse, **run.stream)
 
 
 @command("topic", "warehouse", "stream")
@@ -212,55 +223,55 @@ def watch_windows(run: Run) -> StreamingQuery:
 @command("topic", "warehouse", "stream")
 def stream_browse_counts(run: Run) -> StreamingQuery:
     """Keep the topic's daily browse counts."""
-    return traffic.start_daily_browse_counts(run.messages, run.warehouse, **run.stream)
+    return browse_counts.start_daily_browse_counts(run.messages, run.warehouse, **run.stream)
 
 
 @command("topic", "warehouse", "stream")
 def stream_top_products(run: Run) -> StreamingQuery:
     """Keep the five most carted products of each sliding window."""
-    return traffic.start_sliding_top_products(run.messages, run.warehouse, **run.stream)
+    return top_products.start_sliding_top_products(run.messages, run.warehouse, **run.stream)
 
 
 @command("topic", "archive", "warehouse", "stream")
 def stream_spikes(run: Run) -> StreamingQuery:
     """Keep alerts for types that draw far more than their share of the archive."""
-    return traffic.start_traffic_spikes(run.messages, run.archive.read(), run.warehouse, **run.stream)
+    return spikes.start_traffic_spikes(run.messages, run.archive.read(), run.warehouse, **run.stream)
 
 
 @command("topic", "warehouse", "stream")
 def stream_sessions(run: Run) -> StreamingQuery:
     """Keep the visitors' sessions."""
-    return visitors.start_visitor_sessions(run.messages, run.warehouse, **run.stream)
+    return sessions.start_visitor_sessions(run.messages, run.warehouse, **run.stream)
 
 
 @command("topic", "warehouse", "stream")
 def stream_matches(run: Run) -> StreamingQuery:
     """Keep, for every browse event, the cart event that followed it."""
-    return visitors.start_browse_cart_match(run.messages, run.warehouse, **run.stream)
+    return matching.start_browse_cart_match(run.messages, run.warehouse, **run.stream)
 
 
 @command("topic", "archive", "warehouse", "stream")
 def stream_profiles(run: Run) -> StreamingQuery:
     """Keep one profile per visitor, begun from the archive."""
-    return visitors.start_visitor_profiles(run.messages, run.archive.read(), run.warehouse, **run.stream)
+    return profiles.start_visitor_profiles(run.messages, run.archive.read(), run.warehouse, **run.stream)
 
 
 @command("warehouse", "result")
 def show_profiles(run: Run) -> None:
     """Give the current visitor profiles."""
-    run.deliver(visitors.current_profiles(run.warehouse))
+    run.deliver(profiles.current_profiles(run.warehouse))
 
 
 @command("topic", "warehouse", "stream")
 def stream_heavy_visitors(run: Run) -> StreamingQuery:
     """Keep a fixed-size summary of the busiest addresses."""
-    return visitors.start_heavy_visitors(run.messages, run.warehouse, **run.stream)
+    return heavy.start_heavy_visitors(run.messages, run.warehouse, **run.stream)
 
 
 @command("warehouse", "result")
 def show_heavy_visitors(run: Run) -> None:
     """List the addresses that have sent about 0.1% of all messages or more."""
-    run.deliver(visitors.heavy_visitors(run.warehouse))
+    run.deliver(heavy.heavy_visitors(run.warehouse))
 
 
 @command("files", "warehouse", "stream")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dutyfree.models import clusters, delay_prediction, shopping
+from dutyfree.models import clusters, delay_prediction, forecast, propensity, recommendations
 from dutyfree.sources.datasets import read_table
 
 # Where training ends and scoring begins. Call the models directly to choose other dates.
@@ -35,14 +35,14 @@ def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a browsed type is carted on the same day."""
-    return shopping.cart_propensity_model(read_table(spark, data_dir, "visit_archive"), VISITS_SCORED_FROM)
+    return propensity.cart_propensity_model(read_table(spark, data_dir, "visit_archive"), VISITS_SCORED_FROM)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new products for every visitor who has carted before."""
-    return shopping.product_recommendations(read_table(spark, data_dir, "visit_archive"), VISITS_SCORED_FROM)
+    return recommendations.product_recommendations(read_table(spark, data_dir, "visit_archive"), VISITS_SCORED_FROM)
 
 
 def browse_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A week of forecast and true hourly browse visits per type."""
-    return shopping.browse_demand_forecast(read_table(spark, data_dir, "visit_archive"), *DEMAND_TRAINING_DAYS)
+    return forecast.browse_demand_forecast(read_table(spark, data_dir, "visit_archive"), *DEMAND_TRAINING_DAYS)

@@ -1 +1 @@
-"""Batch jobs that take data from a source, through files, into warehouse tables. All can be rerun."""
+"""Batch jobs that take data from a source, through files, into warehouse tables."""

@@ -18,7 +18,18 @@ from dutyfree.sinks.tables import TableSpec, Warehouse
 from dutyfree.sources.archive import VisitArchive
 from dutyfree.sources.datasets import daily_files, read_table, table_path
 from dutyfree.sources.topic import FolderTopic
-from dutyfree.streaming import archiving, arrivals, carts, traffic, visitors
+from dutyfree.streaming import (
+    archiving,
+    arrivals,
+    browse_counts,
+    carts,
+    heavy,
+    matching,
+    profiles,
+    sessions,
+    spikes,
+    top_products,
+)
 from dutyfree.streaming.replay import release_by_arrival
 from dutyfree.streaming.runner import AVAILABLE_NOW
 from dutyfree.visits.counts import with_pids_as_text
@@ -76,52 +87,53 @@ def cart_window_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_browse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily browse counts of the topic."""
-    return _topic_table(spark, data_dir, traffic.start_daily_browse_counts, traffic.LIVE_BROWSE_VISITS)
+    return _topic_table(spark, data_dir, browse_counts.start_daily_browse_counts, browse_counts.LIVE_BROWSE_VISITS)
 
 
 def topic_to_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily browse counts of the archive once the topic has been added to it."""
     warehouse = Warehouse.scratch(spark)
     archive = _new_archive(warehouse, history=table_path(data_dir, "visit_archive"))
-    _run(spark, traffic.start_topic_to_rollup, _messages(spark, data_dir), archive, warehouse)
+    _run(spark, browse_counts.start_topic_to_rollup, _messages(spark, data_dir), archive, warehouse)
     return warehouse.table(BROWSE_VISITS).read()
 
 
 def stream_sliding_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most carted products of each sliding window."""
-    return _topic_table(spark, data_dir, traffic.start_sliding_top_products, traffic.TOP_PRODUCTS).drop("window_date")
+    lists = _topic_table(spark, data_dir, top_products.start_sliding_top_products, top_products.TOP_PRODUCTS)
+    return lists.drop("window_date")
 
 
 def stream_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows in which a type drew three times its share of the archive."""
     warehouse, history = Warehouse.scratch(spark), read_table(spark, data_dir, "visit_archive")
-    _run(spark, traffic.start_traffic_spikes, _messages(spark, data_dir), history, warehouse)
-    return warehouse.table(traffic.TRAFFIC_SPIKES).read().drop("window_date")
+    _run(spark, spikes.start_traffic_spikes, _messages(spark, data_dir), history, warehouse)
+    return warehouse.table(spikes.TRAFFIC_SPIKES).read().drop("window_date")
 
 
 def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of the topic's timely events."""
-    return _topic_table(spark, data_dir, visitors.start_visitor_sessions, visitors.SESSIONS).drop("end_hour")
+    return _topic_table(spark, data_dir, sessions.start_visitor_sessions, sessions.SESSIONS).drop("end_hour")
 
 
 def stream_browse_cart_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timely browse event with the cart event that followed it, if any."""
-    matches = _topic_table(spark, data_dir, visitors.start_browse_cart_match, visitors.MATCHES)
+    matches = _topic_table(spark, data_dir, matching.start_browse_cart_match, matching.MATCHES)
     return matches.drop("period").withColumnRenamed("date_time", "browse_time")
 
 
 def stream_visitor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visitor profiles, begun from the archive and updated from the topic."""
     warehouse, history = Warehouse.scratch(spark), read_table(spark, data_dir, "visit_archive")
-    _run(spark, visitors.start_visitor_profiles, _messages(spark, data_dir), history, warehouse)
-    return visitors.current_profiles(warehouse)
+    _run(spark, profiles.start_visitor_profiles, _messages(spark, data_dir), history, warehouse)
+    return profiles.current_profiles(warehouse)
 
 
 def stream_heavy_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that sent at least 0.1% of the topic's messages."""
     warehouse = Warehouse.scratch(spark)
-    _run(spark, visitors.start_heavy_visitors, _messages(spark, data_dir), warehouse)
-    return visitors.heavy_visitors(warehouse)
+    _run(spark, heavy.start_heavy_visitors, _messages(spark, data_dir), warehouse)
+    return heavy.heavy_visitors(warehouse)
 
 
 def flight_files_load_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:

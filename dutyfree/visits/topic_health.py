@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dutyfree.functions.clock import HOUR_SECONDS, MICROS, period_start
 from dutyfree.functions.visit_json import read_visits
+from dutyfree.operators.keys import having
 from dutyfree.operators.quantiles import exact_quantiles
 from dutyfree.operators.reuse import materialize
 from dutyfree.operators.sequences import with_next
@@ -13,6 +14,15 @@ from dutyfree.operators.sequences import with_next
 LATENESS_SECONDS = 120
 
 
+def timely_events(messages: DataFrame) -> DataFrame:
+    """The visits, with their message_id, that have an address and reached the topic within the bound.
+
+    This goes by each message's own arrival time, so batch boundaries play no part in it.
+    """
+    events = having(read_visits(messages, "message_id", "received_at"), "ip_address")
+    return events.where(f"received_at <= date_time + INTERVAL {LATENESS_SECONDS} SECONDS").drop("received_at")
+
+
 def topic_offset_gaps(messages: DataFrame) -> DataFrame:
     """Each run of offsets that is missing between two messages of a partition.
 

@@ -65,13 +65,12 @@ def test_a_named_query_prints_its_rows(run, odd_dir, capsys):
     assert "avg_arrival_delay" in capsys.readouterr().out
 
 
-JOB_MODULES = "corrections flight_loads imports rollups archiving arrivals carts traffic visitors".split()
 RUN_IN_FULL_ABOVE = {"publish-visits", "load-flights", "sql", "query"}
 
 
 @pytest.mark.parametrize("name", sorted(set(commands.COMMANDS) - RUN_IN_FULL_ABOVE - {"query-source"}))
 def test_a_command_calls_its_job_with_fitting_arguments(run, odd_dir, tmp_path, monkeypatch, name):
-    for module in (getattr(commands, module_name) for module_name in JOB_MODULES):
+    for _, module in inspect.getmembers(commands, inspect.ismodule):
         for job_name, job in inspect.getmembers(module, inspect.isfunction):
             monkeypatch.setattr(module, job_name, create_autospec(job))
     for job_name in ("daily_delay_job", "stream_console_sink"):

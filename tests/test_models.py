@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from dutyfree.models import clusters, delay_prediction, queries, shopping
+from dutyfree.models import clusters, delay_prediction, propensity, queries, recommendations
 from dutyfree.schemas import FLIGHT, VISIT
 from dutyfree.sources.datasets import read_table
 from dutyfree.sql_files import load_sql
@@ -139,7 +139,7 @@ def test_cart_chances_cover_all_later_cases_and_ignore_the_day_itself(spark, odd
     assert_same_rows(found.where("cart_probability BETWEEN 0 AND 1").drop("cart_probability"), cases)
     last_day = F.col("event_date") == NOON.date()
     visits = with_event_date(read_table(spark, odd_dir, "visit_archive")).where(~last_day | F.isnull("pid"))
-    blind = shopping.cart_propensity_model(visits, queries.VISITS_SCORED_FROM)
+    blind = propensity.cart_propensity_model(visits, queries.VISITS_SCORED_FROM)
     assert_same_rows(blind.drop("carted"), found.drop("carted"))
 
 
@@ -177,7 +177,7 @@ def test_recommendations_equal_those_from_scoring_every_product(spark):
         scores = (fans[pid] * (taste[pid % 4] / shelves[pid % 4] + 5 / fans.total()) for pid in fans if pid not in own)
         expected += [(address, rank, score) for rank, score in enumerate(sorted(scores, reverse=True)[:10], 1)]
     carts = [visit(ip_address=address, pid=pid, type=str(pid % 4)) for address, own in owned.items() for pid in own]
-    found = shopping.product_recommendations(frame(spark, carts, VISIT), date(2022, 1, 1))
+    found = recommendations.product_recommendations(frame(spark, carts, VISIT), date(2022, 1, 1))
     assert_same_rows(found.drop("pid"), expected)
 
 

@@ -20,7 +20,20 @@ from dutyfree.sources.datasets import read_table, table_path
 from dutyfree.sources.files import avro_scan
 from dutyfree.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
 from dutyfree.sql_files import load_sql
-from dutyfree.streaming import archiving, arrivals, carts, queries, runner, traffic, visitors
+from dutyfree.streaming import (
+    archiving,
+    arrivals,
+    browse_counts,
+    carts,
+    heavy,
+    matching,
+    profiles,
+    queries,
+    runner,
+    sessions,
+    spikes,
+    top_products,
+)
 from dutyfree.visits.counts import cart_counts, with_pids_as_text
 from tests.compare import assert_matches_sql, assert_same_rows, fetch, rows_of
 from tests.faults import stop_before, stopping_before_commit
@@ -79,9 +92,14 @@ def cart(seconds, pid):
     [
         ("stream_cart_counts", carts.start_cart_counts, carts.CART_COUNTS, []),
         ("stream_visit_dedup", archiving.start_visit_dedup, archiving.DISTINCT_VISITS, ["event_date"]),
-        ("stream_daily_browse_upsert", traffic.start_daily_browse_counts, traffic.LIVE_BROWSE_VISITS, []),
-        ("stream_sliding_top_products", traffic.start_sliding_top_products, traffic.TOP_PRODUCTS, ["window_date"]),
-        ("stream_visitor_sessions", visitors.start_visitor_sessions, visitors.SESSIONS, ["end_hour"]),
+        ("stream_daily_browse_upsert", browse_counts.start_daily_browse_counts, browse_counts.LIVE_BROWSE_VISITS, []),
+        (
+            "stream_sliding_top_products",
+            top_products.start_sliding_top_products,
+            top_products.TOP_PRODUCTS,
+            ["window_date"],
+        ),
+        ("stream_visitor_sessions", sessions.start_visitor_sessions, sessions.SESSIONS, ["end_hour"]),
     ],
     ids=["cart counts", "dedup", "browse counts", "top products", "sessions"],
 )
@@ -115,7 +133,7 @@ def test_each_message_lands_in_the_archive_or_among_the_dead_letters(feed, archi
 
 def test_the_rollup_of_the_topic_equals_a_recount(feed, warehouse, odd_dir, tmp_path):
     archive = VisitArchive.within(warehouse, str(tmp_path / "archive"), table_path(odd_dir, "visit_archive"))
-    feed.replay_odd_messages(traffic.start_topic_to_rollup, archive, warehouse)
+    feed.replay_odd_messages(browse_counts.start_topic_to_rollup, archive, warehouse)
     assert_matches_sql(warehouse.table(BROWSE_VISITS).read(), load_sql("topic_to_rollup_job"), odd_dir)
     assert warehouse.spark.table(archive.name).count() == len(odd_tables()["visit_archive"]) + feed.sent
 
@@ -127,17 +145,17 @@ def test_cart_windows_count_late_events_of_later_batches(feed, warehouse, odd_di
 
 
 def test_matches_are_found_whichever_event_comes_first(feed, warehouse, odd_dir):
-    feed.replay_odd_messages(visitors.start_browse_cart_match, warehouse)
-    matches = warehouse.table(visitors.MATCHES).read().drop("period").withColumnRenamed("date_time", "browse_time")
+    feed.replay_odd_messages(matching.start_browse_cart_match, warehouse)
+    matches = warehouse.table(matching.MATCHES).read().drop("period").withColumnRenamed("date_time", "browse_time")
     assert_matches_sql(matches, load_sql("stream_browse_cart_match"), odd_dir)
 
 
 @pytest.mark.parametrize(("settle_every", "layers"), [(120, {"recent", "settled"}), (2, {"settled"})])
 def test_profiles_are_the_same_before_and_after_settling(spark, feed, warehouse, odd_dir, settle_every, layers):
-    start = partial(visitors.start_visitor_profiles, settle_every=settle_every)
+    start = partial(profiles.start_visitor_profiles, settle_every=settle_every)
     feed.replay_odd_messages(start, read_table(spark, odd_dir, "visit_archive"), warehouse)
-    assert_matches_sql(visitors.current_profiles(warehouse), load_sql("stream_visitor_profiles"), odd_dir)
-    assert {row.layer for row in warehouse.table(visitors.PROFILES).read().collect()} == layers
+    assert_matches_sql(profiles.current_profiles(warehouse), load_sql("stream_visitor_profiles"), odd_dir)
+    assert {row.layer for row in warehouse.table(profiles.PROFILES).read().collect()} == layers
 
 
 def test_the_list_of_heavy_visitors_keeps_its_bounds_among_many_light_ones(spark, tmp_path):
@@ -152,33 +170,33 @@ def test_the_list_of_heavy_visitors_keeps_its_bounds_among_many_light_ones(spark
 
 
 def test_heavy_visitors_are_found_with_fewer_counters_than_addresses(feed, warehouse, odd_dir):
-    feed.replay_odd_messages(partial(visitors.start_heavy_visitors, counters=15), warehouse)
+    feed.replay_odd_messages(partial(heavy.start_heavy_visitors, counters=15), warehouse)
     senders = fetch(odd_dir, f"SELECT ip_address FROM ({load_sql('parsed_messages')}) WHERE ip_address IS NOT NULL")
     truth = Counter(address for (address,) in senders)
-    ((address, estimate, total),) = rows_of(visitors.heavy_visitors(warehouse, one_in=5, counters=15))
+    ((address, estimate, total),) = rows_of(heavy.heavy_visitors(warehouse, one_in=5, counters=15))
     assert (address, total) == ("192.0.2.1", truth.total()) and 0 <= truth[address] - estimate <= total / 16
-    assert warehouse.table(visitors.HEAVY_VISITORS).row_count() <= 16 < len(truth)
+    assert warehouse.table(heavy.HEAVY_VISITORS).row_count() <= 16 < len(truth)
 
 
 def test_an_event_between_two_sessions_merges_them(feed, warehouse):
     feed.send_visits(cart(-1, 1), visit(date_time=at(3599)), visit(date_time=at(-9000)))
-    feed.run(visitors.start_visitor_sessions, warehouse)
+    feed.run(sessions.start_visitor_sessions, warehouse)
     feed.send_visits(cart(1799, 2), cart(5400, 3))
-    feed.run(visitors.start_visitor_sessions, warehouse)
-    sessions = warehouse.table(visitors.SESSIONS).read().drop("ip_address", "end_hour")
-    assert_same_rows(sessions, [(at(-9000), at(-9000), 1, 0), (at(-1), at(3599), 1, 2), (at(5400), at(5400), 0, 1)])
+    feed.run(sessions.start_visitor_sessions, warehouse)
+    found = warehouse.table(sessions.SESSIONS).read().drop("ip_address", "end_hour")
+    assert_same_rows(found, [(at(-9000), at(-9000), 1, 0), (at(-1), at(3599), 1, 2), (at(5400), at(5400), 0, 1)])
 
 
 def test_an_alert_is_withdrawn_when_late_traffic_explains_it(spark, feed, warehouse):
     history = frame(spark, [visit(type="hats"), visit(), visit(), visit()], VISIT)
-    alerts = warehouse.table(traffic.TRAFFIC_SPIKES)
+    alerts = warehouse.table(spikes.TRAFFIC_SPIKES)
     feed.send_visits(*[visit(type="hats")] * 6, visit(), visit())
     with stopping_before_commit():
-        feed.run(traffic.start_traffic_spikes, history, warehouse)
-    feed.run(traffic.start_traffic_spikes, history, warehouse)
+        feed.run(spikes.start_traffic_spikes, history, warehouse)
+    feed.run(spikes.start_traffic_spikes, history, warehouse)
     assert_same_rows(alerts.read().drop("window_date"), [(NOON, "hats", 6, 2.0)])
     feed.send_visits(visit())
-    feed.run(traffic.start_traffic_spikes, history, warehouse)
+    feed.run(spikes.start_traffic_spikes, history, warehouse)
     assert alerts.row_count() == 0
 
 
@@ -299,10 +317,10 @@ def test_a_correction_rewrites_only_the_dates_that_it_affects(warehouse, tmp_pat
 
 def test_one_run_works_off_a_backlog_in_several_batches(spark, warehouse, odd_dir, tmp_path):
     messages = FolderTopic(table_path(odd_dir, "visit_messages"), {"maxFilesPerTrigger": "1"}).subscribe(spark)
-    query = traffic.start_daily_browse_counts(messages, warehouse, str(tmp_path), runner.AVAILABLE_NOW)
+    query = browse_counts.start_daily_browse_counts(messages, warehouse, str(tmp_path), runner.AVAILABLE_NOW)
     query.awaitTermination()
     assert query.lastProgress.batchId == 2
-    counts = warehouse.table(traffic.LIVE_BROWSE_VISITS).read()
+    counts = warehouse.table(browse_counts.LIVE_BROWSE_VISITS).read()
     assert_matches_sql(counts, load_sql("stream_daily_browse_upsert"), odd_dir)
 
 

@@ -77,7 +77,7 @@ def merge_corrections(run: Run) -> None:
 
 @command("table", "warehouse")
 def dedup_flights(run: Run) -> None:
-    """Store each flight's newest record from a catalog table."""
+    """Store each flight's newest record from a catalog table or parquet.`<path>`."""
     flight_loads.store_distinct_flights(run.warehouse, run.spark.table(run.args.table))
 
 

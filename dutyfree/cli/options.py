@@ -43,7 +43,7 @@ OPTIONS = {
         "--check-column": {"required": True, "help": "rising column that tells new rows from old"},
         "--last-value": {"required": True, "help": "its last imported value, used until a mark has been saved"},
     },
-    "initial": {"--initial-table": {"help": "catalog table of flights to start from on the first run"}},
+    "initial": {"--initial-table": {"help": "flights to start from: a catalog table or parquet.`<path>`"}},
     "tolerance": {"--max-bad-records": {"type": int, "default": 0, "help": "records that may be left out"}},
     "topic": {
         "--topic": {"required": True, "help": "Kafka topic, or without --kafka a folder of Parquet messages"},
@@ -83,7 +83,10 @@ class Run:
 
     @property
     def dates(self) -> list[date]:
-        return self.args.dates or list_file_dates(self.spark, self.args.files)
+        days = self.args.dates or list_file_dates(self.spark, self.args.files)
+        if not days:
+            raise SystemExit(f"{self.args.files} holds no file named like 2019-05-20.json")
+        return days
 
     @property
     def lines(self) -> DataFrame:

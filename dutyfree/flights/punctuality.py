@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dutyfree.flights.delays import with_distance_category
-from dutyfree.functions.flight_fields import LATE_MINUTES, ROUTE, round_delay
+from dutyfree.functions.flight_fields import LATE_MINUTES, ROUTE, SERVICE, round_delay
 from dutyfree.operators.keys import having
 from dutyfree.operators.quantiles import exact_quantiles
 from dutyfree.operators.ranking import day_range, top_k
 
-SERVICE = ("airline_code", "flight_num", "source_airport")
-
 _DELAY_PERCENTS = {"p50_delay": 50, "p90_delay": 90, "p99_delay": 99}
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dutyfree.flights.punctuality import SERVICE
 from dutyfree.functions.clock import parse_date
+from dutyfree.functions.flight_fields import SERVICE
 from dutyfree.functions.json_objects import with_json_map
+from dutyfree.operators.keys import lacks_any
 from dutyfree.schemas import FLIGHT
-from dutyfree.sinks.loads import lacks_any
 
 # What a single JSON value is, from the type that Spark gives it.
 _VALUE_KIND = """CASE regexp_extract(spark_type, '^[A-Z]+', 0)

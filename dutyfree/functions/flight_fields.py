@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from dutyfree.functions.clock import DAY_MINUTES, minute_of_day
 
+# The columns that name a directed route, and a scheduled service that flies on many days.
 ROUTE = ("source_airport", "destination_airport")
+SERVICE = ("airline_code", "flight_num", "source_airport")
 
 # The distance bands of the delay reports: ten of 500 miles each.
 BAND_MILES = 500

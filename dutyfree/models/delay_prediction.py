@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dutyfree.flights.punctuality import SERVICE
 from dutyfree.functions.clock import DAY_MINUTES, minute_of_day
-from dutyfree.functions.flight_fields import LATE_MINUTES, ROUTE, distance_category
+from dutyfree.functions.flight_fields import LATE_MINUTES, ROUTE, SERVICE, distance_category
 from dutyfree.models.linear import fit_logistic, fit_ridge
 from dutyfree.operators.keys import having
 from dutyfree.operators.reuse import as_lookup

@@ -1,8 +1,8 @@
 """Joins and filters on keys that may be null."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dutyfree.formats import sql_name
@@ -13,6 +13,11 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"{sql_name(column)} IS NOT NULL" for column in columns))
 
 
+def lacks_any(columns: Iterable[str]) -> Column:
+    """Whether one of the columns is null."""
+    return F.expr(" OR ".join(f"{sql_name(column)} IS NULL" for column in columns) or "false")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named keys with null matching null. Each key appears once in the result."""
     twins = {key: f"_right_{key}" for key in keys}

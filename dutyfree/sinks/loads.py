@@ -3,11 +3,11 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dutyfree.formats import sql_name
+from dutyfree.operators.keys import lacks_any
 from dutyfree.schemas import Schema, ddl
 from dutyfree.sinks.tables import Table
 
@@ -23,11 +23,6 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     return rows.to(StructType.fromDDL(ddl(schema)))
 
 
-def lacks_any(required: Iterable[str]) -> Column:
-    """Whether one of the required columns is null."""
-    return F.expr(" OR ".join(f"{sql_name(name)} IS NULL" for name in required) or "false")
-
-
 def validate_load(rows: DataFrame, required: Iterable[str], max_bad_records: int = 0) -> DataFrame:
     """The rows that have all required fields. Raises LoadError if too many others had to be left out."""
     is_bad = lacks_any(required)

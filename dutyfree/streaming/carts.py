@@ -8,10 +8,10 @@ from dutyfree.formats import AVRO
 from dutyfree.functions.clock import HOUR_SECONDS, period_number
 from dutyfree.functions.visit_json import read_visits
 from dutyfree.operators.keys import join_null_safe
-from dutyfree.operators.reuse import cached
+from dutyfree.operators.reuse import cached, materialize
 from dutyfree.sinks.files import write_once
 from dutyfree.sinks.merging import MergeTable
-from dutyfree.sinks.tables import TableSpec, Warehouse
+from dutyfree.sinks.tables import Table, TableSpec, Warehouse
 from dutyfree.streaming.runner import Batch, preview, stream_batch_sink
 from dutyfree.visits.counts import (
     CART_GROUP,
@@ -45,7 +45,7 @@ def start_cart_counts(
     """Keep running totals of cart events, and publish all of them on every trigger."""
     table = warehouse.table(CART_COUNTS)
     totals = cart_counts(read_visits(messages))
-    return stream_batch_sink(totals, lambda rows, _: table.replace_all(rows), checkpoint, trigger, "complete")
+    return stream_batch_sink(totals, lambda rows, _: _publish(rows, table), checkpoint, trigger, "complete")
 
 
 def start_cart_windows(
@@ -58,12 +58,17 @@ def start_cart_windows(
     table = warehouse.table(CART_WINDOWS)
 
     def publish(counts: DataFrame, _: Batch) -> None:
-        table.replace_all(list_window_products(counts))
+        _publish(list_window_products(counts), table)
         preview(table.read())
 
     return stream_batch_sink(cart_window_counts(read_visits(messages)), publish, checkpoint, trigger, "complete")
 
 
+def _publish(result: DataFrame, table: Table) -> None:
+    # Spark empties an unpartitioned table before it starts on the new rows, so they are computed first.
+    table.replace_all(materialize(result))
+
+
 def watermarked_window_counts(messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """The stream's cart_window_counts under a lateness bound, which only cart events move.
 

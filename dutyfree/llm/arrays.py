@@ -87,3 +87,28 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 def lists_of(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """The stretches of the values as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def distinct_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, found by hashing, and where each value is among them."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
+def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and the sum of the counts of each."""
+    distinct, places = distinct_values(keys)
+    return distinct, np.bincount(places, counts, len(distinct)).astype(np.int64)
+
+
+class Lookup:
+    """A function from arrays of keys to their values, with zero for a key that has none."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        order = np.argsort(keys)
+        self._keys, self._values = np.append(keys[order], 0), np.append(values[order], 0)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        distinct, places = distinct_values(keys)
+        found = np.searchsorted(self._keys[:-1], distinct)
+        return np.where(self._keys[found] == distinct, self._values[found], 0).take(places)

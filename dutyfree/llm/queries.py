@@ -5,7 +5,18 @@ import itertools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dutyfree.llm import decontamination, language, mixing, neighbours, pii, sharding
+from dutyfree.llm import (
+    decontamination,
+    language,
+    mixing,
+    near_dedup,
+    neighbours,
+    phrase_dedup,
+    pii,
+    ppm,
+    sharding,
+    suffix_dedup,
+)
 
 CORE_KINDS = ("email", "ip", "card", "phone")
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -52,6 +63,34 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(neighbours.build_index(vectors), asked, k=5, factor=1.5)
 
 
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier one holds."""
+    return suffix_dedup.remove_repeated_bytes(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at three quarters of their five-word shingles."""
+    return near_dedup.find_near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability, under models that never saw the tenth marked `held_out`."""
+    return ppm.score_documents(read_table(spark, sf_dir, "documents"), is_training=~_in_fold(0, 10))
+
+
+def recurring_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 35 words that occur twice in the corpus."""
+    cleaned = phrase_dedup.remove_recurring_passages(read_table(spark, sf_dir, "documents"))
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
 def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by a model that never saw the quarter marked `held_out`."""
     docs = read_table(spark, sf_dir, "documents").withColumn("held_out", _in_fold(2, 4))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from dutyfree.functions.flight_fields import ROUTE, with_flight_minutes
 from dutyfree.operators.keys import having
-from dutyfree.operators.random_walks import DIRECT_NODES, solve_walk
+from dutyfree.operators.random_walks import solve_walk
 from dutyfree.operators.reuse import as_lookup, materialize
 
 
-def airport_hub_rank(flights: DataFrame, damping: float = 0.85, direct_nodes: int = DIRECT_NODES) -> DataFrame:
+def airport_hub_rank(flights: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each airport's PageRank, with every flight as one link, and its number of departures.
 
     Random jumps and dead ends both spread evenly over the airports. So the scores are the solution
@@ -26,7 +26,7 @@ def airport_hub_rank(flights: DataFrame, damping: float = 0.85, direct_nodes: in
     inflow = routes.join(airports, F.expr("source_airport = node")).selectExpr(
         "destination_airport AS node", "source_airport AS other", f"flights / departures * {damping} AS weight"
     )
-    solved = solve_walk(airports, inflow, direct_nodes)
+    solved = solve_walk(airports, inflow)
     total = solved.agg(F.sum("value")).scalar()
     return solved.select(F.col("node").alias("airport"), (F.col("value") / total).alias("hub_score"), "departures")
 

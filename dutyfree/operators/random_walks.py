@@ -1,48 +1,66 @@
 """The linear systems behind random walks, such as PageRank and absorption probabilities."""
 
+import math
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dutyfree.operators.reuse import materialize
 
-# Up to this many nodes the whole matrix takes at most 8 MB and is solved directly.
-DIRECT_NODES = 1000
+BLOCK_PASSES = 8
 TOLERANCE = 1e-12
 
 
-def solve_walk(nodes: DataFrame, weights: DataFrame, direct_nodes: int = DIRECT_NODES) -> DataFrame:
+def solve_walk(nodes: DataFrame, weights: DataFrame, block_passes: int = BLOCK_PASSES) -> DataFrame:
     """Add to `nodes` the `value` for which value(node) = base(node) + sum of weight * value(other).
 
     `nodes` has node, base and any further columns. `weights` has at most one row per node and other,
     both among the nodes, with a weight of 0 or more. The walk must leak, so that the sum converges.
 
-    A system with few nodes is solved exactly in one step, after its size has been checked. Any other
-    is summed term by term with joins, until the terms no longer matter.
+    The series is summed in blocks of passes, each pass one join and each block one checkpoint, until
+    the last term matters at no node. Between blocks the terms are reweighted to leave the least residual
+    (reduced rank extrapolation), which saves most passes and needs only their inner products.
     """
     nodes = materialize(nodes)
-    solve = _solve_directly if nodes.count() <= direct_nodes else _sum_series
-    return nodes.join(solve(nodes.selectExpr("node", "double(base) AS value"), weights), "node")
-
-
-def _solve_directly(base: DataFrame, weights: DataFrame) -> DataFrame:
-    known = base.toArrow()
-    cells = weights.select("node", "other", "weight").toArrow()
-    index = {node: position for position, node in enumerate(known["node"].to_pylist())}
-    rows, columns = ([index[node] for node in cells[end].to_pylist()] for end in ("node", "other"))
-    matrix = np.eye(len(index))
-    matrix[rows, columns] -= cells["weight"].to_numpy()
-    values = np.linalg.solve(matrix, known["value"].to_numpy())
-    return base.sparkSession.createDataFrame(pa.table({"node": known["node"], "value": values}), base.schema)
-
-
-def _sum_series(base: DataFrame, weights: DataFrame) -> DataFrame:
-    weights = materialize(weights)
-    state = base.withColumn("term", F.col("value"))
-    while not state.where(F.abs("term") > F.abs("value") * TOLERANCE).isEmpty():
-        terms = state.selectExpr("node AS other", "term").where("term != 0")
-        passed_on = weights.join(terms, "other").selectExpr("node", "weight * term AS value", "weight * term AS term")
-        both = state.withColumn("term", F.lit(0.0)).unionByName(passed_on)
-        state = materialize(both.groupBy("node").agg(F.sum("value").alias("value"), F.sum("term").alias("term")))
-    return state.drop("term")
+    # A node's link to itself carries its earlier columns through a pass, which so reads its input once.
+    loops = nodes.selectExpr("node", "node AS other", "0D AS weight", "true AS is_loop")
+    links = materialize(loops.union(weights.selectExpr("node", "other", "double(weight)", "false")))
+    links = links.repartition("other")
+    state, least = nodes.selectExpr("node", "double(base) AS base", "double(base) AS value"), math.inf
+    terms = [f"term_{number}" for number in range(block_passes)]
+    total = " + ".join(["value", *terms])
+    last_term_matters = f"any(abs({terms[-1]}) > abs({total}) * {TOLERANCE})"
+    directions = [f"({term} - {following})" for term, following in zip(terms, [*terms[1:], 0])]
+    products = ", ".join(f"sum({left} * {right})" for left in directions for right in directions)
+    while True:
+        block = _pass_on(links, state, "value", "term_0").withColumn("term_0", F.expr("base + term_0 - value"))
+        for term, following in zip(terms, terms[1:]):
+            block = _pass_on(links, block, term, following)
+        block = materialize(block)
+        is_open, gram = block.selectExpr(last_term_matters, f"array({products})").first()
+        if not is_open:
+            return nodes.join(block.selectExpr("node", f"{total} AS value"), "node")
+        factors, least = _term_factors(np.reshape(gram, (block_passes, -1)), least)
+        value = sum((F.col(term) * factor for term, factor in zip(terms, factors)), F.col("value"))
+        state = block.select("node", "base", value.alias("value"))
+
+
+def _pass_on(links: DataFrame, state: DataFrame, source: str, target: str) -> DataFrame:
+    """Add the column `target`: the weighted sum of the other nodes' `source`."""
+    carried = [F.expr(f"max(if(is_loop, {name}, NULL)) AS {name}") for name in state.columns if name != "node"]
+    joined = links.join(state.withColumnRenamed("node", "other").hint("shuffle_hash"), "other")
+    return joined.groupBy("node").agg(*carried, F.expr(f"sum(weight * {source}) AS {target}"))
+
+
+def _term_factors(gram: np.ndarray, least: float) -> tuple[list[float], float]:
+    """The factors for a block's terms, and the least squared residual so far.
+
+    Extrapolation can stall where the plain sum cannot, so it is used only if it clearly beats that record.
+    """
+    scale = np.sqrt(np.diag(gram)[:-1]) + np.finfo(float).tiny
+    shifts = np.linalg.lstsq(gram[:-1, :-1] / scale / scale[:, None], gram[:-1, -1] / scale, rcond=1e-13)[0] / scale
+    residual = max(gram[-1, -1] - shifts @ gram[:-1, -1], gram[-1, -1] * 1e-13)
+    if residual < min(least, gram[-1, -1]) / 4:
+        return [*(1 + shifts).tolist(), 0.0], residual
+    return [1.0] * len(gram), min(least, gram[-1, -1])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dutyfree.functions.clock import MICROS
 from dutyfree.operators.as_of import as_of_join
 from dutyfree.operators.keys import having
-from dutyfree.operators.random_walks import DIRECT_NODES, solve_walk
+from dutyfree.operators.random_walks import solve_walk
 from dutyfree.operators.reuse import materialize
 from dutyfree.operators.sequences import with_following
 from dutyfree.operators.sessions import slot, slot_spans, with_session_start
@@ -110,9 +110,7 @@ def page_transitions(visits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     return page_moves(visits, gap_seconds).withColumn("move_share", F.col("move_count") / leaving)
 
 
-def page_cart_probability(
-    visits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, direct_nodes: int = DIRECT_NODES
-) -> DataFrame:
+def page_cart_probability(visits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Per listing page, the chance that a walk along the observed moves reaches a cart before an exit.
 
     Staying on a page does not change where a walk ends, so such moves are left out of the system.
@@ -132,6 +130,6 @@ def page_cart_probability(
         .join(pages, F.expr("from_page = node"))
         .selectExpr("node", "to_page AS other", "move_count / leaving AS weight")
     )
-    return solve_walk(pages, onward, direct_nodes).selectExpr(
+    return solve_walk(pages, onward).selectExpr(
         f"substring(node, {len(_BROWSE) + 1}) AS type", "browse_count", "value AS cart_probability"
     )

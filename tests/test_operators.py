@@ -3,11 +3,13 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dutyfree.operators import random_walks
 from dutyfree.operators.as_of import as_of_join
 from dutyfree.operators.components import connected_components
 from dutyfree.operators.cooccurrence import shared_baskets
@@ -15,7 +17,6 @@ from dutyfree.operators.frequent_items import frequent_items, shrink_summary
 from dutyfree.operators.keys import join_null_safe
 from dutyfree.operators.numbering import with_row_number
 from dutyfree.operators.quantiles import exact_quantiles
-from dutyfree.operators.random_walks import solve_walk
 from dutyfree.operators.range_counts import count_in_ranges
 from dutyfree.operators.sequences import with_following, with_next, with_trailing_sum
 from dutyfree.operators.sessions import with_session_start
@@ -148,15 +149,23 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark, rng):
     assert_same_rows(found, [*expected, (900, 900), (800, 800), (801, 800)])
 
 
-@pytest.mark.parametrize("direct_nodes", [1000, 0])
-def test_both_ways_of_solving_a_walk_agree_with_linear_algebra(spark, direct_nodes):
-    generator = np.random.default_rng(2)
-    matrix = generator.random((12, 12)) * (generator.random((12, 12)) < 0.3) / 12
-    base = generator.random(12) * (np.arange(12) % 3 > 0)
+@pytest.mark.parametrize(
+    "matrix",
+    [
+        np.random.default_rng(1).random((12, 12)) * (np.random.default_rng(2).random((12, 12)) < 0.3) / 12,
+        np.random.default_rng(3).dirichlet(np.ones(12), 12) * 0.999,
+        np.eye(12, k=1),
+    ],
+    ids=["sparse", "hardly leaking", "chain"],
+)
+def test_a_walk_agrees_with_linear_algebra_after_a_few_checkpoints(spark, matrix):
+    base = np.random.default_rng(2).random(12) * (np.arange(12) % 3 > 0)
     nodes = frame(spark, enumerate(base), {"node": "bigint", "base": "double"})
     cells = [(row, column, weight) for (row, column), weight in np.ndenumerate(matrix) if weight]
     weights = frame(spark, cells, {"node": "bigint", "other": "bigint", "weight": "double"})
-    found = solve_walk(nodes, weights, direct_nodes).select("node", "value")
+    with patch.object(random_walks, "materialize", wraps=random_walks.materialize) as checkpoints:
+        found = random_walks.solve_walk(nodes, weights).select("node", "value")
+    assert checkpoints.call_count <= 10
     assert_same_rows(found, enumerate(np.linalg.solve(np.eye(12) - matrix, base).tolist()))
 
 

@@ -3,58 +3,25 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dutyfree.functions.clock import parse_date
 from dutyfree.functions.flight_fields import SERVICE
-from dutyfree.functions.json_objects import with_json_map
+from dutyfree.functions.json_kinds import COMMON_KIND, value_kinds
 from dutyfree.operators.keys import lacks_any
 from dutyfree.schemas import FLIGHT
 
-# What a single JSON value is, from the type that Spark gives it.
-_VALUE_KIND = """CASE regexp_extract(spark_type, '^[A-Z]+', 0)
-    WHEN 'BIGINT' THEN 'bigint'
-    WHEN 'DECIMAL' THEN 'double'
-    WHEN 'DOUBLE' THEN 'double'
-    WHEN 'BOOLEAN' THEN 'boolean'
-    WHEN 'OBJECT' THEN 'struct'
-    WHEN 'ARRAY' THEN 'array'
-    WHEN 'STRING' THEN if(is_date, 'date', 'string')
-END"""
-
-# The narrowest type that holds all of a key's values.
-_COMMON_KIND = """CASE
-    WHEN min(kind) = max(kind) THEN min(kind)
-    WHEN every(kind IN ('bigint', 'double')) THEN 'double'
-    ELSE 'string'
-END"""
-
 
 def flight_schema_detection(lines: DataFrame) -> DataFrame:
     """Per daily file and top-level key, the type of its values and how many lines have or lack one.
 
     All files are examined in one pass. Lines that are no JSON object are left out.
     """
-    # The null key that every line adds here counts the file's lines without a second pass.
-    keys = "explode(array_append(array_distinct(map_keys(entries)), NULL)) AS field_name"
-    values = (
-        with_json_map(lines, "entries", "line_text")
-        .selectExpr("file_date", "entries", keys)
-        .selectExpr("file_date", "field_name", "entries[field_name] AS value")
-        .withColumn("spark_type", F.schema_of_variant("value"))
-    )
-    is_date = F.when(F.col("spark_type") == "STRING", parse_date("string(value)").isNotNull())
+    # The null key counts a file's objects, so no other key has more values.
+    objects = F.max("value_count").over(Window.partitionBy("file_date"))
     return (
-        values.groupBy("file_date", "field_name", "spark_type", is_date.alias("is_date"))
-        .agg(F.count("*").alias("lines"))
-        .withColumn("kind", F.expr(_VALUE_KIND))
-        .groupBy("file_date", "field_name")
-        .agg(
-            F.expr(_COMMON_KIND).alias("detected_type"),
-            F.expr("sum(if(kind IS NULL, 0, lines)) AS value_count"),
-            F.sum("lines").alias("lines"),
-        )
-        .withColumn("null_count", F.max("lines").over(Window.partitionBy("file_date")) - F.col("value_count"))
+        value_kinds(lines, "file_date")
+        .groupBy("file_date", F.col("key").alias("field_name"))
+        .agg(F.expr(COMMON_KIND).alias("detected_type"), F.expr("sum(if(kind IS NULL, 0, lines)) AS value_count"))
+        .withColumn("null_count", objects - F.col("value_count"))
         .where("field_name IS NOT NULL")
-        .drop("lines")
     )
 
 

@@ -8,7 +8,7 @@ DAY_SECONDS = 86400
 DAY_MINUTES = 1440
 MICROS = 1_000_000
 
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -35,13 +35,13 @@ def format_instant(instant: Column | str) -> Column:
 
 def parse_date(text: str) -> Column:
     """A real date written exactly as yyyy-MM-dd; anything else is null."""
-    return F.expr(rf"if({text} RLIKE r'\A{_DATE}\z', try_cast({text} AS date), NULL)")
+    return F.expr(rf"if({text} RLIKE r'\A{DATE_PATTERN}\z', try_cast({text} AS date), NULL)")
 
 
 def parse_instant(text: str) -> Column:
     """A real instant written exactly as yyyy-MM-dd HH:mm:ss; anything else is null."""
     seconds = f"bigint(try_cast({text} AS timestamp_ntz) - {_EPOCH})"
-    return F.expr(rf"if({text} RLIKE r'\A{_DATE} {_TIME}\z', timestamp_seconds({seconds}), NULL)")
+    return F.expr(rf"if({text} RLIKE r'\A{DATE_PATTERN} {_TIME}\z', timestamp_seconds({seconds}), NULL)")
 
 
 def minute_of_day(hhmm: str) -> Column:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from dutyfree.formats import sql_text
 from dutyfree.functions.clock import parse_date
-from dutyfree.functions.json_objects import evaluate_once, with_json_fields
+from dutyfree.functions.json_objects import FAULT, evaluate_once, with_json_fields
 from dutyfree.schemas import FLIGHT, ddl
 
 _CODES = [name for name, sql_type in FLIGHT.items() if sql_type == "string"]
+_NUMBERS = [name for name, sql_type in FLIGHT.items() if sql_type == "bigint"]
 _LINE_FIELDS = {**FLIGHT, "flight_date": "string", **dict.fromkeys(_CODES, "variant")}
 
 
@@ -21,12 +22,17 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Add the twelve flight fields, `is_object` and `is_valid` to every line.
 
     Missing and ill-typed fields are null, and a line that is no JSON object has only nulls. A line
-    is valid if no field is null; further keys are ignored.
+    is valid if no field is null; further keys are ignored. Of a key given twice, the last value counts.
     """
     objects = with_json_fields(lines, "_raw", "line_text", _LINE_FIELDS)
-    converted = {code: _json_string(f"_raw.{code}").alias(code) for code in _CODES}
+    # A value that is no integer does not displace an earlier one of its key, so lines with one are read again.
+    last_values = f"if(_raw.{FAULT} IS NULL, NULL, from_json(line_text, '{ddl(dict.fromkeys(_NUMBERS, 'variant'))}'))"
+    objects = evaluate_once(objects, "_last", F.expr(last_values))
+    number = "if(_last IS NULL OR schema_of_variant(_last.{0}) = 'BIGINT', _raw.{0}, NULL) AS {0}"
+    converted = {name: F.expr(number.format(name)) for name in _NUMBERS}
+    converted |= {code: _json_string(f"_raw.{code}").alias(code) for code in _CODES}
     converted["flight_date"] = parse_date("_raw.flight_date").alias("flight_date")
-    flight = F.when(F.isnotnull("_raw"), F.struct(*(converted.get(name, f"_raw.{name}") for name in FLIGHT)))
+    flight = F.when(F.isnotnull("_raw"), F.struct(*(converted[name] for name in FLIGHT)))
     fields = [f"_flight.{name}" for name in FLIGHT]
     return evaluate_once(objects, "_flight", flight).selectExpr(
         *lines.columns,

@@ -31,8 +31,11 @@ def with_json_fields(rows: DataFrame, name: str, text: str, fields: Schema) -> D
 
 
 def with_json_map(rows: DataFrame, name: str, text: str) -> DataFrame:
-    """Add all top-level entries of the column `text` as a map, null unless it is a JSON object."""
-    entries = _from_json(text, "map<string, variant>")
+    """Add all top-level entries of the column `text` as a map, null unless it is a JSON object.
+
+    Values other than strings and null are given as JSON text. A key given twice has two entries.
+    """
+    entries = _from_json(text, "map<string, string>")
     return evaluate_once(rows, name, F.expr(f"if({_closes_once(text)} OR {_is_json_object(text)}, {entries}, NULL)"))
 
 

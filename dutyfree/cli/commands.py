@@ -6,9 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dutyfree.cli.options import Run
 from dutyfree.flights.delays import flights_per_day
-from dutyfree.formats import AVRO
 from dutyfree.functions.visit_json import read_visits
-from dutyfree.plans import corrections, flight_loads, imports, publishing, rollups
+from dutyfree.plans import corrections, detected_loads, flight_loads, history, imports, publishing, repairs, rollups
 from dutyfree.plans.daily_delays import daily_delay_job
 from dutyfree.reports import all_queries
 from dutyfree.sources.database import JdbcDatabase
@@ -75,6 +74,25 @@ def merge_corrections(run: Run) -> None:
     corrections.flight_corrections_upsert(run.warehouse, run.lines, initial)
 
 
+@command("files", "detection", "warehouse")
+def load_detected(run: Run) -> None:
+    """Append a folder's new files to a table whose schema is detected in the first."""
+    args = run.args
+    detected_loads.load_with_detected_schema(run.warehouse, args.files, args.format, args.into, args.partition_by)
+
+
+@command("files", "dates", "warehouse")
+def extend_history(run: Run) -> None:
+    """Add the daily files' new and changed flights to the history of versions."""
+    history.extend_flight_history(run.warehouse, run.lines)
+
+
+@command("day", "warehouse", "result")
+def flights_as_of(run: Run) -> None:
+    """Give the flights as the history knew them on a past day."""
+    run.deliver(history.flights_as_of(run.warehouse, run.args.day))
+
+
 @command("table", "warehouse")
 def dedup_flights(run: Run) -> None:
     """Store each flight's newest record from a catalog table or parquet.`<path>`."""
@@ -103,6 +121,12 @@ def import_table(run: Run) -> None:
     imports.database_import_job(run.source, args.table, args.output, run.warehouse, args.split_by, args.ranges)
 
 
+@command("source", "table", "ranges", "output")
+def extract_table(run: Run) -> None:
+    """Extract a whole source table as Avro without loading it, and print the extract's folder."""
+    print(imports.extract_table(run.source, run.args.table, run.args.output, run.args.split_by, run.args.ranges))
+
+
 @command("source", "table", "ranges", "output")
 def export_text(run: Run) -> None:
     """Export a whole source table as comma-separated text."""
@@ -116,6 +140,12 @@ def import_increment(run: Run) -> None:
     print(increments.import_new_rows(run.source, args.check_column, args.last_value, args.split_by, args.ranges))
 
 
+@command("files", "table", "warehouse")
+def load_increments(run: Run) -> None:
+    """Append the extracted increments that the table's warehouse copy lacks."""
+    imports.Increments(run.spark, run.args.files, run.args.table).load_into(run.warehouse)
+
+
 @command("files", "topic")
 def publish_visits(run: Run) -> None:
     """Publish a Parquet log of page requests to the topic."""
@@ -146,6 +176,12 @@ def compact_archive(run: Run) -> None:
     rollups.archive_compaction(run.archive, run.warehouse)
 
 
+@command("archive", "warehouse")
+def repair_archive(run: Run) -> None:
+    """Store a copy of the archive with the missing sub_cat values restored."""
+    repairs.repair_archive(run.archive.read(), run.warehouse)
+
+
 @command("archive", "warehouse")
 def sketch_visitors(run: Run) -> None:
     """Store a sketch of the archive's visitors per day and type."""
@@ -177,37 +213,37 @@ def stream_rollup(run: Run) -> StreamingQuery:
     return browse_counts.start_topic_to_rollup(run.messages, run.archive, run.warehouse, **run.stream)
 
 
-@command("topic", "warehouse", "stream")
+@command("topic", "warehouse", "stream", "state")
 def stream_dedup(run: Run) -> StreamingQuery:
     """Keep a table of the topic's distinct visits."""
     return archiving.start_visit_dedup(run.messages, run.warehouse, **run.stream)
 
 
-@command("topic", "warehouse", "stream")
+@command("topic", "warehouse", "stream", "state")
 def stream_cart_counts(run: Run) -> StreamingQuery:
     """Keep running totals of cart events in a table."""
     return carts.start_cart_counts(run.messages, run.warehouse, **run.stream)
 
 
-@command("topic", "stream")
+@command("topic", "stream", "state")
 def show_cart_counts(run: Run) -> StreamingQuery:
     """Print the running totals of cart events on every trigger."""
     return stream_console_sink(cart_counts(read_visits(run.messages)), **run.stream)
 
 
-@command("topic", "warehouse", "stream")
+@command("topic", "warehouse", "stream", "state")
 def stream_cart_windows(run: Run) -> StreamingQuery:
     """Keep all 30-second cart windows, however late their events."""
     return carts.start_cart_windows(run.messages, run.warehouse, **run.stream)
 
 
-@command("topic", "warehouse", "stream")
+@command("topic", "warehouse", "stream", "state")
 def stream_timely_windows(run: Run) -> StreamingQuery:
     """Keep the cart windows with bounded state, giving up on late events."""
     return carts.start_timely_cart_windows(run.messages, run.warehouse, **run.stream)
 
 
-@command("topic", "output", "stream")
+@command("topic", "output", "stream", "state")
 def export_windows(run: Run) -> StreamingQuery:
     """Write each closed cart window once as Avro."""
     return carts.start_window_export(run.messages, run.args.output, **run.stream)
@@ -216,8 +252,7 @@ def export_windows(run: Run) -> StreamingQuery:
 @command("files", "warehouse", "stream")
 def watch_windows(run: Run) -> StreamingQuery:
     """Load exported cart windows as their files arrive."""
-    table = run.warehouse.table(carts.CLOSED_CART_WINDOWS)
-    return arrivals.start_load_on_arrival(run.args.files, AVRO, table, **run.stream)
+    return carts.start_window_loads(run.args.files, run.warehouse, **run.stream)
 
 
 @command("topic", "warehouse", "stream")
@@ -250,7 +285,7 @@ def stream_matches(run: Run) -> StreamingQuery:
     return matching.start_browse_cart_match(run.messages, run.warehouse, **run.stream)
 
 
-@command("topic", "archive", "warehouse", "stream")
+@command("topic", "archive", "warehouse", "stream", "state")
 def stream_profiles(run: Run) -> StreamingQuery:
     """Keep one profile per visitor, begun from the archive."""
     return profiles.start_visitor_profiles(run.messages, run.archive.read(), run.warehouse, **run.stream)

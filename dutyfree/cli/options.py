@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from dutyfree import storage
+from dutyfree.plans.detected_loads import FORMATS
 from dutyfree.reports import all_queries
 from dutyfree.sinks.tables import Warehouse
 from dutyfree.sources.archive import VisitArchive
@@ -59,6 +60,15 @@ OPTIONS = {
         "--checkpoint": {"required": True, "help": "this job's own folder for its progress"},
         "--trigger": {"help": f"interval such as '30 seconds', or {AVAILABLE_NOW} (default: the job's own)"},
     },
+    "state": {
+        "--state-partitions": {"type": int, "help": "parts of a new checkpoint's state (default: shuffle partitions)"}
+    },
+    "detection": {
+        "--format": {"choices": FORMATS, "default": "json", "help": "of the files (default: %(default)s)"},
+        "--into": {"required": True, "help": "warehouse table to create or append to"},
+        "--partition-by": {"help": "column to partition a new table by, if it is detected as a date"},
+    },
+    "day": {"--day": {"required": True, "type": date.fromisoformat, "help": "date of the last file to count"}},
     "data": {"--data": {"required": True, "help": "folder that holds the input tables as <name>.parquet"}},
     "query": {"name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"}},
     "statement": {"statement": {"help": "a SQL query"}},
@@ -79,7 +89,7 @@ class Run:
 
     @property
     def archive(self) -> VisitArchive:
-        return VisitArchive.within(self.warehouse, self.args.archive, self.args.history)
+        return VisitArchive(self.warehouse, self.args.archive, self.args.history)
 
     @property
     def dates(self) -> list[date]:
@@ -111,9 +121,10 @@ class Run:
         return self.topic.subscribe(self.spark)
 
     @property
-    def stream(self) -> dict[str, str]:
-        """The checkpoint and, if one was given, the trigger, as keyword arguments of a streaming job."""
-        return {name: value for name in ("checkpoint", "trigger") if (value := getattr(self.args, name))}
+    def stream(self) -> dict[str, str | int]:
+        """The checkpoint and the other stream options that were given, as keyword arguments of a job."""
+        names = ("checkpoint", "trigger", "state_partitions")
+        return {name: value for name in names if (value := getattr(self.args, name, None))}
 
     def deliver(self, result: DataFrame) -> None:
         """Write a result to the output folder, or print its first rows if there is none."""

@@ -63,9 +63,10 @@ def write_report_files(reports: DataFrame, folder: str, run_dates: Iterable[date
     """Write each run's reports to their JSON folders, the distance report in the order of its bands."""
     # JSON leaves out nulls, so no report's files show the grouping columns of the others.
     named = reports.withColumn("name", F.format_string(_FOLDER_NAME, F.col("file_date").cast("string"), "report"))
-    gathered = named.drop("file_date", "report").hint("rebalance", "name")
-    ordered = gathered.sortWithinPartitions("name", "distance_category")
-    json_report_sink(ordered, folder, [_FOLDER_NAME % (day, report) for day in run_dates for report in REPORT_KEYS])
+    rows = named.drop("file_date", "report")
+    # The further keys let a large report be split over many tasks.
+    order = ["distance_category", "flight_date", *REPORT_KEYS["airline"], *REPORT_KEYS["route"]]
+    json_report_sink(rows, folder, [_FOLDER_NAME % (day, report) for day in run_dates for report in REPORT_KEYS], order)
 
 
 def load_report_files(warehouse: Warehouse, report: str, folder: str, run_dates: Collection[date]) -> None:

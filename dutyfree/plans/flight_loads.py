@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dutyfree.flights.quality import deduplicate_flights
-from dutyfree.functions.flight_json import is_blank, check_flight_lines, valid_flights
+from dutyfree.functions.flight_json import check_flight_lines, is_blank, valid_flights
 from dutyfree.operators.reuse import cached
 from dutyfree.schemas import FLIGHT
 from dutyfree.sinks.loads import load_ignore_unknown, load_row_count, require_equal_counts, validate_load
@@ -27,6 +27,11 @@ QUARANTINE = TableSpec(
     {"line_id": "bigint", "file_date": "date", "reason": "string", "field_name": "string", "line_text": "string"},
     ("file_date",),
 )
+REJECTED_LINES = TableSpec(
+    "rejected_lines",
+    {"file_date": "date", "reason": "string", "field_name": "string", "line_text": "string"},
+    ("file_date",),
+)
 
 
 @dataclass(frozen=True)
@@ -69,14 +74,14 @@ def load_daily_files(warehouse: Warehouse, folder: str, days: Iterable[date]) ->
 def load_unpartitioned(warehouse: Warehouse, folder: str, days: Iterable[date], max_bad_records: int = 0) -> int:
     """Append the days' files as one load to a plain table, and return its row count afterwards.
 
-    This is the quick way in: Spark's own JSON reader, with unknown keys ignored. Records that lack a
-    field are left out; if there are more than `max_bad_records`, nothing is loaded.
+    Unknown keys are ignored. Invalid lines are counted and kept in REJECTED_LINES, in place of those of
+    earlier loads of their days. If there are more than `max_bad_records`, nothing is appended.
     """
     table, days = warehouse.table(UNPARTITIONED_FLIGHTS), list(days)
-    if not days:
-        return load_row_count(table)
-    records = json_schema_scan(warehouse.spark, folder, *days)
-    return load_ignore_unknown(validate_load(records, FLIGHT, max_bad_records), table)
+    with cached(json_schema_scan(warehouse.spark, folder, *days)) as records:
+        rejected = records.where("reason IS NOT NULL").select(*REJECTED_LINES.schema)
+        warehouse.table(REJECTED_LINES).replace_where(rejected, "file_date", {str(day) for day in days})
+        return load_ignore_unknown(validate_load(records, FLIGHT, max_bad_records), table)
 
 
 def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> LineCounts:

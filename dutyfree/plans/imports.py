@@ -3,14 +3,16 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dutyfree import storage
 from dutyfree.schemas import Schema, ddl
+from dutyfree.sinks.appending import AppendTable
 from dutyfree.sinks.files import appearing_whole, avro_export, run_id, text_export
-from dutyfree.sinks.loads import load_row_count, require_equal_counts
+from dutyfree.sinks.loads import conform, load_once, load_row_count, require_equal_counts
 from dutyfree.sinks.tables import Table, TableSpec, Warehouse
 from dutyfree.sources.database import DEFAULT_RANGES, Database, read_in_ranges
 from dutyfree.sources.files import avro_scan
@@ -18,6 +20,21 @@ from dutyfree.sources.files import avro_scan
 log = logging.getLogger(__name__)
 
 
+def import_table_spec(table: str, schema: Schema) -> TableSpec:
+    """The unpartitioned warehouse table that mirrors a source table."""
+    return TableSpec(f"{table.replace('.', '_').lower()}_import", schema)
+
+
+def extract_table(
+    source: Database, table: str, extract_folder: str, split_by: str = "id", ranges: int = DEFAULT_RANGES
+) -> str:
+    """Write a whole table as Avro to the new folder `<extract_folder>/<table>/<epoch milliseconds>`; return it."""
+    rows, parent, name = source.table(table), f"{extract_folder}/{table}", str(run_id())
+    with appearing_whole(rows.sparkSession, parent, name) as hidden:
+        avro_export(read_in_ranges(rows, split_by, ranges), hidden)
+    return f"{parent}/{name}"
+
+
 def database_import_job(
     source: Database,
     table: str,
@@ -28,19 +45,13 @@ def database_import_job(
 ) -> Table:
     """Extract a whole table as Avro and make that extract the warehouse table `<table>_import`.
 
-    Each run writes a new extract, `<extract_folder>/<table>/<epoch milliseconds>`. It is read through
-    once before the load, so a damaged extract leaves the warehouse table as it was.
+    A damaged extract, or a run that is stopped, leaves the warehouse table as it was.
     """
-    rows = source.table(table)
-    schema = dict(rows.dtypes)
-    folder = f"{extract_folder}/{table}/{run_id()}"
-    avro_export(read_in_ranges(rows, split_by, ranges), folder)
-
-    extract = avro_scan(warehouse.spark, folder, schema)
-    extracted = extract.count()
-    target = warehouse.table(TableSpec(f"{table.replace('.', '_').lower()}_import", schema))
+    schema = dict(source.table(table).dtypes)
+    extract = avro_scan(warehouse.spark, extract_table(source, table, extract_folder, split_by, ranges), schema)
+    target = warehouse.table(import_table_spec(table, schema))
     target.replace_all(extract)
-    require_equal_counts(f"import of {table}", extracted, load_row_count(target))
+    require_equal_counts(f"import of {table}", extract.count(), load_row_count(target))
     return target
 
 
@@ -77,7 +88,7 @@ class Increments:
         """The rows of all increments."""
         if not self._names():
             return self.spark.createDataFrame([], ddl(schema))
-        return avro_scan(self.spark, self._root, schema)
+        return avro_scan(self.spark, [f"{self._root}/{name}" for name in self._names()], schema)
 
     def import_new_rows(
         self,
@@ -107,6 +118,24 @@ class Increments:
         log.info("imported %s up to %s = %s", self.table, check_column, mark)
         return mark
 
+    def load_into(self, warehouse: Warehouse, spec: TableSpec | None = None) -> dict[str, int]:
+        """Append all increments that a table lacks as one load, which a bad record fails as a whole.
+
+        By default the table is `<table>_import`, with the columns of the first increment. A table with
+        the column `extract_mark` gets each row's mark there. Returns, for the mark of every increment,
+        the table's row count after the load that brought it.
+        """
+        marks = {name: self._mark_of(name)["last_value"] for name in self._names()}
+        if not marks:
+            return {}
+        spec = spec or import_table_spec(self.table, dict(self._rows_of(min(marks)).dtypes))
+        table, mark_type = AppendTable(warehouse, spec, counted=True), spec.schema.get("extract_mark", "string")
+        if new := [name for name in marks if not table.receipt(name)]:
+            parts = (self._rows_of(name).withColumn("extract_mark", F.lit(marks[name]).cast(mark_type)) for name in new)
+            table.recount()
+            load_once(reduce(DataFrame.union, (conform(part, spec.schema) for part in parts)), table, *new)
+        return {mark: table.receipt(name)["table_rows"] for name, mark in marks.items()}
+
     @property
     def _root(self) -> str:
         return f"{self.folder}/{self.table}"
@@ -116,4 +145,10 @@ class Increments:
 
     def _saved_mark(self) -> dict | None:
         names = self._names()
-        return storage.read_json(self.spark, f"{self._root}/{names[-1]}/_mark.json") if names else None
+        return self._mark_of(names[-1]) if names else None
+
+    def _mark_of(self, name: str) -> dict:
+        return storage.read_json(self.spark, f"{self._root}/{name}/_mark.json")
+
+    def _rows_of(self, name: str) -> DataFrame:
+        return avro_scan(self.spark, f"{self._root}/{name}")

@@ -4,8 +4,8 @@ The folder's `flights` table plays the operational database, and its `flight_lin
 daily files first. Every function returns what its job wrote.
 """
 
-import sys
-from datetime import date
+import logging
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,19 @@ from pyspark.sql import functions as F
 from dutyfree import storage
 from dutyfree.flights.delays import flights_per_day
 from dutyfree.functions.visit_json import decode_payload
-from dutyfree.plans import corrections, daily_delays, flight_loads, imports, publishing, rollups
+from dutyfree.plans import (
+    corrections,
+    daily_delays,
+    detected_loads,
+    flight_loads,
+    history,
+    imports,
+    publishing,
+    repairs,
+    rollups,
+)
 from dutyfree.schemas import FLIGHT, VISIT, ddl
+from dutyfree.sinks.loads import LoadError, conform
 from dutyfree.sinks.tables import Warehouse
 from dutyfree.sources.database import DumpedDatabase
 from dutyfree.sources.datasets import daily_files, read_table, visit_archive
@@ -23,6 +34,9 @@ from dutyfree.sources.topic import FolderTopic
 from dutyfree.visits import audience
 from dutyfree.visits.counts import raw_log_count
 
+log = logging.getLogger(__name__)
+
+LINES_PER_BAD_RECORD = 20
 # The incremental imports start from a database that has been imported up to this day.
 IMPORTED_THROUGH = date(2019, 5, 13)
 
@@ -42,10 +56,38 @@ def flight_files_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_unpartitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plain flight table after one load of all daily files that tolerates any number of bad records."""
+    """The plain flight table after one load of all daily files, followed by the lines left out and why.
+
+    The load tolerates one bad line in twenty. Beyond that it is refused, and only those lines are returned.
+    """
     warehouse, files = Warehouse.scratch(spark), daily_files(spark, data_dir)
-    flight_loads.load_unpartitioned(warehouse, files, list_file_dates(spark, files), max_bad_records=sys.maxsize)
-    return warehouse.table(flight_loads.UNPARTITIONED_FLIGHTS).read()
+    tolerance = read_table(spark, data_dir, "flight_lines").count() // LINES_PER_BAD_RECORD
+    try:
+        flight_loads.load_unpartitioned(warehouse, files, list_file_dates(spark, files), tolerance)
+    except LoadError as refusal:
+        log.error("nothing was loaded: %s", refusal)
+    loaded = warehouse.table(flight_loads.UNPARTITIONED_FLIGHTS).read()
+    return loaded.unionByName(warehouse.table(flight_loads.REJECTED_LINES).read(), allowMissingColumns=True)
+
+
+def detected_schema_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight fields of a table made from the daily files without a declared schema, and that table's schema."""
+    load = detected_loads.load_with_detected_schema(
+        Warehouse.scratch(spark), daily_files(spark, data_dir), "json", "detected_flights", "flight_date"
+    )
+    rows = load.table.read() if load.table else spark.range(0)
+    fields = (
+        F.col(name) if load.kinds.get(name) == sql_type else F.lit(None).cast(sql_type).alias(name)
+        for name, sql_type in FLIGHT.items()
+    )
+    return rows.select(*fields, F.lit(",".join(map(":".join, load.kinds.items()))).alias("table_schema"))
+
+
+def flight_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the flights in the daily files, with the days on which it held."""
+    warehouse = Warehouse.scratch(spark)
+    history.extend_flight_history(warehouse, read_table(spark, data_dir, "flight_lines"))
+    return warehouse.table(history.FLIGHT_VERSIONS).read()
 
 
 def flight_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +143,27 @@ def database_incremental_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return imported.withColumn("missed_by_date_mark", ~is_new).selectExpr(*FLIGHT, "missed_by_date_mark", "new_mark")
 
 
+def database_increment_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse's flights after three imports by date, with each row's mark and the row count after its load.
+
+    The source grows by a day, by another and then to its end. The second extract waits for the third's load.
+    """
+    warehouse = Warehouse.scratch(spark)
+    increments = imports.Increments(spark, storage.scratch_folder(spark), "flights")
+    spec = imports.import_table_spec("flights", {**FLIGHT, "extract_mark": "date"})
+
+    def source_after(days: int) -> DumpedDatabase:
+        return DumpedDatabase(spark, data_dir, F.col("flight_date") <= IMPORTED_THROUGH + timedelta(days))
+
+    warehouse.table(spec).append(conform(source_after(0).table("flights"), spec.schema))
+    for sources in ([source_after(1)], [source_after(2), DumpedDatabase(spark, data_dir)], []):
+        for source in sources:
+            increments.import_new_rows(source, "flight_date", IMPORTED_THROUGH)
+        counts = increments.load_into(warehouse, spec)
+    by_mark = F.map_from_arrays(F.lit(list(counts)).cast("array<date>"), F.lit(list(counts.values())))
+    return warehouse.table(spec).read().withColumn("table_rows", by_mark[F.col("extract_mark")].cast("bigint"))
+
+
 def _import_twice(spark: SparkSession, data_dir: str, check_column: str, last_value: object) -> DataFrame:
     """Import, then run again from the saved mark as the next scheduled run would."""
     increments = imports.Increments(spark, storage.scratch_folder(spark), "flights")
@@ -138,6 +201,11 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(rollups.VISITS_BY_DAY).read()
 
 
+def archive_sub_cat_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive with the sub_cat values restored that other visits to the same page settle."""
+    return repairs.repair_archive(read_table(spark, data_dir, "visit_archive"), Warehouse.scratch(spark)).read()
+
+
 def approx_rolling_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each type's visitors over seven days, estimated from the stored daily sketches."""
     sketches = rollups.store_visitor_sketches(read_table(spark, data_dir, "visit_archive"), Warehouse.scratch(spark))

@@ -7,6 +7,7 @@ from dutyfree.schemas import VISIT
 from dutyfree.session import scoped_settings
 from dutyfree.sinks.files import parquet_snapshot_sink, run_id
 from dutyfree.sinks.loads import load_row_count, require_equal_counts
+from dutyfree.sinks.merging import MergeTable
 from dutyfree.sinks.tables import Table, TableSpec, Warehouse
 from dutyfree.sources.archive import VisitArchive
 from dutyfree.sources.files import parquet_glob_scan, path_part
@@ -34,11 +35,13 @@ VISITOR_SKETCHES = TableSpec(
 def visit_rollup_job(archive: VisitArchive, snapshot_root: str, warehouse: Warehouse) -> int:
     """Count the archive's browse visits per day into a new snapshot, load it and return the row count.
 
-    A snapshot is a recount of everything, so only this run's is loaded and it replaces its dates.
+    A snapshot is a recount of everything, so only this run's is loaded and it replaces its dates. The
+    table notes the archive's last batch as counted, so a stream that was stopped in it does not add it again.
     """
+    last_batch = archive.last_batch()
     snapshot = parquet_snapshot_sink(daily_browse_visits(archive.read()), snapshot_root, run_id())
-    table = warehouse.table(BROWSE_VISITS)
-    table.replace_partitions(parquet_glob_scan(warehouse.spark, snapshot, BROWSE_COUNT))
+    table = MergeTable(warehouse, BROWSE_VISITS)
+    table.adopt(snapshot, last_batch)
     return load_row_count(table)
 
 

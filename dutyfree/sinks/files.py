@@ -2,7 +2,7 @@
 
 import time
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,22 +37,24 @@ def write_once(rows: DataFrame, parent: str, name: str, file_format: str = "parq
     return folder
 
 
-def json_report_sink(rows: DataFrame, root: str, names: Iterable[str]) -> None:
+def json_report_sink(rows: DataFrame, root: str, names: Iterable[str], order: Sequence[str] = ()) -> None:
     """Write the rows of each of the `names`, told by the column `name`, as JSON lines to `<root>/<name>`.
 
+    A report's rows ascend by the columns in `order`, within and across its parts, whatever its size.
     One job writes all the reports that are new. One that exists already is written over.
     """
     spark, names = rows.sparkSession, set(names)
     new = names.difference(storage.list_names(spark, root))
     with storage.staging_folder(spark, root) as staged:
-        rows.write.partitionBy("name").json(staged)
+        rows.orderBy("name", *order).write.partitionBy("name").json(staged)
         for name in names:
             part = f"{staged}/name={name}"
             storage.make_folder(spark, part)
             if name in new:
                 storage.move(spark, part, f"{root}/{name}")
             else:
-                spark.read.json(part, rows.drop("name").schema).write.json(f"{root}/{name}", mode="overwrite")
+                report = spark.read.json(part, rows.drop("name").schema)
+                (report.orderBy(*order) if order else report).write.json(f"{root}/{name}", mode="overwrite")
 
 
 def text_export(rows: DataFrame, folder: str) -> None:
@@ -78,14 +80,13 @@ def parquet_snapshot_sink(rows: DataFrame, root: str, snapshot_id: int) -> str:
     return f"{root}/{snapshot_id}"
 
 
-def restore_daily_files(lines: DataFrame, folder: str) -> None:
-    """Turn a table of flight lines back into a new folder of daily files, with lines in order.
+def restore_daily_files(lines: DataFrame, folder: str, in_order: bool = False) -> None:
+    """Turn a table of flight lines back into a new folder of daily files. Only `in_order` costs a shuffle.
 
     Each day becomes a folder of parts, so that a large day is written by many tasks.
     """
-    order = ["file_date", "line_id"]
-    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.select("file_date", "line_text").write.partitionBy("file_date").text(folder)
+    arranged = lines.orderBy("file_date", "line_id") if in_order else lines
+    arranged.select("file_date", "line_text").write.partitionBy("file_date").text(folder)
     for name in storage.list_names(lines.sparkSession, folder):
         if name.startswith("file_date="):
             storage.move(lines.sparkSession, f"{folder}/{name}", f"{folder}/{name.partition('=')[2]}.json")

@@ -4,11 +4,11 @@ import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dutyfree.operators.keys import lacks_any
 from dutyfree.schemas import Schema, ddl
+from dutyfree.sinks.appending import AppendTable
 from dutyfree.sinks.tables import Table
 
 log = logging.getLogger(__name__)
@@ -24,11 +24,16 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
 
 
 def validate_load(rows: DataFrame, required: Iterable[str], max_bad_records: int = 0) -> DataFrame:
-    """The rows that have all required fields. Raises LoadError if too many others had to be left out."""
+    """The rows that have all required fields. The others are counted, and too many raise LoadError.
+
+    The rows must come from a strict parser, which leaves an ill-typed field null and does not coerce it.
+    """
     is_bad = lacks_any(required)
     bad_records = rows.where(is_bad).count()
     if bad_records > max_bad_records:
         raise LoadError(f"{bad_records} bad records, but at most {max_bad_records} are allowed")
+    if bad_records:
+        log.warning("%d bad records are left out", bad_records)
     return rows.where(~is_bad)
 
 
@@ -38,9 +43,11 @@ def load_ignore_unknown(rows: DataFrame, table: Table) -> int:
     return load_row_count(table)
 
 
-def load_batch(rows: DataFrame, table: Table, batch: str) -> None:
-    """Add rows to a table partitioned by `batch`. Loading the same batch again does not double it."""
-    table.replace_partitions(conform(rows.withColumn("batch", F.lit(batch)), table.spec.schema))
+def load_once(rows: DataFrame, table: AppendTable, *names: str) -> int:
+    """Like load_ignore_unknown, for a counted table and only if no earlier load had these names."""
+    table_rows = table.load(conform(rows, table.spec.schema), *names)["table_rows"]
+    log.info("%s now holds %d rows", table.spec.name, table_rows)
+    return table_rows
 
 
 def load_row_count(table: Table) -> int:

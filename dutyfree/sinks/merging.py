@@ -68,6 +68,12 @@ class MergeTable(Table):
                 self._recover()
         return done["partitions"]
 
+    def adopt(self, folder: str, change: str | None) -> None:
+        """Replace partitions by the rows of a Parquet folder, which already include the change of that name."""
+        note = {"change": change or uuid.uuid4().hex, "partitions": [], "staged": folder}
+        storage.write_json(self.spark, self._note, note)
+        self._recover()
+
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change: str
     ) -> list[PartitionValue]:

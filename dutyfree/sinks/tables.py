@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dutyfree import storage
 from dutyfree.formats import sql_name, sql_text
@@ -17,15 +18,18 @@ PartitionValue = str | None
 Partition = tuple[PartitionValue, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# An unpartitioned table that gets replaced alternates between its folder and one with this ending.
+_SPARE = ".spare"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns and partition columns."""
+    """A table's name, columns and partition columns, and its folder if that is outside the warehouse."""
 
     name: str
     schema: Schema
     partition_by: tuple[str, ...] = ()
+    location: str | None = None
 
 
 def declare_table(spark: SparkSession, name: str, schema: Schema, folder: str, clauses: str) -> None:
@@ -37,8 +41,16 @@ def declare_table(spark: SparkSession, name: str, schema: Schema, folder: str, c
         return
     (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0]
     declared = json.loads(description).get("location")
-    if declared != folder:
+    if str(declared).removesuffix(_SPARE) != folder.removesuffix(_SPARE):
         raise ValueError(f"{name} is already declared over {declared}, not {folder}")
+    if declared != folder:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(folder)}")
+
+
+def forget_files(spark: SparkSession, name: str) -> None:
+    """Make the table's next reader list its files. Spark's own refreshTable would list them all at once."""
+    state = spark._jsparkSession.sessionState()
+    state.catalog().invalidateCachedTable(state.sqlParser().parseTableIdentifier(name))
 
 
 class Warehouse:
@@ -52,7 +64,7 @@ class Warehouse:
         self.spark = spark
         self.database = sql_name(database)
         self.folder = storage.qualified(spark, folder)
-        self._declared: set[str] = set()
+        self._declared: set[tuple[str, str | None]] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_text(self.folder)}")
 
     @classmethod
@@ -65,19 +77,42 @@ class Warehouse:
         """The table, created empty if it does not exist."""
         return Table(self, spec)
 
-    def declare(self, spec: TableSpec) -> tuple[str, str]:
-        """Make sure that the catalog knows the table; return its full name and its folder."""
-        name, folder = f"{self.database}.{sql_name(spec.name)}", f"{self.folder}/{spec.name}"
-        if name not in self._declared:
-            has_files = storage.exists(self.spark, folder)
-            storage.make_folder(self.spark, folder)
+    def describe(self, name: str) -> TableSpec:
+        """The columns of a table that the catalog already knows."""
+        columns = self.spark.catalog.listColumns(f"{self.database}.{sql_name(name)}")
+        partition_by = tuple(column.name for column in columns if column.isPartition)
+        return TableSpec(name, {column.name: column.dataType for column in columns}, partition_by)
+
+    def declare(self, spec: TableSpec) -> str:
+        """Make sure that the catalog knows the table, and return its full name."""
+        name = f"{self.database}.{sql_name(spec.name)}"
+        if (name, spec.location) not in self._declared:
+            folder = self.folder_of(spec)
             columns = ", ".join(map(sql_name, spec.partition_by))
+            has_partitions = columns and storage.list_names(self.spark, folder)
+            storage.make_folder(self.spark, folder)
             clauses = f"PARTITIONED BY ({columns}) OPTIONS (partitionOverwriteMode 'dynamic')" if columns else ""
             declare_table(self.spark, name, spec.schema, folder, clauses)
-            if has_files and columns:
+            if has_partitions:
                 self.spark.catalog.recoverPartitions(name)
-            self._declared.add(name)
-        return name, folder
+            self._declared.add((name, spec.location))
+        return name
+
+    def folder_of(self, spec: TableSpec) -> str:
+        """The folder that holds the table's rows now."""
+        is_spare = not spec.partition_by and storage.read_json(self.spark, self._pointer(spec))
+        return (spec.location or f"{self.folder}/{spec.name}") + (_SPARE if is_spare else "")
+
+    def swap_in(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Write an unpartitioned table's other folder, and only then point the table at it."""
+        current = self.folder_of(spec)
+        other = current.removesuffix(_SPARE) if current.endswith(_SPARE) else current + _SPARE
+        rows.write.parquet(other, mode="overwrite")
+        storage.write_json(self.spark, self._pointer(spec), other.endswith(_SPARE))
+        self.spark.sql(f"ALTER TABLE {self.declare(spec)} SET LOCATION {sql_text(other)}")
+
+    def _pointer(self, spec: TableSpec) -> str:
+        return f"{self.folder}/_uses_spare/{spec.name}.json"
 
 
 class Table:
@@ -86,11 +121,19 @@ class Table:
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.spark = warehouse.spark
         self.spec = spec
-        self.name, self.folder = warehouse.declare(spec)
+        self.name = warehouse.declare(spec)
+        self._warehouse = warehouse
+
+    @property
+    def folder(self) -> str:
+        return self._warehouse.folder_of(self.spec)
+
+    def forget_files(self) -> None:
+        forget_files(self.spark, self.name)
 
     def read(self) -> DataFrame:
         """The current rows, with the columns in their declared order."""
-        self.spark.catalog.refreshTable(self.name)
+        self.forget_files()
         return self.spark.table(self.name).selectExpr(*map(sql_name, self.spec.schema))
 
     def read_where(self, column: str, values: Collection[PartitionValue]) -> DataFrame:
@@ -108,7 +151,7 @@ class Table:
         if not self.spec.partition_by:
             return {()}
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {tuple(map(_partition_value, row.partition.split("/"))) for row in listed}
+        return {parse_partition(row.partition) for row in listed}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions into which the rows fall."""
@@ -131,32 +174,42 @@ class Table:
     def replace_where(self, rows: DataFrame, column: str, values: Collection[PartitionValue]) -> None:
         """Make the rows the only ones that have one of the values in a partition column."""
         position = self.spec.partition_by.index(column)
-        self.replace_partitions(rows, [found for found in self.partitions() if found[position] in values])
+        listed = self.partitions() if values else ()
+        self.replace_partitions(rows, [found for found in listed if found[position] in values])
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make the rows the table's whole content."""
+        """Make the rows the table's whole content. If they cannot be computed or written, the old ones stay."""
         self.replace_partitions(rows, self.partitions())
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        if overwrite and not self.spec.partition_by:
+            self._warehouse.swap_in(self.spec, self._arranged(rows))
+        else:
+            self._arranged(rows).write.insertInto(self.name, overwrite=overwrite)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         spec = self.spec
         if set(rows.columns) != set(spec.schema):
             raise ValueError(f"{spec.name} has the columns {list(spec.schema)}, not {rows.columns}")
         # insertInto goes by position, and the catalog keeps partition columns last.
-        rows = rows.selectExpr(*map(sql_name, [*self._data_columns(), *spec.partition_by]))
-        if spec.partition_by:
-            # Gathers small partitions into few files, yet splits a large one over many tasks.
-            rows = rows.hint("rebalance", *spec.partition_by)
-        rows.write.insertInto(self.name, overwrite=overwrite)
+        stored = {name: spec.schema[name] for name in [*self._data_columns(), *spec.partition_by]}
+        rows = rows.to(StructType.fromDDL(ddl(stored)))
+        # Gathers small partitions into few files, yet splits a large one over many tasks.
+        return rows.hint("rebalance", *spec.partition_by) if spec.partition_by else rows
 
     def _empty(self, partition: Partition) -> None:
-        which = ", ".join(f"{name} = {sql_text(value)}" for name, value in zip(self.spec.partition_by, partition))
         nothing = ", ".join("NULL" for _ in self._data_columns())
-        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({which}) SELECT {nothing} WHERE false")
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {self._partition_clause(partition)} SELECT {nothing} WHERE false")
+
+    def _partition_clause(self, partition: Partition) -> str:
+        values = (f"{sql_name(name)} = {sql_text(value)}" for name, value in zip(self.spec.partition_by, partition))
+        return f"PARTITION ({', '.join(values)})"
 
     def _data_columns(self) -> list[str]:
         return [name for name in self.spec.schema if name not in self.spec.partition_by]
 
 
-def _partition_value(segment: str) -> PartitionValue:
-    value = segment.partition("=")[2]
-    return None if value in (_NULL_PARTITION, "null") else unquote(value)
+def parse_partition(path: str) -> Partition:
+    """The values in a partition's path, such as day=2021-02-13/hour=5."""
+    values = (segment.partition("=")[2] for segment in path.split("/"))
+    return tuple(None if value in (_NULL_PARTITION, "null") else unquote(value) for value in values)

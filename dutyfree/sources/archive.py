@@ -1,53 +1,80 @@
-"""The Parquet archive of parsed visits, and the table declared over it."""
+"""The Parquet archive of parsed visits, and the tables declared over it."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dutyfree import storage
+from dutyfree.functions.clock import event_date
 from dutyfree.schemas import VISIT, Schema, ddl
-from dutyfree.sinks.files import write_once
-from dutyfree.sinks.tables import Warehouse, declare_table
+from dutyfree.sinks.appending import AppendTable, load_log_folder
+from dutyfree.sinks.tables import TableSpec, Warehouse, declare_table, forget_files
 
 
-def external_table(spark: SparkSession, name: str, schema: Schema, path: str) -> DataFrame:
-    """Declare a table over all Parquet files under a path, unless it exists, and list them afresh."""
+def external_table(spark: SparkSession, name: str, schema: Schema, path: str) -> None:
+    """Declare a table over all Parquet files under a path, unless it exists. Its next reader lists them afresh."""
     declare_table(spark, name, schema, path, "OPTIONS (recursiveFileLookup 'true')")
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    forget_files(spark, name)
 
 
 @dataclass(frozen=True)
 class VisitArchive:
-    """The visits under `folder`, known to SQL users as the table `name`.
+    """The visits under `folder`, known to SQL users as the warehouse's table `visit_log`.
 
-    `history` may name older visits that lie elsewhere and are only read. `name` is then a view of
+    Batches are stored in a subfolder for each event_date. The table `visit_log_by_day` shows just those
+    subfolders, with that column, so that a filter on it opens no other day.
+
+    `history` may name older visits that lie elsewhere and are only read. `visit_log` is then a view of
     both places, so that a large archive can be continued without being copied.
     """
 
-    spark: SparkSession
-    name: str
+    warehouse: Warehouse
     folder: str
     history: str | None = None
 
-    @classmethod
-    def within(cls, warehouse: Warehouse, folder: str, history: str | None = None) -> "VisitArchive":
-        """The archive as the warehouse's table `visit_log`."""
-        return cls(warehouse.spark, f"{warehouse.database}.visit_log", folder, history)
+    @property
+    def spark(self) -> SparkSession:
+        return self.warehouse.spark
+
+    @property
+    def name(self) -> str:
+        return f"{self.warehouse.database}.visit_log"
 
     def read(self) -> DataFrame:
         """All visits, including those in files that were added since the last call."""
-        storage.make_folder(self.spark, self.folder)
-        if self.history is None:
-            return external_table(self.spark, self.name, VISIT, self.folder)
-        external_table(self.spark, f"{self.name}_history", VISIT, self.history)
-        external_table(self.spark, f"{self.name}_recent", VISIT, self.folder)
-        both = f"TABLE {self.name}_history UNION ALL TABLE {self.name}_recent"
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {both}")
+        self._declare()
         return self.spark.table(self.name)
 
+    @cached_property
+    def by_day(self) -> AppendTable:
+        self._declare()
+        return AppendTable(self.warehouse, self._days)
+
     def append_once(self, visits: DataFrame, batch: str) -> DataFrame:
         """Store a named batch of visits, unless it is there already, and return it as stored."""
-        folder = write_once(visits.selectExpr(*VISIT), self.folder, batch)
-        external_table(self.spark, f"{self.name}_recent" if self.history else self.name, VISIT, self.folder)
-        return self.spark.read.schema(ddl(VISIT)).parquet(folder)
+        receipt = self.by_day.load(visits.select(*VISIT, event_date().alias("event_date")), batch)
+        forget_files(self.spark, self._own_name)
+        return self.spark.read.schema(ddl(VISIT)).parquet(*(f"{self.folder}/{file}" for file in receipt["files"]))
+
+    def last_batch(self) -> str | None:
+        """The name of the latest batch, which is first completed if a stop cut it short."""
+        if not storage.exists(self.spark, load_log_folder(self.warehouse, self._days)):
+            return None
+        return self.by_day.latest().get("names", [None])[-1]
+
+    @property
+    def _days(self) -> TableSpec:
+        return TableSpec("visit_log_by_day", {**VISIT, "event_date": "date"}, ("event_date",), self.folder)
+
+    @property
+    def _own_name(self) -> str:
+        return f"{self.name}_recent" if self.history else self.name
+
+    def _declare(self) -> None:
+        storage.make_folder(self.spark, self.folder)
+        external_table(self.spark, self._own_name, VISIT, self.folder)
+        if self.history:
+            external_table(self.spark, f"{self.name}_history", VISIT, self.history)
+            both = f"TABLE {self.name}_history UNION ALL TABLE {self._own_name}"
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {both}")

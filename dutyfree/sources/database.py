@@ -46,14 +46,18 @@ class JdbcDatabase:
 
 
 class DumpedDatabase:
-    """A folder that holds each of a database's tables as `<name>.parquet`."""
+    """A folder that holds each of a database's tables as `<name>.parquet`.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With a condition, only the rows that meet it are `visible`, as at some earlier time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, visible: Column | str = "true"):
         self._spark = spark
         self._folder = folder
+        self._visible = visible
 
     def table(self, name: str) -> DataFrame:
-        return self._spark.read.parquet(table_path(self._folder, name))
+        return self._spark.read.parquet(table_path(self._folder, name)).where(self._visible)
 
 
 def read_in_ranges(rows: DataFrame, split_by: str = "id", ranges: int = DEFAULT_RANGES) -> DataFrame:

@@ -26,13 +26,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
-def daily_files(spark: SparkSession, data_dir: str) -> str:
+def daily_files(spark: SparkSession, data_dir: str, in_order: bool = False) -> str:
     """A new scratch folder that holds `flight_lines` as the daily files they came from."""
     folder = storage.scratch_folder(spark)
-    restore_daily_files(read_table(spark, data_dir, "flight_lines"), folder)
+    restore_daily_files(read_table(spark, data_dir, "flight_lines"), folder, in_order)
     return folder
 
 
 def visit_archive(warehouse: Warehouse, data_dir: str) -> VisitArchive:
     """`visit_archive` as an archive whose table belongs to the warehouse."""
-    return VisitArchive.within(warehouse, table_path(data_dir, "visit_archive"))
+    return VisitArchive(warehouse, table_path(data_dir, "visit_archive"))

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dutyfree import storage
+from dutyfree.functions.clock import parse_date
+from dutyfree.functions.flight_json import check_flight_lines, is_blank
+from dutyfree.functions.json_kinds import detect_kinds, read_objects, value_kinds
 from dutyfree.operators.numbering import number_chunks
-from dutyfree.schemas import FLIGHT, FLIGHT_LINE, Schema, ddl
+from dutyfree.schemas import FLIGHT, FLIGHT_LINE
 from dutyfree.sources.files import WATCH_OPTIONS, path_part
 
-CORRUPT_RECORD = "_corrupt_record"
-
 _DAILY_NAME = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].json"
 
 
@@ -31,14 +32,26 @@ def list_file_dates(spark: SparkSession, folder: str) -> list[date]:
 
 
 def json_daily_scan(spark: SparkSession, folder: str, *days: date) -> DataFrame:
-    """The days' files with the schema that Spark infers, for a look at data of unknown shape."""
-    return spark.read.json([daily_path(folder, day) for day in days])
-
-
-def json_schema_scan(spark: SparkSession, folder: str, *days: date, schema: Schema = FLIGHT) -> DataFrame:
-    """The days' files through Spark's own JSON reader; lines it cannot convert fill CORRUPT_RECORD."""
-    reader = spark.read.schema(ddl({**schema, CORRUPT_RECORD: "string"}))
-    return reader.json([daily_path(folder, day) for day in days], columnNameOfCorruptRecord=CORRUPT_RECORD)
+    """The days' files under an inferred schema, for a look at data of unknown shape.
+
+    Each key is a column of the narrowest type that holds all its values, except that flight_date is
+    always there and a date. A line that is no JSON object gives only nulls, and a blank one no row.
+    """
+    lines = read_flight_lines(spark, folder, days).where(~is_blank())
+    records = read_objects(lines, detect_kinds(value_kinds(lines)) | {"flight_date": "string"})
+    return records.withColumn("flight_date", parse_date("flight_date"))
+
+
+def json_schema_scan(spark: SparkSession, folder: str, *days: date) -> DataFrame:
+    """The days' files under the declared schema: the twelve fields and file_date of every line not blank.
+
+    A line that is no JSON object, or has a field missing, null or ill-typed, also gets the `reason`, the
+    `field_name` and its `line_text`. Unknown keys are ignored.
+    """
+    checked = check_flight_lines(read_flight_lines(spark, folder, days))
+    details = ("reason", "field_name", "line_text")
+    faults = (f"if(reason != 'unknown_field', {name}, NULL) AS {name}" for name in details)
+    return checked.selectExpr(*FLIGHT, "file_date", *faults)
 
 
 def read_flight_lines(spark: SparkSession, folder: str, days: Iterable[date]) -> DataFrame:

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dutyfree.functions import visit_json, visit_uri
-from dutyfree.operators.reuse import materialize
-from dutyfree.session import scoped_settings
 from dutyfree.sources import flight_files, views
 from dutyfree.sources.datasets import daily_files, read_table
 from dutyfree.visits.counts import with_event_date
@@ -36,15 +34,9 @@ def sql_over_views(
 
 
 def json_daily_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the daily files as Spark reads them under an inferred schema, again as JSON."""
+    """The records of the daily files, with a typed column for each key that they use."""
     folder = daily_files(spark, data_dir)
-    days = flight_files.list_file_dates(spark, folder)
-    if not days:
-        return spark.createDataFrame([], "record string")
-    # Keys that differ only in case would otherwise be refused as one column named twice.
-    with scoped_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        records = flight_files.json_daily_scan(spark, folder, *days)
-        return materialize(records.selectExpr("to_json(struct(*)) AS record"))
+    return flight_files.json_daily_scan(spark, folder, *flight_files.list_file_dates(spark, folder))
 
 
 def json_schema_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files anywhere under a folder, by their paths within it."""
+    files, location = _resolve(spark, folder)
+    found = []
+    for status in files.listStatus(location):
+        name = status.getPath().getName()
+        found += [name] if status.isFile() else [f"{name}/{file}" for file in list_files(spark, f"{folder}/{name}")]
+    return sorted(found)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. The target must not exist."""
     files, destination = _resolve(spark, target)

@@ -3,5 +3,6 @@
 Every job needs a checkpoint folder of its own and continues from it without losing or repeating
 anything. Jobs that must count an event however late it comes can use no watermark; they keep their
 totals in time-partitioned tables, where a batch touches only its own days, and not in a state store
-that would grow for ever.
+that would grow for ever. Where any key may return at any time, as in dedup and profiles, the state is
+kept on disk and looked up by key.
 """

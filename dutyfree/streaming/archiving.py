@@ -1,20 +1,20 @@
 """Streams that store the topic's visits: all of them, only the good ones, or each only once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dutyfree.functions.clock import event_date
 from dutyfree.functions.visit_json import flatten_payload, parse_visit_json, read_visits, rejection_reason
-from dutyfree.operators.keys import having, join_null_safe
+from dutyfree.operators.keys import having
 from dutyfree.operators.reuse import cached
 from dutyfree.schemas import MESSAGE, VISIT
-from dutyfree.sinks.loads import load_batch
+from dutyfree.sinks.appending import AppendTable
 from dutyfree.sinks.tables import TableSpec, Warehouse
 from dutyfree.sources.archive import VisitArchive
-from dutyfree.streaming.runner import DEFAULT_TRIGGER, Batch, preview, stream_batch_sink
+from dutyfree.streaming.runner import DEFAULT_TRIGGER, Batch, preview, state_on_disk, stream_batch_sink
 from dutyfree.visits.counts import with_event_date
 
-DEAD_LETTERS = TableSpec("dead_letters", {**MESSAGE, "reason": "string", "batch": "string"}, ("batch",))
+DEAD_LETTERS = TableSpec("dead_letters", {**MESSAGE, "reason": "string", "received_date": "date"}, ("received_date",))
 DISTINCT_VISITS = TableSpec("distinct_visits", {**VISIT, "event_date": "date"}, ("event_date",))
 
 
@@ -33,39 +33,35 @@ def start_dead_letters(
     messages: DataFrame, archive: VisitArchive, warehouse: Warehouse, checkpoint: str, trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
     """Archive the good messages as visits, and keep the others as they came, with the reason why."""
-    dead_letters = warehouse.table(DEAD_LETTERS)
+    dead_letters = AppendTable(warehouse, DEAD_LETTERS)
 
     def divide(checked: DataFrame, batch: Batch) -> None:
         with cached(checked):
             archive.append_once(flatten_payload(checked.where("reason IS NULL")), batch.name)
-            load_batch(checked.where("reason IS NOT NULL"), dead_letters, batch.name)
+            bad = checked.where("reason IS NOT NULL").withColumn("received_date", event_date("received_at"))
+            dead_letters.load(bad.select(*DEAD_LETTERS.schema), batch.name)
 
     checked_messages = parse_visit_json(messages).withColumn("reason", rejection_reason())
     return stream_batch_sink(checked_messages, divide, checkpoint, trigger)
 
 
 def start_visit_dedup(
-    messages: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+    messages: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep a table of the distinct visits that have a time, however far apart their copies arrive.
 
-    Copies share their time, so a batch is compared only with the stored visits of the stretch that it
-    covers on each day. That also makes a replayed batch harmless.
+    Each visit is looked up by key in the stream's state, so the table is never read. That state is part
+    of the checkpoint and grows with the table.
     """
-    table = warehouse.table(DISTINCT_VISITS)
-    micros = F.unix_micros("date_time")
-
-    def append_new(visits: DataFrame, _: Batch) -> None:
-        with cached(visits.distinct()) as arrived:
-            days = arrived.groupBy(F.expr("string(event_date)")).agg(F.min(micros), F.max(micros)).collect()
-            if not days:
-                return
-            stretch = "date_time BETWEEN timestamp_micros({}) AND timestamp_micros({})"
-            covered = (stretch.format(first, last) for _, first, last in days)
-            stored = table.read_where("event_date", [day for day, _, _ in days]).where(" OR ".join(covered))
-            # The semi join can broadcast a small batch, which an anti join from its side could not.
-            seen = join_null_safe(stored, arrived, list(VISIT), "semi")
-            table.append(join_null_safe(arrived, seen, list(VISIT), "anti"))
-
-    timed = with_event_date(having(read_visits(messages), "date_time"))
-    return stream_batch_sink(timed, append_new, checkpoint, trigger)
+    table = AppendTable(warehouse, DISTINCT_VISITS)
+
+    def append(visits: DataFrame, batch: Batch) -> None:
+        table.load(with_event_date(visits), batch.name)
+
+    unseen = having(read_visits(messages), "date_time").dropDuplicates()
+    with state_on_disk(warehouse.spark):
+        return stream_batch_sink(unseen, append, checkpoint, trigger, "append", state_partitions)

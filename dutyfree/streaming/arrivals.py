@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,9 +12,10 @@ from dutyfree.functions.flight_json import is_blank, parse_flight_lines
 from dutyfree.operators.reuse import cached, materialize
 from dutyfree.plans.corrections import MERGED_FLIGHTS, merge_flight_lines
 from dutyfree.schemas import FLIGHT, ddl
-from dutyfree.sinks.loads import load_batch, load_row_count
+from dutyfree.sinks.appending import AppendTable
+from dutyfree.sinks.loads import load_once
 from dutyfree.sinks.merging import MergeTable
-from dutyfree.sinks.tables import Table, TableSpec, Warehouse
+from dutyfree.sinks.tables import TableSpec, Warehouse
 from dutyfree.sources.files import WATCH_OPTIONS
 from dutyfree.sources.flight_files import number_lines, watch_flight_lines
 from dutyfree.streaming.runner import DEFAULT_TRIGGER, Batch, stream_batch_sink
@@ -39,21 +40,27 @@ AIRLINE_DELAYS = TableSpec(
 
 
 def start_load_on_arrival(
-    folder: str, file_format: str, table: Table, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+    folder: str,
+    file_format: str,
+    warehouse: Warehouse,
+    spec: TableSpec,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
+    **derived: Column,
 ) -> StreamingQuery:
-    """Append each finished file under the folder once to a table that is partitioned by `batch`.
+    """Append each finished file under the folder to a table once, and log the table's running row count.
 
-    Columns that the table lacks are ignored. Its row count is logged after each load.
+    Columns that the table lacks are ignored. `derived` gives those that the files lack, such as a partition date.
     """
-    storage.make_folder(table.spark, folder)
-    columns = {name: sql_type for name, sql_type in table.spec.schema.items() if name != "batch"}
-    files = table.spark.readStream.load(folder, file_format, ddl(columns), **WATCH_OPTIONS)
+    storage.make_folder(warehouse.spark, folder)
+    table = AppendTable(warehouse, spec, counted=True)
+    columns = {name: sql_type for name, sql_type in spec.schema.items() if name not in derived}
+    files = warehouse.spark.readStream.load(folder, file_format, ddl(columns), **WATCH_OPTIONS)
 
     def load(rows: DataFrame, batch: Batch) -> None:
-        load_batch(rows, table, batch.name)
-        load_row_count(table)
+        load_once(rows, table, batch.name)
 
-    return stream_batch_sink(files, load, checkpoint, trigger)
+    return stream_batch_sink(files.withColumns(derived), load, checkpoint, trigger)
 
 
 def start_flight_file_loads(

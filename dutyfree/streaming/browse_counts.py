@@ -32,8 +32,8 @@ def start_topic_to_rollup(
     """Archive the topic and keep the warehouse's daily browse counts equal to a recount of the archive.
 
     The archive is counted once, if the table is still empty. From then on only the files of each
-    new batch are read, and their counts added to their days. While this job is in use, it must be
-    the only one that writes to the archive and the table.
+    new batch are read, and their counts added to their days. While this job runs, it must be
+    the only one that writes to the archive and the table; `visit_rollup_job` may recount while it is stopped.
     """
     table = MergeTable(warehouse, BROWSE_VISITS)
     table.fill_if_new(daily_browse_visits(archive.read()))

@@ -1,18 +1,20 @@
 """Live summaries of cart events, kept in Spark's streaming state."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dutyfree.formats import AVRO
-from dutyfree.functions.clock import HOUR_SECONDS, period_number
+from dutyfree.functions.clock import event_date, period_number
 from dutyfree.functions.visit_json import read_visits
-from dutyfree.operators.keys import join_null_safe
-from dutyfree.operators.reuse import cached, materialize
+from dutyfree.operators.reuse import cached
+from dutyfree.sinks.appending import FOREVER, SETTLED_HOUR, SettlingTable
 from dutyfree.sinks.files import write_once
-from dutyfree.sinks.merging import MergeTable
-from dutyfree.sinks.tables import Table, TableSpec, Warehouse
-from dutyfree.streaming.runner import Batch, preview, stream_batch_sink
+from dutyfree.sinks.tables import TableSpec, Warehouse
+from dutyfree.streaming.arrivals import start_load_on_arrival
+from dutyfree.streaming.runner import DEFAULT_TRIGGER, Batch, preview, stream_batch_sink
 from dutyfree.visits.counts import (
     CART_GROUP,
     CART_WINDOW,
@@ -35,21 +37,33 @@ _WINDOW = {
 
 CART_COUNTS = TableSpec("cart_counts", {**_GROUP, "count": "bigint"})
 CART_WINDOWS = TableSpec("cart_windows", _WINDOW)
-TIMELY_CART_WINDOWS = TableSpec("timely_cart_windows", {**_WINDOW, "epoch_hour": "bigint"}, ("epoch_hour",))
-CLOSED_CART_WINDOWS = TableSpec("closed_cart_windows", {**_WINDOW, "batch": "string"}, ("batch",))
+TIMELY_CART_WINDOWS = TableSpec("timely_cart_windows", {**_WINDOW, SETTLED_HOUR: "bigint"}, (SETTLED_HOUR,))
+CLOSED_CART_WINDOWS = TableSpec("closed_cart_windows", {**_WINDOW, "window_date": "date"}, ("window_date",))
 
 
 def start_cart_counts(
-    messages: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: str = CART_WINDOW
+    messages: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    trigger: str = CART_WINDOW,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep running totals of cart events, and publish all of them on every trigger."""
     table = warehouse.table(CART_COUNTS)
-    totals = cart_counts(read_visits(messages))
-    return stream_batch_sink(totals, lambda rows, _: _publish(rows, table), checkpoint, trigger, "complete")
+
+    def publish(totals: DataFrame, _: Batch) -> None:
+        table.replace_all(totals)
+
+    counted = cart_counts(read_visits(messages))
+    return stream_batch_sink(counted, publish, checkpoint, trigger, "complete", state_partitions)
 
 
 def start_cart_windows(
-    messages: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: str = CART_WINDOW
+    messages: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    trigger: str = CART_WINDOW,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep every cart window, counting events however late, and publish all on every trigger.
 
@@ -58,15 +72,11 @@ def start_cart_windows(
     table = warehouse.table(CART_WINDOWS)
 
     def publish(counts: DataFrame, _: Batch) -> None:
-        _publish(list_window_products(counts), table)
+        table.replace_all(list_window_products(counts))
         preview(table.read())
 
-    return stream_batch_sink(cart_window_counts(read_visits(messages)), publish, checkpoint, trigger, "complete")
-
-
-def _publish(result: DataFrame, table: Table) -> None:
-    # Spark empties an unpartitioned table before it starts on the new rows, so they are computed first.
-    table.replace_all(materialize(result))
+    counted = cart_window_counts(read_visits(messages))
+    return stream_batch_sink(counted, publish, checkpoint, trigger, "complete", state_partitions)
 
 
 def watermarked_window_counts(messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
@@ -87,35 +97,43 @@ def watermarked_window_counts(messages: DataFrame, lateness_seconds: int = LATEN
 
 
 def start_timely_cart_windows(
-    messages: DataFrame, warehouse: Warehouse, checkpoint: str, trigger: str = CART_WINDOW
+    messages: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    trigger: str = CART_WINDOW,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Upsert the changed cart windows after each batch, giving up on events beyond the lateness bound.
 
-    State is held only for windows that the watermark has not passed.
+    State is held, and rows are written again, only for windows that the watermark has not passed.
     """
-    table = MergeTable(warehouse, TIMELY_CART_WINDOWS)
+    start = F.unix_seconds("window_start_time")
+    table = SettlingTable(warehouse, TIMELY_CART_WINDOWS, ["window_start_time", *CART_GROUP], start)
 
     def upsert(counts: DataFrame, batch: Batch) -> None:
-        hour = period_number("window_start_time", HOUR_SECONDS)
-        table.merge(list_window_products(counts).withColumn("epoch_hour", hour), _update_windows, batch.name)
+        with cached(counts):
+            first, last = counts.agg(F.min(start), F.max(start)).first()
+            if first is None:
+                return
+            # Spark drops late events by the mark of the batch before, so this batch's own events close nothing.
+            newest = table.latest().get("newest", -FOREVER)
+            horizon, merge = newest - LATENESS_SECONDS, partial(_merge_windows, counts)
+            table.update(counts, merge, (first, last), horizon, batch.name, newest=max(newest, last))
 
-    return stream_batch_sink(watermarked_window_counts(messages), upsert, checkpoint, trigger, "update")
+    counted = watermarked_window_counts(messages)
+    return stream_batch_sink(counted, upsert, checkpoint, trigger, "update", state_partitions)
 
 
-def _update_windows(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    """A changed window lists only the products whose count changed; its other products stay."""
-    keys = [*WINDOW_BOUNDS, *CART_GROUP, "epoch_hour"]
-    recounted = changed.selectExpr(*keys, "pids_incart AS recounted", "array_distinct(pids_incart) AS products")
-    both = "sort_array(concat(filter(pids_incart, pid -> NOT array_contains(products, pid)), recounted))"
-    return (
-        join_null_safe(stored, recounted, keys, "full")
-        .selectExpr(*keys, f"coalesce({both}, recounted, pids_incart) AS pids_incart")
-        .withColumn("product_count", F.size("pids_incart").cast("bigint"))
-    )
+def _merge_windows(counts: DataFrame, windows: DataFrame) -> DataFrame:
+    """A batch gives the new totals of just the products that it counted. Totals only grow, so the larger holds."""
+    keys = [*WINDOW_BOUNDS, *CART_GROUP, "pid"]
+    stored = windows.withColumn("pid", F.explode("pids_incart")).selectExpr(*keys, "1L AS stored", "0L AS total")
+    both = stored.union(counts.selectExpr(*keys, "0L", "`count`"))
+    return list_window_products(both.groupBy(*keys).agg(F.expr("greatest(sum(stored), max(total)) AS `count`")))
 
 
 def start_window_export(
-    messages: DataFrame, folder: str, checkpoint: str, trigger: str = CART_WINDOW
+    messages: DataFrame, folder: str, checkpoint: str, trigger: str = CART_WINDOW, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Write each cart window once, as Avro, when the watermark has closed it."""
 
@@ -125,4 +143,13 @@ def start_window_export(
             if counts.count():
                 write_once(list_window_products(counts), folder, batch.name, AVRO)
 
-    return stream_batch_sink(watermarked_window_counts(messages), export, checkpoint, trigger)
+    counted = watermarked_window_counts(messages)
+    return stream_batch_sink(counted, export, checkpoint, trigger, "append", state_partitions)
+
+
+def start_window_loads(
+    folder: str, warehouse: Warehouse, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+) -> StreamingQuery:
+    """Load the exported windows, as their files arrive, into a table partitioned by their date."""
+    day = event_date("window_start_time")
+    return start_load_on_arrival(folder, AVRO, warehouse, CLOSED_CART_WINDOWS, checkpoint, trigger, window_date=day)

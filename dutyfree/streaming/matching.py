@@ -4,23 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dutyfree.functions.clock import period_number
+from dutyfree.functions.clock import HOUR_SECONDS, period_number
 from dutyfree.operators.as_of import as_of_join
 from dutyfree.operators.reuse import cached
-from dutyfree.sinks.merging import MergeTable
+from dutyfree.sinks.appending import SETTLED_HOUR, AppendTable, SettlingTable
 from dutyfree.sinks.tables import TableSpec, Warehouse
 from dutyfree.streaming.runner import DEFAULT_TRIGGER, Batch, stream_batch_sink
 from dutyfree.visits.counts import browse_events, cart_events
-from dutyfree.visits.topic_health import timely_events
+from dutyfree.visits.topic_health import time_bounds, timely_events
 
-# How long after a browse event its match may come. Events are stored in periods of the same length.
+# How long after a browse event its match may come.
 MATCH_SECONDS = 600
 
-_EVENT = {"ip_address": "string", "type": "string", "date_time": "timestamp", "period": "bigint"}
+_KEYS = ["ip_address", "type"]
+_EVENT = {"ip_address": "string", "type": "string", "date_time": "timestamp"}
 _BROWSE = {"message_id": "bigint", **_EVENT}
 
-MATCH_CARTS = TableSpec("match_carts", {**_EVENT, "pid": "int"}, ("period",))
-MATCHES = TableSpec("browse_cart_matches", {**_BROWSE, "cart_time": "timestamp", "pid": "int"}, ("period",))
+MATCH_CARTS = TableSpec("match_carts", {**_EVENT, "pid": "int", "epoch_hour": "bigint"}, ("epoch_hour",))
+MATCHES = TableSpec(
+    "browse_cart_matches", {**_BROWSE, "cart_time": "timestamp", "pid": "int", SETTLED_HOUR: "bigint"}, (SETTLED_HOUR,)
+)
 
 
 def start_browse_cart_match(
@@ -28,29 +31,34 @@ def start_browse_cart_match(
 ) -> StreamingQuery:
     """Keep, for every browse event, its visitor's first cart event of that type within ten minutes.
 
-    A browse event shows at once, without a match, and is updated if one arrives. A batch looks only
-    at the periods next to its own events. A stream-stream join would instead pair every browse event
-    of a busy address with every one of its cart events.
+    A browse event shows at once, without a match, and is looked at again only if its visitor carts that
+    type. Once no earlier match can come, it is written for the last time. A stream-stream join would
+    instead pair every browse event of a busy address with every one of its cart events.
     """
-    matches, carts = MergeTable(warehouse, MATCHES), warehouse.table(MATCH_CARTS)
+    expiry = F.coalesce(F.unix_seconds("cart_time"), F.unix_seconds("date_time") + MATCH_SECONDS)
+    matches, carts = SettlingTable(warehouse, MATCHES, _KEYS, expiry), AppendTable(warehouse, MATCH_CARTS)
 
     def match(events: DataFrame, batch: Batch) -> None:
         with cached(events):
-            # A replay appends these again, which cannot change the earliest match.
-            carts.append(cart_events(events).drop("message_id").distinct())
-            # A cart event can match browse events of its own period and of the one before.
-            reached = events.selectExpr("explode(sequence(period - if(pid IS NULL, 0, 1), period)) AS period")
-            periods = matches.values_of(reached)
-            following = {str(int(period) + 1) for period in periods}
-            browses = matches.rows_in(periods).select(*_BROWSE).unionByName(browse_events(events).drop("pid"))
-            outcomes = match_browses(browses, carts.read_where("period", periods | following))
-            matches.rewrite(outcomes, periods, batch.name)
+            first, last, horizon = time_bounds(events)
+            if first is None:
+                return
+            new_carts = cart_events(events).withColumn("epoch_hour", period_number("date_time", HOUR_SECONDS))
+            carts.load(new_carts.select(*MATCH_CARTS.schema), batch.name)
+            # Every row within reach has no match or one in this stretch, and so has every new browse event.
+            reach = first, last + MATCH_SECONDS
+            hours = F.col("epoch_hour").between(*(seconds // HOUR_SECONDS for seconds in reach))
+            offered = carts.read().where(hours & F.unix_seconds("date_time").between(*reach))
 
-    placed = timely_events(messages).withColumn("period", period_number("date_time", MATCH_SECONDS))
-    return stream_batch_sink(placed.select(*_BROWSE, "pid"), match, checkpoint, trigger)
+            def rematch(waiting: DataFrame) -> DataFrame:
+                return match_browses(waiting.select(*_BROWSE).union(browse_events(events).select(*_BROWSE)), offered)
+
+            matches.update(new_carts, rematch, reach, horizon, batch.name)
+
+    return stream_batch_sink(timely_events(messages, "message_id", "type", "pid"), match, checkpoint, trigger)
 
 
 def match_browses(browses: DataFrame, carts: DataFrame) -> DataFrame:
     """Add the cart_time and pid of each browse event's match. At the same instant the smallest pid wins."""
-    matched = as_of_join(browses, carts, ["ip_address", "type"], "date_time", F.col("pid"), MATCH_SECONDS, forward=True)
+    matched = as_of_join(browses, carts, _KEYS, "date_time", F.col("pid"), MATCH_SECONDS, forward=True)
     return matched.withColumnsRenamed({"match_time": "cart_time", "match": "pid"})

@@ -1,8 +1,8 @@
 """One current profile per visitor, begun from the archive and updated from the topic.
 
-Any visitor may return at any time, so no partitioning would spare a batch from rewriting them all.
-Batches are therefore upserted into a small `recent` layer of the table, which is folded into the
-`settled` layer only now and then. A visitor's profile is its row of each layer, combined.
+The profiles live in the stream's keyed state, so a batch looks up only its own visitors. It appends
+their whole new profiles to a table of versions, and the view `visitor_profiles` shows each one's latest.
+Outdated versions are dropped by merging layers, the older ones ever more rarely.
 """
 
 from pyspark.sql import DataFrame
@@ -11,25 +11,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dutyfree.functions.visit_json import read_visits
 from dutyfree.operators.keys import having
-from dutyfree.sinks.merging import MergeTable
+from dutyfree.sinks.appending import AppendTable
+from dutyfree.sinks.files import write_once
 from dutyfree.sinks.tables import TableSpec, Warehouse
-from dutyfree.streaming.runner import DEFAULT_TRIGGER, Batch, stream_batch_sink
-from dutyfree.visits.counts import event_counts, summed_event_counts
-
-PROFILES = TableSpec(
-    "visitor_profiles",
-    {
-        "ip_address": "string",
-        "first_seen": "timestamp",
-        "last_seen": "timestamp",
-        "browse_count": "bigint",
-        "cart_count": "bigint",
-        "last_cart": "struct<date_time: timestamp, pid: int>",
-        "layer": "string",
-    },
-    ("layer",),
+from dutyfree.streaming.runner import DEFAULT_TRIGGER, Batch, state_on_disk, stream_batch_sink
+from dutyfree.visits.counts import summed_event_counts
+
+_PROFILE = {
+    "first_seen": "timestamp",
+    "last_seen": "timestamp",
+    "browse_count": "bigint",
+    "cart_count": "bigint",
+    "last_pid": "int",
+}
+PROFILE_VERSIONS = TableSpec(
+    "visitor_profile_versions", {"ip_address": "string", **_PROFILE, "layer": "int"}, ("layer",)
 )
 
+# Every change adds events, so the version with the most is the latest.
+_LATEST = f"max_by(struct({', '.join(_PROFILE)}), browse_count + cart_count) AS latest"
+
 
 def start_visitor_profiles(
     messages: DataFrame,
@@ -37,37 +38,54 @@ def start_visitor_profiles(
     warehouse: Warehouse,
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
-    settle_every: int = 120,
+    state_partitions: int | None = None,
+    merge_every: int = 16,
 ) -> StreamingQuery:
-    """Keep the profiles, begun from the visits in `history`, settling once in `settle_every` batches."""
-    table = MergeTable(warehouse, PROFILES)
-    table.fill_if_new(_profiles(history).withColumn("layer", F.lit("settled")))
+    """Keep the profiles, begun from the visits that `history` has when the checkpoint is new.
 
-    def upsert(visits: DataFrame, batch: Batch) -> None:
-        target = "settled" if (batch.number + 1) % settle_every == 0 else "recent"
-        layers = {"recent", target}
-        combined = _combine(table.rows_in(layers).drop("layer").unionByName(_profiles(visits)))
-        table.rewrite(combined.withColumn("layer", F.lit(target)), layers, batch.name)
+    Each `merge_every` loads of a layer are merged into one load of the next.
+    """
+    if merge_every < 2:
+        raise ValueError("a merge needs at least two loads")
+    spark, table = warehouse.spark, AppendTable(warehouse, PROFILE_VERSIONS)
+    _declare_view(warehouse)
+    begun = _combine(_one_event_profiles(history))
+    earlier = spark.readStream.schema(begun.schema).parquet(write_once(begun, checkpoint, "history"))
+    profiles = _combine(earlier.unionByName(_one_event_profiles(read_visits(messages))))
 
-    return stream_batch_sink(read_visits(messages), upsert, checkpoint, trigger)
+    def upsert(changed: DataFrame, batch: Batch) -> None:
+        rows, merged = changed.withColumn("last_pid", F.col("last_cart.pid")).drop("last_cart"), []
+        while (batch.number + 1) % merge_every ** (len(merged) + 1) == 0:
+            merged.append(str(len(merged)))
+        if merged:
+            versions = rows.unionByName(table.read_where("layer", merged).drop("layer"))
+            rows = versions.groupBy("ip_address").agg(F.expr(_LATEST)).select("ip_address", "latest.*")
+        table.load(rows.withColumn("layer", F.lit(len(merged))), batch.name, replacing=[(layer,) for layer in merged])
+
+    with state_on_disk(spark):
+        return stream_batch_sink(profiles, upsert, checkpoint, trigger, "update", state_partitions)
 
 
 def current_profiles(warehouse: Warehouse) -> DataFrame:
     """Each visitor's first and last event, its counts, and the product of its latest cart event."""
-    profiles = _combine(warehouse.table(PROFILES).read())
-    return profiles.withColumn("last_pid", F.col("last_cart.pid")).drop("last_cart")
-
-
-def _profiles(visits: DataFrame) -> DataFrame:
-    return (
-        having(visits, "ip_address", "date_time")
-        .groupBy("ip_address")
-        .agg(
-            F.min("date_time").alias("first_seen"),
-            F.max("date_time").alias("last_seen"),
-            *event_counts(),
-            F.expr("max(struct(date_time, pid)) FILTER (WHERE pid IS NOT NULL) AS last_cart"),
-        )
+    return warehouse.spark.table(_declare_view(warehouse))
+
+
+def _declare_view(warehouse: Warehouse) -> str:
+    name = f"{warehouse.database}.visitor_profiles"
+    latest = f"SELECT ip_address, {_LATEST} FROM {warehouse.table(PROFILE_VERSIONS).name} GROUP BY ip_address"
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT ip_address, latest.* FROM ({latest})")
+    return name
+
+
+def _one_event_profiles(visits: DataFrame) -> DataFrame:
+    return having(visits, "ip_address", "date_time").selectExpr(
+        "ip_address",
+        "date_time AS first_seen",
+        "date_time AS last_seen",
+        "if(pid IS NULL, 1L, 0L) AS browse_count",
+        "if(pid IS NULL, 0L, 1L) AS cart_count",
+        "if(pid IS NULL, NULL, struct(date_time, pid)) AS last_cart",
     )
 
 

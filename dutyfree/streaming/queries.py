@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dutyfree import storage
-from dutyfree.formats import AVRO
 from dutyfree.functions.clock import HOUR_SECONDS
 from dutyfree.plans.rollups import BROWSE_VISITS
 from dutyfree.session import scoped_settings
+from dutyfree.sinks.appending import SETTLED_HOUR
 from dutyfree.sinks.tables import TableSpec, Warehouse
 from dutyfree.sources.archive import VisitArchive
 from dutyfree.sources.datasets import daily_files, read_table, table_path
@@ -72,17 +72,21 @@ def stream_cart_windows_watermarked(spark: SparkSession, data_dir: str) -> DataF
     messages = topic.subscribe(spark)
     # The next hour's batch clears the passed windows anyway, so no empty batch is run just for that.
     with scoped_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        stream = carts.start_timely_cart_windows(messages, warehouse, checkpoint, "0 seconds")
+    try:
         for _ in release_by_arrival(read_table(spark, data_dir, "visit_messages"), topic, HOUR_SECONDS):
-            carts.start_timely_cart_windows(messages, warehouse, checkpoint, AVAILABLE_NOW).awaitTermination()
-    return with_pids_as_text(warehouse.table(carts.TIMELY_CART_WINDOWS).read().drop("epoch_hour"))
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    return with_pids_as_text(warehouse.table(carts.TIMELY_CART_WINDOWS).read().drop(SETTLED_HOUR))
 
 
 def cart_window_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed cart windows, exported as Avro and loaded from there."""
-    exports, table = storage.scratch_folder(spark), Warehouse.scratch(spark).table(carts.CLOSED_CART_WINDOWS)
+    exports, warehouse = storage.scratch_folder(spark), Warehouse.scratch(spark)
     _run(spark, carts.start_window_export, _messages(spark, data_dir), exports)
-    _run(spark, arrivals.start_load_on_arrival, exports, AVRO, table)
-    return with_pids_as_text(table.read().drop("batch"))
+    _run(spark, carts.start_window_loads, exports, warehouse)
+    return with_pids_as_text(warehouse.table(carts.CLOSED_CART_WINDOWS).read().drop("window_date"))
 
 
 def stream_daily_browse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,13 +117,13 @@ def stream_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of the topic's timely events."""
-    return _topic_table(spark, data_dir, sessions.start_visitor_sessions, sessions.SESSIONS).drop("end_hour")
+    return _topic_table(spark, data_dir, sessions.start_visitor_sessions, sessions.SESSIONS).drop(SETTLED_HOUR)
 
 
 def stream_browse_cart_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timely browse event with the cart event that followed it, if any."""
     matches = _topic_table(spark, data_dir, matching.start_browse_cart_match, matching.MATCHES)
-    return matches.drop("period").withColumnRenamed("date_time", "browse_time")
+    return matches.drop(SETTLED_HOUR).withColumnRenamed("date_time", "browse_time")
 
 
 def stream_visitor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +150,7 @@ def flight_files_load_on_arrival(spark: SparkSession, data_dir: str) -> DataFram
 def delay_report_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airline delay report with all late flights and corrections applied."""
     warehouse = Warehouse.scratch(spark)
-    _run(spark, arrivals.start_delay_report_refresh, daily_files(spark, data_dir), warehouse)
+    _run(spark, arrivals.start_delay_report_refresh, daily_files(spark, data_dir, in_order=True), warehouse)
     return warehouse.table(arrivals.AIRLINE_DELAYS).read()
 
 
@@ -155,7 +159,7 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_archive(warehouse: Warehouse, history: str | None = None) -> VisitArchive:
-    return VisitArchive.within(warehouse, storage.scratch_folder(warehouse.spark), history)
+    return VisitArchive(warehouse, storage.scratch_folder(warehouse.spark), history)
 
 
 def _run(spark: SparkSession, start: Callable[..., StreamingQuery], *arguments: object) -> None:

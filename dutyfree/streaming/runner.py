@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import Future
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,27 +35,44 @@ def stream_batch_sink(
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Hand each micro-batch to `handle`. After a stop, the last batch may be handed over once more."""
+    """Hand each micro-batch to `handle`. After a stop, the last batch may be handed over once more.
+
+    The stream's state has `state_partitions` parts, by default the session's number of shuffle partitions.
+    The checkpoint keeps that number for good. The handler's own shuffles always follow the session.
+    """
     stream_id: Future[str] = Future()
     # Spark turns adaptive execution off for stateful streams, but the callback's plans are batch plans.
-    adaptive = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
+    batch_settings = {key: stream.sparkSession.conf.get(key) for key in (_ADAPTIVE, _PARTITIONS)}
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        with scoped_settings(rows.sparkSession, adaptive):
+        with scoped_settings(rows.sparkSession, batch_settings):
             handle(rows, Batch(stream_id.result(), number))
 
-    query = _start(stream.sparkSession, stream.writeStream.foreachBatch(on_batch), checkpoint, trigger, mode)
+    writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode)
+    query = _start(stream.sparkSession, writer, checkpoint, trigger, state_partitions)
     stream_id.set_result(query.id)
     return query
 
 
 def stream_console_sink(
-    stream: DataFrame, checkpoint: str, trigger: str = "0 seconds", mode: str = "complete"
+    stream: DataFrame,
+    checkpoint: str,
+    trigger: str = "0 seconds",
+    mode: str = "complete",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Print the stream's result on every trigger, to watch it by eye."""
-    console = stream.writeStream.format("console").option("truncate", False)
-    return _start(stream.sparkSession, console, checkpoint, trigger, mode)
+    console = stream.writeStream.format("console").option("truncate", False).outputMode(mode)
+    return _start(stream.sparkSession, console, checkpoint, trigger, state_partitions)
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
+    """A stream started within the block keeps its state in RocksDB, and checkpoints only what changes."""
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    settings = {"providerClass": provider, "rocksdb.changelogCheckpointing.enabled": "true"}
+    return scoped_settings(spark, {f"spark.sql.streaming.stateStore.{key}": value for key, value in settings.items()})
 
 
 def preview(rows: DataFrame, n: int = 10) -> None:
@@ -62,9 +80,9 @@ def preview(rows: DataFrame, n: int = 10) -> None:
     rows.show(n, truncate=False)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str, mode: str) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str, state_partitions: int | None
+) -> StreamingQuery:
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
-    # Every state partition writes files in every batch. Unless a number was chosen, take one per core.
-    partitions = spark.conf.get(_PARTITIONS, None) or str(max(spark.sparkContext.defaultParallelism, 8))
-    with scoped_settings(spark, {_PARTITIONS: partitions}):
-        return writer.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**timing).start()
+    with scoped_settings(spark, {_PARTITIONS: str(state_partitions)} if state_partitions else {}):
+        return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()

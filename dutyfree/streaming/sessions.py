@@ -1,18 +1,19 @@
 """Visitor sessions built live, from events that may arrive out of order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dutyfree.functions.clock import HOUR_SECONDS, period_number
 from dutyfree.operators.reuse import cached
 from dutyfree.operators.sessions import slot_spans, with_session_start
-from dutyfree.sinks.merging import MergeTable
+from dutyfree.sinks.appending import FOREVER, SETTLED_HOUR, SettlingTable
 from dutyfree.sinks.tables import TableSpec, Warehouse
 from dutyfree.streaming.runner import DEFAULT_TRIGGER, Batch, stream_batch_sink
 from dutyfree.visits.counts import event_counts, summed_event_counts
 from dutyfree.visits.journeys import SESSION_GAP_SECONDS
-from dutyfree.visits.topic_health import timely_events
+from dutyfree.visits.topic_health import time_bounds, timely_events
 
 SESSIONS = TableSpec(
     "visitor_sessions",
@@ -22,9 +23,9 @@ SESSIONS = TableSpec(
         "session_end": "timestamp",
         "browse_count": "bigint",
         "cart_count": "bigint",
-        "end_hour": "bigint",
+        SETTLED_HOUR: "bigint",
     },
-    ("end_hour",),
+    (SETTLED_HOUR,),
 )
 
 
@@ -33,34 +34,24 @@ def start_visitor_sessions(
 ) -> StreamingQuery:
     """Keep a table of all sessions, the open ones included. An event between two may merge them.
 
-    Sessions are partitioned by the hour of their end, so a batch reads only those it can still reach.
+    A batch recomputes only its own visitors' open sessions, and a finished session is written once.
     """
-    table = MergeTable(warehouse, SESSIONS)
+    table = SettlingTable(warehouse, SESSIONS, ["ip_address"], F.unix_seconds("session_end") + SESSION_GAP_SECONDS)
 
     def extend(events: DataFrame, batch: Batch) -> None:
-        spans = slot_spans(events, "ip_address", "date_time", SESSION_GAP_SECONDS, *event_counts())
-        with cached(spans):
-            hours = _reachable_hours(table, spans)
-            table.rewrite(_merge_sessions(table.rows_in(hours), spans), hours, batch.name)
-
-    return stream_batch_sink(timely_events(messages), extend, checkpoint, trigger)
-
+        with cached(events):
+            first, _, horizon = time_bounds(events)
+            if first is not None:
+                spans = slot_spans(events, "ip_address", "date_time", SESSION_GAP_SECONDS, *event_counts())
+                table.update(events, partial(_merge_sessions, spans), (first, FOREVER), horizon, batch.name)
 
-def _reachable_hours(table: MergeTable, spans: DataFrame) -> set[str]:
-    """The hours in which the spans end, and those of all sessions that end at most a gap before one."""
-    reach = period_number(F.expr(f"span_start - INTERVAL {SESSION_GAP_SECONDS} SECONDS"), HOUR_SECONDS)
-    first_hour, end_hours = spans.agg(F.min(reach), F.collect_set(period_number("span_end", HOUR_SECONDS))).first()
-    if not end_hours:
-        return set()
-    return {str(hour) for hour in end_hours} | {hour for hour in table.partition_values() if int(hour) >= first_hour}
+    return stream_batch_sink(timely_events(messages, "pid"), extend, checkpoint, trigger)
 
 
-def _merge_sessions(sessions: DataFrame, spans: DataFrame) -> DataFrame:
+def _merge_sessions(spans: DataFrame, sessions: DataFrame) -> DataFrame:
     as_spans = sessions.withColumnsRenamed({"session_start": "span_start", "session_end": "span_end"})
-    activity = spans.drop("slot").unionByName(as_spans.drop("end_hour"))
     return (
-        with_session_start(activity, "ip_address", SESSION_GAP_SECONDS)
+        with_session_start(spans.drop("slot").unionByName(as_spans), "ip_address", SESSION_GAP_SECONDS)
         .groupBy("ip_address", "session_start")
         .agg(F.max("span_end").alias("session_end"), *summed_event_counts())
-        .withColumn("end_hour", period_number("session_end", HOUR_SECONDS))
     )

@@ -12,15 +12,24 @@ from dutyfree.operators.sequences import with_next
 
 # How late an event may reach the topic before the jobs with bounded state give up on it.
 LATENESS_SECONDS = 120
+# How far a batch's arrival times usually reach back before the end of the batch before.
+_OVERLAP_SECONDS = 60
 
 
-def timely_events(messages: DataFrame) -> DataFrame:
-    """The visits, with their message_id, that have an address and reached the topic within the bound.
+def timely_events(messages: DataFrame, *columns: str) -> DataFrame:
+    """The visits that have an address and reached the topic within the bound, with both times and `columns`.
 
     This goes by each message's own arrival time, so batch boundaries play no part in it.
     """
     events = having(read_visits(messages, "message_id", "received_at"), "ip_address")
-    return events.where(f"received_at <= date_time + INTERVAL {LATENESS_SECONDS} SECONDS").drop("received_at")
+    timely = events.where(f"received_at <= date_time + INTERVAL {LATENESS_SECONDS} SECONDS")
+    return timely.select("ip_address", "date_time", "received_at", *columns)
+
+
+def time_bounds(events: DataFrame) -> tuple[int | None, ...]:
+    """The first and last time of some timely_events, and the earliest to expect after them, in epoch seconds."""
+    horizon = F.max(F.unix_seconds("received_at")) - LATENESS_SECONDS - _OVERLAP_SECONDS
+    return tuple(events.agg(F.min(F.unix_seconds("date_time")), F.max(F.unix_seconds("date_time")), horizon).first())
 
 
 def topic_offset_gaps(messages: DataFrame) -> DataFrame:

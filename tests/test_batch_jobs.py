@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from dutyfree.flights.delays import delay_by_distance_category
-from dutyfree.plans import corrections, daily_delays, flight_loads, rollups
+from dutyfree.plans import corrections, daily_delays, flight_loads, history, rollups
 from dutyfree.plans import queries as plan_queries
 from dutyfree.schemas import FLIGHT, FLIGHT_LINE, VISIT
 from dutyfree.session import scoped_settings
@@ -17,7 +17,7 @@ from dutyfree.sources import queries as source_queries
 from dutyfree.sources.archive import VisitArchive
 from dutyfree.sources.datasets import read_table, visit_archive
 from dutyfree.sql_files import load_sql
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import Stop, stop_after
 from tests.records import DAY, NOON, at, day, flight, flight_line, frame, visit, write_daily_file, write_parquet
 
@@ -38,20 +38,57 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
     assert_same_rows(numbered, [(n, day(offset), f"{offset} {n}") for offset in (0, 1) for n in range(1, 3001)])
 
 
-def test_lines_come_back_through_daily_files_under_an_inferred_or_the_declared_schema(spark, tmp_path):
-    texts = [flight_line(gate="G1", ID=2), flight_line(distance=0.5), flight_line(airtime=None), "", "junk", "junk"]
+def test_inferred_columns_are_typed_and_keys_that_clash_are_renamed(spark, tmp_path):
+    texts = [flight_line(gate="G1", ID=2), flight_line(distance=0.5, flight_date="soon"), "", "junk"]
     lines = [(number, day(number % 2), text) for number, text in enumerate(texts)]
     write_parquet(tmp_path / "flight_lines.parquet", lines, FLIGHT_LINE)
-
-    inferred = [json.loads(record) for (record,) in rows_of(source_queries.json_daily_scan(spark, tmp_path))]
-    objects = [{key: value for key, value in json.loads(text).items() if value is not None} for text in texts[:3]]
-    assert len(inferred) == 5 and all(record in inferred for record in [*objects, {"_corrupt_record": "junk"}])
-
-    declared = [(flight(), None), (flight(distance=None), texts[1]), (flight(airtime=None), None)]
-    declared += [(dict.fromkeys(FLIGHT), "junk")] * 2
-    found = source_queries.json_schema_scan(spark, tmp_path)
-    assert_same_rows(found, [(*record.values(), corrupt) for record, corrupt in declared])
-    assert_same_rows(plan_queries.load_unpartitioned(spark, tmp_path), [tuple(flight().values())])
+    found = source_queries.json_daily_scan(spark, tmp_path)
+    assert dict(found.dtypes) == FLIGHT | {"distance": "double", "gate": "string", "ID_2": "bigint"}
+    expected = [(DAY, 1, 2, 700.0, "G1"), (None, 1, None, 0.5, None), (None,) * 5]
+    assert_same_rows(found.select("flight_date", "id", "ID_2", "distance", "gate"), expected)
+
+
+# Made-up lines that a lenient JSON reader would let through.
+SUBTLY_BAD_LINES = {
+    flight_line(airtime=None): ("missing_field", "airtime"),
+    flight_line(flight_date="2019"): ("wrong_type", "flight_date"),
+    flight_line(airline_code=12): ("wrong_type", "airline_code"),
+    flight_line()[:-1] + ', "distance": "700"}': ("wrong_type", "distance"),
+    f"[{flight_line()}, {flight_line()}]": ("malformed", None),
+    flight_line() + " junk": ("malformed", None),
+    flight_line().replace('"', "'"): ("malformed", None),
+}
+
+
+@pytest.mark.parametrize(("good_lines", "is_loaded"), [(133, True), (132, False)])
+def test_nothing_is_coerced_and_the_load_keeps_what_it_leaves_out(spark, tmp_path, good_lines, is_loaded):
+    good = '{"id": "first", ' + flight_line(gate="G1")[1:]
+    lines = [(n, day(n % 2), text) for n, text in enumerate([*SUBTLY_BAD_LINES, *[good] * good_lines])]
+    write_parquet(tmp_path / "flight_lines.parquet", lines, FLIGHT_LINE)
+    faults = [(*fault, text) for text, fault in SUBTLY_BAD_LINES.items()]
+    expected = {source_queries.json_schema_scan: good_lines, plan_queries.load_unpartitioned: good_lines * is_loaded}
+    for query, flights in expected.items():
+        found = query(spark, tmp_path)
+        assert_same_rows(found.where("reason IS NOT NULL").select("reason", "field_name", "line_text"), faults)
+        assert_same_rows(found.where("reason IS NULL").select(*FLIGHT), [tuple(flight().values())] * flights)
+
+
+def test_a_large_distance_report_ascends_across_its_files_also_when_written_again(spark, tmp_path):
+    reports = spark.range(4_000).selectExpr(
+        f"DATE '{DAY}' AS file_date",
+        "'dist_cat' AS report",
+        "date_from_unix_date(int(id)) AS flight_date",
+        "nullif(int(id % 11), 0) AS distance_category",
+        *(f"string(NULL) AS {key}" for key in ("airline_code", "source_airport", "destination_airport")),
+    )
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    for _ in range(2):
+        with scoped_settings(spark, {f"spark.sql.adaptive.{size}": "2k" for size in sizes}):
+            daily_delays.write_report_files(reports, str(tmp_path), [DAY])
+        parts = sorted((tmp_path / f"{DAY}_delay_by_dist_cat").glob("*.json"))
+        lines = [line for part in parts for line in part.read_text().splitlines()]
+        bands = [json.loads(line).get("distance_category", 0) for line in lines]
+        assert len(parts) > 3 and bands == sorted(n % 11 for n in range(4_000))
 
 
 def test_the_distance_report_ascends_with_the_null_band_first(spark, odd_dir):
@@ -143,8 +180,27 @@ def test_corrections_give_the_same_table_after_a_stop_and_a_repeat(spark, wareho
     assert_matches_sql(merged, load_sql("flight_corrections_upsert"), odd_dir)
 
 
+def test_the_history_is_extended_run_by_run_despite_stops_and_repeats(spark, warehouse):
+    def apply(*offsets):
+        lines = [(n, day(offset), text) for offset in offsets for n, text in enumerate(files[offset])]
+        history.extend_flight_history(warehouse, frame(spark, lines, FLIGHT_LINE))
+
+    moved = flight_line(flight_date=day(5))
+    files = [[moved, flight_line(), flight_line(id=2)], [flight_line(gate="G1")], [moved, "junk"], [flight_line()]]
+    apply(0, 1)
+    with stop_after(MergeTable, "replace_partitions"), pytest.raises(Stop):
+        apply(2, 3)
+    apply(0, 1, 2, 3)
+    versions = warehouse.table(history.FLIGHT_VERSIONS).read()
+    assert_same_rows(
+        versions.select("id", "version_no", "flight_date", "valid_from", "valid_to"),
+        [(1, 1, DAY, DAY, day(2)), (1, 2, day(5), day(2), day(3)), (1, 3, DAY, day(3), None), (2, 1, DAY, DAY, None)],
+    )
+    assert_same_rows(history.flights_as_of(warehouse, day(2)).select("id", "flight_date"), [(1, day(5)), (2, DAY)])
+
+
 def test_the_rollup_sees_new_archive_files_and_never_doubles_a_day(spark, warehouse, tmp_path):
-    archive, snapshots = VisitArchive.within(warehouse, str(tmp_path / "archive")), tmp_path / "snapshots"
+    archive, snapshots = VisitArchive(warehouse, str(tmp_path / "archive")), tmp_path / "snapshots"
     assert archive.read().count() == 0
     write_parquet(tmp_path / "archive" / "a.parquet", [visit(), visit(pid=1), dict.fromkeys(VISIT)], VISIT)
     assert rollups.visit_rollup_job(archive, str(snapshots), warehouse) == 2

@@ -79,6 +79,7 @@ def test_a_command_calls_its_job_with_fitting_arguments(run, odd_dir, tmp_path,
 
     flags = {flag[2:]: settings for group in commands.COMMANDS[name][1] for flag, settings in OPTIONS[group].items()}
     special = {"source": odd_dir, "check-column": "id", "last-value": 10**9, "first-day": DAY, "last-day": DAY}
+    special["day"] = DAY
     options = {flag: special.get(flag, tmp_path / flag) for flag, settings in flags.items() if settings.get("required")}
     if name == "dedup-flights":
         options["table"] = f"parquet.`{odd_dir}/flights.parquet`"

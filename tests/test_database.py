@@ -104,6 +104,27 @@ def test_a_stopped_increment_loses_and_repeats_nothing(spark, source, tmp_path,
     assert_same_rows(increments.read(FLIGHT), tuples(RECORDS))
 
 
+def test_increments_are_appended_to_the_imported_table_once_and_only_if_sound(spark, source, warehouse, tmp_path):
+    table = database_import_job(source.database, "flights", str(tmp_path), warehouse)
+    increments, added = Increments(spark, str(tmp_path), "flights"), [flight(id=20), flight(id=21), flight(id=22)]
+
+    def extract(record):
+        source.insert([record])
+        increments.import_new_rows(source.database, "id", 11)
+
+    extract(added[0])
+    extract(added[1])
+    with stop_after(storage, "move"), pytest.raises(Stop):
+        increments.load_into(warehouse)
+    for _ in range(2):
+        assert increments.load_into(warehouse) == {"20": 16, "21": 16}
+    extract(added[2])
+    (tmp_path / "flights" / "increment-00000002" / "damaged.avro").write_text("made-up junk")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        increments.load_into(warehouse)
+    assert_same_rows(table.read(), tuples(RECORDS + added[:2]))
+
+
 def test_without_new_rows_the_mark_stays(spark, source, tmp_path):
     increments = Increments(spark, str(tmp_path), "flights")
     assert increments.import_new_rows(source.database, "flight_date", day(2)) == str(day(2))

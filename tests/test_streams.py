@@ -5,16 +5,20 @@ import logging
 from collections import Counter
 from datetime import timedelta
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from dutyfree.formats import AVRO
 from dutyfree.functions.visit_json import read_visits
-from dutyfree.plans.rollups import BROWSE_VISITS
+from dutyfree.plans.rollups import BROWSE_VISITS, visit_rollup_job
 from dutyfree.schemas import MESSAGE, VISIT
+from dutyfree.sinks.appending import FOREVER, SETTLED_HOUR
 from dutyfree.sinks.files import avro_export
-from dutyfree.sinks.tables import TableSpec
+from dutyfree.sinks.merging import MergeTable
+from dutyfree.sinks.tables import Table, TableSpec
 from dutyfree.sources.archive import VisitArchive
 from dutyfree.sources.datasets import read_table, table_path
 from dutyfree.sources.files import avro_scan
@@ -36,7 +40,7 @@ from dutyfree.streaming import (
 )
 from dutyfree.visits.counts import cart_counts, with_pids_as_text
 from tests.compare import assert_matches_sql, assert_same_rows, fetch, rows_of
-from tests.faults import stop_before, stopping_before_commit
+from tests.faults import stop_after, stop_before, stopping_before_commit
 from tests.odd_tables import odd_tables
 from tests.records import NOON, at, day, flight_line, frame, message, visit, write_daily_file, write_parquet
 
@@ -80,13 +84,22 @@ def feed(spark, tmp_path):
 
 @pytest.fixture
 def archive(warehouse, tmp_path):
-    return VisitArchive.within(warehouse, str(tmp_path / "archive"))
+    return VisitArchive(warehouse, str(tmp_path / "archive"))
 
 
 def cart(seconds, pid):
     return visit(date_time=at(seconds), pid=pid)
 
 
+def files_of(rows):
+    return {path for (path,) in rows.select("_metadata.file_path").collect()}
+
+
+def files_listed(spark):
+    """How many files Spark has found in all its listings so far."""
+    return spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED().getCount()
+
+
 @pytest.mark.parametrize(
     ("statement", "start", "spec", "hidden"),
     [
@@ -99,7 +112,7 @@ def cart(seconds, pid):
             top_products.TOP_PRODUCTS,
             ["window_date"],
         ),
-        ("stream_visitor_sessions", sessions.start_visitor_sessions, sessions.SESSIONS, ["end_hour"]),
+        ("stream_visitor_sessions", sessions.start_visitor_sessions, sessions.SESSIONS, [SETTLED_HOUR]),
     ],
     ids=["cart counts", "dedup", "browse counts", "top products", "sessions"],
 )
@@ -122,6 +135,65 @@ def test_a_new_checkpoint_does_not_take_earlier_batches_for_its_own(spark, archi
     assert_same_rows(archive.read().select("state"), [("first",), ("second",)])
 
 
+def test_an_append_lists_no_earlier_batch_and_a_date_filter_no_other_day(spark, archive):
+    archive.append_once(frame(spark, [visit(date_time=at(-86400 * n)) for n in range(1, 31)], VISIT), "month")
+    assert archive.read().count() == 30
+    before = files_listed(spark)
+    archive.append_once(frame(spark, [visit()], VISIT), "today")
+    assert files_listed(spark) == before + 1
+    assert archive.by_day.read().where(f"event_date = '{NOON.date()}'").count() == 1
+    assert files_listed(spark) == before + 2
+    assert spark.table(archive.name).count() == 31
+
+
+@pytest.mark.parametrize("stop", [stop_before, stop_after])
+def test_a_recount_between_a_stop_and_the_restart_counts_no_batch_twice(feed, archive, warehouse, tmp_path, stop):
+    feed.send_visits(visit(), visit())
+    with stop(MergeTable, "add_counts"), pytest.raises(StreamingQueryException, match="Stop"):
+        feed.run(browse_counts.start_topic_to_rollup, archive, warehouse)
+    visit_rollup_job(archive, str(tmp_path / "snapshots"), warehouse)
+    feed.send_visits(visit())
+    for _ in range(2):
+        feed.run(browse_counts.start_topic_to_rollup, archive, warehouse)
+    assert_same_rows(warehouse.table(BROWSE_VISITS).read().select("visit_count"), [(3,)])
+
+
+def test_dedup_never_reads_its_table_however_late_a_copy_is(feed, warehouse):
+    with stop_before(Table, "read"):
+        for seconds in (0, 60):
+            feed.send_visits(cart(-90000, 1), cart(seconds, 1))
+            feed.run(archiving.start_visit_dedup, warehouse)
+    assert warehouse.table(archiving.DISTINCT_VISITS).row_count() == 3
+
+
+@pytest.mark.parametrize(
+    ("start", "spec"),
+    [
+        (sessions.start_visitor_sessions, sessions.SESSIONS),
+        (matching.start_browse_cart_match, matching.MATCHES),
+        (carts.start_timely_cart_windows, carts.TIMELY_CART_WINDOWS),
+    ],
+    ids=["sessions", "matches", "windows"],
+)
+def test_finished_rows_keep_their_files(feed, warehouse, start, spec):
+    def settled_files_after(*seconds):
+        events = [visit(date_time=at(n), pid=pid, ip_address=str(n % 7)) for n in seconds for pid in (None, 1)]
+        feed.send_visits(*events)
+        feed.run(start, warehouse)
+        return files_of(warehouse.table(spec).read().where(f"{SETTLED_HOUR} < {FOREVER}"))
+
+    settled_files_after(0, 400)
+    assert set() < settled_files_after(2100) < settled_files_after(2800)
+
+
+def test_an_event_from_a_lagging_backlog_reopens_a_settled_session(feed, warehouse):
+    for seconds in ([0, 9000], [1800]):
+        feed.send_visits(*(cart(n, 1) for n in seconds))
+        feed.run(sessions.start_visitor_sessions, warehouse)
+    found = warehouse.table(sessions.SESSIONS).read().select("session_start", "session_end")
+    assert_same_rows(found, [(at(0), at(1800)), (at(9000), at(9000))])
+
+
 def test_each_message_lands_in_the_archive_or_among_the_dead_letters(feed, archive, warehouse, odd_dir):
     feed.replay_odd_messages(archiving.start_dead_letters, archive, warehouse)
     bad = load_sql("stream_dead_letters")
@@ -132,7 +204,7 @@ def test_each_message_lands_in_the_archive_or_among_the_dead_letters(feed, archi
 
 
 def test_the_rollup_of_the_topic_equals_a_recount(feed, warehouse, odd_dir, tmp_path):
-    archive = VisitArchive.within(warehouse, str(tmp_path / "archive"), table_path(odd_dir, "visit_archive"))
+    archive = VisitArchive(warehouse, str(tmp_path / "archive"), table_path(odd_dir, "visit_archive"))
     feed.replay_odd_messages(browse_counts.start_topic_to_rollup, archive, warehouse)
     assert_matches_sql(warehouse.table(BROWSE_VISITS).read(), load_sql("topic_to_rollup_job"), odd_dir)
     assert warehouse.spark.table(archive.name).count() == len(odd_tables()["visit_archive"]) + feed.sent
@@ -146,16 +218,28 @@ def test_cart_windows_count_late_events_of_later_batches(feed, warehouse, odd_di
 
 def test_matches_are_found_whichever_event_comes_first(feed, warehouse, odd_dir):
     feed.replay_odd_messages(matching.start_browse_cart_match, warehouse)
-    matches = warehouse.table(matching.MATCHES).read().drop("period").withColumnRenamed("date_time", "browse_time")
+    matches = warehouse.table(matching.MATCHES).read().drop(SETTLED_HOUR).withColumnRenamed("date_time", "browse_time")
     assert_matches_sql(matches, load_sql("stream_browse_cart_match"), odd_dir)
 
 
-@pytest.mark.parametrize(("settle_every", "layers"), [(120, {"recent", "settled"}), (2, {"settled"})])
-def test_profiles_are_the_same_before_and_after_settling(spark, feed, warehouse, odd_dir, settle_every, layers):
-    start = partial(profiles.start_visitor_profiles, settle_every=settle_every)
+@pytest.mark.parametrize(("merge_every", "layers"), [(16, {0}), (2, {1})])
+def test_profiles_are_the_same_before_and_after_merging(spark, feed, warehouse, odd_dir, merge_every, layers):
+    start = partial(profiles.start_visitor_profiles, merge_every=merge_every)
     feed.replay_odd_messages(start, read_table(spark, odd_dir, "visit_archive"), warehouse)
-    assert_matches_sql(profiles.current_profiles(warehouse), load_sql("stream_visitor_profiles"), odd_dir)
-    assert {row.layer for row in warehouse.table(profiles.PROFILES).read().collect()} == layers
+    current = spark.sql(f"SELECT * FROM {warehouse.database}.visitor_profiles")
+    assert_matches_sql(current, load_sql("stream_visitor_profiles"), odd_dir)
+    assert {row.layer for row in warehouse.table(profiles.PROFILE_VERSIONS).read().collect()} == layers
+
+
+def test_a_batch_writes_whole_profiles_of_just_its_own_visitors(spark, feed, warehouse):
+    history, versions = frame(spark, [cart(-50, 4), visit(ip_address="other")], VISIT), []
+    for seconds in (0, 60):
+        feed.send_visits(visit(date_time=at(seconds)))
+        feed.run(profiles.start_visitor_profiles, history, warehouse)
+        stored = warehouse.table(profiles.PROFILE_VERSIONS).read()
+        versions.append(set(rows_of(stored.select("*", "_metadata.file_path"))))
+    assert versions[0] < versions[1]
+    assert [row[:6] for row in versions[1] - versions[0]] == [("192.0.2.1", at(-50), at(60), 2, 1, 4)]
 
 
 def test_the_list_of_heavy_visitors_keeps_its_bounds_among_many_light_ones(spark, tmp_path):
@@ -183,7 +267,7 @@ def test_an_event_between_two_sessions_merges_them(feed, warehouse):
     feed.run(sessions.start_visitor_sessions, warehouse)
     feed.send_visits(cart(1799, 2), cart(5400, 3))
     feed.run(sessions.start_visitor_sessions, warehouse)
-    found = warehouse.table(sessions.SESSIONS).read().drop("ip_address", "end_hour")
+    found = warehouse.table(sessions.SESSIONS).read().drop("ip_address", SETTLED_HOUR)
     assert_same_rows(found, [(at(-9000), at(-9000), 1, 0), (at(-1), at(3599), 1, 2), (at(5400), at(5400), 0, 1)])
 
 
@@ -231,7 +315,9 @@ def test_the_hourly_replay_counts_what_the_lateness_bound_allows(spark, odd_dir)
             counted.update(event for event in batch if not earlier or event[0] + timedelta(seconds=150) > max(earlier))
         return counted
 
-    windows = rows_of(queries.stream_cart_windows_watermarked(spark, odd_dir))
+    with patch.object(DataStreamWriter, "start", autospec=True, side_effect=DataStreamWriter.start) as started:
+        windows = rows_of(queries.stream_cart_windows_watermarked(spark, odd_dir))
+    assert started.call_count == 1
     found = Counter((start, *group, int(pid)) for start, _, *group, pids, _ in windows for pid in pids.split(","))
     assert after_the_mark(0) <= found <= after_the_mark(1) < Counter(event[2:] for event in events)
     assert found.total() == sum(window[-1] for window in windows)
@@ -255,18 +341,19 @@ def test_each_closed_window_is_exported_once(spark, feed, tmp_path):
 
 
 def test_arriving_files_are_loaded_once_without_their_unknown_columns(spark, warehouse, tmp_path, caplog):
-    table = warehouse.table(TableSpec("arrived", {"state": "string", "batch": "string"}, ("batch",)))
+    table = warehouse.table(TableSpec("arrived", {"state": "string"}))
 
     def load():
         folder, checkpoint = str(tmp_path / "files"), str(tmp_path / "checkpoint")
-        arrivals.start_load_on_arrival(folder, AVRO, table, checkpoint, runner.AVAILABLE_NOW).awaitTermination()
+        query = arrivals.start_load_on_arrival(folder, AVRO, warehouse, table.spec, checkpoint, runner.AVAILABLE_NOW)
+        query.awaitTermination()
 
     avro_export(frame(spark, [visit(state="first")], VISIT), str(tmp_path / "files" / "a"))
     with stopping_before_commit():
         load()
     load()
     avro_export(frame(spark, [visit(state="second")], VISIT), str(tmp_path / "files" / "b"))
-    with caplog.at_level(logging.INFO, "dutyfree"):
+    with caplog.at_level(logging.INFO, "dutyfree"), stop_before(Table, "read"), stop_before(Table, "partitions"):
         load()
     assert_same_rows(table.read().select("state"), [("first",), ("second",)])
     assert "arrived now holds 2 rows" in caplog.text
@@ -324,14 +411,36 @@ def test_one_run_works_off_a_backlog_in_several_batches(spark, warehouse, odd_di
     assert_matches_sql(counts, load_sql("stream_daily_browse_upsert"), odd_dir)
 
 
-def test_a_timed_trigger_keeps_the_stream_running(feed, archive):
-    query = archiving.start_raw_archive(feed.messages, archive, feed.checkpoint)
+@pytest.mark.parametrize(
+    ("start", "target", "seconds"),
+    [
+        (archiving.start_raw_archive, "archive", 60),
+        (carts.start_cart_windows, "warehouse", 30),
+        (carts.start_timely_cart_windows, "warehouse", 30),
+    ],
+)
+def test_the_default_trigger_keeps_the_stream_running_at_its_interval(request, feed, start, target, seconds):
+    query = start(feed.messages, request.getfixturevalue(target), feed.checkpoint)
     try:
         assert not query.awaitTermination(1)
+        assert query._jsq.streamingQuery().trigger().intervalMs() == seconds * 1000
     finally:
         query.stop()
 
 
+@pytest.mark.parametrize(("option", "parts"), [(None, 8), (3, 3)])
+def test_the_number_of_state_partitions_is_an_option_that_leaves_the_handler_alone(feed, option, parts):
+    def note(rows, _):
+        seen.append((rows.count(), rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    seen = []
+    feed.send_visits(cart(0, 1))
+    totals = cart_counts(read_visits(feed.messages))
+    query = runner.stream_batch_sink(totals, note, feed.checkpoint, runner.AVAILABLE_NOW, "complete", option)
+    query.awaitTermination()
+    assert seen == [(1, "8")] and query.lastProgress.stateOperators[0].numShufflePartitions == parts
+
+
 def test_the_console_sink_emits_all_totals(feed):
     feed.send_visits(cart(0, 1), cart(1, 2), visit(pid=3, state="South"), visit())
     query = runner.stream_console_sink(cart_counts(read_visits(feed.messages)), feed.checkpoint, runner.AVAILABLE_NOW)

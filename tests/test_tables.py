@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dutyfree import storage
+from dutyfree.sinks.appending import AppendTable
 from dutyfree.sinks.files import avro_export, json_report_sink, parquet_snapshot_sink, write_once
 from dutyfree.sinks.loads import LoadError, load_ignore_unknown, validate_load
 from dutyfree.sinks.merging import MergeTable
@@ -57,6 +58,36 @@ def test_a_load_that_fails_halfway_adds_nothing(warehouse, counts):
     assert table.row_count() == 0
 
 
+def test_a_replace_that_fails_halfway_leaves_the_old_rows(spark, warehouse, counts):
+    spec = TableSpec("plain", COUNTS.schema)
+    table = warehouse.table(spec)
+    for catalog, rows in enumerate([FIRST[:1], FIRST[1:], FIRST]):
+        table.replace_all(counts(rows))
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            table.replace_all(counts(FIRST).repartition(3).withColumn("n", F.expr("6 div (n - 3)")))
+        assert_same_rows(spark.table(table.name), rows)
+        assert_same_rows(Warehouse(spark, f"after_replace_{catalog}", warehouse.folder).table(spec).read(), rows)
+
+
+@pytest.mark.parametrize(
+    ("stop", "owner", "step"),
+    [(stop_before, storage, "write_json"), (stop_after, AppendTable, "_empty"), (stop_after, storage, "move")],
+)
+def test_a_stopped_load_counts_once_when_replayed(warehouse, counts, stop, owner, step):
+    def second_load():
+        table = AppendTable(warehouse, COUNTS)
+        doubled = table.read_where("day", [None]).withColumn("n", F.col("n") * 2)
+        table.load(doubled.union(counts([(day(0), "b", 9)])), "two", replacing=[(None,)])
+        return table
+
+    AppendTable(warehouse, COUNTS).load(counts(FIRST), "one")
+    with stop(owner, step), pytest.raises(Stop):
+        second_load()
+    table = second_load()
+    table.load(counts(FIRST), "one")
+    assert_same_rows(table.read(), [*FIRST[:2], (None, "a", 6), (day(0), "b", 9)])
+
+
 def test_an_append_does_not_adopt_the_task_output_of_a_killed_job(warehouse, counts):
     table = warehouse.table(TableSpec("plain", COUNTS.schema))
     leftover = Path(table.folder.removeprefix("file:")) / "_temporary" / "0" / "task_1_0001_m_000000"

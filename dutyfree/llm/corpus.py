@@ -24,6 +24,7 @@ _PARTITION_ROWS = 1 << 33
 _ANSWERS = "block long, keys array<long>, values array<double>"
 
 KeyCounter = Callable[[list[bytes], pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+BlockFunction = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 def text_digest() -> Column:
@@ -63,9 +64,8 @@ class Corpus:
 
         def tally_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, parts in groupby(_within_blocks(batches), lambda part: part["block"][0].as_py()):
-                sums = [
-                    sum_by_key(*count_keys(texts, part[rows])) for part in parts for rows, texts in text_slices(part["text"])
-                ]
+                slices = ((texts, part[rows]) for part in parts for rows, texts in text_slices(part["text"]))
+                sums = [sum_by_key(*count_keys(texts, rows)) for texts, rows in slices]
                 keys, counts = sum_by_key(*map(np.concatenate, zip(*sums)))
                 packed = _pack("bucket", keys % buckets, keys=keys, counts=counts)
                 yield packed.append_column("block", pa.array(np.full(len(packed), block)))
@@ -79,10 +79,10 @@ class Corpus:
             keys = _flat(asked, "keys")
             return _answers(_askers(asked), keys, Lookup(known["key"].to_numpy(), known["value"].to_numpy())(keys))
 
-        bucketed = table.withColumn("bucket", F.pmod("key", F.lit(self.buckets)))
-        return tallies.drop("counts").groupBy("bucket").cogroup(bucketed.groupBy("bucket")).applyInArrow(answer, _ANSWERS)
+        bucketed = table.withColumn("bucket", F.pmod("key", F.lit(self.buckets))).groupBy("bucket")
+        return tallies.drop("counts").groupBy("bucket").cogroup(bucketed).applyInArrow(answer, _ANSWERS)
 
-    def map_blocks(self, answers: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def map_blocks(self, answers: DataFrame, function: BlockFunction, schema: str) -> DataFrame:
         """Apply `function(texts, answers)` to each block."""
         return self.texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(function, schema)
 

@@ -79,7 +79,7 @@ def _scan(ngram_set: Broadcast, texts: list[bytes]) -> pa.StructArray:
 
 def _combine(findings: Column) -> Column:
     """The union of an array of findings."""
-    lists = [F.sort_array(F.array_distinct(F.flatten(findings[name]))).alias(name) for name in ("hit_words", "item_ids")]
+    lists = [F.sort_array(F.array_distinct(F.flatten(findings[key]))).alias(key) for key in ("hit_words", "item_ids")]
     return F.struct(findings[0]["n_words"].alias("n_words"), *lists)
 
 

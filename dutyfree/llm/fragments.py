@@ -107,4 +107,5 @@ def recurring_fragments(
     (size,) = routed.agg(F.sum("n_bytes")).first()
     salt = F.pmod(F.xxhash64("text_no", "offset"), "salts")
     shard = F.pmod(F.xxhash64("anchor", salt), F.lit(math.ceil((size or 1) / layout.shard_bytes)))
-    return routed.select(shard.alias("shard"), (F.col("salts") > 1).alias("salted"), "content", "text_no", "offset", measure)
+    salted = F.col("salts") > 1
+    return routed.select(shard.alias("shard"), salted.alias("salted"), "content", "text_no", "offset", measure)

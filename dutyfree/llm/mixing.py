@@ -123,7 +123,8 @@ def _solve_cutoffs(plan: MixPlan, sized: DataFrame) -> np.ndarray:
         bins = bins.groupBy("source_no", "missing", "longer").agg(F.sum("size").alias("words"))
         before = F.sum("words").over(Window.partitionBy("source_no").orderBy("longer")) - F.col("words")
         reached = bins.withColumn("before", before).where("before <= missing")
-        longer, served, last = _per_source(reached, count, F.max("longer"), F.max("before"), F.max_by("words", "longer"))
+        crossing = (F.max_by(name, "longer") for name in ("longer", "before", "words"))
+        longer, served, last = _per_source(reached, count, *crossing)
         missing, prefix = missing - served, longer.astype(np.int64)
     return prefix + (2 * missing > last)
 

@@ -112,7 +112,9 @@ def _remove(texts: list[bytes], passages: pa.ListArray) -> pa.StructArray:
     return pa.StructArray.from_arrays(fields, ["n_words", "n_removed", "kept"])
 
 
-def remove_recurring_passages(docs: DataFrame, window_words: int = WINDOW_WORDS, layout: Layout = Layout()) -> DataFrame:
+def remove_recurring_passages(
+    docs: DataFrame, window_words: int = WINDOW_WORDS, layout: Layout = Layout()
+) -> DataFrame:
     """Cut every word in a run of `window_words` words that also starts anywhere else, even in its own document.
 
     Words lie between ASCII white space and are compared as written. Returns one row for each input

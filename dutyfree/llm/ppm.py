@@ -126,7 +126,9 @@ def _score_block(order: int, ends: int, smoothed_total: float, block: pa.Table,
     return pa.concat_tables(parts)
 
 
-def score_documents(docs: DataFrame, is_training: Column, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_documents(
+    docs: DataFrame, is_training: Column, order: int = ORDER, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Score every row with a model of contexts up to `order` bytes, pretrained on the rows `is_training` picks.
 
     A text is modelled as its words with A-Z in lower case, each followed by a space, and then an end.
@@ -148,9 +150,7 @@ def score_documents(docs: DataFrame, is_training: Column, order: int = ORDER, bl
         smoothed_total = words + ends + SMOOTHING * (vocabulary + (ends > 0) + 1)
         answers = _edge_answers(corpus, order, keep).withColumn("of_words", F.lit(False))
         answers = answers.unionByName(word_answers.withColumn("of_words", F.lit(True)))
-        scores = store(
-            corpus.map_blocks(answers, lambda block, own: _score_block(order, ends, smoothed_total, block, own), _SCORES)
-        )
+        scores = store(corpus.map_blocks(answers, partial(_score_block, order, ends, smoothed_total), _SCORES))
     scored = rows.select("doc_id", "held_out", text_digest()).join(scores, "digest")
     train_tokens = F.lit(words + ends).cast("long").alias("train_tokens")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")

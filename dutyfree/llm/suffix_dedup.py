@@ -92,7 +92,8 @@ def _repeats_by_text(docs: DataFrame, min_length: int, layout: Layout) -> DataFr
         fragments = recurring_fragments(corpus, partial(_cut, min_length), _count_texts, "first_id", keep, layout)
         verdicts = keep(fragments.groupBy("shard").applyInArrow(lambda shard: _settle(min_length, shard), _VERDICTS))
         unsettled = verdicts.where("window IS NOT NULL")
-        holders = unsettled.groupBy("window").agg(F.min("first_id").alias("earliest"), F.max("first_id").alias("latest"))
+        extremes = F.min("first_id").alias("earliest"), F.max("first_id").alias("latest")
+        holders = unsettled.groupBy("window").agg(*extremes)
         outranked = unsettled.join(keep(holders.where("earliest < latest")), "window").where("earliest < first_id")
         lost = verdicts.where("window IS NULL").unionByName(outranked.select(verdicts.columns))
         spans = lost.groupBy("text_no").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

@@ -68,7 +68,7 @@ def docs_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def sample_rows(folder: str, table: str = "documents", columns: tuple[str, ...] = ("doc_id", "text")) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values()))
 
 
 def counted(result: DataFrame) -> Counter:

@@ -20,8 +20,8 @@ def model(spark):
 
 
 def verdicts(spark, model, texts):
-    found = identify_language(docs_of(spark, enumerate(texts)), model).select("doc_id", "lang_pred", "score", "rejected")
-    return [tuple(row[1:]) for row in sorted(found.collect())]
+    found = identify_language(docs_of(spark, enumerate(texts)), model)
+    return [tuple(row[1:]) for row in sorted(found.select("doc_id", "lang_pred", "score", "rejected").collect())]
 
 
 def test_short_unseen_texts(spark, model):

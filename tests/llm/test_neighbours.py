@@ -20,8 +20,8 @@ def cosine(left, right):
 def all_pairs_search(rows, every, k=5):
     ranked = []
     for query_id, query in (row for row in rows if row[0] % every == 0):
-        others = sorted((-cosine(query, own), i) for i, own in rows if i != query_id and len(own) == len(query))
-        ranked += [(query_id, rank, i, pytest.approx(-score, abs=1e-14)) for rank, (score, i) in enumerate(others[:k], 1)]
+        others = sorted((-cosine(query, own), i) for i, own in rows if i != query_id and len(own) == len(query))[:k]
+        ranked += [(query_id, rank, i, pytest.approx(-score, abs=1e-14)) for rank, (score, i) in enumerate(others, 1)]
     return ranked
 
 

@@ -25,7 +25,9 @@ def removal(spark, rows, *settings):
     return Counter((*row[:3], " ".join(words_of(row.text))) for row in found)
 
 
-@pytest.mark.parametrize("length, layout", [(35, Layout()), (35, Layout(20_000, 5_000, 3)), (3, Layout(90_000, 50_000, 1))])
+@pytest.mark.parametrize(
+    "length, layout", [(35, Layout()), (35, Layout(20_000, 5_000, 3)), (3, Layout(90_000, 50_000, 1))]
+)
 def test_odd_rows_under_any_layout(spark, length, layout):
     assert removal(spark, odd_rows(), length, layout) == Counter(plain_removal(odd_rows(), length))
 

@@ -88,5 +88,6 @@ def test_report(spark, sample_dir):
     training = [text for doc_id, text in texts.items() if doc_id not in held_out]
     score, yardstick = plain_model(training, 4), plain_yardstick(training)
     assert sorted(map(tuple, queries.model_scores(spark, sample_dir).collect())) == [
-        (doc_id, doc_id in held_out, *yardstick(text), pytest.approx(score(text))) for doc_id, text in sorted(texts.items())
+        (doc_id, doc_id in held_out, *yardstick(text), pytest.approx(score(text)))
+        for doc_id, text in sorted(texts.items())
     ]

@@ -31,7 +31,8 @@ def test_every_odd_row_is_placed_by_the_table_and_survives_writing(spark, tmp_pa
     rows = placed.select("doc_id", "text", "slot", "shard").collect()
     assert Counter(row[:2] for row in rows) == Counter(odd_rows())
     assert all(row.shard == table[row.slot] for row in rows)
-    assert len({row.slot for row in rows if row.doc_id == 501}) == 1 < len({row.slot for row in rows if row.doc_id is None})
+    assert len({row.slot for row in rows if row.doc_id == 501}) == 1
+    assert len({row.slot for row in rows if row.doc_id is None}) > 1
     write_shards(placed, str(tmp_path / "shards"))
     assert counted(spark.read.parquet(str(tmp_path / "shards"))) == counted(placed)
 

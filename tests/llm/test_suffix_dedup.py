@@ -52,7 +52,9 @@ def test_windows_never_cross_strings():
     assert (abc, bcd) == (abc_again, bcd_again) and len({abc, bcd, cda}) == 3
 
 
-@pytest.mark.parametrize("length, layout", [(50, Layout()), (50, Layout(20_000, 5_000, 3)), (31, Layout(9_000, 9_000, 1))])
+@pytest.mark.parametrize(
+    "length, layout", [(50, Layout()), (50, Layout(20_000, 5_000, 3)), (31, Layout(9_000, 9_000, 1))]
+)
 def test_odd_rows_under_any_layout(spark, length, layout):
     assert removal(spark, odd_rows(), length, layout) == Counter(plain_removal(odd_rows(), length))
 

@@ -124,3 +124,17 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+REPORTS = (
+    personal_data,
+    nearest_vectors,
+    repeated_bytes,
+    near_duplicates,
+    model_scores,
+    recurring_passages,
+    languages,
+    shard_placement,
+    source_mix,
+    benchmark_overlap,
+)

@@ -4,6 +4,8 @@ A stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder. All retu
 they were given, and the last adds `slot` and `shard`. An empty input gives an empty output.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dutyfree.llm.decontamination import drop_contaminated
@@ -11,8 +13,9 @@ from dutyfree.llm.language import drop_rejected, train_language_model
 from dutyfree.llm.mixing import mix_sources
 from dutyfree.llm.near_dedup import drop_near_duplicates
 from dutyfree.llm.queries import read_table, standard_mix
-from dutyfree.llm.scratch import store
-from dutyfree.llm.sharding import assign_shards
+from dutyfree.llm.scratch import store, temporary_tables
+from dutyfree.llm.sharding import assign_shards, write_shards
+from dutyfree.session import build_session
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +54,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read again."""
+    *earlier, last = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    with temporary_tables(spark) as keep:
+        for stage in earlier:
+            docs = keep(stage(spark, docs, sf_dir))
+        return store(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a data folder's documents into training shards.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    arguments = parser.parse_args()
+    write_shards(run(build_session("corpus pipeline"), arguments.data), arguments.output)
+
+
+if __name__ == "__main__":
+    main()

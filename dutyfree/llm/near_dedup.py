@@ -3,12 +3,15 @@
 Two texts are candidates if their sketches share a band and estimate a high enough similarity. Most
 candidate pairs need never be formed, since only the groups matter:
 
-1. Each text is tried against one pivot of each of its buckets, which joins nearly all of a group.
-2. In the buckets that still hold several groups, the texts outside the largest are tried against all
-   texts of other groups. Their sketches are compared in tiles, so a crowded bucket spreads over tasks.
+1. Each text is tried against the smallest of each of its buckets, which joins nearly all of a group.
+2. In the buckets that still hold several groups, a count of shingles rules out the texts that have too
+   much of their own for any link. That empties crowds which only share a template.
+3. The strays that remain, those outside their bucket's largest group, are tried against the texts of
+   other groups. That happens in tiles, so a crowded bucket spreads over tasks. A tile compares sketches,
+   fetches just its candidates' texts, and gives out only the links that join two groups.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,15 +19,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dutyfree.llm import hyperminhash
-from dutyfree.llm.arrays import bounds_of, lists_of, owners, portions, spread, window_hashes
+from dutyfree.llm.arrays import bounds_of, lists_of, owners, portions, spread, sums_within, window_hashes
 from dutyfree.llm.corpus import distinct_texts, text_digest
 from dutyfree.llm.scratch import Store, store, temporary_tables
 from dutyfree.llm.words import LOWER_CASE, WORD_PATTERN, Words, sliced_udf
 from dutyfree.operators.components import connected_components
 
-TILE_TEXTS = 2_048
+# The shingles and registers along one side of a tile: a few megabytes of text, or 4,096 texts at most.
+TILE_SIZE = 1 << 20
 _PAIRS_AT_ONCE = 1 << 13
 _SKETCH = ("registers", "n_shingles")
 
@@ -52,6 +57,10 @@ class Similarity:
         ordered = (np.sort(hashes[start:end]) for start, end in zip(bounds.tolist(), ends.tolist()))
         return [np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]) for own in ordered]
 
+    def links(self, left: np.ndarray, right: np.ndarray) -> bool:
+        shared = len(np.intersect1d(left, right, assume_unique=True))
+        return 100 * shared >= self.min_percent * (len(left) + len(right) - shared)
+
     def band_keys(self, registers: np.ndarray) -> np.ndarray:
         return hyperminhash.band_keys(registers, hyperminhash.band_width(self.threshold))
 
@@ -66,51 +75,89 @@ def _sketch(similarity: Similarity, texts: list[bytes]) -> pa.StructArray:
     return pa.StructArray.from_arrays([registers, pa.array(map(len, sets), pa.int64())], _SKETCH)
 
 
+def _shingles(similarity: Similarity, texts: list[bytes]) -> pa.ListArray:
+    sets = similarity.shingle_sets(texts)
+    return lists_of(bounds_of([len(own) for own in sets]), np.concatenate(sets).view(np.int64))
+
+
 def _bands(similarity: Similarity, registers: list[bytes]) -> pa.ListArray:
     keys = similarity.band_keys(_unpack(registers))
     return lists_of(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel())
 
 
-def _likely(similarity: Similarity, left: list[bytes], left_sizes: pa.Array, right: pa.Array, right_sizes: pa.Array) -> pa.Array:
+def _likely(
+    similarity: Similarity, left: list[bytes], left_sizes: pa.Array, right: pa.Array, right_sizes: pa.Array
+) -> pa.Array:
     sizes = left_sizes.to_numpy(), right_sizes.to_numpy()
     return pa.array(hyperminhash.may_reach(similarity.threshold, _unpack(left), _unpack(right.to_pylist()), *sizes))
 
 
 def _linked(similarity: Similarity, left: list[bytes], right: pa.Array) -> pa.Array:
     others = right.dictionary_encode()
-    other_sets, linked = similarity.shingle_sets(others.dictionary.to_pylist()), []
-    for own, other in zip(similarity.shingle_sets(left), others.indices.to_pylist()):
-        shared = len(np.intersect1d(own, other_sets[other], assume_unique=True))
-        linked.append(100 * shared >= similarity.min_percent * (len(own) + len(other_sets[other]) - shared))
-    return pa.array(linked, pa.bool_())
-
-
-def _compare_tiles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for tiles in portions(batch["texts"].value_lengths().to_numpy(), TILE_TEXTS):
-            yield from _likely_pairs(similarity, batch[tiles])
-
-
-def _likely_pairs(similarity: Similarity, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The candidates (a, b) among each tile's rows and columns. A pair comes only from the first band it shares."""
-    tile, texts = owners(tiles["texts"].value_lengths().to_numpy()), tiles["texts"].flatten()
-    text_no, group, sizes, is_stray, in_rows, in_columns = (
-        texts.field(name).to_numpy(zero_copy_only=False)
-        for name in ("text_no", "group", "n_shingles", "is_stray", "in_rows", "in_columns")
-    )
-    band, registers = tiles["band"].to_numpy()[tile], _unpack(texts.field("registers").to_pylist())
-    keys = similarity.band_keys(registers)
-    rows, columns = np.flatnonzero(in_rows), np.flatnonzero(in_columns)
-    first, after = (np.searchsorted(tile[columns], tile[rows], side) for side in ("left", "right"))
-    for part in portions(after - first, _PAIRS_AT_ONCE):
-        partners = after[part] - first[part]
-        pairs = np.stack([np.repeat(rows[part], partners), columns[spread(first[part], partners)]])
-        a, b = pairs
-        is_open = (group[a] != group[b]) & (~is_stray[b] | (text_no[a] < text_no[b]))
-        fits = 100 * sizes[pairs].min(axis=0) >= similarity.min_percent * sizes[pairs].max(axis=0)
-        a, b = pairs = pairs[:, is_open & fits]
-        a, b = pairs = pairs[:, hyperminhash.may_reach(similarity.threshold, *registers[pairs], *sizes[pairs])]
-        yield pa.record_batch(list(text_no[pairs[:, (keys[a] == keys[b]).argmax(axis=1) == band[a]]]), ["a", "b"])
+    other_sets = similarity.shingle_sets(others.dictionary.to_pylist())
+    pairs = zip(similarity.shingle_sets(left), others.indices.to_pylist())
+    return pa.array([similarity.links(own, other_sets[other]) for own, other in pairs], pa.bool_())
+
+
+class _Tiles:
+    """The entries of some whole tiles. A tile pairs the entries `in_rows` with those `in_columns`."""
+
+    def __init__(self, similarity: Similarity, tiles: pa.ListArray):
+        self._similarity, self._entries = similarity, pa.RecordBatch.from_struct_array(tiles.flatten())
+        self._tile, self._group = owners(tiles.value_lengths().to_numpy()), self._column("group").copy()
+
+    def candidates(self) -> pa.RecordBatch:
+        """The entries that are part of some likely pair."""
+        is_candidate = np.zeros(len(self._entries), bool)
+        for pairs in self._likely_pairs():
+            is_candidate[pairs] = True
+        return self._entries.filter(is_candidate)
+
+    def links(self) -> pa.RecordBatch:
+        """Verified links (a, b). A pair whose groups have been joined in the meantime needs no look."""
+        sets, group, found = self._similarity.shingle_sets(self._entries["text"].to_pylist()), self._group, []
+        for pairs in self._likely_pairs():
+            for a, b in pairs.T.tolist():
+                if group[a] != group[b] and self._similarity.links(sets[a], sets[b]):
+                    group[group == group[b]] = group[a]
+                    found += a, b
+        ends = self._column("text_no")[found]
+        return pa.record_batch({"a": ends[0::2], "b": ends[1::2]})
+
+    def _column(self, name: str) -> np.ndarray:
+        return self._entries[name].to_numpy(zero_copy_only=False)
+
+    def _likely_pairs(self) -> Iterator[np.ndarray]:
+        """Pairs of entries from different groups whose sketches pass, each only in the first band that it shares."""
+        similarity, group = self._similarity, self._group
+        text_no, band, sizes, is_stray = map(self._column, ("text_no", "band", "n_shingles", "is_stray"))
+        registers = _unpack(self._entries["registers"].to_pylist())
+        keys = similarity.band_keys(registers)
+        rows, columns = (np.flatnonzero(self._column(role)) for role in ("in_rows", "in_columns"))
+        first, after = (np.searchsorted(self._tile[columns], self._tile[rows], side) for side in ("left", "right"))
+        for part in portions(after - first, _PAIRS_AT_ONCE):
+            partners = after[part] - first[part]
+            a, b = pairs = np.stack([np.repeat(rows[part], partners), columns[spread(first[part], partners)]])
+            is_open = (group[a] != group[b]) & (~is_stray[b] | (text_no[a] < text_no[b]))
+            fits = 100 * sizes[pairs].min(axis=0) >= similarity.min_percent * sizes[pairs].max(axis=0)
+            a, b = pairs = pairs[:, is_open & fits]
+            pairs = pairs[:, (keys[a] == keys[b]).argmax(axis=1) == band[a]]
+            yield pairs[:, hyperminhash.may_reach(similarity.threshold, *registers[pairs], *sizes[pairs])]
+
+
+def _over_tiles(
+    entries: DataFrame, similarity: Similarity, step: Callable[[_Tiles], pa.RecordBatch], schema: StructType | str
+) -> DataFrame:
+    """Gather each tile and apply a step to it. Most tiles are tiny, so they are taken many at a time."""
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in (batch["entries"] for batch in batches):
+            sizes = tiles.flatten().field("n_shingles").to_numpy() + hyperminhash.REGISTERS
+            for part in portions(sums_within(sizes, bounds_of(tiles.value_lengths().to_numpy())), TILE_SIZE):
+                yield step(_Tiles(similarity, tiles[part]))
+
+    gathered = entries.groupBy("bucket", "tile").agg(F.collect_list(F.struct("*")).alias("entries"))
+    return gathered.select("entries").mapInArrow(apply, schema)
 
 
 def _passing(pairs: DataFrame, texts: DataFrame, columns: tuple[str, ...], test: partial) -> DataFrame:
@@ -118,7 +165,8 @@ def _passing(pairs: DataFrame, texts: DataFrame, columns: tuple[str, ...], test:
     for side in "ab":
         renamed = [F.col(name).alias(f"{side}_{name}") for name in columns]
         pairs = pairs.join(texts.select(F.col("text_no").alias(side), *renamed), side)
-    return pairs.where(sliced_udf(test, "boolean")(*(f"{side}_{name}" for side in "ab" for name in columns))).select("a", "b")
+    passes = sliced_udf(test, "boolean")(*(f"{side}_{name}" for side in "ab" for name in columns))
+    return pairs.where(passes).select("a", "b")
 
 
 def _with_groups(texts: DataFrame, components: DataFrame) -> DataFrame:
@@ -126,56 +174,92 @@ def _with_groups(texts: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("group", F.coalesce("component", "text_no")).drop("component")
 
 
-def _tiles(members: DataFrame, sketches: DataFrame, keep: Store, tile_texts: int) -> DataFrame:
-    """Rows (band, texts) in which every stray of a bucket meets every member of it once."""
-    census = members.groupBy("bucket", "group").count().groupBy("bucket")
-    census = census.agg(F.max(F.struct("count", "group")).alias("largest"), F.sum("count").alias("total"))
-    mixed = members.join(keep(census.where("total > largest.count")), "bucket")
-    mixed = mixed.join(sketches.select("text_no", *_SKETCH), "text_no")
+def _in_several_groups(rows: DataFrame, key: str, keep: Store) -> DataFrame:
+    keys = rows.groupBy(key).agg((F.min("group") < F.max("group")).alias("is_mixed"))
+    return rows.join(keep(keys.where("is_mixed")), key, "semi")
+
+
+def _contenders(members: DataFrame, texts: DataFrame, similarity: Similarity, keep: Store) -> DataFrame:
+    """The members that could still be linked with another group in their bucket.
 
-    rows, columns = (F.ceil(F.expr(count) / tile_texts) for count in ("total - largest.count", "total"))
+    Such a link's intersection has only shingles that several groups hold, and its union has all of the
+    member's, and besides at least as many as any text in the bucket keeps to its own group.
+    """
+    mixed = keep(_in_several_groups(members, "bucket", keep))
+    hashes = sliced_udf(partial(_shingles, similarity), "array<long>")("text").alias("hashes")
+    sets = keep(mixed.select("text_no", "group").distinct().join(texts, "text_no").select("text_no", "group", hashes))
+    shared = _in_several_groups(sets.selectExpr("text_no", "group", "explode(hashes) AS shingle"), "shingle", keep)
+    rated = keep(mixed.join(shared.groupBy("text_no").agg(F.count("*").alias("n_shared")), "text_no"))
+    least_own = keep(rated.groupBy("bucket").agg(F.expr("min(n_shingles - n_shared) AS n_own")))
+    return rated.join(least_own, "bucket").where(f"100 * n_shared >= {similarity.min_percent} * (n_shingles + n_own)")
+
+
+def _tile_entries(members: DataFrame, sketches: DataFrame, keep: Store, tile_size: int) -> DataFrame:
+    """The members of mixed buckets, copied to tiles so that every stray meets every member once."""
+    size = F.sum(F.col("n_shingles") + hyperminhash.REGISTERS).alias("size")
+    census = members.groupBy("bucket", "group").agg(size).groupBy("bucket")
+    census = census.agg(F.max(F.struct("size", "group")).alias("largest"), F.sum("size").alias("total"))
+    mixed = members.join(keep(census.where("total > largest.size")), "bucket")
+    mixed = mixed.join(sketches.select("text_no", "registers"), "text_no")
+
+    rows, columns = (F.ceil(F.expr(side) / tile_size) for side in ("total - largest.size", "total"))
     row, column = (F.pmod(F.xxhash64("text_no"), count) for count in (rows, columns))
     is_stray, tile = F.col("group") != F.col("largest.group"), F.col("tile")
     down = F.sequence(column, rows * columns - 1, columns)
     across = F.sequence(row * columns, (row + 1) * columns - 1)
-    placed = mixed.withColumn("tile", F.explode(F.when(is_stray, F.array_union(down, across)).otherwise(down)))
-    roles = [(is_stray & (F.floor(tile / columns) == row)).alias("in_rows"), (tile % columns == column).alias("in_columns")]
-    entry = F.struct("text_no", "group", *_SKETCH, is_stray.alias("is_stray"), *roles)
-    return placed.groupBy("bucket", "band", "tile").agg(F.collect_list(entry).alias("texts")).select("band", "texts")
+    return mixed.withColumn("tile", F.explode(F.when(is_stray, F.array_union(down, across)).otherwise(down))).select(
+        "bucket",
+        "band",
+        "tile",
+        "text_no",
+        "group",
+        *_SKETCH,
+        is_stray.alias("is_stray"),
+        (is_stray & (F.floor(tile / columns) == row)).alias("in_rows"),
+        (tile % columns == column).alias("in_columns"),
+    )
 
 
-def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity, keep: Store, tile_texts: int) -> DataFrame:
-    keys = sliced_udf(partial(_bands, similarity), "array<long>")("registers")
-    banded = sketches.where("n_shingles > 0").select("text_no", F.posexplode(keys).alias("band", "bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("text_no").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    members = keep(banded.join(keep(shared.drop("size")), "bucket"))
+def _components(
+    texts: DataFrame, sketches: DataFrame, similarity: Similarity, keep: Store, tile_size: int
+) -> DataFrame:
+    bands = F.posexplode(sliced_udf(partial(_bands, similarity), "array<long>")("registers"))
+    banded = sketches.where("n_shingles > 0").select("text_no", "n_shingles", bands.alias("band", "bucket"))
+    # Ties go the same way in every bucket, so that a text meets few different pivots.
+    smallest = F.min_by("text_no", F.shiftleft("n_shingles", 32) + F.hash("text_no"))
+    buckets = banded.groupBy("bucket").agg(smallest.alias("pivot"), F.count("*").alias("size"))
+    members = keep(banded.join(keep(buckets.where("size > 1").drop("size")), "bucket"))
     suspects = sketches.select("text_no", *_SKETCH).join(members.select("text_no").distinct(), "text_no")
     suspects = keep(suspects.join(texts.select("text_no", "text"), "text_no"))
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        return _passing(pairs, suspects, ("text",), partial(_linked, similarity))
-
     to_pivots = members.selectExpr("text_no AS a", "pivot AS b").where("a != b").distinct()
-    joined = keep(connected_components(verified(_passing(to_pivots, suspects, _SKETCH, partial(_likely, similarity)))))
-    tiles = _tiles(keep(_with_groups(members.drop("pivot"), joined)), suspects, keep, tile_texts)
-    further = verified(tiles.mapInArrow(lambda batches: _compare_tiles(similarity, batches), "a long, b long"))
+    likely = _passing(to_pivots, suspects, _SKETCH, partial(_likely, similarity))
+    joined = keep(connected_components(_passing(likely, suspects, ("text",), partial(_linked, similarity))))
+
+    contenders = _contenders(keep(_with_groups(members.drop("pivot"), joined)), suspects, similarity, keep)
+    entries = _tile_entries(keep(contenders), suspects, keep, tile_size)
+    candidates = _over_tiles(entries, similarity, _Tiles.candidates, entries.schema.toNullable())
+    with_texts = candidates.join(suspects.select("text_no", "text"), "text_no")
+    further = _over_tiles(with_texts, similarity, _Tiles.links, "a long, b long")
     return connected_components(further.union(joined.select("node", "component")))
 
 
-def _groups_by_text(docs: DataFrame, similarity: Similarity, tile_texts: int) -> DataFrame:
+def _groups_by_text(docs: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
     """Each text's `digest`, its `n_shingles`, and the `leader` of its group as (first_id, digest)."""
     with temporary_tables(docs.sparkSession) as keep:
         texts = keep(distinct_texts(docs, first_id=F.min("doc_id")))
         sketch = sliced_udf(partial(_sketch, similarity), "struct<registers: binary, n_shingles: long>")("text")
         sketches = keep(texts.withColumn("sketch", sketch).select("text_no", "digest", "first_id", "sketch.*"))
-        components = _components(texts, sketches, similarity, keep, tile_texts)
+        components = _components(texts, sketches, similarity, keep, tile_size)
         grouped = keep(_with_groups(sketches.drop("registers"), components))
         seniority = F.struct(F.isnull("first_id").alias("is_nameless"), "first_id", "digest")
         leaders = keep(grouped.groupBy("group").agg(F.min(seniority).alias("leader")))
         return store(grouped.join(leaders, "group").select("digest", "n_shingles", "leader"))
 
 
-def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile_texts: int = TILE_TEXTS) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_size: int = TILE_SIZE
+) -> DataFrame:
     """One row for each input row: doc_id, n_shingles, `component_id` and `kept` (its id is the component's).
 
     Words lie between ASCII white space, with A-Z in lower case. A text with fewer words than a shingle
@@ -185,21 +269,24 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     A text that is null or has no word is linked with nothing. Repeated rows get the same answer, and
     rows that share an id are judged by their own texts. Null ids come last. No rows give no rows.
     """
-    rows = docs.select("doc_id", text_digest()).join(_groups_by_text(docs, similarity, tile_texts), "digest")
+    rows = docs.select("doc_id", text_digest()).join(_groups_by_text(docs, similarity, tile_size), "digest")
     component = F.when(F.col("n_shingles") > 0, F.col("leader.first_id")).otherwise(F.col("doc_id"))
-    return rows.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+    kept = component.eqNullSafe(F.col("doc_id"))
+    return rows.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
 def _identity(digest: Column, doc_id: str) -> Column:
     return F.concat(digest, F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")).alias("identity")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile_texts: int = TILE_TEXTS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_size: int = TILE_SIZE
+) -> DataFrame:
     """One unchanged row of each group of `find_near_duplicates`: the one with the smallest id.
 
     Ties go by the text's digest and then by the other columns, so a repeated row stays once.
     """
-    leaders = _groups_by_text(docs, similarity, tile_texts).where("digest = leader.digest")
+    leaders = _groups_by_text(docs, similarity, tile_size).where("digest = leader.digest")
     leaders = leaders.select(_identity(F.col("digest"), "leader.first_id"), F.lit(True).alias("leads"))
     rows = docs.select(_identity(text_digest(), "doc_id"), F.struct("*").alias("row"))
     rows = rows.groupBy("identity").agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))

@@ -3,11 +3,12 @@
 import itertools
 import math
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from dutyfree.llm import hyperminhash, queries
+from dutyfree.llm import hyperminhash, near_dedup, queries
 from dutyfree.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from tests.llm.corpora import counted, docs_of, edited, lower, odd_rows, prose, sample_rows, words_of
 
@@ -55,14 +56,28 @@ def test_the_estimate_is_corrected_for_collisions():
     assert not hyperminhash.may_reach(0.75, left, right, *sizes).any()
 
 
-@pytest.mark.parametrize("tile_texts", [2_048, 4])
-def test_odd_rows_chains_and_pairs_that_pivots_miss(spark, tile_texts):
+@pytest.mark.parametrize("tile_size", [1 << 20, 1_400])
+def test_odd_rows_chains_and_pairs_that_pivots_miss(spark, tile_size):
     words, base = prose(10, 400).split(), prose(11, 100)
     texts = [" ".join(words[start : start + 74]) for start in range(0, 300, 10)]
     texts += [edited(edited(base, n // 2, 2), 1_000 + n, 1) for n in range(200)]
     texts += ["p q r s t u v", "p q r s t u v w", "k l m n o p", "k l m n o p q"]
     rows = odd_rows() + [(1_000 + n * 37 % 251, text) for n, text in enumerate(texts)]
-    assert counted(find_near_duplicates(docs_of(spark, rows), tile_texts=tile_texts)) == plain_report(rows)
+    assert counted(find_near_duplicates(docs_of(spark, rows), tile_size=tile_size)) == plain_report(rows)
+
+
+def test_a_crowd_that_only_shares_a_template_needs_no_comparison_of_pairs(spark):
+    rows = [(n, f"{prose(12, 124)} " + " ".join(f"own{n}-{k}" for k in range(10 + n % 50))) for n in range(300)]
+    tile_entries, sizes = near_dedup._tile_entries, []
+
+    def measured(*arguments):
+        entries = tile_entries(*arguments)
+        sizes.append(entries.count())
+        return entries
+
+    with patch.object(near_dedup, "_tile_entries", measured):
+        assert counted(find_near_duplicates(docs_of(spark, rows))) == plain_report(rows)
+    assert sizes == [0]
 
 
 def test_one_unchanged_row_of_each_group_stays(spark):

@@ -19,9 +19,9 @@ from dutyfree.llm.scratch import Store
 from dutyfree.llm.words import text_bytes, text_slices
 
 BLOCK_BYTES = 8 << 20
-# monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
-_PARTITION_ROWS = 1 << 33
-_ANSWERS = "block long, keys array<long>, values array<double>"
+# monotonically_increasing_id counts the rows of a partition in its lower bits.
+_PLACE_BITS = 33
+_ANSWERS = "block int, keys array<long>, values array<double>"
 
 KeyCounter = Callable[[list[bytes], pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 BlockFunction = Callable[[pa.Table, pa.Table], pa.Table]
@@ -48,15 +48,17 @@ class Corpus:
 
     texts: DataFrame
     buckets: int
+    tasks: int
 
     @classmethod
     def of(cls, docs: DataFrame, keep: Store, block_bytes: int = BLOCK_BYTES, **measures: Column) -> "Corpus":
         texts = keep(distinct_texts(docs, **measures))
-        count, size = texts.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
-        block_rows = max(block_bytes * count // (size + 16 * count + 1), 1)
-        block = F.col("text_no") - F.col("text_no") % _PARTITION_ROWS % block_rows
+        partition, place = F.shiftright("text_no", _PLACE_BITS), F.col("text_no") % (1 << _PLACE_BITS)
+        count, size, partitions = texts.agg(F.count("*"), F.sum("n_bytes"), F.max(partition) + 1).fillna(1).first()
+        block_rows = max(block_bytes * count // (size + 16 * count), 1)
+        block = (F.floor(place / block_rows) * partitions + partition).cast("int")
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(texts.withColumn("block", block), max(2 * size // block_bytes, tasks) | 1)
+        return cls(texts.withColumn("block", block), max(2 * size // block_bytes, tasks) | 1, tasks)
 
     def tally(self, count_keys: KeyCounter) -> DataFrame:
         """Rows (bucket, block, keys, counts) with each block's sums of `count_keys(texts, their rows)`."""
@@ -68,9 +70,9 @@ class Corpus:
                 sums = [sum_by_key(*count_keys(texts, rows)) for texts, rows in slices]
                 keys, counts = sum_by_key(*map(np.concatenate, zip(*sums)))
                 packed = _pack("bucket", keys % buckets, keys=keys, counts=counts)
-                yield packed.append_column("block", pa.array(np.full(len(packed), block)))
+                yield packed.append_column("block", pa.array(np.full(len(packed), block, np.int32)))
 
-        return self.texts.mapInArrow(tally_blocks, "bucket long, keys array<long>, counts array<long>, block long")
+        return self.texts.mapInArrow(tally_blocks, "bucket long, keys array<long>, counts array<long>, block int")
 
     def answer_from(self, tallies: DataFrame, table: DataFrame) -> DataFrame:
         """Answer each block's keys with their values in a table of (key, value)."""
@@ -83,8 +85,9 @@ class Corpus:
         return tallies.drop("counts").groupBy("bucket").cogroup(bucketed).applyInArrow(answer, _ANSWERS)
 
     def map_blocks(self, answers: DataFrame, function: BlockFunction, schema: str) -> DataFrame:
-        """Apply `function(texts, answers)` to each block."""
-        return self.texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(function, schema)
+        """Apply `function(texts, answers)` to each block. Blocks are dealt out in turn, as hashing would heap them."""
+        texts, answers = (rows.repartitionById(self.tasks, "block").groupBy("block") for rows in (self.texts, answers))
+        return texts.cogroup(answers).applyInArrow(function, schema)
 
 
 def key_totals(tallies: DataFrame) -> DataFrame:

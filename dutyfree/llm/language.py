@@ -149,7 +149,7 @@ def _predict(votes: Broadcast, languages: list[str], caution: float, texts: list
     return pa.StructArray.from_arrays([best, chances.max(axis=1)], ["lang", "chance"])
 
 
-def _verdict(docs: DataFrame, model: LanguageModel, min_confidence: float) -> dict[str, Column]:
+def _decisions(docs: DataFrame, model: LanguageModel, min_confidence: float) -> dict[str, Column]:
     if not model.languages:
         return {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "rejected": ~_has_letter()}
     # The layer is linear, so applying it to each embedding first gives the same scores with less work.
@@ -171,9 +171,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_confidence: flo
     score is below `min_confidence`. A model of no language calls all texts "und", and rejects only
     those without a letter.
     """
-    return docs.withColumns(_verdict(docs, model, min_confidence))
+    return docs.withColumns(_decisions(docs, model, min_confidence))
 
 
 def drop_rejected(docs: DataFrame, model: LanguageModel, min_confidence: float = 0.5) -> DataFrame:
     """The rows, unchanged, that `identify_language` does not reject."""
-    return docs.where(~_verdict(docs, model, min_confidence)["rejected"])
+    return docs.where(~_decisions(docs, model, min_confidence)["rejected"])

@@ -50,7 +50,7 @@ def assign_shards(
     owners = F.split(F.lit(",".join(map(str, fill_table(shards, table_size)))), ",").cast("array<int>")
     table = docs.sparkSession.range(1, numPartitions=1).select(F.posexplode(owners).alias("slot", "shard"))
     if key is None:
-        key = F.coalesce(F.col("doc_id").cast("string"), F.col("text"))
+        key = F.coalesce(F.col("doc_id").cast("string"), F.col("text").cast("string"))
     slotted = docs.withColumn("slot", F.pmod(F.xxhash64(key), F.lit(table_size)).cast("int")).drop("shard")
     return slotted.join(F.broadcast(table), slotted["slot"] == table["slot"]).drop(table["slot"])
 

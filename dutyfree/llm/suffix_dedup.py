@@ -34,7 +34,7 @@ _LAST_ID = np.iinfo(np.int64).max
 # A text counts for an anchor once per so many of its fragments, which bounds what a shard receives.
 _OWN_REPEATS = 64
 _SPANS = "array<struct<start: long, end: long>>"
-_VERDICTS = "text_no long, first_id long, start long, end long, window binary"
+_OUTCOMES = "text_no long, first_id long, start long, end long, window binary"
 
 
 def _seniority() -> Column:
@@ -90,12 +90,12 @@ def _repeats_by_text(docs: DataFrame, min_length: int, layout: Layout) -> DataFr
     with temporary_tables(docs.sparkSession) as keep:
         corpus = Corpus.of(docs, keep, layout.block_bytes, first_id=F.min(_seniority()))
         fragments = recurring_fragments(corpus, partial(_cut, min_length), _count_texts, "first_id", keep, layout)
-        verdicts = keep(fragments.groupBy("shard").applyInArrow(lambda shard: _settle(min_length, shard), _VERDICTS))
-        unsettled = verdicts.where("window IS NOT NULL")
+        outcomes = keep(fragments.groupBy("shard").applyInArrow(lambda shard: _settle(min_length, shard), _OUTCOMES))
+        unsettled = outcomes.where("window IS NOT NULL")
         extremes = F.min("first_id").alias("earliest"), F.max("first_id").alias("latest")
         holders = unsettled.groupBy("window").agg(*extremes)
         outranked = unsettled.join(keep(holders.where("earliest < latest")), "window").where("earliest < first_id")
-        lost = verdicts.where("window IS NULL").unionByName(outranked.select(verdicts.columns))
+        lost = outcomes.where("window IS NULL").unionByName(outranked.select(outcomes.columns))
         spans = lost.groupBy("text_no").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         return store(corpus.texts.join(spans, "text_no", "left").select("digest", "first_id", "spans"))
 

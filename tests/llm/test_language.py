@@ -19,20 +19,20 @@ def model(spark):
     return train_language_model(docs_of(spark, TRAINING), steps=4_000)
 
 
-def verdicts(spark, model, texts):
+def outcomes(spark, model, texts):
     found = identify_language(docs_of(spark, enumerate(texts)), model)
     return [tuple(row[1:]) for row in sorted(found.select("doc_id", "lang_pred", "score", "rejected").collect())]
 
 
 def test_short_unseen_texts(spark, model):
-    found = verdicts(spark, model, [prose(1_000 + n, 2 + n % 5, LANGUAGES[n % 4]).upper() for n in range(200)])
+    found = outcomes(spark, model, [prose(1_000 + n, 2 + n % 5, LANGUAGES[n % 4]).upper() for n in range(200)])
     assert model.languages == sorted(LANGUAGES)
     assert sum(lang == LANGUAGES[n % 4] and not rejected for n, (lang, _, rejected) in enumerate(found)) >= 196
 
 
 def test_texts_without_letters_or_in_unknown_scripts_are_rejected(spark, model):
     texts = [None, "", " \n", "12 + 3!", "\U0001f600", "天地玄黃宇宙洪荒日月盈昃辰宿列張" * 20]
-    *letterless, unknown = verdicts(spark, model, texts)
+    *letterless, unknown = outcomes(spark, model, texts)
     assert set(letterless) == {("und", 0.0, True)}
     assert unknown[0] in LANGUAGES and unknown[2]
     docs = docs_of(spark, [*enumerate(texts), (None, prose(1, 9)), (None, prose(1, 9))])
@@ -40,14 +40,14 @@ def test_texts_without_letters_or_in_unknown_scripts_are_rejected(spark, model):
 
 
 def test_the_whole_of_a_long_text_counts(spark, model):
-    ((lang, _, _),) = verdicts(spark, model, [f"{prose(1, 10_000)} {prose(2, 60_000, 'de')}"])
+    ((lang, _, _),) = outcomes(spark, model, [f"{prose(1, 10_000)} {prose(2, 60_000, 'de')}"])
     assert lang == "de"
 
 
 def test_scores_are_calibrated_where_languages_cannot_be_told_apart(spark):
     rows = [(n, prose(n, 40, "de" if n % 3 == 0 else "en"), "abc"[n % 3]) for n in range(600)]
     blurred = train_language_model(docs_of(spark, rows), steps=4_000)
-    (_, unsure, _), (lang, sure, _) = verdicts(spark, blurred, [prose(1_000, 50), prose(1_001, 50, "de")])
+    (_, unsure, _), (lang, sure, _) = outcomes(spark, blurred, [prose(1_000, 50), prose(1_001, 50, "de")])
     assert 0.45 < unsure < 0.65 and lang == "a" and sure > 0.95
 
 
@@ -61,8 +61,8 @@ def test_training_ignores_the_order_of_rows(spark):
 
 def test_without_labels_or_any_rows(spark, model):
     blank = train_language_model(docs_of(spark, [(1, "words")]))
-    assert verdicts(spark, blank, ["words", None]) == [("und", 0.0, False), ("und", 0.0, True)]
-    assert verdicts(spark, model, []) == []
+    assert outcomes(spark, blank, ["words", None]) == [("und", 0.0, False), ("und", 0.0, True)]
+    assert outcomes(spark, model, []) == []
 
 
 def test_report_is_accurate_on_held_out_documents(spark, sample_dir):

@@ -24,7 +24,8 @@ def shared_baskets(
 
     No basket is expanded into rows of pairs. Items too rare to be in any such pair are left out, and
     the rest are hashed into blocks. Each task counts one tile, a block against a block, for a share
-    of the baskets, and sends on only the tile's totals. A huge basket is thus spread over all tiles.
+    of the baskets, and sends on only the tile's totals. However large a basket is, no task gets more of
+    it than two blocks of about `block_items`; a small catalogue is a single block.
     """
     frequent = as_lookup(members.groupBy(item).count().where(F.col("count") >= at_least))
     items, memberships = frequent.agg(F.count("*"), F.sum("count")).first()

@@ -10,16 +10,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from dutyfree.sources.datasets import TABLES, table_path
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BLOB": "binary"}
 
 
 def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """A connection with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 

@@ -3,9 +3,11 @@
 import pytest
 
 from dutyfree.flights import queries as flights
+from dutyfree.functions.flight_json import parse_flight_lines
 from dutyfree.operators.reuse import as_lookup
 from dutyfree.session import scoped_settings
 from dutyfree.sources import queries as sources
+from dutyfree.sources.datasets import read_table
 from dutyfree.visits import queries as visits
 from tests.compare import plan_of
 
@@ -45,7 +47,9 @@ def test_a_filter_on_parsed_fields_does_not_parse_again(spark, odd_dir):
     once = plan_of(parsed).count("from_json")
     assert once == 2, "the parse itself, and the full check of unusual texts"
     assert plan_of(parsed.where("pid IS NOT NULL AND date_time IS NOT NULL")).count("from_json") == once
-    assert plan_of(flights.flight_source_reconciliation(spark, odd_dir)).count("from_json") == once
+    for_flights = plan_of(parse_flight_lines(read_table(spark, odd_dir, "flight_lines"))).count("from_json")
+    assert for_flights == once + 1, "the same, and a second look at lines with an ill-typed number"
+    assert plan_of(flights.flight_source_reconciliation(spark, odd_dir)).count("from_json") == for_flights
 
 
 @pytest.mark.parametrize("query", [flights.worst_routes_per_day, visits.top_cart_products, visits.trending_products])

@@ -6,6 +6,8 @@ from functools import reduce
 from typing import Protocol
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,16 +90,26 @@ class _JsonLines:
 
 
 class _SelfDescribing:
-    """Avro or Parquet files, which fit if the columns that they share with the table have its types."""
+    """Avro or Parquet files, which fit if they can be read through and their known columns have the table's types."""
 
     def __init__(self, spark: SparkSession, folder: str, names: list[str], file_format: str):
-        self._files = {name: spark.read.load(f"{folder}/{name}", file_format) for name in names}
+        self._files: dict[str, DataFrame] = {}
+        self._damaged: set[str] = set()
+        for name in names:
+            try:
+                rows = spark.read.load(f"{folder}/{name}", file_format, ignoreCorruptFiles=False)
+                rows.write.save(format="noop", mode="overwrite")
+                self._files[name] = rows
+            except (Py4JJavaError, PySparkException) as fault:
+                log.warning("cannot read %s: %.500s", name, fault)
+                self._damaged.add(name)
 
     def first_usable(self) -> tuple[str, dict[str, str]] | None:
         return next(((name, dict(rows.dtypes)) for name, rows in self._files.items() if rows.columns), None)
 
     def misfits(self, kinds: dict[str, str]) -> set[str]:
-        return {name for name, rows in self._files.items() for key, own in rows.dtypes if kinds.get(key, own) != own}
+        columns = ((name, *column) for name, rows in self._files.items() for column in rows.dtypes)
+        return self._damaged | {name for name, key, own in columns if kinds.get(key, own) != own}
 
     def read(self, names: list[str], kinds: dict[str, str]) -> DataFrame:
         rows = reduce(DataFrame.union, (conform(self._files[name], kinds) for name in names))

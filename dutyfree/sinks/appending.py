@@ -34,11 +34,14 @@ class AppendTable(Table):
         self._counted = counted
         self._log = load_log_folder(warehouse, spec)
         self._note = f"{self._log}/latest.json"
-        self._finish(self.latest())
+        self.latest()
 
     def latest(self) -> dict:
-        """The receipt of the last load, empty before the first."""
-        return storage.read_json(self.spark, self._note) or {}
+        """The receipt of the last load, which is first finished if a stop cut it short. Empty before any."""
+        note = storage.read_json(self.spark, self._note) or {}
+        if "staged" in note:
+            self._finish(note)
+        return note
 
     def receipt(self, name: str) -> dict | None:
         """The `names`, `files`, facts and, if counted, `table_rows` of the load that had this name."""
@@ -55,6 +58,7 @@ class AppendTable(Table):
 
         The partitions in `replacing` lose their old rows, which the new ones may be computed from.
         """
+        before = self.latest().get("table_rows")
         if receipt := self.receipt(names[-1]):
             # A stateful stream needs even a replayed batch to be computed.
             rows.write.save(format="noop", mode="overwrite")
@@ -64,7 +68,6 @@ class AppendTable(Table):
             files = [file for file in storage.list_files(self.spark, staged) if file.endswith(".parquet")]
             receipt = {"names": list(names), "files": files, **facts}
             if self._counted:
-                before = self.latest().get("table_rows")
                 added = self.spark.read.schema(ddl(self.spec.schema)).parquet(staged).count()
                 receipt["table_rows"] = added + (self.row_count() if before is None else before)
             note = {**receipt, "staged": staged, "replacing": list(replacing)}
@@ -73,8 +76,6 @@ class AppendTable(Table):
         return receipt
 
     def _finish(self, note: dict) -> None:
-        if "staged" not in note:
-            return
         if replacing := note.pop("replacing", None):
             for partition in replacing:
                 self._empty(partition)

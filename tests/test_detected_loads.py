@@ -51,9 +51,10 @@ def test_files_that_carry_a_schema_give_it_to_the_table(spark, warehouse, tmp_pa
             avro_export(frame(spark, [row], schema), str(tmp_path / name))
         else:
             write_parquet(tmp_path / name, [row], schema)
+    (tmp_path / "0").write_text("a made-up damaged file")
     for loaded in (["a", "c"], []):
         load = load_with_detected_schema(warehouse, str(tmp_path), file_format, "numbers", "s")
-        assert (load.loaded, load.rejected, load.table.spec.partition_by) == (loaded, ["b"], ())
+        assert (load.loaded, load.rejected, load.table.spec.partition_by) == (loaded, ["0", "b"], ())
     assert_same_rows(load.table.read(), [(1, "x"), (3, None)])
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from dutyfree import storage
 from dutyfree.formats import AVRO
 from dutyfree.functions.visit_json import read_visits
 from dutyfree.plans.rollups import BROWSE_VISITS, visit_rollup_job
@@ -146,10 +147,21 @@ def test_an_append_lists_no_earlier_batch_and_a_date_filter_no_other_day(spark,
     assert spark.table(archive.name).count() == 31
 
 
-@pytest.mark.parametrize("stop", [stop_before, stop_after])
-def test_a_recount_between_a_stop_and_the_restart_counts_no_batch_twice(feed, archive, warehouse, tmp_path, stop):
+def test_a_batch_that_was_stopped_between_its_files_is_completed_and_not_repeated(feed, archive):
+    feed.send_visits(visit(), visit(date_time=at(-86400)))
+    with stop_after(storage, "move"), pytest.raises(StreamingQueryException, match="Stop"):
+        feed.run(archiving.start_raw_archive, archive)
+    feed.run(archiving.start_raw_archive, archive)
+    assert archive.read().count() == 2
+
+
+@pytest.mark.parametrize(
+    ("stop", "step"),
+    [(stop_after, (storage, "move")), (stop_before, (MergeTable, "merge")), (stop_after, (MergeTable, "merge"))],
+)
+def test_a_recount_between_a_stop_and_the_restart_counts_no_batch_twice(feed, archive, warehouse, tmp_path, stop, step):
     feed.send_visits(visit(), visit())
-    with stop(MergeTable, "add_counts"), pytest.raises(StreamingQueryException, match="Stop"):
+    with stop(*step), pytest.raises(StreamingQueryException, match="Stop"):
         feed.run(browse_counts.start_topic_to_rollup, archive, warehouse)
     visit_rollup_job(archive, str(tmp_path / "snapshots"), warehouse)
     feed.send_visits(visit())

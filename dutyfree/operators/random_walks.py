@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dutyfree.operators.reuse import materialize
+from dutyfree.session import scoped_settings
 
 BLOCK_PASSES = 8
+LINKS_PER_TASK = 1_000_000
 TOLERANCE = 1e-12
 
 
@@ -26,7 +28,9 @@ def solve_walk(nodes: DataFrame, weights: DataFrame, block_passes: int = BLOCK_P
     # A node's link to itself carries its earlier columns through a pass, which so reads its input once.
     loops = nodes.selectExpr("node", "node AS other", "0D AS weight", "true AS is_loop")
     links = materialize(loops.union(weights.selectExpr("node", "other", "double(weight)", "false")))
-    links = links.repartition("other")
+    # All passes have the same shape, so it is sized once and not planned anew after every shuffle.
+    tasks = math.ceil(links.count() / LINKS_PER_TASK) + 1
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
     state, least = nodes.selectExpr("node", "double(base) AS base", "double(base) AS value"), math.inf
     terms = [f"term_{number}" for number in range(block_passes)]
     total = " + ".join(["value", *terms])
@@ -37,7 +41,8 @@ def solve_walk(nodes: DataFrame, weights: DataFrame, block_passes: int = BLOCK_P
         block = _pass_on(links, state, "value", "term_0").withColumn("term_0", F.expr("base + term_0 - value"))
         for term, following in zip(terms, terms[1:]):
             block = _pass_on(links, block, term, following)
-        block = materialize(block)
+        with scoped_settings(nodes.sparkSession, fixed_plan):
+            block = materialize(block)
         is_open, gram = block.selectExpr(last_term_matters, f"array({products})").first()
         if not is_open:
             return nodes.join(block.selectExpr("node", f"{total} AS value"), "node")

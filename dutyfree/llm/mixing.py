@@ -95,8 +95,8 @@ def _solve_tilts(plan: MixPlan, cells: DataFrame) -> np.ndarray:
     words = F.col("count") * F.col("size") * F.col("rate")
     curvature = F.when(F.col("rate") < plan.max_copies, words * F.col("size")).otherwise(0.0)
     # Beyond these tilts even a document of one word is always taken in full, or as good as never.
-    high = np.full(len(plan.sources), math.log(plan.max_copies / plan.common_rate) + 1)
-    low = np.log(np.maximum(plan.targets, 0.5) / np.maximum(plan.common_rate * plan.sizes, 1)) - 1
+    high = np.full(len(plan.sources), math.log(max(plan.max_copies / plan.common_rate, 1)) + 1)
+    low = np.log(np.minimum(np.maximum(plan.targets, 0.5) / np.maximum(plan.common_rate * plan.sizes, 1), 1)) - 1
     tilts = np.where(plan.targets >= plan.max_copies * plan.sizes, high, 0.0)
     for _ in range(_NEWTON_STEPS):
         rated = replace(plan, tilts=tilts).attach(cells)

@@ -51,6 +51,14 @@ def test_copies_are_unchanged_rows_and_reruns_agree(spark):
     assert {row[3] for row in mixed} == {"B", "a", "\uffff", "\U0001f600", None}
 
 
+@pytest.mark.parametrize("volume", [0.02, 9.0])
+def test_targets_far_from_the_common_rate_are_met(spark, volume):
+    docs = docs_of(spark, ROWS)
+    plan = plan_mix(docs, lambda sources: [50 if source == "b" else 1 for source in sources], volume)
+    taken = dict(count_copies(docs, plan).selectExpr("source", "rate * size AS n").groupBy("source").sum().collect())
+    assert [taken[source] for source in plan.sources] == pytest.approx(plan.targets, abs=0.5)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_no_words(spark, rows):
     docs = docs_of(spark, rows)

@@ -12,7 +12,7 @@ from dutyfree import storage
 from dutyfree.schemas import Schema, ddl
 from dutyfree.sinks.appending import AppendTable
 from dutyfree.sinks.files import appearing_whole, avro_export, run_id, text_export
-from dutyfree.sinks.loads import conform, load_once, load_row_count, require_equal_counts
+from dutyfree.sinks.loads import load_once, load_row_count, require_equal_counts
 from dutyfree.sinks.tables import Table, TableSpec, Warehouse
 from dutyfree.sources.database import DEFAULT_RANGES, Database, read_in_ranges
 from dutyfree.sources.files import avro_scan
@@ -129,11 +129,15 @@ class Increments:
         if not marks:
             return {}
         spec = spec or import_table_spec(self.table, dict(self._rows_of(min(marks)).dtypes))
-        table, mark_type = AppendTable(warehouse, spec, counted=True), spec.schema.get("extract_mark", "string")
+        table = AppendTable(warehouse, spec, counted=True)
+
+        def marked_rows(name: str) -> DataFrame:
+            mark = F.lit(marks[name]).cast(spec.schema.get("extract_mark", "string"))
+            return self._rows_of(name, spec.schema).withColumn("extract_mark", mark)
+
         if new := [name for name in marks if not table.receipt(name)]:
-            parts = (self._rows_of(name).withColumn("extract_mark", F.lit(marks[name]).cast(mark_type)) for name in new)
             table.recount()
-            load_once(reduce(DataFrame.union, (conform(part, spec.schema) for part in parts)), table, *new)
+            load_once(reduce(DataFrame.union, map(marked_rows, new)), table, *new)
         return {mark: table.receipt(name)["table_rows"] for name, mark in marks.items()}
 
     @property
@@ -150,5 +154,5 @@ class Increments:
     def _mark_of(self, name: str) -> dict:
         return storage.read_json(self.spark, f"{self._root}/{name}/_mark.json")
 
-    def _rows_of(self, name: str) -> DataFrame:
-        return avro_scan(self.spark, f"{self._root}/{name}")
+    def _rows_of(self, name: str, schema: Schema | None = None) -> DataFrame:
+        return avro_scan(self.spark, f"{self._root}/{name}", schema)

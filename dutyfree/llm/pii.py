@@ -17,6 +17,7 @@ DOUBT_PENALTY = 0.2
 # Words that announce a number which is not personal.
 DOUBTS = ("build", "invoice", "isbn", "order", "serial", "sku", "tracking", "version")
 _SUM_BLOCK = 256
+_PIECE_CHARS = 256
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -138,9 +139,24 @@ def _offsets(lengths: Column) -> Column:
     return F.flatten(_let(_let(lengths, split), within))
 
 
-def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    context = F.concat_ws(" ", F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS)))
+def _pieces(text: Column) -> Column:
+    """The text in equally long pieces. Spark finds a place in a string by walking there from its start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE_CHARS}}}"), 0)
 
+
+def _stretch(pieces: Column, start: Column, end: Column) -> Column:
+    """The code points [start, end) of a text in `_pieces`, at a cost that depends only on their number."""
+    numbers = F.sequence((start / _PIECE_CHARS).cast("int"), (end / _PIECE_CHARS).cast("int"))
+    covering = F.array_join(F.transform(numbers, lambda number: F.get(pieces, number)), "")
+    return F.substring(covering, start % _PIECE_CHARS + 1, end - start)
+
+
+def _context(pieces: Column, span: Column) -> Column:
+    before = _stretch(pieces, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"])
+    return F.concat_ws(" ", before, _stretch(pieces, span["end"], span["end"] + CONTEXT_CHARS))
+
+
+def _score(recognizer: Recognizer, context: Column) -> Column:
     def mentions(words: Sequence[str]) -> Column:
         return context.rlike(rf"(?i)\b(?:{'|'.join(words)})\b").cast("int") if words else F.lit(0)
 
@@ -148,6 +164,20 @@ def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
     return F.least(F.round(adjusted, 2), F.lit(1.0))
 
 
+def _scored_spans(text: Column, spans: Column, recognizers: Sequence[Recognizer]) -> Column:
+    """The (kind, start, end, score) of each confirmed span, judged by the words on both sides of it."""
+
+    def scored(span: Column, context: Column) -> Column:
+        scores = (F.when(span["rank"] == rank, _score(own, context)) for rank, own in enumerate(recognizers))
+        place = (span[name].alias(name) for name in ("kind", "start", "end"))
+        return F.struct(*place, F.coalesce(*scores).alias("score"))
+
+    def all_scored(pieces: Column) -> Column:
+        return F.transform(spans, lambda span: _let(_context(pieces, span), lambda context: scored(span, context)))
+
+    return _let(F.when(F.size(spans) > 0, _pieces(text)), all_scored)
+
+
 def _confirmed_spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
     """The matches alternate with the gaps between them, whose lengths give their places."""
 
@@ -159,7 +189,6 @@ def _confirmed_spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
                 F.lit(rank).alias("rank"),
                 (start + F.length(match)).alias("end"),
                 F.lit(recognizer.kind).alias("kind"),
-                _score(recognizer, gaps[index], gaps[index + 1]).alias("score"),
             )
             return F.when(recognizer.confirm(match), found)
 
@@ -182,28 +211,30 @@ def find_personal_data(
     Places count code points from zero, without the end. Spans are ordered by start and then as the
     recognizers are. Those of one kind are leftmost and never overlap; a match that fails its check
     is not tried again shorter. At the default score every confirmed email, IP address, card, phone
-    number and IBAN stays, while social security and routing numbers need a cue.
+    number and IBAN stays, while social security and routing numbers need a cue within `CONTEXT_CHARS`.
 
     Each row is searched alone and whole, repeated or not. A null or empty text has no spans.
     """
     found = [_confirmed_spans(text_string(), recognizer, rank) for rank, recognizer in enumerate(recognizers)]
-    likely = F.filter(F.sort_array(F.concat(*found)), lambda span: span["score"] >= min_score)
-    fields = ("kind", "start", "end", "score")
-    return docs.withColumn("pii_spans", F.transform(likely, lambda span: F.struct(*(span[f].alias(f) for f in fields))))
+    scored = _let(F.sort_array(F.concat(*found)), lambda spans: _scored_spans(text_string(), spans, recognizers))
+    return docs.withColumn("pii_spans", F.filter(scored, lambda span: span["score"] >= min_score))
 
 
 def redact(found: DataFrame) -> DataFrame:
-    """Replace the `pii_spans` in `text` by tags such as <email>. Overlapping spans get the first one's tag."""
-    text = F.col("text")
+    """Replace the `pii_spans` in `text` by tags such as <email>. Overlapping spans get the first one's tag.
+
+    The cost is linear in a text's length, however many spans it has. A null text stays null.
+    """
+    text, spans = F.col("text"), F.col("pii_spans")
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        tagged = F.concat(state["done"], gap, F.lit("<"), span["kind"], F.lit(">"))
-        done = F.when(span["start"] >= state["at"], tagged).otherwise(state["done"])
-        return F.struct(done.alias("done"), F.greatest(state["at"], span["end"]).alias("at"))
+    def rewrite(pieces: Column, ends: Column) -> Column:
+        def tagged(span: Column, earlier: Column) -> Column:
+            # A span overlaps none of the n before it just if the n smallest ends lie at or before its start.
+            gap = _stretch(pieces, ends[earlier], span["start"])
+            return F.when(span["start"] >= ends[earlier], F.concat(gap, F.lit("<"), span["kind"], F.lit(">")))
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["done"], F.substr(text, state["at"] + 1))
+        return F.concat(F.array_join(F.transform(spans, tagged), ""), F.substr(text, F.element_at(ends, -1) + 1))
 
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-    return found.withColumn("text", F.aggregate("pii_spans", start, step, finish))
+    sorted_ends = F.array_prepend(F.sort_array(spans["end"]), 0)
+    redacted = _let(_pieces(text), lambda pieces: _let(sorted_ends, lambda ends: rewrite(pieces, ends)))
+    return found.withColumn("text", F.when(F.size(spans) > 0, redacted).otherwise(text))

@@ -86,6 +86,22 @@ def test_redaction_merges_overlaps_and_keeps_nulls(spark):
     assert texts == {0: "é <email>, <ip>!", 1: "clean", 2: "", 3: None}
 
 
+def test_a_cue_reaches_past_other_matches_but_only_so_far(spark):
+    assert spans_in(
+        spark,
+        "ssn 123-45-6789 and 234-56-7890",
+        "card no. 12: 4111111111111111",
+        f"ssn{' ' * 37}123-45-6789",
+        f"ssn{' ' * 38}123-45-6789",
+    ) == [[("ssn", 4, 15, 0.75), ("ssn", 20, 31, 0.75)], [("card", 13, 29, 1.0)], [("ssn", 40, 51, 0.75)], []]
+
+
+def test_redaction_of_a_long_text_full_of_spans(spark):
+    line, repeats = "\U0001f600 a.1.2.3.4.b.5.6.7.8x@c.example é 10.0.0.1+1 555 010 0199\n", 20_000
+    (row,) = redact(find_personal_data(docs_of(spark, [(1, line * repeats)]))).select("text").collect()
+    assert row.text.splitlines() == ["\U0001f600 <email> é <ip><phone>"] * repeats
+
+
 def test_no_rows(spark):
     assert spans_in(spark) == []
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dutyfree.llm.arrays import Lookup, bounds_of, distinct_values, lists_of, sum_by_key
+from dutyfree.llm.hot_keys import salted_join
 from dutyfree.llm.scratch import Store
 from dutyfree.llm.words import text_bytes, text_slices
 
@@ -33,15 +34,23 @@ def text_digest() -> Column:
 
 
 def distinct_texts(docs: DataFrame, **measures: Column) -> DataFrame:
-    """Each `text` once, as bytes, with its `digest`, a unique `text_no` and aggregates over its rows.
+    """Each `text` once, as bytes, with its `digest`, a unique `text_no`, its `copies` and aggregates over those.
 
     The numbers can differ between evaluations, so store the result before using it.
     """
     named = [measure.alias(name) for name, measure in measures.items()]
-    texts = docs.groupBy(text_digest()).agg(F.first(text_bytes()).alias("text"), *named)
+    texts = docs.groupBy(text_digest()).agg(F.first(text_bytes()).alias("text"), F.count("*").alias("copies"), *named)
     return texts.withColumns({"text_no": F.monotonically_increasing_id(), "n_bytes": F.length("text")})
 
 
+def join_by_text(rows: DataFrame, results: DataFrame) -> DataFrame:
+    """Give rows with a doc_id and a digest the stored results for their text, or nulls if there are none.
+
+    The results carry each text's `digest` and `copies`, so that a large group of copies is split over tasks.
+    """
+    return salted_join(rows, results.drop("copies"), results.select("digest", "copies"), "doc_id", "left")
+
+
 @dataclass(frozen=True)
 class Corpus:
     """The stored `distinct_texts`, each in a `block`, and a number of buckets that grows with them."""

@@ -23,7 +23,8 @@ from pyspark.sql.types import StructType
 
 from dutyfree.llm import hyperminhash
 from dutyfree.llm.arrays import bounds_of, lists_of, owners, portions, spread, sums_within, window_hashes
-from dutyfree.llm.corpus import distinct_texts, text_digest
+from dutyfree.llm.corpus import distinct_texts, join_by_text, text_digest
+from dutyfree.llm.hot_keys import salted_join
 from dutyfree.llm.scratch import Store, store, temporary_tables
 from dutyfree.llm.words import LOWER_CASE, WORD_PATTERN, Words, sliced_udf
 from dutyfree.operators.components import connected_components
@@ -31,6 +32,8 @@ from dutyfree.operators.components import connected_components
 # The shingles and registers along one side of a tile: a few megabytes of text, or 4,096 texts at most.
 TILE_SIZE = 1 << 20
 _PAIRS_AT_ONCE = 1 << 13
+# A key with no more rows than this is never worth splitting over tasks.
+_FEW_ROWS = 64
 _SKETCH = ("registers", "n_shingles")
 
 
@@ -160,13 +163,17 @@ def _over_tiles(
     return gathered.select("entries").mapInArrow(apply, schema)
 
 
-def _passing(pairs: DataFrame, texts: DataFrame, columns: tuple[str, ...], test: partial) -> DataFrame:
-    """The pairs (a, b) that pass a test on some columns of both their texts."""
-    for side in "ab":
-        renamed = [F.col(name).alias(f"{side}_{name}") for name in columns]
-        pairs = pairs.join(texts.select(F.col("text_no").alias(side), *renamed), side)
-    passes = sliced_udf(test, "boolean")(*(f"{side}_{name}" for side in "ab" for name in columns))
-    return pairs.where(passes).select("a", "b")
+def _links_to_pivots(members: DataFrame, texts: DataFrame, similarity: Similarity, keep: Store) -> DataFrame:
+    """The links (a, b) from the members of buckets to their pivots, tested by sketch and then by text."""
+    to_pivots = keep(members.selectExpr("text_no AS a", "pivot AS b").where("a != b").distinct())
+    followers = keep(to_pivots.groupBy("b").count())
+
+    def passing(pairs: DataFrame, columns: tuple[str, ...], test: Callable[..., pa.Array]) -> DataFrame:
+        a, b = (texts.select("text_no", *columns).toDF(side, *(f"{side}_{name}" for name in columns)) for side in "ab")
+        passes = sliced_udf(partial(test, similarity), "boolean")(*a.columns[1:], *b.columns[1:])
+        return salted_join(pairs.join(a, "a"), b, followers, "a").where(passes).select("a", "b")
+
+    return passing(passing(to_pivots, _SKETCH, _likely), ("text",), _linked)
 
 
 def _with_groups(texts: DataFrame, components: DataFrame) -> DataFrame:
@@ -175,8 +182,10 @@ def _with_groups(texts: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _in_several_groups(rows: DataFrame, key: str, keep: Store) -> DataFrame:
-    keys = rows.groupBy(key).agg((F.min("group") < F.max("group")).alias("is_mixed"))
-    return rows.join(keep(keys.where("is_mixed")), key, "semi")
+    """The rows whose key occurs in more than one group."""
+    keys = rows.groupBy(key).agg((F.min("group") < F.max("group")).alias("is_mixed"), F.count("*").alias("size"))
+    keys = keep(keys.where(F.col("is_mixed") | (F.col("size") > _FEW_ROWS)))
+    return salted_join(rows, keys.where("is_mixed"), keys.select(key, "size"), "text_no", "semi")
 
 
 def _contenders(members: DataFrame, texts: DataFrame, similarity: Similarity, keep: Store) -> DataFrame:
@@ -190,8 +199,10 @@ def _contenders(members: DataFrame, texts: DataFrame, similarity: Similarity, ke
     sets = keep(mixed.select("text_no", "group").distinct().join(texts, "text_no").select("text_no", "group", hashes))
     shared = _in_several_groups(sets.selectExpr("text_no", "group", "explode(hashes) AS shingle"), "shingle", keep)
     rated = keep(mixed.join(shared.groupBy("text_no").agg(F.count("*").alias("n_shared")), "text_no"))
-    least_own = keep(rated.groupBy("bucket").agg(F.expr("min(n_shingles - n_shared) AS n_own")))
-    return rated.join(least_own, "bucket").where(f"100 * n_shared >= {similarity.min_percent} * (n_shingles + n_own)")
+    least_own = F.min(F.col("n_shingles") - F.col("n_shared")).alias("n_own")
+    buckets = keep(rated.groupBy("bucket").agg(least_own, F.count("*").alias("size")))
+    rated = salted_join(rated, buckets.drop("size"), buckets.drop("n_own"), "text_no")
+    return rated.where(f"100 * n_shared >= {similarity.min_percent} * (n_shingles + n_own)")
 
 
 def _tile_entries(members: DataFrame, sketches: DataFrame, keep: Store, tile_size: int) -> DataFrame:
@@ -228,14 +239,12 @@ def _components(
     # Ties go the same way in every bucket, so that a text meets few different pivots.
     smallest = F.min_by("text_no", F.shiftleft("n_shingles", 32) + F.hash("text_no"))
     buckets = banded.groupBy("bucket").agg(smallest.alias("pivot"), F.count("*").alias("size"))
-    members = keep(banded.join(keep(buckets.where("size > 1").drop("size")), "bucket"))
+    shared = keep(buckets.where("size > 1"))
+    members = keep(salted_join(banded, shared.drop("size"), shared.drop("pivot"), "text_no"))
     suspects = sketches.select("text_no", *_SKETCH).join(members.select("text_no").distinct(), "text_no")
     suspects = keep(suspects.join(texts.select("text_no", "text"), "text_no"))
 
-    to_pivots = members.selectExpr("text_no AS a", "pivot AS b").where("a != b").distinct()
-    likely = _passing(to_pivots, suspects, _SKETCH, partial(_likely, similarity))
-    joined = keep(connected_components(_passing(likely, suspects, ("text",), partial(_linked, similarity))))
-
+    joined = keep(connected_components(_links_to_pivots(members, suspects, similarity, keep)))
     contenders = _contenders(keep(_with_groups(members.drop("pivot"), joined)), suspects, similarity, keep)
     entries = _tile_entries(keep(contenders), suspects, keep, tile_size)
     candidates = _over_tiles(entries, similarity, _Tiles.candidates, entries.schema.toNullable())
@@ -245,16 +254,18 @@ def _components(
 
 
 def _groups_by_text(docs: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
-    """Each text's `digest`, its `n_shingles`, and the `leader` of its group as (first_id, digest)."""
+    """Each text's `digest`, `copies` and `n_shingles`, and the `leader` of its group as (first_id, digest)."""
     with temporary_tables(docs.sparkSession) as keep:
         texts = keep(distinct_texts(docs, first_id=F.min("doc_id")))
         sketch = sliced_udf(partial(_sketch, similarity), "struct<registers: binary, n_shingles: long>")("text")
-        sketches = keep(texts.withColumn("sketch", sketch).select("text_no", "digest", "first_id", "sketch.*"))
+        sketched = texts.withColumn("sketch", sketch)
+        sketches = keep(sketched.select("text_no", "digest", "copies", "first_id", "sketch.*"))
         components = _components(texts, sketches, similarity, keep, tile_size)
         grouped = keep(_with_groups(sketches.drop("registers"), components))
         seniority = F.struct(F.isnull("first_id").alias("is_nameless"), "first_id", "digest")
-        leaders = keep(grouped.groupBy("group").agg(F.min(seniority).alias("leader")))
-        return store(grouped.join(leaders, "group").select("digest", "n_shingles", "leader"))
+        leaders = keep(grouped.groupBy("group").agg(F.min(seniority).alias("leader"), F.count("*").alias("size")))
+        led = salted_join(grouped, leaders.drop("size"), leaders.drop("leader"), "text_no")
+        return store(led.select("digest", "copies", "n_shingles", "leader"))
 
 
 def find_near_duplicates(
@@ -269,7 +280,7 @@ def find_near_duplicates(
     A text that is null or has no word is linked with nothing. Repeated rows get the same answer, and
     rows that share an id are judged by their own texts. Null ids come last. No rows give no rows.
     """
-    rows = docs.select("doc_id", text_digest()).join(_groups_by_text(docs, similarity, tile_size), "digest")
+    rows = join_by_text(docs.select("doc_id", text_digest()), _groups_by_text(docs, similarity, tile_size))
     component = F.when(F.col("n_shingles") > 0, F.col("leader.first_id")).otherwise(F.col("doc_id"))
     kept = component.eqNullSafe(F.col("doc_id"))
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dutyfree.llm.arrays import bounds_of, merge_ranges, owners, portions, spread, sums_within, true_runs, window_hashes
-from dutyfree.llm.corpus import Corpus, text_digest
+from dutyfree.llm.corpus import Corpus, join_by_text, text_digest
 from dutyfree.llm.fragments import Fragments, Layout, recurring_fragments
 from dutyfree.llm.scratch import store, temporary_tables
 from dutyfree.llm.words import AS_WRITTEN, Words, cut_out, sliced_udf, text_bytes
@@ -65,9 +65,9 @@ def _confirm(window_words: int, shard: pa.Table) -> pa.Table:
 
 
 def _passages_by_text(docs: DataFrame, window_words: int, layout: Layout) -> DataFrame:
-    """The `digest` of each text that has recurring `passages`, with those."""
+    """The `digest`, `copies` and recurring `passages` of each text that has a passage or several copies."""
     with temporary_tables(docs.sparkSession) as keep:
-        corpus = Corpus.of(docs, keep, layout.block_bytes, copies=F.count("*"))
+        corpus = Corpus.of(docs, keep, layout.block_bytes)
         fragments = recurring_fragments(corpus, partial(_cut, window_words), _count_occurrences, "copies", keep, layout)
         schema = "text_no long, passage binary, confirmed boolean"
         found = keep(fragments.groupBy("shard").applyInArrow(lambda shard: _confirm(window_words, shard), schema))
@@ -75,7 +75,8 @@ def _passages_by_text(docs: DataFrame, window_words: int, layout: Layout) -> Dat
         late = found.where("NOT confirmed AND text_no IS NOT NULL").join(in_several_shards, "passage", "semi")
         passages = found.where("confirmed").unionByName(late)
         passages = passages.groupBy("text_no").agg(F.collect_set("passage").alias("passages"))
-        return store(corpus.texts.join(passages, "text_no").select("digest", "passages"))
+        texts = corpus.texts.join(passages, "text_no", "left").where("passages IS NOT NULL OR copies > 1")
+        return store(texts.select("digest", "copies", "passages"))
 
 
 def _automata(passages: list[bytes]) -> Iterator[ahocorasick.Automaton]:
@@ -125,6 +126,6 @@ def remove_recurring_passages(
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     rows = docs.select("doc_id", text_bytes().alias("bytes"), text_digest())
-    rows = rows.join(_passages_by_text(docs, window_words, layout), "digest", "left")
+    rows = join_by_text(rows, _passages_by_text(docs, window_words, layout))
     cleaned = rows.select("doc_id", sliced_udf(_remove, _CLEANED)("bytes", "passages").alias("cut"))
     return cleaned.select("doc_id", "cut.n_words", "cut.n_removed", F.col("cut.kept").cast("string").alias("text"))

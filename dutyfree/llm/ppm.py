@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dutyfree.llm.arrays import Lookup, bounds_of, eight_bytes_at, spread, sum_by_key, sums_within
-from dutyfree.llm.corpus import Corpus, answer_with_totals, key_totals, read_answers, text_digest
+from dutyfree.llm.corpus import Corpus, answer_with_totals, join_by_text, key_totals, read_answers, text_digest
 from dutyfree.llm.scratch import Store, store, temporary_tables
 from dutyfree.llm.words import LOWER_CASE, Words, text_slices
 
@@ -25,7 +25,7 @@ SMOOTHING = 0.1
 BLOCK_BYTES = 16 << 20
 # Respelled texts hold no line break, so it can end a text and fill the context before its start.
 END = b"\n"
-_SCORES = "digest binary, n_tokens long, n_known long, base_score double, score double"
+_SCORES = "digest binary, copies long, n_tokens long, n_known long, base_score double, score double"
 
 Edges = tuple[np.ndarray, np.ndarray]
 
@@ -117,6 +117,7 @@ def _score_block(order: int, ends: int, smoothed_total: float, block: pa.Table,
         edges, sizes = text_edges(words, order)
         scores = {
             "digest": block["digest"][rows],
+            "copies": block["copies"][rows],
             "n_tokens": words.counts + 1,
             "n_known": sums_within((counts > 0).astype(np.int64), words.firsts) + (ends > 0),
             "base_score": base + math.log10((ends + SMOOTHING) / smoothed_total),
@@ -151,6 +152,6 @@ def score_documents(
         answers = _edge_answers(corpus, order, keep).withColumn("of_words", F.lit(False))
         answers = answers.unionByName(word_answers.withColumn("of_words", F.lit(True)))
         scores = store(corpus.map_blocks(answers, partial(_score_block, order, ends, smoothed_total), _SCORES))
-    scored = rows.select("doc_id", "held_out", text_digest()).join(scores, "digest")
+    scored = join_by_text(rows.select("doc_id", "held_out", text_digest()), scores)
     train_tokens = F.lit(words + ends).cast("long").alias("train_tokens")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")

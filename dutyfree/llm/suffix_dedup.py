@@ -24,7 +24,7 @@ from dutyfree.llm.arrays import (
     true_runs,
 )
 from dutyfree.llm.burrows_wheeler import window_classes
-from dutyfree.llm.corpus import Corpus, text_digest
+from dutyfree.llm.corpus import Corpus, join_by_text, text_digest
 from dutyfree.llm.fragments import Fragments, Layout, recurring_fragments
 from dutyfree.llm.scratch import store, temporary_tables
 from dutyfree.llm.words import cut_out, sliced_udf, text_bytes
@@ -86,7 +86,7 @@ def _settle(min_length: int, shard: pa.Table) -> pa.Table:
 
 
 def _repeats_by_text(docs: DataFrame, min_length: int, layout: Layout) -> DataFrame:
-    """Each text's `digest`, its `first_id`, and the overlapping `spans` that this first holder loses."""
+    """Each text's `digest`, `copies` and `first_id`, and the overlapping `spans` that this first holder loses."""
     with temporary_tables(docs.sparkSession) as keep:
         corpus = Corpus.of(docs, keep, layout.block_bytes, first_id=F.min(_seniority()))
         fragments = recurring_fragments(corpus, partial(_cut, min_length), _count_texts, "first_id", keep, layout)
@@ -97,7 +97,7 @@ def _repeats_by_text(docs: DataFrame, min_length: int, layout: Layout) -> DataFr
         outranked = unsettled.join(keep(holders.where("earliest < latest")), "window").where("earliest < first_id")
         lost = outcomes.where("window IS NULL").unionByName(outranked.select(outcomes.columns))
         spans = lost.groupBy("text_no").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        return store(corpus.texts.join(spans, "text_no", "left").select("digest", "first_id", "spans"))
+        return store(corpus.texts.join(spans, "text_no", "left").select("digest", "copies", "first_id", "spans"))
 
 
 def _remove(texts: list[bytes], spans: pa.ListArray) -> pa.StructArray:
@@ -123,7 +123,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = MIN_LENGTH, layout:
     if min_length < 1:
         raise ValueError("the minimum length must be positive")
     rows = docs.select("doc_id", text_bytes().alias("bytes"), text_digest())
-    rows = rows.join(_repeats_by_text(docs, min_length, layout), "digest")
+    rows = join_by_text(rows, _repeats_by_text(docs, min_length, layout))
     n_bytes = F.length("bytes").cast("long")
     is_later_copy = (_seniority() > F.col("first_id")) & (n_bytes >= min_length)
     spans = F.when(is_later_copy, F.array(F.struct(F.lit(0), n_bytes)).cast(_SPANS)).otherwise(F.col("spans"))

@@ -1,92 +1,206 @@
 """Nearest neighbours by cosine, through one vantage-point tree for each shard of the vectors.
 
+A small tree over a sample divides space into cells, and each cell's vectors fill one or more shards.
+A query searches its own cell first, and then only those which the triangle inequality leaves open.
+
 Both inputs have the columns `vec_id` and `embedding`. Rows take no part if the id is null or the
 vector is null, empty, zero or holds a null or non-finite component. Identical rows count once.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dutyfree.llm.scratch import store
-from dutyfree.llm.vantage_tree import TreeSearch, build_tree
+from dutyfree.llm.arrays import bounds_of, lists_of
+from dutyfree.llm.scratch import store, temporary_tables
+from dutyfree.llm.vantage_tree import LEAF_SIZE, Cells, TreeSearch, build_tree
 
 SHARD_VECTORS = 8_192
 BLOCK_QUERIES = 2_048
-_TREE = "shard long, width int, ids array<long>, vectors array<double>, vantages array<long>, radii array<double>"
+# Bounds the components of all sampled vectors, and so the number of cells and the broadcasts about them.
+SAMPLE_VALUES = 1 << 22
+_ROWS_AT_ONCE = 128
+_CELL = ["width", "cell"]
+_TREE_ARRAYS = "ids array<long>, vectors array<double>, vantages array<long>, radii array<double>"
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """The `Cells` for each sampled width of vectors, and a stored table with one row for each shard's tree."""
 
+    cells: Broadcast
+    trees: DataFrame
 
-def _dealt(vectors: DataFrame, group: str, group_size: int) -> tuple[DataFrame, int]:
-    """The usable vectors in groups by a hash of the whole row, so that copies of a vector spread out."""
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    """Rows (vec_id, vector, width). Single precision is widened only inside tasks, to keep shuffles small."""
+    precision = "float" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "double"
+    vector = F.col("embedding").cast(f"array<{precision}>").alias("vector")
     finite = F.forall("vector", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = vectors.select(F.col("vec_id").cast("long"), vector)
     rows = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
-    groups = max(math.ceil(rows.count() / group_size), 1)
-    number = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups))
-    return rows.distinct().withColumns({"width": F.size("vector"), group: number}), groups
+    return rows.withColumn("width", F.size("vector"))
+
+
+def _dealt_among(count: Column | str) -> Column:
+    """A number below the count by a hash of the whole row, so that copies of a vector spread out."""
+    return F.pmod(F.xxhash64("vec_id", "vector"), count)
+
+
+def _each_below(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _parts_of_cells(rows: DataFrame, part_rows: int, name: str) -> DataFrame:
+    return rows.groupBy(_CELL).agg(F.ceil(F.count("*") / part_rows).alias(name))
+
+
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+
+
+def _equally_wide(vectors: pa.ListArray, most: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The width, the row numbers and the matrix of up to `most` vectors at a time."""
+    widths = vectors.value_lengths().to_numpy()
+    for width in np.unique(widths).tolist():
+        chosen = np.flatnonzero(widths == width)
+        for rows in np.split(chosen, range(most, len(chosen), most)):
+            yield width, rows, _matrix(vectors.take(rows))
+
+
+def _fit_cells(rows: DataFrame, shard_vectors: int, sample_values: int) -> dict[int, Cells]:
+    """Cells of up to about one shard each, or larger ones where the sample's bound allows no more."""
+    count, width = rows.agg(F.count("*"), F.max("width")).first()
+    if not count:
+        return {}
+    wanted = max(min(3 * LEAF_SIZE * count // shard_vectors, sample_values // width), 1)
+    drawn = rows.withColumn("lot", _dealt_among(F.lit(count))).where(F.col("lot") < wanted).distinct()
+    sample = drawn.orderBy("lot", "vec_id", "vector").limit(wanted).toArrow()["vector"].combine_chunks()
+    return {width: Cells(matrix) for width, _, matrix in _equally_wide(sample, wanted)}
+
 
+def _in_cells(rows: DataFrame, cells: Broadcast) -> DataFrame:
+    """The distinct rows with their `cell`. A width that the sample missed has just the cell 1."""
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+    def home(vectors: pa.Array) -> pa.Array:
+        found = np.ones(len(vectors), np.int64)
+        for width, own, matrix in _equally_wide(vectors, _ROWS_AT_ONCE):
+            if width in cells.value:
+                found[own] = cells.value[width].home(matrix)
+        return pa.array(found)
+
+    return rows.distinct().withColumn("cell", F.arrow_udf(home, "long")("vector"))
+
+
+def _promising_cells(cells: Broadcast, factor: float) -> Column:
+    """The cells that may be `factor` times nearer to the row's `vector` than the cosine `floor`."""
+
+    def promising(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+        pairs = [np.zeros((2, 0), np.int64)]
+        for width, own, matrix in _equally_wide(vectors, _ROWS_AT_ONCE):
+            if width in cells.value:
+                rows, found = cells.value[width].promising(matrix, floors.to_numpy()[own], factor)
+                pairs.append(np.stack([own[rows], found]))
+        rows, found = np.hstack(pairs)
+        return lists_of(bounds_of(np.bincount(rows, minlength=len(vectors))), found[np.argsort(rows, kind="stable")])
+
+    return F.arrow_udf(promising, "array<long>")("vector", "floor")
 
 
 def _plant(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("vec_id")
-    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    vectors = _matrix(rows["vector"].combine_chunks())
     order, vantages, radii = build_tree(vectors)
     arrays = {"ids": rows["vec_id"].to_numpy()[order], "vectors": vectors[order].ravel()}
     arrays |= {"vantages": vantages, "radii": radii}
-    keys = {name: rows[name][:1] for name in ("shard", "width")}
+    keys = {name: rows[name][:1] for name in (*_CELL, "shard")}
     return pa.table(keys | {name: [values] for name, values in arrays.items()})
 
 
-def build_index(vectors: DataFrame, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
-    """A stored table with one row for each tree of about `shard_vectors` vectors. Every usable row is in one."""
-    rows, _ = _dealt(vectors, "shard", shard_vectors)
-    return store(rows.groupBy("shard", "width").applyInArrow(_plant, _TREE))
+def build_index(
+    vectors: DataFrame, shard_vectors: int = SHARD_VECTORS, sample_values: int = SAMPLE_VALUES
+) -> VectorIndex:
+    """Put every usable row in one tree of up to about `shard_vectors` vectors.
 
-
-def _search(k: int, factor: float, queries: pa.Table, trees: pa.Table) -> pa.Table:
-    found = [pa.table({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})]
-    query_ids = queries["vec_id"].to_numpy()
-    for tree in _trees(trees) if len(queries) else ():
-        search = TreeSearch(tree, query_ids, queries["vector"].combine_chunks().flatten().to_numpy(), k)
-        search.run(factor)
-        query, place = np.nonzero(search.best_scores > -np.inf)
-        best = {"vec_id": search.best_ids[query, place], "score": search.best_scores[query, place]}
-        found.append(pa.table({"query_id": query_ids[query]} | best))
-    return pa.concat_tables(found)
+    The cells are fitted on a sample of at most `sample_values` components, chosen by the rows' content.
+    All rows are then counted by cell, and a crowded cell is hashed over as many shards as it needs.
+    """
+    rows = _usable(vectors)
+    cells = vectors.sparkSession.sparkContext.broadcast(_fit_cells(rows, shard_vectors, sample_values))
+    with temporary_tables(vectors.sparkSession) as keep:
+        placed = keep(_in_cells(rows, cells))
+        counted = placed.join(F.broadcast(_parts_of_cells(placed, shard_vectors, "shards")), _CELL)
+        shards = counted.withColumn("shard", _dealt_among("shards")).groupBy(*_CELL, "shard")
+        trees = shards.applyInArrow(_plant, f"width int, cell long, shard long, {_TREE_ARRAYS}")
+        return VectorIndex(cells, store(trees))
+
+
+def _search_block(k: int, factor: float, queries: pa.Table, trees: pa.Table) -> pa.Table:
+    """The k best rows of one tree for each of a block of queries. Hashing can leave either side empty."""
+    if not len(queries) or not len(trees):
+        return pa.table({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})
+    tree = {name: trees[name][0].values.to_numpy() for name in ("ids", "vectors", "vantages", "radii")}
+    query_ids, vectors = queries["vec_id"].to_numpy(), _matrix(queries["vector"].combine_chunks())
+    search = TreeSearch(tree, query_ids, vectors, k, queries["floor"].to_numpy())
+    search.run(factor)
+    query, place = np.nonzero(search.best_scores > -np.inf)
+    best = {"vec_id": search.best_ids[query, place], "score": search.best_scores[query, place]}
+    return pa.table({"query_id": query_ids[query]} | best)
+
+
+def _search_cells(trees: DataFrame, visits: DataFrame, k: int, factor: float, block_queries: int) -> DataFrame:
+    """Let the queries that visit a cell, in blocks, search each of its shards."""
+    shards = trees.groupBy(_CELL).agg((F.max("shard") + 1).alias("shards"))
+    grid = F.broadcast(_parts_of_cells(visits, block_queries, "blocks").join(shards, _CELL))
+    asked = visits.join(grid, _CELL).withColumns({"block": _dealt_among("blocks"), "shard": _each_below("shards")})
+    offered = trees.join(grid, _CELL).withColumn("block", _each_below("blocks"))
+    asked, offered = (side.drop("blocks", "shards").groupBy(*_CELL, "shard", "block") for side in (asked, offered))
+    return asked.cogroup(offered).applyInArrow(
+        lambda queries, tree: _search_block(k, factor, queries, tree), "query_id long, vec_id long, score double"
+    )
 
 
-def _trees(trees: pa.Table) -> Iterator[dict[str, np.ndarray]]:
-    for row in range(len(trees)):
-        yield {name: trees[name][row].values.to_numpy() for name in ("ids", "vectors", "vantages", "radii")}
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, k: int = 5, factor: float = 1.0, block_queries: int = BLOCK_QUERIES
+    index: VectorIndex, queries: DataFrame, k: int = 5, factor: float = 1.0, block_queries: int = BLOCK_QUERIES
 ) -> DataFrame:
     """Each query's k nearest indexed rows, or all if there are fewer: query_id, rank, vec_id and score.
 
-    Every block of queries visits every tree. A branch is skipped if the triangle inequality shows that
-    nothing in it is `factor` times nearer than the k-th best so far. So the factor 1 is exact, and
-    with a larger one the distance found at each rank is at most that many times the true one.
+    A cell or a branch is skipped if the triangle inequality shows that nothing in it is `factor` times
+    nearer than the k-th best so far. So the factor 1 is exact, and with a larger one the distance found
+    at each rank is at most that many times the true one.
 
     The score is the cosine in double precision, and ties go to the smaller id. A query meets only
     vectors of its own length, and none with its own id. Queries that share an id share one ranking.
+    No queries, or an empty index, give no rows.
     """
     if k < 1 or factor < 1:
         raise ValueError("k and the factor must be at least 1")
-    rows, blocks = _dealt(queries, "block", block_queries)
-    (last_shard,) = index.agg(F.max("shard")).first()
-    asked = rows.withColumn("shard", _each_below((last_shard or 0) + 1)).groupBy("shard", "block", "width")
-    trees = index.withColumn("block", _each_below(blocks)).groupBy("shard", "block", "width")
-    found = asked.cogroup(trees).applyInArrow(
-        lambda own, planted: _search(k, factor, own, planted), "query_id long, vec_id long, score double"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def search(visits: DataFrame) -> DataFrame:
+        return _search_cells(index.trees, visits.select("vec_id", "vector", "floor", *_CELL), k, factor, block_queries)
+
+    with temporary_tables(queries.sparkSession) as keep:
+        asked = keep(_in_cells(_usable(queries), index.cells))
+        at_home = keep(_best(search(asked.withColumn("floor", F.lit(-math.inf))), k))
+        floors = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        bounded = asked.join(floors, "vec_id", "left").fillna(-math.inf, "floor")
+        routed = keep(bounded.withColumn("cells", F.array_remove(_promising_cells(index.cells, factor), F.col("cell"))))
+        elsewhere = search(routed.withColumn("cell", F.explode("cells")))
+        return store(_best(at_home.drop("rank").unionByName(elsewhere), k))
+
+
+def recall(found: DataFrame, exact: DataFrame) -> float:
+    """The share of the neighbours found with the factor 1 that a relaxed search found too; 1 if there are none."""
+    pair = ["query_id", "vec_id"]
+    return 1 - exact.join(found, pair, "anti").count() / max(exact.count(), 1)

@@ -1,4 +1,4 @@
-"""The vantage-point tree of one shard (Yianilos, 1993), searched for a block of queries at once.
+"""Vantage-point trees (Yianilos, 1993): one that divides space into cells, and one for each shard of a cell.
 
 The distance is the chord between unit vectors: a metric that falls as the cosine rises. The tree is
 implicit in the order of the rows. Node n splits its range in the middle, for the nodes 2n and 2n + 1.
@@ -21,6 +21,11 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt((vectors * vectors).sum(axis=1))
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    scaled = _scaled(vectors)
+    return scaled / _lengths(scaled)[:, None]
+
+
 def _chord(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
@@ -30,8 +35,7 @@ def build_tree(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
     The first half of a node's rows lies within its radius of the vantage point, the second beyond.
     """
-    units = _scaled(vectors)
-    units /= _lengths(units)[:, None]
+    units = _units(vectors)
     order = np.arange(len(units))
     nodes = 2 * len(units) // LEAF_SIZE + 2
     vantages, radii = np.zeros(nodes, np.int64), np.zeros(nodes)
@@ -51,10 +55,49 @@ def build_tree(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return order, np.argsort(order)[vantages], radii
 
 
+class Cells:
+    """A complete tree over a sample. Its leaves are the cells, and every vector lies in exactly one."""
+
+    def __init__(self, sample: np.ndarray) -> None:
+        self._depth = max(len(sample) // LEAF_SIZE, 1).bit_length() - 1
+        sample = sample[: LEAF_SIZE << self._depth]
+        order, vantages, radii = build_tree(sample)
+        # Copies of a sampled vector would otherwise lie right on a border.
+        self._vantages, self._radii = _units(sample[order[vantages]]), radii + _CHORD_MARGIN
+
+    def home(self, vectors: np.ndarray) -> np.ndarray:
+        """The cell of each vector."""
+        return self._within(vectors, np.zeros(len(vectors)))[1]
+
+    def promising(self, vectors: np.ndarray, floors: np.ndarray, factor: float) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs (row, cell), by row, where the cell may be `factor` times nearer than the cosine `floors[row]`."""
+        return self._within(vectors, _chord(floors) / factor + _CHORD_MARGIN)
+
+    def _within(self, vectors: np.ndarray, reaches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        units, rows, nodes = _units(vectors), np.arange(len(vectors)), np.ones(len(vectors), np.int64)
+        for _ in range(self._depth):
+            beyond = _chord((units[rows] * self._vantages[nodes]).sum(axis=1)) - self._radii[nodes]
+            pair, half = np.nonzero(np.column_stack([beyond < reaches[rows], -beyond <= reaches[rows]]))
+            rows, nodes = rows[pair], 2 * nodes[pair] + half
+        return rows, nodes
+
+
 class TreeSearch:
-    """The k best rows so far for each query, as `best_ids` and `best_scores`; minus infinity marks none."""
+    """A search of one shard's tree for a block of queries at once.
+
+    It holds the k best rows so far for each query, as `best_ids` and `best_scores`; minus infinity marks
+    none. `floors` are cosines that the queries have reached k times elsewhere, so lower ones are of no use.
+    """
 
-    def __init__(self, tree: dict[str, np.ndarray], query_ids: np.ndarray, queries: np.ndarray, k: int) -> None:
+    def __init__(
+        self,
+        tree: dict[str, np.ndarray],
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        floors: np.ndarray | float = -np.inf,
+    ) -> None:
+        self.floors = np.broadcast_to(floors, len(query_ids))
         self.ids, self.vantages, self.radii = tree["ids"], tree["vantages"], tree["radii"]
         self.rows = _scaled(tree["vectors"].reshape(len(self.ids), -1))
         self.query_ids, self.queries = query_ids, _scaled(queries.reshape(len(query_ids), -1))
@@ -73,7 +116,7 @@ class TreeSearch:
         self, node: int, low: int, high: int, active: np.ndarray, gaps: np.ndarray, factor: float, at_home: bool
     ) -> None:
         """`gaps` bounds each active query's distance to the node's rows, and is negative on its own path."""
-        reach = _chord(self.best_scores[active, -1])
+        reach = _chord(self._to_beat(active))
         wanted = gaps < 0 if at_home else factor * (gaps - _CHORD_MARGIN) <= reach
         active, gaps = active[wanted], gaps[wanted]
         if not len(active):
@@ -87,12 +130,15 @@ class TreeSearch:
         self._visit(2 * node, low, middle, active, inner, factor, at_home)
         self._visit(2 * node + 1, middle, high, active, outer, factor, at_home)
 
+    def _to_beat(self, active: np.ndarray) -> np.ndarray:
+        return np.maximum(self.best_scores[active, -1], self.floors[active])
+
     def _cosines(self, active: np.ndarray, rows: np.ndarray) -> np.ndarray:
         return self.queries[active] @ self.rows[rows].T / np.outer(self.query_lengths[active], self.row_lengths[rows])
 
     def _scan(self, rows: np.ndarray, active: np.ndarray) -> None:
         self.compared += len(rows) * len(active)
-        close = self._cosines(active, rows) >= self.best_scores[active, -1:] - _COSINE_MARGIN
+        close = self._cosines(active, rows) >= self._to_beat(active)[:, None] - _COSINE_MARGIN
         close &= self.query_ids[active, None] != self.ids[rows]
         improved = close.any(axis=1)
         active, close = active[improved], close[improved]

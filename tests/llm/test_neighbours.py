@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from dutyfree.llm import queries
-from dutyfree.llm.neighbours import build_index, nearest_neighbours
-from dutyfree.llm.vantage_tree import TreeSearch, build_tree
+from dutyfree.llm.neighbours import build_index, nearest_neighbours, recall
+from dutyfree.llm.vantage_tree import Cells, TreeSearch, build_tree
 from tests.llm.corpora import sample_rows
 
 SCHEMA = "vec_id long, embedding array<double>, shard string"
@@ -59,6 +59,29 @@ def test_a_larger_factor_prunes_more_within_its_bound():
     assert (relaxed.best_ids[:, :, None] == exact.best_ids[:, None]).any(axis=2).mean() >= 0.9
 
 
+def test_queries_are_sent_to_few_cells_but_to_all_that_hold_a_neighbour():
+    points = np.random.default_rng(2).normal(size=(20_000, 4))
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    cells, cosines = Cells(points[-8_192:]), units[:200] @ units.T
+    homes, nearest = cells.home(points), np.argsort(-cosines)[:, :6]
+    visits = set(zip(*cells.promising(points[:200], cosines[np.arange(200), nearest[:, -1]], 1.0)))
+    assert len(homes) == len(points) and len(set(homes)) == 128
+    assert visits >= {(query, cell) for query in range(200) for cell in homes[nearest[query]]}
+    assert len(visits) < 0.05 * 128 * 200
+    assert len(cells.promising(points[:1], np.array([-np.inf]), 9.0)[0]) == 128
+
+
+def test_a_crowded_cell_is_split_and_recall_falls_with_the_factor(spark):
+    points = np.random.default_rng(3).normal(size=(3_000, 6))
+    points[::3] = points[0]
+    vectors = spark.createDataFrame([(*row, "extra") for row in enumerate(points.tolist())], SCHEMA)
+    index, asked = build_index(vectors, 200), vectors.where("vec_id % 20 = 0")
+    shards = [row.ids for row in index.trees.select("ids").collect()]
+    assert sorted(sum(shards, [])) == list(range(3_000)) and max(map(len, shards)) < 250
+    exact, hasty = (nearest_neighbours(index, asked, factor=factor) for factor in (1, 50))
+    assert 0.4 < recall(hasty, exact) < recall(exact, exact) == recall(exact, exact.limit(0)) == 1
+
+
 def test_report_recall(spark, sample_dir):
     expected = all_pairs_search(sample_rows(sample_dir, "embeddings", ("vec_id", "embedding")), 50)
     found = {(row.query_id, row.vec_id) for row in queries.nearest_vectors(spark, sample_dir).collect()}

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Mapping
 from functools import reduce
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,10 @@ from dutyfree.formats import sql_name
 from dutyfree.sources.datasets import table_path
 
 DEFAULT_RANGES = 4
+# One query counts the rows in so many parts of a stretch of values.
+_PARTS_PER_QUERY = 32
+# A cut may be off by this share of a range's rows.
+_CUT_TOLERANCE = 0.25
 
 _JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
@@ -61,23 +66,44 @@ class DumpedDatabase:
 
 
 def read_in_ranges(rows: DataFrame, split_by: str = "id", ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """Read a source table through parallel scans of equally wide ranges of an integer column.
+    """Read a source table through parallel scans of about equally full ranges of an integer column.
 
-    Each range is pushed down, so a database serves it over a connection of its own.
+    Each range is pushed down, so a database serves it over a connection of its own. Every row lies in
+    exactly one range: those with the same value in the same, and those with null in the first.
     """
     if ranges < 1:
         raise ValueError("ranges must be at least 1")
-    low, high = rows.agg(F.min(split_by), F.max(split_by)).first()
-    if low is None:
+    column = F.col(split_by)
+    cuts = balanced_cuts(rows, column, ranges)
+    if not cuts:
         return rows
-    conditions = range_conditions(F.col(split_by), int(low), int(high), ranges)
+    inner = [(column >= start) & (column < end) for start, end in pairwise(cuts)]
+    conditions = [(column < cuts[0]) | column.isNull(), *inner, column >= cuts[-1]]
     return reduce(DataFrame.union, map(rows.where, conditions))
 
 
-def range_conditions(column: Column, low: int, high: int, ranges: int) -> list[Column]:
-    """Up to `ranges` conditions, of which every value meets exactly one; null meets the first."""
-    cuts = sorted({low + (high - low + 1) * step // ranges for step in range(1, ranges)} - {low})
-    if not cuts:
-        return [F.lit(True)]
-    inner = [(column >= start) & (column < end) for start, end in zip(cuts, cuts[1:])]
-    return [(column < cuts[0]) | column.isNull(), *inner, column >= cuts[-1]]
+def balanced_cuts(rows: DataFrame, column: Column, ranges: int) -> list[int]:
+    """The values at which the ranges after the first start, however unevenly the rows are spread.
+
+    The stretch of values that holds a cut is narrowed by counts, which the database computes itself.
+    Evenly spread values take one such query, and only crowded stretches are counted again.
+    """
+    low, high, total = rows.agg(F.min(column), F.max(column), F.count(column)).first()
+    if not total:
+        return []
+    below = {int(low): 0, int(high) + 1: total}
+    targets = [total * step // ranges for step in range(1, ranges)]
+    while True:
+        around = [(a, b) for a, b in pairwise(sorted(below)) if any(below[a] <= n < below[b] for n in targets)]
+        crowded = [(a, b) for a, b in around if b - a > 1 and below[b] - below[a] > _CUT_TOLERANCE * total / ranges]
+        if not crowded:
+            return [start for start, _ in around if start > low]
+        for start, end in crowded:
+            probes = list({start + (end - start) * part // _PARTS_PER_QUERY for part in range(1, _PARTS_PER_QUERY)})
+            counts = count_below(rows.where(column.between(start, end - 1)), column, probes).first()
+            below |= {probe: below[start] + count for probe, count in zip(probes, counts)}
+
+
+def count_below(rows: DataFrame, column: Column, limits: list[int]) -> DataFrame:
+    """One row with the number of values below each limit."""
+    return rows.agg(*(F.count(F.when(column < limit, column)) for limit in limits))

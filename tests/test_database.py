@@ -10,7 +10,7 @@ from dutyfree import storage
 from dutyfree.flights.delays import flights_per_day
 from dutyfree.plans.imports import Increments, database_import_job, database_text_export
 from dutyfree.schemas import FLIGHT
-from dutyfree.sources.database import JdbcDatabase, read_in_ranges
+from dutyfree.sources.database import JdbcDatabase, balanced_cuts, count_below, read_in_ranges
 from tests.compare import assert_same_rows, plan_of
 from tests.faults import Stop, stop_after, stop_before
 from tests.records import day, flight, frame
@@ -65,6 +65,18 @@ def test_every_row_lies_in_exactly_one_range(spark, ids, ranges):
     assert_same_rows(read_in_ranges(frame(spark, rows, {"id": "bigint"}), "id", ranges), rows)
 
 
+def test_crowded_ids_are_shared_among_the_ranges(spark):
+    ids = [*range(990), *range(10**9, 11 * 10**9, 10**9)]
+    cuts = balanced_cuts(frame(spark, [(number,) for number in ids], {"id": "bigint"}), F.col("id"), 4)
+    assert [sum(number < cut for number in ids) for cut in cuts] == pytest.approx([250, 500, 750], abs=62)
+
+
+def test_the_counts_that_place_the_cuts_are_taken_inside_the_database(source):
+    counts = count_below(source.database.table("flights"), F.col("id"), [0, 4, 11])
+    assert "PushedAggregates: [COUNT(CASE" in plan_of(counts) and "HashAggregate" not in plan_of(counts)
+    assert_same_rows(counts, [(0, 5, 12)])
+
+
 def test_a_repeated_import_replaces_the_table(source, warehouse, tmp_path):
     for ranges in (4, 3):
         table = database_import_job(source.database, "flights", str(tmp_path), warehouse, ranges=ranges)

@@ -28,11 +28,37 @@ def as_of_join(
 
     The search runs on one row per key and instant, and its outcome is then joined back to the rows.
     """
-    position = F.unix_micros(time) * (-1 if forward else 1)
     asked = rows.select(*keys, time, F.lit(True).alias("_asked"))
     offered = matches.select(*keys, time, value.alias("_value"))
+    timeline = asked.unionByName(offered, allowMissingColumns=True)
+    return _join_nearest(rows, timeline, keys, time, within_seconds, forward)
+
+
+def as_of_self_join(
+    events: DataFrame,
+    asks: Column,
+    keys: Sequence[str],
+    time: str,
+    value: Column,
+    within_seconds: int,
+    *,
+    forward: bool = False,
+) -> DataFrame:
+    """`as_of_join` of the events for which `asks` is true to those for which it is false.
+
+    The search takes both sides from one scan.
+    """
+    timeline = events.select(*keys, time, asks.alias("_asked"), F.when(~asks, value).alias("_value"))
+    return _join_nearest(events.where(asks), timeline, keys, time, within_seconds, forward)
+
+
+def _join_nearest(
+    rows: DataFrame, timeline: DataFrame, keys: Sequence[str], time: str, within_seconds: int, forward: bool
+) -> DataFrame:
+    """Search a timeline whose entries have `_asked` for a match or offer a `_value`, and join the rows to it."""
+    position = F.unix_micros(time) * (-1 if forward else 1)
     instants = (
-        having(asked.unionByName(offered, allowMissingColumns=True), *keys, time)
+        having(timeline, *keys, time)
         .groupBy(*keys, time)
         .agg(F.max("_asked").alias("_asked"), F.min("_value").alias("_value"))
         .withColumn("_position", position)

@@ -8,19 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dutyfree.functions.clock import MICROS
-from dutyfree.operators.as_of import as_of_join
+from dutyfree.operators.as_of import as_of_self_join
 from dutyfree.operators.keys import having
 from dutyfree.operators.random_walks import solve_walk
 from dutyfree.operators.reuse import materialize
 from dutyfree.operators.sequences import with_following
 from dutyfree.operators.sessions import slot, slot_spans, with_session_start
-from dutyfree.visits.counts import (
-    browse_events,
-    cart_events,
-    event_counts,
-    summed_event_counts,
-    with_event_date,
-)
+from dutyfree.visits.counts import cart_events, event_counts, summed_event_counts, with_event_date
 
 SESSION_GAP_SECONDS = 1800
 
@@ -74,8 +68,7 @@ def cart_attribution(visits: DataFrame, within_seconds: int = SESSION_GAP_SECOND
     """
     events = having(visits, "ip_address", "date_time")
     page = F.expr("struct(category IS NULL AS no_category, category, type IS NULL AS no_type, type)")
-    carts = cart_events(events).select("ip_address", "date_time", "pid")
-    return as_of_join(carts, browse_events(events), ["ip_address"], "date_time", page, within_seconds).selectExpr(
+    return as_of_self_join(events, F.isnotnull("pid"), ["ip_address"], "date_time", page, within_seconds).selectExpr(
         "ip_address",
         "date_time AS cart_time",
         "pid",

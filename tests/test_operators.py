@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dutyfree.operators import random_walks
-from dutyfree.operators.as_of import as_of_join
+from dutyfree.operators.as_of import as_of_join, as_of_self_join
 from dutyfree.operators.components import connected_components
 from dutyfree.operators.cooccurrence import shared_baskets
 from dutyfree.operators.frequent_items import frequent_items, shrink_summary
@@ -100,8 +100,13 @@ def test_as_of_join(spark, rng, forward):
         return min((found for found in distances if key and 0 <= found[0] <= 3), default=(None,) * 3)[1:]
 
     sides = frame(spark, asked, schema), frame(spark, offered, schema)
-    found = as_of_join(*sides, ["key"], "time", F.col("tag"), 3, forward=forward)
-    assert_same_rows(found, [(*row, *nearest(*row[:2])) for row in asked])
+    expected = [(*row, *nearest(*row[:2])) for row in asked]
+    assert_same_rows(as_of_join(*sides, ["key"], "time", F.col("tag"), 3, forward=forward), expected)
+
+    roles = {"asks": asked, "offers": offered, None: asked}
+    events = frame(spark, [(*row, role) for role, rows in roles.items() for row in rows], {**schema, "role": "string"})
+    found = as_of_self_join(events, F.col("role") == "asks", ["key"], "time", F.col("tag"), 3, forward=forward)
+    assert_same_rows(found.drop("role"), expected)
 
 
 def test_a_long_span_holds_a_session_open_past_the_short_ones_inside_it(spark):

@@ -38,6 +38,10 @@ def test_the_browse_filter_reaches_the_scan(spark, odd_dir):
     assert "PushedFilters: [IsNull(pid)]" in plan_of(visits.daily_browse_visits(spark, odd_dir))
 
 
+def test_attribution_scans_the_archive_once_to_search_and_once_for_the_cart_events(spark, odd_dir):
+    assert plan_of(visits.cart_attribution(spark, odd_dir)).count("ReadSchema") == 2
+
+
 def test_offset_gaps_do_not_read_the_payloads(spark, odd_dir):
     assert "value" not in plan_of(visits.topic_offset_gaps(spark, odd_dir))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dutyfree.flights.quality import deduplicate_flights
-from dutyfree.functions.flight_json import check_flight_lines, is_blank, valid_flights
+from dutyfree.functions.flight_json import check_flight_lines, is_blank
 from dutyfree.operators.reuse import cached
 from dutyfree.schemas import FLIGHT
 from dutyfree.sinks.loads import load_ignore_unknown, load_row_count, require_equal_counts, validate_load
@@ -54,18 +54,19 @@ class LineCounts:
 def load_daily_files(warehouse: Warehouse, folder: str, days: Iterable[date]) -> BulkLoad:
     """Append the days' files to the fact table in date order, up to the first with a bad line.
 
-    That file and all later ones add nothing. All files are checked in one parallel pass and the
-    accepted ones appended in a second, so no row shows before its whole file has been checked.
+    That file and all later ones add nothing. All files are parsed in one parallel pass, and the typed
+    rows are held back until it ends, so no row shows before its whole file has been checked.
     """
     spark, days = warehouse.spark, sorted(set(days))
     table = warehouse.table(FLIGHT_FACTS)
     if not days:
         return BulkLoad([], None)
-    bad_lines = check_flight_lines(read_flight_lines(spark, folder, days)).where("reason IS NOT NULL")
-    (stopped_at,) = bad_lines.agg(F.min("file_date")).first()
-    accepted = [day for day in days if stopped_at is None or day < stopped_at]
-    if accepted:
-        table.append(valid_flights(read_flight_lines(spark, folder, accepted)).selectExpr(*FLIGHT))
+    checked = check_flight_lines(read_flight_lines(spark, folder, days))
+    with cached(checked.select(*FLIGHT, "file_date", "reason")) as records:
+        (stopped_at,) = records.where("reason IS NOT NULL").agg(F.min("file_date")).first()
+        accepted = [day for day in days if stopped_at is None or day < stopped_at]
+        if accepted:
+            table.append(records.where(F.col("file_date") <= accepted[-1]).select(*FLIGHT))
     if stopped_at:
         log.warning("a bad line in %s stopped the load after %d files", daily_path(folder, stopped_at), len(accepted))
     return BulkLoad(accepted, stopped_at)

@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -139,6 +140,26 @@ def test_the_bulk_load_stops_at_the_first_bad_file(warehouse, tmp_path):
     assert_same_rows(warehouse.table(flight_loads.FLIGHT_FACTS).read().select("id"), [(1,), (1,), (4,)])
 
 
+def test_the_bulk_load_reads_each_line_once(spark, warehouse, tmp_path):
+    write_daily_file(tmp_path, day(0), [flight_line(), flight_line(id=2)])
+    write_daily_file(tmp_path, day(1), ["junk"])
+    lines_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            lines_read.add(len(batch))
+            yield batch
+
+    def read_and_count(*arguments):
+        lines = flight_files.read_flight_lines(*arguments)
+        return lines.mapInArrow(count, lines.schema)
+
+    with patch.object(flight_loads, "read_flight_lines", read_and_count):
+        assert flight_loads.load_daily_files(warehouse, str(tmp_path), [day(0), day(1)]).loaded == [day(0)]
+    assert lines_read.value == 3
+    assert_same_rows(warehouse.table(flight_loads.FLIGHT_FACTS).read().select("id"), [(1,), (2,)])
+
+
 def test_the_unpartitioned_load_is_refused_beyond_its_tolerance(warehouse, tmp_path):
     write_daily_file(tmp_path, DAY, [flight_line(gate="G1"), flight_line(airtime=None), "junk"])
     with pytest.raises(LoadError):

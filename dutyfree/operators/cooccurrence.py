@@ -1,7 +1,7 @@
 """How often two items share a basket, as a blocked product of the basket-item matrix with itself."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from dutyfree.operators.reuse import as_lookup
 # A tile of two blocks is counted in one dense array: about 70 MB at this size.
 BLOCK_ITEMS = 3000
 BASKETS_PER_TASK = 1_000_000
+CELLS_PER_BATCH = 1 << 16
 
 
 def shared_baskets(
@@ -59,26 +60,45 @@ def shared_baskets(
     )
 
 
-def _tile_counter(at_least: int) -> Callable[[pa.Table], pa.Table]:
-    """The task function, as a closure so that executors need not have this package installed."""
-
-    def count_tile(tile: pa.Table) -> pa.Table:
-        left, right = tile["items_a"].combine_chunks(), tile["items_b"].combine_chunks()
-        row_items, rows = np.unique(left.flatten().to_numpy(), return_inverse=True)
-        column_items, columns = np.unique(right.flatten().to_numpy(), return_inverse=True)
-        widths = right.value_lengths().to_numpy()
-        owner = np.repeat(np.arange(len(left)), left.value_lengths().to_numpy())
-        stop = np.cumsum(widths)[owner]
-        cursor = stop - widths[owner]
-        # Every left entry walks through the right side of its own basket, all of them in step.
-        counts = np.zeros(len(row_items) * len(column_items), np.int64)
-        while len(rows):
-            np.add.at(counts, rows * len(column_items) + columns[cursor], 1)
-            unfinished = cursor + 1 < stop
-            rows, cursor, stop = rows[unfinished], cursor[unfinished] + 1, stop[unfinished]
-        cells = np.flatnonzero(counts >= at_least)
-        a, b = row_items[cells // len(column_items)], column_items[cells % len(column_items)]
-        once = a < b if tile["block_a"][0] == tile["block_b"][0] else slice(None)
-        return pa.table({"a": a[once], "b": b[once], "shared": counts[cells][once]})
+def _tile_counter(at_least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task function, as a closure so that executors need not have this package installed.
+
+    Baskets come in and totals go out a batch at a time, so only the tile's array is held throughout.
+    """
+
+    def place(known: np.ndarray, baskets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The known items followed by the baskets' new ones, and where each entry stands among them."""
+        items, entries = np.unique(baskets.flatten().to_numpy(), return_inverse=True)
+        known = np.concatenate([known, np.setdiff1d(items, known, assume_unique=True)])
+        order = np.argsort(known)
+        return known, order[np.searchsorted(known, items, sorter=order)][entries]
+
+    def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row_items = column_items = np.empty(0, np.int64)
+        counts = np.zeros((0, 0), np.int64)
+        for batch in batches:
+            left, right = batch["items_a"], batch["items_b"]
+            on_diagonal = batch["block_a"][0] == batch["block_b"][0]
+            row_items, rows = place(row_items, left)
+            column_items, columns = place(column_items, right)
+            height, width = len(row_items), len(column_items)
+            if counts.shape != (height, width):
+                counts = np.pad(counts, [(0, height - counts.shape[0]), (0, width - counts.shape[1])])
+            lengths = left.value_lengths().to_numpy()
+            owner = np.repeat(np.arange(len(right)), right.value_lengths().to_numpy())
+            stop = np.cumsum(lengths)[owner]
+            cursor = stop - lengths[owner]
+            # Every right entry walks through the left side of its own basket, all of them in step.
+            while len(columns):
+                np.add.at(counts.ravel(), rows[cursor] * width + columns, 1)
+                unfinished = cursor + 1 < stop
+                columns, cursor, stop = columns[unfinished], cursor[unfinished] + 1, stop[unfinished]
+
+        totals = counts.ravel()
+        for start in range(0, len(totals), CELLS_PER_BATCH):
+            cells = start + np.flatnonzero(totals[start : start + CELLS_PER_BATCH] >= at_least)
+            a, b = row_items[cells // width], column_items[cells % width]
+            once = a < b if on_diagonal else slice(None)
+            yield pa.record_batch({"a": a[once], "b": b[once], "shared": totals[cells][once]})
 
     return count_tile

@@ -1,18 +1,20 @@
 """The general operators against brute force."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from dutyfree.operators import random_walks
 from dutyfree.operators.as_of import as_of_join, as_of_self_join
 from dutyfree.operators.components import connected_components
-from dutyfree.operators.cooccurrence import shared_baskets
+from dutyfree.operators.cooccurrence import _tile_counter, shared_baskets
 from dutyfree.operators.frequent_items import frequent_items, shrink_summary
 from dutyfree.operators.keys import join_null_safe
 from dutyfree.operators.numbering import with_row_number
@@ -146,6 +148,37 @@ def test_shared_baskets(spark, rng, block_items):
     assert_same_rows(found, [(a, b, count, own[a], own[b]) for (a, b), count in pairs.items() if count >= 2])
 
 
+@pytest.mark.parametrize("block_items", [3000, 150])
+def test_shared_baskets_add_up_over_batches_that_bring_new_items(spark, rng, block_items):
+    catalogue = [-(2**63), 2**63 - 1, *range(-5, 400)]
+    baskets = [rng.sample(catalogue, rng.choice([1, 2, 5, 40])) for _ in range(300)]
+    rows = [(number, item) for number, items in enumerate(baskets) for item in items]
+    pairs = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
+    own = Counter(item for _, item in rows)
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = rows_of(shared_baskets(integers(spark, rows, "basket", "item"), ["basket"], "item", 2, block_items))
+    assert_same_rows(found, [(a, b, count, own[a], own[b]) for (a, b), count in pairs.items() if count >= 2])
+
+
+@pytest.mark.parametrize("small_batches", [1, 100])
+def test_a_tile_needs_little_more_than_its_array_however_many_baskets_and_pairs_it_has(small_batches):
+    def batch(baskets):
+        blocks = [0] * len(baskets)
+        return pa.record_batch({"block_a": blocks, "block_b": blocks, "items_a": baskets, "items_b": baskets})
+
+    items = 1500
+    whole, small = batch([list(range(items))]), batch([[item, item + 1, item + 2] for item in range(1000)])
+    tracemalloc.start()
+    try:
+        totals = _tile_counter(1)(iter([whole, *[small] * small_batches]))
+        shared = sum(part["shared"].to_numpy().sum() for part in totals)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert shared == items * (items - 1) // 2 + 3000 * small_batches
+    assert peak < 1.5 * 8 * items**2
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark, rng):
     chain = rng.sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(200, 260)), (900, 900), (800, 801), (801, 800)]

@@ -31,6 +31,9 @@ VISITOR_SKETCHES = TableSpec(
     ("event_date",),
 )
 
+# Each open Parquet file buffers a row group, so a task keeps only so many open.
+OPEN_FILES_PER_TASK = 16
+
 
 def visit_rollup_job(archive: VisitArchive, snapshot_root: str, warehouse: Warehouse) -> int:
     """Count the archive's browse visits per day into a new snapshot, load it and return the row count.
@@ -62,9 +65,18 @@ def archive_compaction(archive: VisitArchive, warehouse: Warehouse, task_size: s
 
     Each file is written from about `task_size` of shuffled rows: one file for a small day, several
     for a large one. The archive itself is only read.
+
+    A task streams its rows into one open file per day: sorting them by day first would hold several
+    times `task_size` in memory. Only a task that meets `OPEN_FILES_PER_TASK` days sorts the rest.
     """
     visits, table = archive.read(), warehouse.table(VISITS_BY_DAY)
-    with scoped_settings(warehouse.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_size}):
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_size,
+        "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK),
+        # Packing more days into a task would save no file, and only keep more of them open.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with scoped_settings(warehouse.spark, settings):
         table.replace_all(with_event_date(visits))
     rows = load_row_count(table)
     require_equal_counts("compacted archive", visits.count(), rows)

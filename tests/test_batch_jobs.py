@@ -13,6 +13,7 @@ from dutyfree.schemas import FLIGHT, FLIGHT_LINE, VISIT
 from dutyfree.session import scoped_settings
 from dutyfree.sinks.loads import LoadError
 from dutyfree.sinks.merging import MergeTable
+from dutyfree.sinks.tables import Table
 from dutyfree.sources import flight_files
 from dutyfree.sources import queries as source_queries
 from dutyfree.sources.archive import VisitArchive
@@ -252,3 +253,28 @@ def test_compaction_writes_one_file_per_small_day_and_only_reads_the_archive(war
     days = list(local(warehouse.table(rollups.VISITS_BY_DAY)).glob("event_date=*"))
     assert len(days) > 10 and all(len(list(folder.glob("*.parquet"))) == 1 for folder in days)
     assert {path: path.read_bytes() for path in Path(archive.folder).iterdir()} == before
+
+
+def test_compaction_does_not_sort_the_rows_that_it_writes(spark, warehouse, odd_dir):
+    plans, replace_all = [], Table.replace_all
+
+    def explain_and_replace(table, rows):
+        plans.append(spark.sql(f"EXPLAIN INSERT OVERWRITE {table.name} BY NAME TABLE {{rows}}", rows=rows).first().plan)
+        replace_all(table, rows)
+
+    with patch.object(Table, "replace_all", explain_and_replace):
+        rollups.archive_compaction(visit_archive(warehouse, odd_dir), warehouse)
+    (plan,) = plans
+    assert "WriteFiles" in plan and "Sort [" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_compaction_writes_one_file_per_day_when_a_task_has_more_days_than_open_files(spark, warehouse, tmp_path):
+    days = 40
+    visits = [visit(date_time=at(number % days * 86400), pid=number) for number in range(3 * days)]
+    write_parquet(tmp_path / "visit_archive.parquet", [*visits, visit(date_time=None)], VISIT)
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        rollups.archive_compaction(visit_archive(warehouse, str(tmp_path)), warehouse)
+    table = warehouse.table(rollups.VISITS_BY_DAY)
+    assert len(list(local(table).glob("event_date=*/*.parquet"))) == days + 1 > rollups.OPEN_FILES_PER_TASK
+    assert_matches_sql(table.read(), load_sql("archive_compaction"), tmp_path)

@@ -1,5 +1,7 @@
 """Jobs that condense or reorganise the visit archive."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from dutyfree import storage
@@ -33,6 +35,8 @@ VISITOR_SKETCHES = TableSpec(
 
 # Each open Parquet file buffers a row group, so a task keeps only so many open.
 OPEN_FILES_PER_TASK = 16
+# Days are hashed to tasks, so their mean number has to stay well below that.
+DAYS_PER_TASK = 4
 
 
 def visit_rollup_job(archive: VisitArchive, snapshot_root: str, warehouse: Warehouse) -> int:
@@ -67,17 +71,21 @@ def archive_compaction(archive: VisitArchive, warehouse: Warehouse, task_size: s
     for a large one. The archive itself is only read.
 
     A task streams its rows into one open file per day: sorting them by day first would hold several
-    times `task_size` in memory. Only a task that meets `OPEN_FILES_PER_TASK` days sorts the rest.
+    times `task_size` in memory. Only a task that meets `OPEN_FILES_PER_TASK` days sorts the rest,
+    so a long archive is spread over more tasks.
     """
-    visits, table = archive.read(), warehouse.table(VISITS_BY_DAY)
+    visits, table = with_event_date(archive.read()), warehouse.table(VISITS_BY_DAY)
+    days = visits.select("event_date").distinct().count()
+    tasks = max(int(warehouse.spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(days / DAYS_PER_TASK))
     settings = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_size,
         "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK),
+        "spark.sql.shuffle.partitions": str(tasks),
         # Packing more days into a task would save no file, and only keep more of them open.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with scoped_settings(warehouse.spark, settings):
-        table.replace_all(with_event_date(visits))
+        table.replace_all(visits)
     rows = load_row_count(table)
     require_equal_counts("compacted archive", visits.count(), rows)
     return rows

@@ -273,8 +273,19 @@ def test_compaction_writes_one_file_per_day_when_a_task_has_more_days_than_open_
     days = 40
     visits = [visit(date_time=at(number % days * 86400), pid=number) for number in range(3 * days)]
     write_parquet(tmp_path / "visit_archive.parquet", [*visits, visit(date_time=None)], VISIT)
-    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "1"}), patch.object(rollups, "DAYS_PER_TASK", 100):
         rollups.archive_compaction(visit_archive(warehouse, str(tmp_path)), warehouse)
     table = warehouse.table(rollups.VISITS_BY_DAY)
     assert len(list(local(table).glob("event_date=*/*.parquet"))) == days + 1 > rollups.OPEN_FILES_PER_TASK
     assert_matches_sql(table.read(), load_sql("archive_compaction"), tmp_path)
+
+
+def test_compaction_gives_each_task_fewer_days_than_open_files_in_a_long_archive(spark, warehouse, tmp_path):
+    days = 100
+    write_parquet(tmp_path / "visit_archive.parquet", [visit(date_time=at(day * 86400)) for day in range(days)], VISIT)
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert rollups.archive_compaction(visit_archive(warehouse, str(tmp_path)), warehouse) == days
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    files = local(warehouse.table(rollups.VISITS_BY_DAY)).glob("event_date=*/part-*.parquet")
+    tasks = [file.name.split("-")[1] for file in files]
+    assert len(tasks) == days and max(map(tasks.count, tasks)) < rollups.OPEN_FILES_PER_TASK
